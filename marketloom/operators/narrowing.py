@@ -1,0 +1,18 @@
+"""Drop rows before a shuffle, when the keys that are wanted are few enough to broadcast."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+MAX_BROADCAST_KEYS = 1_000_000
+
+
+def narrow_early(rows: DataFrame, wanted: DataFrame, key: str, max_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
+    """The rows whose ``key`` is in ``wanted``, or all rows if ``wanted`` has more than ``max_keys``.
+
+    This only saves work. The caller still joins to ``wanted`` once it has aggregated, by which time a hot
+    key has shrunk and a shuffled join is safe.
+    """
+    keys = wanted.select(key)
+    if not keys.offset(max_keys).isEmpty():
+        return rows
+    return rows.join(F.broadcast(keys), key, "left_semi")

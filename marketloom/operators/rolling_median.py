@@ -1,0 +1,64 @@
+"""An exact rolling median that costs O(log n) a row.
+
+Spark's ``percentile`` rebuilds and sorts its frame for every row, which at 252 rows takes ten times as long
+as the rest of a query. Here Spark partitions and sorts the series, and each task slides one frame over its
+rows, holding no more than an Arrow batch and the frame's worth of rows before it.
+"""
+
+from collections.abc import Callable, Iterator, Sequence
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from marketloom.functions.windows import series_window
+from marketloom.schemas import DOUBLE, INT, columns
+
+Batches = Iterator[pa.RecordBatch]
+ADDED_COLUMNS = columns(rolling_count=INT, rolling_median=DOUBLE)
+
+
+def with_rolling_median(
+    rows: DataFrame,
+    value: str,
+    keys: Sequence[str],
+    order: str,
+    size: int,
+    min_values: int,
+    by_position: bool = False,
+) -> DataFrame:
+    """Add the ``rolling_count`` and ``rolling_median`` of the doubles present in a trailing frame.
+
+    The frame is the series' last ``size`` rows. With ``by_position``, ``order`` is a whole number and the
+    frame is its last ``size`` values, whether or not the series has a row at each. The median averages the
+    middle two values, and is null with fewer than ``min_values``.
+    """
+    earlier = F.lag(order).over(series_window(keys, order))
+    stride = F.col(order) - earlier if by_position else F.when(earlier.isNotNull(), 1)
+    # A full frame's distance before each series' first row keeps the series apart on one shared axis.
+    spaced = rows.withColumn("_stride", F.least(stride, F.lit(size)))
+    ordered = (spaced.repartition(*keys) if keys else spaced.coalesce(1)).sortWithinPartitions(*keys, order)
+    return ordered.mapInArrow(_slider(value, size, min_values), StructType([*rows.schema, *ADDED_COLUMNS]))
+
+
+def _slider(value: str, size: int, min_values: int) -> Callable[[Batches], Batches]:
+    def slide(batches: Batches) -> Batches:
+        strides, values = np.empty(0, np.int64), np.empty(0, np.float64)
+        for batch in batches:
+            strides = np.concatenate([strides[-size:], batch["_stride"].to_numpy()])
+            values = np.concatenate([values[-size:], batch[value].to_numpy(zero_copy_only=False)])
+            axis = pd.to_timedelta(strides.cumsum())
+            frames = pd.Series(values, axis).rolling(pd.Timedelta(size), min_periods=0)
+            own_rows = slice(len(values) - batch.num_rows, None)
+            counts = frames.count().to_numpy(np.int32)[own_rows]
+            medians = frames.median().to_numpy()[own_rows]
+            yield (
+                batch.drop_columns("_stride")
+                .append_column("rolling_count", pa.array(counts))
+                .append_column("rolling_median", pa.array(medians, mask=counts < min_values))
+            )
+
+    return slide

@@ -1,0 +1,29 @@
+"""Plain DuckDB SQL that states what each job returns, as an independent check of the Spark plans.
+
+A query's file is named after its job. Its first line may list shared parts, as in ``-- uses: quotes``, which
+are put before it as common table expressions.
+"""
+
+from pathlib import Path
+
+SQL_DIR = Path(__file__).parent / "sql"
+USES = "-- uses:"
+
+
+def reference_sql(name: str, folder: Path = SQL_DIR) -> str:
+    """The complete query of ``<folder>/<name>.sql``, over the input tables as views of the same names."""
+    text, parts = (folder / f"{name}.sql").read_text(encoding="utf-8"), {}
+    _gather_parts(text, parts)
+    if not parts:
+        return text
+    definitions = ",\n".join(f"{part} AS (\n{body})" for part, body in parts.items())
+    return f"WITH {definitions}\nSELECT * FROM (\n{text})"
+
+
+def _gather_parts(text: str, parts: dict[str, str]) -> None:
+    first_line = text.partition("\n")[0]
+    if first_line.startswith(USES):
+        for name in first_line.removeprefix(USES).replace(",", " ").split():
+            body = (SQL_DIR / "shared" / f"{name}.sql").read_text(encoding="utf-8")
+            _gather_parts(body, parts)
+            parts.setdefault(name, body)
