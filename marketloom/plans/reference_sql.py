@@ -1,7 +1,11 @@
 """Plain DuckDB SQL that states what each job returns, as an independent check of the Spark plans.
 
-A query's file is named after its job. Its first line may list shared parts, as in ``-- uses: quotes``, which
-are put before it as common table expressions.
+A query's file is named after its job. Its first line may list parts, as in ``-- uses: quotes, entries``,
+which are put before it as common table expressions. A part is looked up beside the query and then in
+``sql/shared``. One named like ``house.panels`` is a variant, and defines ``panels``.
+
+DuckDB divides decimals as doubles. Where a result is rounded exactly, the SQL first rounds to ten or twelve
+places, which removes that noise from a tie.
 """
 
 from pathlib import Path
@@ -13,17 +17,19 @@ USES = "-- uses:"
 def reference_sql(name: str, folder: Path = SQL_DIR) -> str:
     """The complete query of ``<folder>/<name>.sql``, over the input tables as views of the same names."""
     text, parts = (folder / f"{name}.sql").read_text(encoding="utf-8"), {}
-    _gather_parts(text, parts)
+    _gather_parts(text, folder, parts)
     if not parts:
         return text
     definitions = ",\n".join(f"{part} AS (\n{body})" for part, body in parts.items())
     return f"WITH {definitions}\nSELECT * FROM (\n{text})"
 
 
-def _gather_parts(text: str, parts: dict[str, str]) -> None:
+def _gather_parts(text: str, folder: Path, parts: dict[str, str]) -> None:
     first_line = text.partition("\n")[0]
-    if first_line.startswith(USES):
-        for name in first_line.removeprefix(USES).replace(",", " ").split():
-            body = (SQL_DIR / "shared" / f"{name}.sql").read_text(encoding="utf-8")
-            _gather_parts(body, parts)
-            parts.setdefault(name, body)
+    if not first_line.startswith(USES):
+        return
+    for name in first_line.removeprefix(USES).replace(",", " ").split():
+        beside = folder / f"{name}.sql"
+        body = (beside if beside.exists() else SQL_DIR / "shared" / beside.name).read_text(encoding="utf-8")
+        _gather_parts(body, folder, parts)
+        parts.setdefault(name.rpartition(".")[2], body)

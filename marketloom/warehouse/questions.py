@@ -138,6 +138,7 @@ TEMPLATES = (
 )
 METAL_SYMBOLS = {name.removesuffix("_price"): code for code, name in PRICED_SERIES.items() if name.endswith("_price")}
 DEFAULT_PLACES = 5
+EARLIEST = date(1900, 1, 1)
 
 
 def template_writer(question: str, rejections: Sequence[str] = ()) -> Query:
@@ -193,7 +194,7 @@ def _asked_period(words: str) -> tuple[date, date]:
     """The span of the dates and years in a question. A lone one may instead open or close the period."""
     named = re.findall(r"\b((?:19|20)\d\d)(-\d\d-\d\d)?\b", words)
     if not named:
-        return date.min, date.max
+        return EARLIEST, date.max
     try:
         first_day = min(date.fromisoformat(year + (rest or "-01-01")) for year, rest in named)
         last_day = max(date.fromisoformat(year + (rest or "-12-31")) for year, rest in named)
@@ -202,5 +203,5 @@ def _asked_period(words: str) -> tuple[date, date]:
     if len(named) == 1 and re.search(r"\b(since|from|starting)\b", words):
         return first_day, date.max
     if len(named) == 1 and re.search(r"\b(until|through|up to)\b", words):
-        return date.min, last_day
+        return EARLIEST, last_day
     return first_day, last_day
