@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from marketloom.analytics.returns import paired_returns, panel_levels, returns_beside_gold
 from marketloom.functions.numeric import ticks
 from marketloom.functions.statistics import pearson
-from marketloom.functions.windows import change_over, series_window, trailing
+from marketloom.functions.windows import change_over, series_window
 from marketloom.operators.calendars import join_by_date
 from marketloom.operators.reshape import wide_to_long
+from marketloom.operators.rolling import with_rolling_moments
 from marketloom.operators.similarity import correlated_groups, correlated_pairs
 from marketloom.series import QUARTER_ROWS, YEAR_ROWS
 from marketloom.warehouse.tables import WarehouseTables, positive_closes
@@ -20,21 +21,13 @@ ALIKE = 0.9
 
 def rolling_gold_correlation(tables: WarehouseTables, pairs: int = QUARTER_ROWS) -> DataFrame:
     """Each asset's correlation with gold, and its beta to gold, over their last ``pairs`` shared returns."""
-    history = series_window(["asset_id"], "price_date")
-    frame = trailing(history, pairs)
-    moments = returns_beside_gold(tables).withColumns(
-        {
-            "pair_no": F.row_number().over(history),
-            "covariance": F.covar_pop("asset_return", "gold_return").over(frame),
-            "asset_variance": F.var_pop("asset_return").over(frame),
-            "gold_variance": F.var_pop("gold_return").over(frame),
-        }
-    )
-    return moments.where(F.col("pair_no") >= pairs).selectExpr(
+    returns = returns_beside_gold(tables).select("asset_id", "price_date", "gold_return", "asset_return")
+    moments = with_rolling_moments(returns, "gold_return", "asset_return", ["asset_id"], "price_date", pairs)
+    return moments.dropna(subset="covariance").selectExpr(
         "asset_id",
         "price_date",
-        "try_divide(covariance, sqrt(asset_variance * gold_variance)) AS correlation",
-        "try_divide(covariance, gold_variance) AS beta",
+        "try_divide(covariance, sqrt(x_variance * y_variance)) AS correlation",
+        "try_divide(covariance, x_variance) AS beta",
     )
 
 

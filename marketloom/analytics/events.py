@@ -7,10 +7,8 @@ from marketloom.analytics.returns import panel_levels
 from marketloom.functions.numeric import exact_pct_change, pct_change, rounded
 from marketloom.functions.parsing import plain_label
 from marketloom.functions.windows import series_window, so_far
-from marketloom.operators.narrowing import narrow_early
 from marketloom.schemas import PERCENT, SPREAD
-from marketloom.series import METAL_CATEGORY
-from marketloom.warehouse.tables import WarehouseTables, during, positive_closes
+from marketloom.warehouse.tables import WarehouseTables, during
 
 BENCHMARKS = {"sp500": "sp500", "oil": "wti_oil"}
 
@@ -18,7 +16,7 @@ BENCHMARKS = {"sp500": "sp500", "oil": "wti_oil"}
 def event_moves(closes: DataFrame, events: DataFrame) -> DataFrame:
     """Per event and asset with a covered close: their number, the first, the last and the ``gain_pct``."""
     moves = (
-        during(closes, events, "price_date")
+        _covered(closes, events)
         .groupBy("event_id", "asset_id")
         .agg(
             F.count("*").alias("trading_days"),
@@ -63,7 +61,7 @@ def drawdowns(closes: DataFrame, events: DataFrame) -> DataFrame:
     # The lowest change from the peak is the deepest fall; the earliest date breaks a tie.
     trough = F.min(F.struct(exact_pct_change("close_price", "peak").alias("change"), "price_date", "peak"))
     return (
-        during(closes, events, "price_date")
+        _covered(closes, events)
         .withColumn("peak", peak)
         .groupBy("event_id", "asset_id")
         .agg(
@@ -77,12 +75,9 @@ def drawdowns(closes: DataFrame, events: DataFrame) -> DataFrame:
 
 def label_agreement(tables: WarehouseTables) -> DataFrame:
     """Check each event's hand-entered impact against whether more precious metals rose or fell during it."""
-    metals = tables["assets"].where(F.col("category") == METAL_CATEGORY).select("asset_id")
-    closes = positive_closes(narrow_early(tables["daily_prices"], metals, "asset_id"))
     tallies = (
-        event_moves(closes, tables.events())
+        event_moves(tables.metal_closes, tables.events())
         .where("trading_days >= 2")
-        .join(metals, "asset_id")
         .groupBy("event_id")
         .agg(
             F.count("*").alias("metal_count"),
@@ -104,3 +99,8 @@ def label_agreement(tables: WarehouseTables) -> DataFrame:
             (observed == stated).alias("agrees"),
         )
     )
+
+
+def _covered(closes: DataFrame, events: DataFrame) -> DataFrame:
+    """Each close once per covering event. It is shuffled beforehand, so that overlapping events add no traffic."""
+    return during(closes.repartition("asset_id"), events, "price_date")

@@ -11,10 +11,9 @@ from marketloom.functions.numeric import exact_pct_change
 from marketloom.functions.statistics import exact_mean, pearson
 from marketloom.functions.windows import series_window, so_far, year_mean
 from marketloom.operators.calendars import join_by_date
-from marketloom.operators.narrowing import narrow_early
 from marketloom.schemas import DATE, LEVEL, MONEY, PRICE, SIGNAL, TEXT, columns, conform
-from marketloom.series import BASE_YEAR, COMMODITY_SERIES, METAL_CATEGORY
-from marketloom.warehouse.tables import CRISIS, WarehouseTables, during, positive_closes
+from marketloom.series import BASE_YEAR, COMMODITY_SERIES
+from marketloom.warehouse.tables import CRISIS, WarehouseTables, during
 
 BREAK_EVEN = 1
 METAL_MARGINS = columns(
@@ -35,8 +34,7 @@ def metal_margins(tables: WarehouseTables, base_year: int = BASE_YEAR) -> DataFr
 
     The rows come out partitioned by symbol, so analyses per metal need no further shuffle.
     """
-    metals = tables["assets"].where(F.col("category") == METAL_CATEGORY).select("asset_id", "symbol")
-    closes = positive_closes(narrow_early(tables["daily_prices"], metals, "asset_id")).join(metals, "asset_id")
+    closes = tables.named(tables.metal_closes)
     base = year_mean("close_price", "price_date", base_year).over(Window.partitionBy("symbol"))
     based = closes.select("symbol", F.col("price_date").alias("record_date"), "close_price", base.alias("base"))
 

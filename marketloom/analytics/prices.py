@@ -1,5 +1,7 @@
 """Statistics over each asset's own price history."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -8,9 +10,9 @@ from marketloom.functions.numeric import exact_pct_change, rounded
 from marketloom.functions.statistics import exact_mean
 from marketloom.functions.windows import change_over, series_window, trailing
 from marketloom.operators.intervals import summarise_ranges
-from marketloom.operators.rolling_median import with_rolling_median
+from marketloom.operators.rolling import with_rolling_median
 from marketloom.schemas import MONEY
-from marketloom.series import MEDIAN_MIN_VALUES, YEAR_ROWS
+from marketloom.series import EQUITY_INDEX, MEDIAN_MIN_VALUES, SILVER, YEAR_ROWS
 from marketloom.warehouse.tables import WarehouseTables
 
 QUANTILES = {"p01": 0.01, "p05": 0.05, "p50": 0.5, "p95": 0.95, "p99": 0.99}
@@ -32,7 +34,8 @@ def rolling_stats(closes: DataFrame) -> DataFrame:
 
 def monthly_closes(closes: DataFrame) -> DataFrame:
     """One bar per asset and month, with the ``prior_close`` of the calendar month before, if it has one."""
-    bars = closes.groupBy("asset_id", F.trunc("price_date", "month").alias("month_start")).agg(
+    # One shuffle by asset serves the bars, the window over them and any total per asset.
+    bars = closes.repartition("asset_id").groupBy("asset_id", F.trunc("price_date", "month").alias("month_start")).agg(
         F.count("*").cast("int").alias("trading_days"),
         F.min_by("close_price", "price_date").alias("first_close"),
         F.max("close_price").alias("high_close"),
@@ -92,7 +95,9 @@ def top_movers(closes: DataFrame, assets: DataFrame, places: int = 5) -> DataFra
         .withColumn("change_pct", exact_pct_change("close_price", "previous"))
         .selectExpr("*", "stack(2, 'best', -change_pct, 'worst', change_pct) AS (side, standing)")
     )
-    ranking = Window.partitionBy("price_date", "category", "side").orderBy("standing", "asset_id")
+    # Doubles compare far faster than wide decimals, which are then needed only where two doubles tie.
+    order = [F.col("standing").cast("double"), "standing", "asset_id"]
+    ranking = Window.partitionBy("price_date", "category", "side").orderBy(*order)
     return (
         changes.withColumn("place", F.row_number().over(ranking))
         .where(F.col("place") <= places)
@@ -116,11 +121,12 @@ def return_quantiles(closes: DataFrame, assets: DataFrame, accuracy: int = 10_00
     return sketched.selectExpr("category", "price_year", "return_count", *named)
 
 
-def yearly_averages(prices_with_peers: DataFrame, from_year: int) -> DataFrame:
+def yearly_averages(tables: WarehouseTables, from_year: int) -> DataFrame:
     """Each symbol's mean price per year, beside silver and the equity index over the same days."""
-    return (
-        prices_with_peers.where(F.col("price_date") >= F.make_date(F.lit(from_year), F.lit(1), F.lit(1)))
-        .groupBy("symbol", F.year("price_date").alias("price_year"))
+    return tables.named(
+        tables.prices_beside(SILVER, EQUITY_INDEX)
+        .where(F.col("price_date") >= date(from_year, 1, 1))
+        .groupBy("asset_id", F.year("price_date").alias("price_year"))
         .agg(
             F.count("*").alias("trading_days"),
             exact_mean("close_price", MONEY).alias("avg_price"),

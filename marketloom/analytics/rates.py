@@ -11,7 +11,7 @@ from marketloom.functions.windows import series_window
 from marketloom.operators.calendars import join_by_date
 from marketloom.operators.reshape import wide_to_long
 from marketloom.schemas import MONEY, PERCENT, SPREAD
-from marketloom.series import MACRO_FACTORS
+from marketloom.series import DOLLAR_INDEX, MACRO_FACTORS
 from marketloom.warehouse.tables import WarehouseTables
 
 # In percent: the policy rate is low below the first, and inflation is high from the second on.
@@ -21,7 +21,7 @@ HIGH_INFLATION = 3
 
 def prices_at_negative_real_rate(tables: WarehouseTables) -> DataFrame:
     """Each asset's mean price over the days on which the real rate was below zero."""
-    averages = (
+    return tables.named(
         join_by_date(tables.prices, tables.macro_by_price_date.where("real_rate_calc < 0"), "price_date")
         .groupBy("asset_id")
         .agg(
@@ -32,7 +32,6 @@ def prices_at_negative_real_rate(tables: WarehouseTables) -> DataFrame:
             exact_mean("real_rate_calc", SPREAD).alias("avg_real_rate"),
         )
     )
-    return tables.symbols.join(averages, "asset_id").drop("asset_id")
 
 
 def growth_in_falling_months(tables: WarehouseTables) -> DataFrame:
@@ -88,11 +87,12 @@ def rank_factors(tables: WarehouseTables) -> DataFrame:
     return correlations.withColumn("factor_rank", F.when(F.isnotnull("correlation"), F.rank().over(strongest_first)))
 
 
-def price_sensitivity(prices_with_rates: DataFrame) -> DataFrame:
+def price_sensitivity(tables: WarehouseTables) -> DataFrame:
     """The least-squares line of each symbol's price on the dollar index, and on the real rate, each alone."""
     factors = ["dxy_index", "real_rate_calc"]
-    doubles = prices_with_rates.dropna(subset="close_price").selectExpr(
-        "symbol", "double(close_price) AS price", *[f"double({name}) AS {name}" for name in factors]
+    rows = join_by_date(tables.prices_beside(DOLLAR_INDEX), tables.macro_by_price_date, "price_date", "left")
+    doubles = rows.dropna(subset="close_price").selectExpr(
+        "asset_id", "double(close_price) AS price", *[f"double({name}) AS {name}" for name in factors]
     )
     has_line, price_moves = (F.count("*") >= MIN_PAIRS) & varies("level"), varies("price")
     slope = F.when(price_moves, F.regr_slope("price", "level")).otherwise(0.0)
@@ -101,9 +101,9 @@ def price_sensitivity(prices_with_rates: DataFrame) -> DataFrame:
         "intercept": F.avg("price") - slope * F.avg("level"),
         "r_squared": F.when(price_moves, F.regr_r2("price", "level")),
     }
-    return (
-        wide_to_long(doubles, ["symbol", "price"], factors, "factor", "level")
-        .groupBy("symbol", "factor")
+    return tables.named(
+        wide_to_long(doubles, ["asset_id", "price"], factors, "factor", "level")
+        .groupBy("asset_id", "factor")
         .agg(
             F.count("*").alias("pair_count"),
             *[F.when(has_line, F.round(value, 8)).alias(name) for name, value in line.items()],

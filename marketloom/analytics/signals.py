@@ -9,7 +9,8 @@ from marketloom.etl.watchlist import listed_funds
 from marketloom.functions.numeric import pct_change, rounded
 from marketloom.functions.windows import change_over, series_window, trailing, trend_signal
 from marketloom.operators.calendars import date_spine, join_by_date
-from marketloom.operators.rolling_median import with_rolling_median
+from marketloom.operators.latest import only_keys
+from marketloom.operators.rolling import with_rolling_median
 from marketloom.schemas import PERCENT
 from marketloom.series import MEDIAN_MIN_VALUES, QUARTER_ROWS, TREND_ROWS, YEAR_ROWS
 
@@ -34,13 +35,18 @@ def trend_signals(quotes: DataFrame) -> DataFrame:
     )
 
 
-def beside_tracked(quotes: DataFrame, funds: DataFrame, how: str) -> DataFrame:
+def fund_legs(quotes: DataFrame, funds: DataFrame) -> DataFrame:
+    """The quotes of the funds and of whatever they track."""
+    return only_keys(quotes, funds.selectExpr("explode(array(symbol, tracks_symbol)) AS symbol"), "symbol")
+
+
+def beside_tracked(legs: DataFrame, funds: DataFrame, how: str) -> DataFrame:
     """Each fund's quotes with that day's ``tracked_close`` and the ``ratio`` of the two.
 
     The join is on symbol and date together, so the many funds that track one symbol spread over its dates.
     """
-    tracked = quotes.selectExpr("symbol AS tracks_symbol", "quote_date", "close_price AS tracked_close")
-    paired = quotes.join(funds, "symbol").join(tracked, ["tracks_symbol", "quote_date"], how)
+    tracked = legs.selectExpr("symbol AS tracks_symbol", "quote_date", "close_price AS tracked_close")
+    paired = legs.join(funds, "symbol").join(tracked, ["tracks_symbol", "quote_date"], how)
     return paired.withColumn("ratio", F.try_divide("close_price", "tracked_close"))
 
 
@@ -49,10 +55,11 @@ def fund_premiums(quotes: DataFrame, watchlist: DataFrame) -> DataFrame:
 
     An unknown premium is 0.
     """
-    ratios = beside_tracked(quotes, listed_funds(watchlist), "left")
+    funds = listed_funds(watchlist)
+    ratios = beside_tracked(fund_legs(quotes, funds), funds, "left")
     placed = join_by_date(ratios, date_spine(quotes, "quote_date"), "quote_date")
     rows = placed.select("symbol", "quote_date", "close_price", "ratio", "position")
-    medians = with_rolling_median(rows, "ratio", ["symbol"], "position", YEAR_ROWS, MEDIAN_MIN_VALUES, True)
+    medians = with_rolling_median(rows, "ratio", ["symbol"], "position", YEAR_ROWS, MEDIAN_MIN_VALUES, by_position=True)
     return medians.select(
         "symbol",
         "quote_date",
@@ -66,7 +73,7 @@ def fund_premiums(quotes: DataFrame, watchlist: DataFrame) -> DataFrame:
 def fund_quarter_returns(quotes: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Each fund's return over 63 of its own quotes."""
     series = series_window(["symbol"], "quote_date")
-    return quotes.join(listed_funds(watchlist), "symbol").select(
+    return only_keys(quotes, listed_funds(watchlist), "symbol").select(
         "symbol",
         "quote_date",
         "close_price",

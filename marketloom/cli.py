@@ -9,14 +9,20 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from marketloom.etl.daily_run import Feeds, run_daily
+from marketloom.etl.features import BY_DESK
 from marketloom.etl.load import load_staged_files
+from marketloom.etl.refresh import extend_features
+from marketloom.etl.staged import read_staged_lines, validate_lines
+from marketloom.etl.transform import transform_to_csv
 from marketloom.plans import analyses, audits, collection, loading, modelling, panels, serving
 from marketloom.session import build_session
+from marketloom.sources.csv_files import read_panel_files
 from marketloom.sources.folder import read_input, save_table
 from marketloom.streaming import feed_health, price_load, quotes
 from marketloom.streaming.runner import Sink, quote_feed_stream, staged_price_stream
-from marketloom.warehouse import brief, questions, routines, sql
+from marketloom.warehouse import brief, questions, routines
 from marketloom.warehouse.compaction import compact_warehouse
+from marketloom.warehouse.sql import QueryRejected, SqlAccess
 from marketloom.warehouse.storage import Warehouse, inventory
 from marketloom.warehouse.tables import WarehouseTables
 
@@ -48,7 +54,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         result = args.command(build_session(args.master), args)
         if result is not None:
             (save_table(result, args.save, "result") if args.save else result).show(args.show, truncate=60)
-    except (routines.RoutineError, sql.QueryRejected, questions.Unanswerable) as mistake:
+    except (routines.RoutineError, QueryRejected, questions.Unanswerable) as mistake:
         log.error("%s", mistake)
         return 1
     except Exception:
@@ -60,10 +66,25 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _etl(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Collect, transform and load one day's run."""
     warehouse = Warehouse(spark, args.warehouse)
-    run_daily(Feeds.from_folder(spark, args.data), warehouse, args.as_of, args.resume)
+    run_daily(Feeds.from_folder(spark, args.data, args.core_only), warehouse, args.as_of, args.resume)
     return inventory(warehouse.current())
 
 
+def _transform(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Turn raw panel files into the four staging tables."""
+    return transform_to_csv(read_panel_files(spark, args.landing), args.out, BY_DESK)
+
+
+def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Extend each desk's stored features by the new days in its panel files."""
+    return extend_features(read_panel_files(spark, args.landing), args.out)
+
+
+def _validate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Split staged price files into valid lines and a quarantine."""
+    return validate_lines(read_staged_lines(spark, args.landing), args.out).groupBy("status").count()
+
+
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load staged price files, the watchlist and the house panel."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -94,8 +115,8 @@ def _brief(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Check and run a query over the tables and views."""
-    return sql.run_query(sql.expose(_tables(spark, args)), args.text, dict(args.set))
+    """Check and run a query over the tables and views, or a CALL of a routine."""
+    return SqlAccess(_tables(spark, args), args.gold_only).run(args.text, dict(args.set))
 
 
 def _call(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -105,7 +126,7 @@ def _call(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _ask(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Answer a question in plain language."""
-    return questions.answer(_tables(spark, args), args.question)
+    return questions.answer(SqlAccess(_tables(spark, args)), args.question)
 
 
 def _job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -131,8 +152,10 @@ def _stream_prices(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _tables(spark: SparkSession, args: argparse.Namespace) -> WarehouseTables:
     if args.warehouse:
-        return Warehouse(spark, args.warehouse).tables(args.as_of)
-    return WarehouseTables.from_folder(spark, args.data, args.as_of)
+        tables = Warehouse(spark, args.warehouse).tables(args.as_of)
+    else:
+        tables = WarehouseTables.from_folder(spark, args.data, args.as_of)
+    return tables.anchored_on(args.symbol) if args.symbol else tables
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -161,9 +184,15 @@ def _parser() -> argparse.ArgumentParser:
         source = sub.add_mutually_exclusive_group(required=True)
         for option in ("--data", "--warehouse"):
             source.add_argument(option, help=folders[option])
+        sub.add_argument("--symbol", help="report on this asset, not on all")
         return sub
 
-    add("etl", _etl, "--data", "--warehouse").add_argument("--resume", action="store_true", help="reuse staged tables")
+    etl = add("etl", _etl, "--data", "--warehouse")
+    etl.add_argument("--resume", action="store_true", help="reuse the tables that a stopped run had staged")
+    etl.add_argument("--core-only", action="store_true", help="load the core instruments, without a watchlist")
+    add("transform", _transform, "--landing", "--out")
+    add("refresh", _refresh, "--landing", "--out")
+    add("validate", _validate, "--landing", "--out")
     add("load", _load, "--data", "--landing", "--warehouse")
     add("events", _events, "--data", "--warehouse")
     add("compact", _compact, "--warehouse")
@@ -173,6 +202,7 @@ def _parser() -> argparse.ArgumentParser:
     query = add_reader("sql", _sql)
     query.add_argument("text")
     query.add_argument("--set", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"), help="bind :NAME")
+    query.add_argument("--gold-only", action="store_true", help="views of gold alone, with columns such as gold_price")
 
     call = add_reader("call", _call)
     call.add_argument("routine", help=", ".join(routines.ROUTINES))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from marketloom.functions.numeric import finite, is_finite, rounded
-from marketloom.functions.parsing import parse_iso_date, strip_white_space
+from marketloom.functions.parsing import parse_iso_date, parsed_once, strip_white_space
 from marketloom.operators.latest import keep_highest
 from marketloom.operators.reshape import long_to_wide
 from marketloom.schemas import PRICE, QUOTES
@@ -25,8 +25,8 @@ BAR_PRICES = ("open_price", "high_price", "low_price", "close_price")
 
 def label_deliveries(quote_feed: DataFrame) -> DataFrame:
     """Strip each delivery's symbol and add its ``quote_date``: the day as written, whatever zone follows."""
-    written_day = F.substring("bar_time", 1, 10)
-    return quote_feed.withColumns({"symbol": strip_white_space("symbol"), "quote_date": parse_iso_date(written_day)})
+    labels = parsed_once(symbol=strip_white_space("symbol"), quote_date=parse_iso_date(F.substring("bar_time", 1, 10)))
+    return quote_feed.select(F.expr("* EXCEPT (symbol)"), labels)
 
 
 def is_usable(run_date: date, start: date = HISTORY_START) -> Column:
@@ -103,15 +103,12 @@ def save_raw_panel(quote_feed: DataFrame, macro_feed: DataFrame, run_date: date,
     The panel has every date on which any core series has a row. Brent borrows WTI's close where it has
     none; nothing else is filled. A series that was not delivered is reported and left null.
     """
-    quotes = usable_deliveries(quote_feed, run_date).selectExpr(
+    core_feed = quote_feed.where(strip_white_space("symbol").isin(*QUOTED_SERIES))
+    quotes = usable_deliveries(core_feed, run_date).selectExpr(
         "symbol AS series_code", "quote_date AS obs_date", "close_price AS obs_value", "quote_id AS obs_id"
     )
-    code = F.col("series_code")
-    deliveries = (
-        quotes.where(code.isin(*QUOTED_SERIES))
-        .unionByName(macro_deliveries(macro_feed, run_date).where(code.isin(*MACRO_SERIES)))
-        .withColumnRenamed("obs_date", "panel_date")
-    )
+    observations = macro_deliveries(macro_feed, run_date).where(F.col("series_code").isin(*MACRO_SERIES))
+    deliveries = quotes.unionByName(observations).withColumnRenamed("obs_date", "panel_date")
     aligned = long_to_wide(deliveries, ["panel_date"], CORE_SERIES, "series_code", "obs_value", "obs_id")
 
     profile = Observation()

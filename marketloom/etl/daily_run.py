@@ -11,14 +11,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from marketloom.etl.collect import current_quotes, save_raw_panel
-from marketloom.etl.load import LoadReport, load_staging_tables
+from marketloom.etl.load import load_staging_tables
 from marketloom.etl.transform import STAGED_CLOSES, panel_facts
+from marketloom.etl.watchlist import core_watchlist
 from marketloom.schemas import conform
-from marketloom.series import PRICED_CATEGORIES
+from marketloom.series import HISTORY_START, PRICED_CATEGORIES
 from marketloom.session import run_together
 from marketloom.sources.folder import read_input
 from marketloom.sources.published import Release, publishing
-from marketloom.warehouse.storage import FACT_TABLES, Warehouse
+from marketloom.warehouse.storage import FACT_TABLES, Warehouse, table_state
 
 log = logging.getLogger(__name__)
 
@@ -36,9 +37,10 @@ class Feeds:
     watchlist: DataFrame
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, data_dir: str) -> "Feeds":
-        """The feeds as landed in a data folder."""
-        return cls(*(read_input(spark, data_dir, name) for name in ("quote_feed", "macro_feed", "watchlist")))
+    def from_folder(cls, spark: SparkSession, data_dir: str, core_only: bool = False) -> "Feeds":
+        """The feeds as landed in a data folder. With ``core_only``, the 15 core instruments are the watchlist."""
+        watchlist = core_watchlist(spark) if core_only else read_input(spark, data_dir, "watchlist")
+        return cls(read_input(spark, data_dir, "quote_feed"), read_input(spark, data_dir, "macro_feed"), watchlist)
 
 
 def run_daily(
@@ -47,12 +49,13 @@ def run_daily(
     run_date: date,
     resume: bool = False,
     on_written: Callable[[str], None] = lambda table: None,
-) -> LoadReport:
+) -> None:
     """Run the three steps in order, keeping the raw panel and staging tables under ``staging/<run date>``.
 
-    Features come from all history in the feeds, but only the dates that a table lacks are appended. After a
-    stop at any point the run is simply started again. With ``resume``, it goes straight to the load step if
-    an earlier attempt for this date had finished staging.
+    Features come from the core series' whole history, but only the dates that a table lacks are appended. The
+    other symbols are read from the last stored date on, so a day's run shuffles a day's quotes. After a stop at
+    any point the run is simply started again. With ``resume``, it goes straight to the load step if an earlier
+    attempt for this date had finished staging.
     """
     spark, folder = warehouse.spark, f"{warehouse.root}/staging/{run_date}"
     staged = Release(spark, folder)
@@ -62,11 +65,12 @@ def run_daily(
         with _step("collect"):
             raw_panel = save_raw_panel(feeds.quote_feed, feeds.macro_feed, run_date, folder)
         with _step("transform"):
-            staged = _stage(current_quotes(feeds.quote_feed, run_date), raw_panel, folder)
+            since = table_state(warehouse.current(), "daily_prices").last_date or HISTORY_START
+            staged = _stage(current_quotes(feeds.quote_feed, run_date, since), raw_panel, folder)
 
     with _step("load"):
         tables = {table: staged.read(table) for table in (*FACT_TABLES, "house_panel")}
-        return load_staging_tables(warehouse, feeds.watchlist, tables, PRICED_CATEGORIES, on_written)
+        load_staging_tables(warehouse, feeds.watchlist, tables, PRICED_CATEGORIES, on_written)
 
 
 def _stage(quotes: DataFrame, raw_panel: DataFrame, folder: str) -> Release:
@@ -74,8 +78,6 @@ def _stage(quotes: DataFrame, raw_panel: DataFrame, folder: str) -> Release:
     prices = conform(quotes.withColumnRenamed("quote_date", "price_date"), STAGED_CLOSES)
     tables = {"daily_prices": prices, **panel_facts(raw_panel), "house_panel": raw_panel}
     with publishing(quotes.sparkSession, folder) as draft:
-        for table, rows in tables.items():
-            draft.create(table, rows.schema)
         counts = run_together(draft.spark, {table: partial(draft.replace, table, tables[table]) for table in tables})
     for table, count in counts.items():
         log.info("Staged %s: %d rows", table, count)

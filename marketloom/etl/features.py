@@ -19,7 +19,7 @@ from marketloom.functions.windows import (
     trend_signal,
     year_mean,
 )
-from marketloom.operators.rolling_median import with_rolling_median
+from marketloom.operators.rolling import with_rolling_median
 from marketloom.schemas import DATE, LEVEL, SIGNAL, SPREAD, columns
 from marketloom.series import BASE_YEAR, MACRO_SERIES, MEDIAN_MIN_VALUES, PANEL_COLUMNS, TREND_ROWS, YEAR_ROWS
 

@@ -1,13 +1,38 @@
 """The hand-kept list of instruments: what to register, what funds track, and who stands in for whom."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.operators.chains import fill_along_chains
-from marketloom.operators.latest import keep_lowest
-from marketloom.schemas import ASSET_TEXT_LIMITS
+from marketloom.operators.latest import keep_lowest, only_keys
+from marketloom.schemas import ASSET_TEXT_LIMITS, WATCHLIST
 from marketloom.series import FUND_CATEGORY
 
+# The symbol, name and category of each core instrument.
+CORE_INSTRUMENTS = (
+    ("GC=F", "Gold Futures", "precious_metal"),
+    ("SI=F", "Silver Futures", "precious_metal"),
+    ("PL=F", "Platinum Futures", "precious_metal"),
+    ("PA=F", "Palladium Futures", "precious_metal"),
+    ("DX-Y.NYB", "US Dollar Index (DXY)", "currency"),
+    ("^GSPC", "S&P 500 Index", "equity_index"),
+    ("^VIX", "CBOE Volatility Index", "equity_index"),
+    ("EURUSD=X", "EUR/USD Exchange Rate", "currency"),
+    ("USDCNY=X", "USD/CNY Exchange Rate", "currency"),
+    ("RUB=X", "USD/RUB Exchange Rate", "currency"),
+    ("GLD", "SPDR Gold ETF", "etf"),
+    ("IAU", "iShares Gold ETF", "etf"),
+    ("CL=F", "WTI Crude Oil Futures", "commodity"),
+    ("BZ=F", "Brent Crude Oil Futures", "commodity"),
+    ("HG=F", "Copper Futures", "commodity"),
+)
+
+
+def core_watchlist(spark: SparkSession, data_source: str | None = None) -> DataFrame:
+    """A watchlist of the core instruments, for a warehouse that keeps no list of its own."""
+    entries = [(place, *listed, data_source, None, None) for place, listed in enumerate(CORE_INSTRUMENTS, start=1)]
+    return spark.createDataFrame(entries, WATCHLIST)
+
 
 def first_entries(watchlist: DataFrame) -> DataFrame:
     """One entry per symbol. Listing a symbol again changes nothing."""
@@ -39,18 +64,22 @@ def new_assets(watchlist: DataFrame, assets: DataFrame, last_asset_id: int) -> D
 
 def fill_from_proxy(quotes: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Each proxied symbol's own close per day, or else its proxy's own close, marked ``from_proxy``."""
-    sources = listed_proxies(watchlist).selectExpr(
-        "symbol", "stack(2, symbol, false, proxy_symbol, true) AS (source, from_proxy)"
-    )
-    offered = sources.join(quotes.withColumnRenamed("symbol", "source"), "source")
+    proxies = listed_proxies(watchlist)
+    sources = proxies.selectExpr("symbol", "stack(2, symbol, false, proxy_symbol, true) AS (source, from_proxy)")
+    offered = sources.join(_involved(quotes, proxies).withColumnRenamed("symbol", "source"), "source")
     candidates = offered.select("symbol", "quote_date", "close_price", "from_proxy")
     return keep_lowest(candidates, ["symbol", "quote_date"], "from_proxy")
 
 
 def fill_from_proxy_chain(quotes: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Each proxied symbol's close per day, from the nearest member of its chain of proxies that has one."""
-    series = quotes.selectExpr("symbol AS node", "quote_date", "close_price")
-    filled = fill_along_chains(series, listed_proxies(watchlist).toDF("node", "successor"), "quote_date")
+    proxies = listed_proxies(watchlist)
+    series = _involved(quotes, proxies).selectExpr("symbol AS node", "quote_date", "close_price")
+    filled = fill_along_chains(series, proxies.toDF("node", "successor"), "quote_date")
     return filled.selectExpr(
         "node AS symbol", "quote_date", "close_price", "source AS source_symbol", "int(hops) AS hops"
     )
+
+
+def _involved(quotes: DataFrame, proxies: DataFrame) -> DataFrame:
+    return only_keys(quotes, proxies.selectExpr("explode(array(symbol, proxy_symbol)) AS symbol"), "symbol")

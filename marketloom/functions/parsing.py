@@ -13,6 +13,15 @@ WHITE_SPACE = " \t\r\n"
 SECONDS_PER_DAY = 86_400
 
 
+def parsed_once(**fields: Column) -> Column:
+    """The named ``fields`` as columns that a later filter reads, instead of computing them again.
+
+    Spark pushes a filter below a projection by copying the projected expressions into it, so that every parser
+    runs twice. It leaves a filter above a generator.
+    """
+    return F.inline(F.array(F.struct(*[value.alias(name) for name, value in fields.items()])))
+
+
 def strip_white_space(text: ColumnOrName) -> Column:
     """The text without outer spaces, tabs and line ends."""
     return F.btrim(text, F.lit(WHITE_SPACE))

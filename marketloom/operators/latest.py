@@ -23,5 +23,14 @@ def keep_lowest(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame
     return rows.groupBy(*keys).agg(*picked, F.min(version).alias(version))
 
 
+def only_keys(resolved: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows of ``keep_highest`` or ``keep_lowest`` whose ``key`` occurs in ``wanted``.
+
+    If Spark finds ``wanted`` small enough to broadcast, it moves this semi join below the aggregate, and the
+    other keys are never shuffled. If not, the join stays above it, where a hot key has already shrunk.
+    """
+    return resolved.join(wanted.select(key), key, "left_semi")
+
+
 def _payload(rows: DataFrame, keys: Sequence[str], version: str) -> list[str]:
     return [name for name in rows.columns if name != version and name not in keys]

@@ -42,7 +42,7 @@ def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def yearly_average_prices(spark: SparkSession, data_dir: str, from_year: int = 2010) -> DataFrame:
     """Average each asset's price by year, beside silver and the equity index on the same days."""
-    return prices.yearly_averages(views.prices_with_peers(tables_in(spark, data_dir)), from_year)
+    return prices.yearly_averages(tables_in(spark, data_dir), from_year)
 
 
 def trend_signals(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
@@ -108,7 +108,7 @@ def macro_factor_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how each asset's price level responds to the dollar index and to the real rate."""
-    return rates.price_sensitivity(views.prices_with_dollar_and_rates(tables_in(spark, data_dir)))
+    return rates.price_sensitivity(tables_in(spark, data_dir))
 
 
 def macro_series_screen(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:

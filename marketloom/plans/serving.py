@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketloom.plans import RUN_DATE, tables_in
 from marketloom.session import work_folder
-from marketloom.warehouse import brief, questions, routines, sql, views
+from marketloom.warehouse import brief, questions, routines, views
+from marketloom.warehouse.sql import SqlAccess
 
 LOW_RATE_PRICES_BY_CATEGORY = """
     SELECT
@@ -84,7 +85,7 @@ def adhoc_sql(
     as_of: date = RUN_DATE,
 ) -> DataFrame:
     """Check and run SQL; by default, summarise prices per category and year while the rate was below 2%."""
-    return sql.run_query(sql.expose(tables_in(spark, data_dir, as_of)), text, parameters or {"max_rate": 2.0})
+    return SqlAccess(tables_in(spark, data_dir, as_of)).run(text, parameters or {"max_rate": 2.0})
 
 
 def answer_text_question(
@@ -94,7 +95,7 @@ def answer_text_question(
     as_of: date = RUN_DATE,
 ) -> DataFrame:
     """Answer a question in plain language by writing a query, checking it and running it."""
-    return questions.answer(tables_in(spark, data_dir, as_of), question)
+    return questions.answer(SqlAccess(tables_in(spark, data_dir, as_of)), question)
 
 
 def morning_brief(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE, out_dir: str = "") -> DataFrame:

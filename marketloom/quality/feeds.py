@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from marketloom.etl.collect import QUOTE_KEY
 from marketloom.functions.windows import series_window
+from marketloom.session import cut_lineage
 from marketloom.warehouse.tables import PRICE_KEY, with_asset_ids
 
 # A stored close has four decimals, so rounding alone moves it by up to this much.
@@ -16,9 +17,8 @@ SKETCH_BITS = 14
 
 def coverage(quotes: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Per listed or quoted symbol, its quote dates and whether it is missing, unlisted, current or behind."""
-    quoted = quotes.groupBy("symbol").agg(
-        F.count("*").alias("quote_days"), F.min("quote_date").alias("first_date"), F.max("quote_date").alias("last_date")
-    )
+    spans = quotes.groupBy("symbol").agg(F.count("*"), F.min("quote_date"), F.max("quote_date"))
+    quoted = cut_lineage(spans.toDF("symbol", "quote_days", "first_date", "last_date"))
     listed = watchlist.where("symbol != ''").select("symbol", F.lit(True).alias("listed")).distinct()
     status = (
         F.when(F.isnull("last_date"), "missing")
@@ -29,7 +29,7 @@ def coverage(quotes: DataFrame, watchlist: DataFrame) -> DataFrame:
     return (
         quoted.join(listed, "symbol", "full")
         .fillna(0, "quote_days")
-        .withColumn("days_behind", F.datediff(quotes.agg(F.max("quote_date")).scalar(), "last_date"))
+        .withColumn("days_behind", F.datediff(quoted.agg(F.max("last_date")).scalar(), "last_date"))
         .withColumn("status", status)
         .drop("listed")
     )

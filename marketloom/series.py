@@ -44,6 +44,13 @@ DOLLAR_INDEX = "DX-Y.NYB"
 EQUITY_INDEX = "^GSPC"
 VOLATILITY_INDEX = "^VIX"
 GOLD_FUND = "GLD"
+# The symbols whose prices stand beside an asset's own in the views, and their columns there.
+PEER_COLUMNS = {
+    SILVER: "silver_price",
+    DOLLAR_INDEX: "dxy_index",
+    EQUITY_INDEX: "sp500_price",
+    VOLATILITY_INDEX: "vix_index",
+}
 
 METAL_CATEGORY = "precious_metal"
 FUND_CATEGORY = "etf"

@@ -47,14 +47,14 @@ def read_csv_by_name(spark: SparkSession, path: str, schema: StructType) -> Data
 def read_panel_files(spark: SparkSession, path: str) -> DataFrame:
     """Read a folder of raw panels, matching each file's columns by that file's own header.
 
-    A file holds one desk, named as ``desk_id=<n>`` in its path. Its columns may come in any order and letter
-    case; one that is omitted is null, as is an empty cell.
+    A file holds one desk, named as ``desk_id=<n>`` in its path, or else desk 0. Its columns may come in any
+    order and letter case; one that is omitted is null, as is an empty cell.
 
     A panel has one line per date, so a file is small enough to read whole. Its header is then at hand for
     each of its lines, and any number of files and layouts is read in one scan with no shuffle.
     """
     files = spark.read.text(path, wholetext=True, recursiveFileLookup=True).select(
-        F.regexp_extract("_metadata.file_path", DESK_IN_PATH, 1).cast("bigint").alias("desk_id"),
+        F.zeroifnull(F.regexp_extract("_metadata.file_path", DESK_IN_PATH, 1).try_cast("bigint")).alias("desk_id"),
         # Cells hold only dates and numbers, so quotes carry no meaning; nor does a byte order mark.
         F.split(F.regexp_replace("value", '["\r\ufeff]', ""), "\n").alias("lines"),
     )

@@ -13,8 +13,12 @@ class SharedFiles:
         self._folder = self._path(folder)
         self._fs = self._folder.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def names(self, pattern: str) -> list[str]:
+        """The names in the folder that match a glob pattern, in order."""
+        return [match.getPath().getName() for match in self._fs.globStatus(self._path(self._folder, pattern))]
+
     def last_name(self, pattern: str) -> str | None:
-        """The name that sorts last among the files matching a glob pattern."""
+        """The last of ``names``, without fetching the others."""
         matches = self._fs.globStatus(self._path(self._folder, pattern))
         return matches[len(matches) - 1].getPath().getName() if matches else None
 

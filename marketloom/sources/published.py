@@ -9,8 +9,9 @@ a time.
 
 import json
 import uuid
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from contextlib import contextmanager
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -45,6 +46,15 @@ class Release:
         """The schema that a table was created with."""
         return StructType.fromJson(self._entry(table)["schema"])
 
+    def row_count(self, table: str) -> int:
+        """The rows appended to a table, as counted while they were written."""
+        return self._entry(table)["rows"]
+
+    def mark(self, table: str, column: str) -> date | int | None:
+        """The highest value appended to a marked column. A load needs no scan of the history to know it."""
+        value = self._entry(table)["marks"][column]
+        return date.fromisoformat(value) if isinstance(value, str) else value
+
     def folders(self, table: str) -> list[str]:
         """The folders that hold a table. Any other folder beneath it is superseded or was never published."""
         return [f"{self.root}/{folder}" for folder in self._entry(table)["folders"]]
@@ -77,36 +87,42 @@ class Draft(Release):
         super().__init__(spark, root)
         self._unchanged = json.dumps(self._contents, indent=1)
 
-    def create(self, table: str, schema: StructType) -> None:
-        """Add an empty table, unless one of that name exists."""
-        self._contents["tables"].setdefault(table, {"schema": schema.jsonValue(), "folders": []})
+    def create(self, table: str, schema: StructType, marked: Iterable[str] = ()) -> None:
+        """Add an empty table, unless one of that name exists. ``marked`` columns are dates or whole numbers."""
+        empty = {"schema": schema.jsonValue(), "folders": [], "rows": 0, "marks": dict.fromkeys(marked)}
+        self._contents["tables"].setdefault(table, empty)
 
     def append(self, table: str, rows: DataFrame) -> int:
         """Add ``rows``, conformed to the table's schema, and return how many there were."""
-        folder, written = self._new_folder(table), Observation()
-        counted = conform(rows, self.schema(table)).observe(written, F.count("*").alias("rows"))
-        counted.write.parquet(f"{self.root}/{folder}")
-        count = written.get["rows"]
-        if count:
-            self._entry(table)["folders"].append(folder)
-        return count
+        entry, folder, written = self._entry(table), self._new_folder(table), Observation()
+        highest = F.to_json(F.struct(*[F.max(name).alias(name) for name in entry["marks"]]))
+        observed = conform(rows, self.schema(table)).observe(written, F.count("*").alias("rows"), highest.alias("marks"))
+        observed.write.parquet(f"{self.root}/{folder}")
+        seen = written.get
+        if seen["rows"]:
+            entry["folders"].append(folder)
+            entry["rows"] += seen["rows"]
+            for name, value in json.loads(seen["marks"]).items():
+                if entry["marks"][name] is None or value > entry["marks"][name]:
+                    entry["marks"][name] = value
+        return seen["rows"]
 
     def replace(self, table: str, rows: DataFrame) -> int:
-        """Make ``rows`` the whole table. They may be computed from the table itself."""
-        self._entry(table)["folders"] = []
+        """Make ``rows`` the whole table, creating it if need be. They may be computed from the table itself."""
+        self.create(table, rows.schema)
+        entry = self._entry(table)
+        entry.update(folders=[], rows=0, marks=dict.fromkeys(entry["marks"]))
         return self.append(table, rows)
 
     def replace_periods(self, table: str, rows: DataFrame, period: Column) -> None:
         """Replace each date ``period`` that occurs in ``rows``, and leave the other periods unwritten."""
-        folder, written = self._new_folder(table), Observation()
-        by_period = conform(rows, self.schema(table)).withColumn(PERIOD, period.cast("string"))
+        self.create(table, rows.schema)
+        entry, folder = self._entry(table), self._new_folder(table)
+        by_period = conform(rows, self.schema(table)).withColumn(PERIOD, period)
         # Rebalancing gathers a small period into one file and splits a large one over many tasks.
-        listed = F.array_join(F.collect_set(PERIOD), " ").alias("periods")
-        observed = by_period.hint("rebalance", PERIOD).observe(written, listed)
-        observed.write.partitionBy(PERIOD).parquet(f"{self.root}/{folder}")
-        periods, entry = sorted(written.get["periods"].split()), self._entry(table)
-        kept = [path for path in entry["folders"] if _period_of(path) not in periods]
-        entry["folders"] = kept + [f"{folder}/{PERIOD}={value}" for value in periods]
+        by_period.hint("rebalance", PERIOD).write.partitionBy(PERIOD).parquet(f"{self.root}/{folder}")
+        written = [f"{folder}/{name}" for name in SharedFiles(self.spark, f"{self.root}/{folder}").names(f"{PERIOD}=*")]
+        entry["folders"] = list({_period_of(path): path for path in entry["folders"] + written}.values())
 
     def record_batch(self, stream: str, batch_id: int) -> None:
         """Note that this release includes a stream's micro-batch, so that a replay can be told apart."""

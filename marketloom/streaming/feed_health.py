@@ -30,7 +30,7 @@ def monitor_feed(feed: DataFrame, sink: Sink, run_date: date) -> StreamingQuery:
 
         touched = _daily_counts(draft.read("seen_deliveries", periods))
         draft.create("feed_health", touched.schema)
-        untouched = draft.read("feed_health").where(~period.isin(periods))
+        untouched = draft.read("feed_health").where(~period.cast("string").isin(periods))
         # With one row per day, the whole table is one small file.
         draft.replace("feed_health", untouched.unionByName(touched).repartition(1))
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from marketloom.etl.load import append_closes, asset_marks, is_after, price_state
+from marketloom.etl.load import append_closes, asset_marks, is_after
 from marketloom.etl.staged import PARSED_LINES, invalid, parse_lines, valid
 from marketloom.functions.windows import series_window
 from marketloom.schemas import BIGINT, DATE, INT, columns
@@ -32,14 +32,13 @@ def load_landed_prices(lines: DataFrame, warehouse: Warehouse, interval: str | N
             draft.spark,
             {
                 "accepted": lambda: cut_lineage(_accepted(valid(parsed), draft)),
-                "state": lambda: price_state(draft),
                 "quarantined": lambda: draft.append("quarantine", invalid(parsed)),
             },
         )
         run_together(
             draft.spark,
             {
-                "prices": lambda: append_closes(draft, found["accepted"], found["state"]),
+                "prices": lambda: append_closes(draft, found["accepted"]),
                 "origins": lambda: draft.append("price_origins", found["accepted"]),
             },
         )

@@ -1,27 +1,25 @@
 """Tables kept live from the quote feed.
 
 A correction may arrive any time later and must still count, so no watermark could ever let Spark forget a
-key. State that grows with history therefore lives in the published tables, where a batch reads only the
-periods it touches, and not in the state store. Every update picks the highest delivery number, so order of
-arrival, batching and redelivery do not affect the result.
+key. State that grows with every day of history therefore lives in the published tables, where a batch reads
+only the periods it touches, and not in the state store. Every update picks the highest delivery number, so
+order of arrival, batching and redelivery do not affect the result.
 """
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from marketloom.analytics.signals import beside_tracked
+from marketloom.analytics.signals import beside_tracked, fund_legs
 from marketloom.etl.collect import latest_closes, usable_deliveries
 from marketloom.etl.watchlist import listed_funds
 from marketloom.functions.numeric import pct_change
 from marketloom.functions.windows import series_window, trend_signal
-from marketloom.operators.narrowing import narrow_early
 from marketloom.schemas import QUOTES
 from marketloom.series import TREND_ROWS
-from marketloom.session import cut_lineage
+from marketloom.session import cached, cut_lineage
 from marketloom.sources.published import Draft
 from marketloom.streaming.runner import Sink
 from marketloom.warehouse.tables import during, with_coverage
@@ -31,7 +29,9 @@ def upsert_closes(feed: DataFrame, sink: Sink, run_date: date) -> StreamingQuery
     """Keep the table ``closes``: the current close per symbol and day."""
 
     def apply_batch(draft: Draft, deliveries: DataFrame) -> None:
-        _merge_closes(draft, "closes", deliveries, sink, sink.periods_in(deliveries, "quote_date"))
+        draft.create("closes", QUOTES)
+        stored = draft.read("closes", sink.periods_in(deliveries, "quote_date"))
+        draft.replace_periods("closes", latest_closes(stored.unionByName(deliveries)), sink.period_of("quote_date"))
 
     return sink.start("closes", _usable_closes(feed, run_date), apply_batch)
 
@@ -43,18 +43,18 @@ def track_fund_ratios(feed: DataFrame, watchlist: DataFrame, sink: Sink, run_dat
     either side may come first, and a corrected close reaches all the funds that track it.
     """
     funds = cut_lineage(listed_funds(watchlist).dropna())
-    legs = funds.select(F.explode(F.array("symbol", "tracks_symbol")).alias("symbol"))
 
     def apply_batch(draft: Draft, deliveries: DataFrame) -> None:
-        periods = sink.periods_in(deliveries, "quote_date")
-        _merge_closes(draft, "fund_legs", deliveries, sink, periods)
+        period, periods = sink.period_of("quote_date"), sink.periods_in(deliveries, "quote_date")
+        draft.create("fund_legs", QUOTES)
+        merged = latest_closes(draft.read("fund_legs", periods).unionByName(deliveries))
+        draft.replace_periods("fund_legs", fund_legs(merged, funds), period)
         pairs = beside_tracked(draft.read("fund_legs", periods), funds, "inner").selectExpr(
             "symbol", "quote_date", "tracks_symbol", "close_price AS fund_close", "tracked_close", "ratio"
         )
-        draft.create("fund_ratios", pairs.schema)
-        draft.replace_periods("fund_ratios", pairs, sink.period_of("quote_date"))
+        draft.replace_periods("fund_ratios", pairs, period)
 
-    return sink.start("fund_ratios", narrow_early(_usable_closes(feed, run_date), legs, "symbol"), apply_batch)
+    return sink.start("fund_ratios", _usable_closes(feed, run_date), apply_batch)
 
 
 def track_latest_figures(feed: DataFrame, sink: Sink, run_date: date) -> StreamingQuery:
@@ -69,9 +69,7 @@ def track_latest_figures(feed: DataFrame, sink: Sink, run_date: date) -> Streami
         draft.create("recent_closes", deliveries.withColumn("age", age).schema)
         merged = latest_closes(draft.read("recent_closes").drop("age").unionByName(deliveries))
         draft.replace("recent_closes", merged.withColumn("age", age).where(F.col("age") <= TREND_ROWS))
-        figures = _figures(draft.read("recent_closes"))
-        draft.create("latest_figures", figures.schema)
-        draft.replace("latest_figures", figures)
+        draft.replace("latest_figures", _figures(draft.read("recent_closes")))
 
     return sink.start("latest_figures", _usable_closes(feed, run_date), apply_batch)
 
@@ -80,13 +78,13 @@ def track_event_returns(feed: DataFrame, market_events: DataFrame, sink: Sink, r
     """Keep the table ``event_returns``: each symbol's running return in each market event.
 
     The two ends of an event are all that matter, so this is a streaming aggregate with one row of state per
-    event and symbol.
+    event and symbol. The table is stored by ``event_start``, so a batch rewrites only the events that it moves.
     """
     opening = F.min(F.struct("quote_date", -F.col("quote_id"), "close_price"))
     closing = F.max(F.struct("quote_date", "quote_id", "close_price"))
     returns = (
         during(_usable_closes(feed, run_date), with_coverage(market_events, run_date), "quote_date")
-        .groupBy("event_id", "symbol")
+        .groupBy("event_id", "symbol", "event_start")
         .agg(
             opening["quote_date"].alias("first_date"),
             closing["quote_date"].alias("last_date"),
@@ -96,23 +94,20 @@ def track_event_returns(feed: DataFrame, market_events: DataFrame, sink: Sink, r
         .withColumn("return_pct", pct_change("last_close", "first_close"))
     )
 
-    def apply_batch(draft: Draft, current: DataFrame) -> None:
-        draft.create("event_returns", current.schema)
-        draft.replace("event_returns", current)
+    def apply_batch(draft: Draft, batch: DataFrame) -> None:
+        draft.create("event_returns", batch.schema)
+        with cached(batch) as moved:
+            stored = draft.read("event_returns", sink.periods_in(moved, "event_start"))
+            merged = stored.join(moved, ["event_id", "symbol"], "left_anti").unionByName(moved)
+            draft.replace_periods("event_returns", merged, sink.period_of("event_start"))
 
-    return sink.start("event_returns", returns, apply_batch, mode="complete")
+    return sink.start("event_returns", returns, apply_batch, mode="update")
 
 
 def _usable_closes(feed: DataFrame, run_date: date) -> DataFrame:
     return usable_deliveries(feed, run_date).select(QUOTES.names)
 
 
-def _merge_closes(draft: Draft, table: str, deliveries: DataFrame, sink: Sink, periods: Sequence[str]) -> None:
-    draft.create(table, QUOTES)
-    merged = latest_closes(draft.read(table, periods).unionByName(deliveries))
-    draft.replace_periods(table, merged, sink.period_of("quote_date"))
-
-
 def _figures(recent_closes: DataFrame) -> DataFrame:
     newest, previous = F.max_by("close_price", "quote_date"), F.expr("max(if(age = 2, close_price, NULL))")
     figures = recent_closes.groupBy("symbol").agg(

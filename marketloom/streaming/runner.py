@@ -41,11 +41,11 @@ class Sink:
 
     def period_of(self, day: str) -> Column:
         """The period that a date falls in, named by its first day."""
-        return F.trunc(day, self.period).cast("string")
+        return F.trunc(day, self.period)
 
     def periods_in(self, rows: DataFrame, day: str) -> list[str]:
         """The periods that ``rows`` touch. The calendar bounds their number."""
-        return rows.agg(F.collect_set(self.period_of(day))).first()[0]
+        return [str(first_day) for (first_day,) in rows.select(self.period_of(day)).distinct().collect()]
 
     def start(
         self, name: str, stream: DataFrame, apply_batch: Callable[[Draft, DataFrame], None], mode: str = "append"

@@ -11,13 +11,10 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from marketloom.series import PRICED_SERIES
-from marketloom.warehouse.sql import QueryRejected, expose, run_query
-from marketloom.warehouse.storage import TABLES
-from marketloom.warehouse.tables import WarehouseTables
-from marketloom.warehouse.views import VIEWS
+from marketloom.warehouse.sql import QueryRejected, SqlAccess
 
 log = logging.getLogger(__name__)
 
@@ -162,26 +159,25 @@ def template_writer(question: str, rejections: Sequence[str] = ()) -> Query:
     return Query(template.text, parameters)
 
 
-def model_writer(spark: SparkSession, complete: Callable[[str], str]) -> QueryWriter:
+def model_writer(access: SqlAccess, complete: Callable[[str], str]) -> QueryWriter:
     """A writer that asks a language model. ``complete`` takes a prompt and returns the model's reply."""
 
     def write(question: str, rejections: Sequence[str]) -> Query:
-        catalog = [f"{name}({spark.table(name).schema.toDDL()})" for name in (*TABLES, *VIEWS)]
         retries = [f"An earlier attempt was rejected: {reason}" for reason in rejections]
-        task = "Reply with one Spark SQL query, and nothing else, that answers this question:"
-        reply = complete("\n".join(["These tables and views exist:", *catalog, *retries, task, question]))
+        task = "Reply with one Spark SQL query or one CALL, and nothing else, that answers this question:"
+        reply = complete("\n".join(["The warehouse offers:", *access.describe(), *retries, task, question]))
         return Query(re.sub(r"^```(sql)?|```$", "", reply.strip()))
 
     return write
 
 
-def answer(tables: WarehouseTables, question: str, writer: QueryWriter = template_writer, attempts: int = 5) -> DataFrame:
+def answer(access: SqlAccess, question: str, writer: QueryWriter = template_writer, attempts: int = 5) -> DataFrame:
     """The result of the first query written for ``question`` that passes the check."""
-    spark, rejections = expose(tables), []
+    rejections = []
     for _ in range(attempts):
         query = writer(question, rejections)
         try:
-            result = run_query(spark, query.text, query.parameters)
+            result = access.run(query.text, query.parameters)
         except QueryRejected as reason:
             rejections.append(str(reason))
         else:

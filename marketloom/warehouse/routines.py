@@ -144,24 +144,31 @@ def _as_rate(value: object) -> Decimal:
 
 @dataclass(frozen=True)
 class Routine:
-    """A routine's parameters, each with its type check, and how to run it for many argument lists."""
+    """A routine's parameters, each with its type check, and how to run it for many argument lists.
+
+    The ``call_columns`` of its result serve only to tell stacked calls apart.
+    """
 
     parameters: Mapping[str, Callable[[object], object]]
     run: Callable[[WarehouseTables, Sequence[tuple]], DataFrame]
+    call_columns: tuple[str, ...] = ()
 
 
+PERIOD = {"start_date": _as_date, "end_date": _as_date}
 ROUTINES = {
-    "sp_gold_return_period": Routine({"start": _as_date, "end": _as_date}, period_returns),
+    "sp_gold_return_period": Routine(PERIOD, period_returns),
     "sp_macro_regime_analysis": Routine(
-        {"fed_threshold": _as_rate}, lambda tables, calls: regime_analysis(tables, [rate for (rate,) in calls])
+        {"fed_threshold": _as_rate},
+        lambda tables, calls: regime_analysis(tables, [rate for (rate,) in calls]),
+        call_columns=("threshold",),
     ),
-    "sp_mining_margin_history": Routine({"start": _as_date, "end": _as_date}, margin_history),
+    "sp_mining_margin_history": Routine(PERIOD, margin_history, call_columns=("period_start", "period_end")),
 }
 
 
 def call(tables: WarehouseTables, name: str, *arguments: object) -> DataFrame:
     """Call a routine by name. Arguments may be typed values or their text."""
-    return call_many(tables, name, [arguments])
+    return call_many(tables, name, [arguments]).drop(*ROUTINES[name].call_columns)
 
 
 def call_many(tables: WarehouseTables, name: str, calls: Sequence[Sequence[object]]) -> DataFrame:

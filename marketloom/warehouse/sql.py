@@ -1,41 +1,96 @@
-"""Check and run a caller's SQL over the warehouse's tables and views."""
+"""Check and run a caller's SQL over the warehouse's tables, views and routines."""
 
+import re
 from collections.abc import Mapping
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
+from marketloom.series import GOLD
+from marketloom.warehouse import routines
 from marketloom.warehouse.storage import TABLES
 from marketloom.warehouse.tables import WarehouseTables
 from marketloom.warehouse.views import VIEWS
 
+CALL = re.compile(r"\s*CALL\s+(?P<name>\w+)\s*\((?P<arguments>.*)\)[\s;]*", re.IGNORECASE | re.DOTALL)
+
+# What the columns of views and routines are called when they report on gold alone, and how their rows are sorted.
+GOLD_COLUMNS = {
+    "close_price": "gold_price",
+    "return_1m": "gold_return_1m",
+    "up5pct_signal": "gold_up5pct_signal",
+    "mining_margin": "gold_mining_margin",
+    "price_start": "gold_price_start",
+    "price_end": "gold_price_end",
+    "avg_price": "avg_gold_price",
+    "min_price": "min_gold_price",
+    "max_price": "max_gold_price",
+}
+GOLD_ORDER = {
+    "v_gold_dxy_fed": ["price_date"],
+    "v_gold_during_events": ["event_name", "price_date"],
+    "v_macro_predictors": ["indicator_date"],
+    "v_asset_correlation": ["price_date"],
+    "v_energy_mining_crisis": ["record_date"],
+    "sp_gold_return_period": ["period_start"],
+    "sp_macro_regime_analysis": ["regime"],
+    "sp_mining_margin_history": ["record_date"],
+}
+
 
 class QueryRejected(ValueError):
     """The text is not a valid query over the warehouse. The message says why."""
 
 
-def expose(tables: WarehouseTables) -> SparkSession:
-    """Create or replace the six tables and five views as named views of the session, which is returned."""
-    for name in TABLES:
-        tables[name].createOrReplaceTempView(name)
-    for name, view in VIEWS.items():
-        view(tables).createOrReplaceTempView(name)
-    return tables["assets"].sparkSession
+class SqlAccess:
+    """Creates or replaces the six tables and five views as named views of the session, and queries them.
 
+    Views and routines cover every asset, told apart by ``symbol``. With ``gold_only`` they cover gold alone and
+    name their columns for it, as in ``SELECT gold_price FROM v_gold_dxy_fed``.
+    """
 
-def check_query(spark: SparkSession, text: str, parameters: Mapping[str, object] | None = None) -> None:
-    """Raise ``QueryRejected`` for bad syntax, an unknown name, a missing parameter or any other statement.
+    def __init__(self, tables: WarehouseTables, gold_only: bool = False):
+        self._tables, self._gold_only = tables.anchored_on(GOLD) if gold_only else tables, gold_only
+        self._named = {name: tables[name] for name in TABLES}
+        self._named |= {name: self._presented(name, view(self._tables)) for name, view in VIEWS.items()}
+        self.expose()
 
-    Spark runs a command such as DROP as soon as it is handed one. DESCRIBE QUERY admits only a query, and
-    analyses it without running it. This is not a sandbox: a query can read whatever the session can.
-    """
-    try:
-        spark.sql(f"DESCRIBE QUERY {text}", args=dict(parameters or {}))
-    except AnalysisException as error:
-        raise QueryRejected(error.getMessage()) from None
+    def expose(self) -> None:
+        """Point the session's names at these tables and views."""
+        for name, rows in self._named.items():
+            rows.createOrReplaceTempView(name)
+
+    def describe(self) -> list[str]:
+        """One line for each table, view and routine, with its columns or parameters."""
+        relations = [f"{name}({rows.schema.toDDL()})" for name, rows in self._named.items()]
+        return relations + [f"CALL {name}({', '.join(it.parameters)})" for name, it in routines.ROUTINES.items()]
+
+    def run(self, text: str, parameters: Mapping[str, object] | None = None) -> DataFrame:
+        """The result of a query or of ``CALL routine(...)``. Values for ``:name`` are bound, never spliced in.
+
+        Bad syntax, an unknown name, a missing parameter or any other kind of statement raises ``QueryRejected``.
+        This is not a sandbox: a query can read whatever the session can.
+        """
+        call = CALL.fullmatch(text)
+        if call is None:
+            return self._checked(text, parameters)
+        name, listed = call["name"].lower(), call["arguments"]
+        arguments = self._checked(f"SELECT struct({listed})", parameters).first()[0]
+        try:
+            return self._presented(name, routines.call(self._tables, name, *arguments))
+        except routines.RoutineError as error:
+            raise QueryRejected(str(error)) from None
 
+    def _checked(self, text: str, parameters: Mapping[str, object] | None) -> DataFrame:
+        """Spark runs a command such as DROP at once. DESCRIBE QUERY admits only a query, and does not run it."""
+        spark, bound = self._tables.spark, dict(parameters or {})
+        try:
+            spark.sql(f"DESCRIBE QUERY {text}", args=bound)
+        except AnalysisException as error:
+            raise QueryRejected(error.getMessage()) from None
+        return spark.sql(text, args=bound)
 
-def run_query(spark: SparkSession, text: str, parameters: Mapping[str, object] | None = None) -> DataFrame:
-    """Check a query, then return its result. Values for ``:name`` markers are bound, never spliced in."""
-    check_query(spark, text, parameters)
-    return spark.sql(text, args=dict(parameters or {}))
+    def _presented(self, name: str, rows: DataFrame) -> DataFrame:
+        if not self._gold_only:
+            return rows
+        return rows.drop("symbol", "event_id").withColumnsRenamed(GOLD_COLUMNS).orderBy(GOLD_ORDER[name])

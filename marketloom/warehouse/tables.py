@@ -1,6 +1,6 @@
 """The warehouse's tables as DataFrames, and the readings of them that every query starts from."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from datetime import date
 from functools import cache, cached_property
 
@@ -9,13 +9,16 @@ from pyspark.sql import functions as F
 
 from marketloom.etl.transform import energy_mining_from, etf_flows_from, macro_indicators_from
 from marketloom.functions.parsing import plain_label
+from marketloom.operators.calendars import join_by_date
 from marketloom.operators.intervals import interval_join
-from marketloom.operators.latest import keep_highest
+from marketloom.operators.latest import keep_highest, only_keys
 from marketloom.operators.reshape import long_to_wide
+from marketloom.series import METAL_CATEGORY, PEER_COLUMNS
 from marketloom.sources.folder import read_input
 
 PRICE_KEY = ("asset_id", "price_date")
 CRISIS = "crisis"
+IS_POSITIVE = "close_price > 0"
 
 
 def current_prices(daily_prices: DataFrame) -> DataFrame:
@@ -26,7 +29,7 @@ def current_prices(daily_prices: DataFrame) -> DataFrame:
 
 def positive_closes(daily_prices: DataFrame) -> DataFrame:
     """The current prices from which returns can be computed. A superseded close never comes back."""
-    return current_prices(daily_prices).where("close_price > 0")
+    return current_prices(daily_prices).where(IS_POSITIVE)
 
 
 def with_asset_ids(rows: DataFrame, assets: DataFrame, how: str = "inner") -> DataFrame:
@@ -45,11 +48,14 @@ def with_coverage(market_events: DataFrame, as_of: date) -> DataFrame:
 
 
 class WarehouseTables:
-    """Tables by name, as in ``tables["assets"]``, from a stored warehouse or straight from landed files."""
+    """Tables by name, as in ``tables["assets"]``, from a stored warehouse or straight from landed files.
 
-    def __init__(self, read: Callable[[str], DataFrame], as_of: date):
+    Queries report on every asset, or only on the one whose symbol is the ``anchor``.
+    """
+
+    def __init__(self, read: Callable[[str], DataFrame], as_of: date, anchor: str | None = None):
         self._read = cache(read)
-        self.as_of = as_of
+        self.as_of, self.anchor = as_of, anchor
 
     @classmethod
     def from_inputs(cls, read: Callable[[str], DataFrame], as_of: date) -> "WarehouseTables":
@@ -66,23 +72,43 @@ class WarehouseTables:
         """Query a folder of landed tables as a warehouse, without loading it first."""
         return cls.from_inputs(cache(lambda table: read_input(spark, data_dir, table)), as_of)
 
+    def anchored_on(self, symbol: str) -> "WarehouseTables":
+        """The same tables, reporting on one asset. Its peers and benchmarks are still found among all."""
+        return WarehouseTables(self._read, self.as_of, symbol)
+
     def __getitem__(self, table: str) -> DataFrame:
         return self._read(table)
 
+    @property
+    def spark(self) -> SparkSession:
+        """The session that reads the tables."""
+        return self["assets"].sparkSession
+
+    @cached_property
+    def anchors(self) -> DataFrame:
+        """The assets reported on. The list grows with the data, so Spark decides whether to broadcast it."""
+        return self["assets"] if self.anchor is None else self["assets"].where(F.col("symbol") == self.anchor)
+
+    @cached_property
+    def symbols(self) -> DataFrame:
+        """Each anchor's id and symbol."""
+        return self.anchors.select("asset_id", "symbol")
+
     @cached_property
     def prices(self) -> DataFrame:
-        """The current price per asset and date."""
-        return current_prices(self["daily_prices"])
+        """The current price per anchor and date."""
+        return current_prices(self["daily_prices"] if self.anchor is None else self._rows_of([self.anchor]))
 
     @cached_property
     def closes(self) -> DataFrame:
         """The current prices that are positive."""
-        return positive_closes(self["daily_prices"])
+        return self.prices.where(IS_POSITIVE)
 
     @cached_property
-    def symbols(self) -> DataFrame:
-        """Each asset's id and symbol. The list grows with the data, so Spark decides whether to broadcast."""
-        return self["assets"].select("asset_id", "symbol")
+    def metal_closes(self) -> DataFrame:
+        """The closes of the precious metals."""
+        metals = self.anchors.where(F.col("category") == METAL_CATEGORY)
+        return only_keys(self.prices, metals, "asset_id").where(IS_POSITIVE)
 
     @cached_property
     def macro_by_price_date(self) -> DataFrame:
@@ -94,9 +120,20 @@ class WarehouseTables:
         events = with_coverage(self["market_events"], self.as_of)
         return events if event_type is None else events.where(plain_label("event_type") == event_type)
 
+    def named(self, rows: DataFrame) -> DataFrame:
+        """Put ``symbol`` in the place of ``asset_id``, dropping unknown assets. Aggregate first where possible."""
+        return self.symbols.join(rows, "asset_id").drop("asset_id")
+
     def peer_prices(self, peers: Mapping[str, str]) -> DataFrame:
         """One row per date, with the current price of each symbol in ``peers`` under the column it maps to."""
-        # Symbols are unique, so this holds at most one row per peer.
-        wanted = F.broadcast(self.symbols.where(F.col("symbol").isin(*peers)))
-        rows = self["daily_prices"].join(wanted, "asset_id")
-        return long_to_wide(rows, ["price_date"], peers, "symbol", "close_price", "price_id")
+        return long_to_wide(self._rows_of(peers), ["price_date"], peers, "symbol", "close_price", "price_id")
+
+    def prices_beside(self, *peers: str) -> DataFrame:
+        """The current prices, each with the same day's price of some standard peers, or null."""
+        daily = self.peer_prices({symbol: PEER_COLUMNS[symbol] for symbol in peers})
+        return join_by_date(self.prices, daily, "price_date", "left")
+
+    def _rows_of(self, symbols: Collection[str]) -> DataFrame:
+        # Symbols are unique, so this broadcasts at most one row for each.
+        wanted = self["assets"].where(F.col("symbol").isin(*symbols)).select("asset_id", "symbol")
+        return self["daily_prices"].join(F.broadcast(wanted), "asset_id")

@@ -1,7 +1,6 @@
-"""The five analytical views. Every asset is an anchor; filter on ``symbol = 'GC=F'`` for the gold view.
+"""The five analytical views, for every asset or for the one that the tables are anchored on.
 
-Whatever stands beside an anchor's price has one row per date and is broadcast, so the prices are shuffled
-only to resolve their repeats.
+Whatever stands beside an asset's price has one row per date and is broadcast, so it costs the prices no shuffle.
 """
 
 from collections.abc import Callable
@@ -13,31 +12,22 @@ from marketloom.analytics.mining import metal_margins
 from marketloom.functions.numeric import exact_pct_change, gain_beyond, signal
 from marketloom.functions.windows import series_window
 from marketloom.operators.calendars import join_by_date
-from marketloom.series import (
-    DOLLAR_INDEX,
-    EQUITY_INDEX,
-    MACRO_FACTORS,
-    MONTH_ROWS,
-    SILVER,
-    SURGE_PCT,
-    VOLATILITY_INDEX,
-)
+from marketloom.series import DOLLAR_INDEX, EQUITY_INDEX, MACRO_FACTORS, MONTH_ROWS, PEER_COLUMNS, SURGE_PCT
 from marketloom.warehouse.tables import WarehouseTables, during
 
-PEERS = {SILVER: "silver_price", DOLLAR_INDEX: "dxy_index", EQUITY_INDEX: "sp500_price", VOLATILITY_INDEX: "vix_index"}
-
 
 def prices_with_dollar_and_rates(tables: WarehouseTables) -> DataFrame:
     """Each price beside that day's dollar index, rates and inflation. Nothing is carried over."""
     rates = ["fed_rate", "treasury_10y", "inflation_yoy", "real_rate_calc", "yield_curve_10y2y"]
-    rows = join_by_date(_beside_peers(tables, DOLLAR_INDEX), tables.macro_by_price_date, "price_date", "left")
+    prices = tables.named(tables.prices_beside(DOLLAR_INDEX))
+    rows = join_by_date(prices, tables.macro_by_price_date, "price_date", "left")
     return rows.select("symbol", "price_date", "close_price", "dxy_index", *rates)
 
 
 def prices_during_events(tables: WarehouseTables) -> DataFrame:
     """Each price once per event that covers its day, beside the equity index."""
     details = ["event_name", "event_type", "region", "impact_on_gold", "event_start", "event_end"]
-    rows = during(_beside_peers(tables, EQUITY_INDEX), tables.events(), "price_date")
+    rows = during(tables.named(tables.prices_beside(EQUITY_INDEX)), tables.events(), "price_date")
     return rows.select("event_id", "symbol", "price_date", *details, "close_price", "sp500_price")
 
 
@@ -50,7 +40,7 @@ def macro_predictors(tables: WarehouseTables) -> DataFrame:
     macro = tables.macro_by_price_date.select("price_date", *MACRO_FACTORS)
     earlier = F.lag("close_price", MONTH_ROWS).over(series_window(["asset_id"], "price_date"))
     prices = join_by_date(tables.prices, macro, "price_date", "left_semi").withColumn("earlier", earlier)
-    return join_by_date(prices.join(tables.symbols, "asset_id"), macro, "price_date").select(
+    return join_by_date(tables.named(prices), macro, "price_date").select(
         "symbol",
         F.col("price_date").alias("indicator_date"),
         *MACRO_FACTORS,
@@ -62,7 +52,7 @@ def macro_predictors(tables: WarehouseTables) -> DataFrame:
 
 def prices_with_peers(tables: WarehouseTables) -> DataFrame:
     """Each price beside that day's silver, dollar index, equity index and volatility index."""
-    return _beside_peers(tables, *PEERS).select("symbol", "price_date", "close_price", *PEERS.values())
+    return tables.named(tables.prices_beside(*PEER_COLUMNS))
 
 
 def margins_with_events(tables: WarehouseTables) -> DataFrame:
@@ -74,11 +64,6 @@ def margins_with_events(tables: WarehouseTables) -> DataFrame:
     )
 
 
-def _beside_peers(tables: WarehouseTables, *symbols: str) -> DataFrame:
-    peers = tables.peer_prices({symbol: PEERS[symbol] for symbol in symbols})
-    return join_by_date(tables.prices.join(tables.symbols, "asset_id"), peers, "price_date", "left")
-
-
 VIEWS: dict[str, Callable[[WarehouseTables], DataFrame]] = {
     "v_gold_dxy_fed": prices_with_dollar_and_rates,
     "v_gold_during_events": prices_during_events,
