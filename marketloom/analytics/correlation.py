@@ -1,14 +1,13 @@
 """How assets move with gold, with other benchmarks, and with one another."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketloom.analytics.returns import paired_returns, panel_levels, returns_beside_gold
-from marketloom.functions.numeric import ticks
+from marketloom.analytics.returns import asset_history, panel_levels, returns_beside_gold
+from marketloom.functions.numeric import pct_change, ticks
 from marketloom.functions.statistics import pearson
 from marketloom.functions.windows import change_over, series_window
 from marketloom.operators.calendars import join_by_date
-from marketloom.operators.reshape import wide_to_long
 from marketloom.operators.rolling import with_rolling_moments
 from marketloom.operators.similarity import correlated_groups, correlated_pairs
 from marketloom.series import QUARTER_ROWS, YEAR_ROWS
@@ -32,11 +31,25 @@ def rolling_gold_correlation(tables: WarehouseTables, pairs: int = QUARTER_ROWS)
 
 
 def yearly_correlations(closes: DataFrame, raw_panel: DataFrame) -> DataFrame:
-    """Per year, the correlation of each asset's daily returns with gold's, silver's, oil's and the dollar's."""
-    levels = panel_levels(raw_panel, BENCHMARK_COLUMNS)
-    peers = wide_to_long(levels, ["price_date"], BENCHMARK_COLUMNS, "peer", "level")
+    """Per year, the correlation of each asset's daily returns with gold's, silver's, oil's and the dollar's.
+
+    Both returns of a pair start on the last date that the asset shared with that peer. Looking this up for all
+    peers side by side sorts the closes once, not once per peer.
+    """
+    earlier = asset_history().rowsBetween(Window.unboundedPreceding, -1)
+
+    def change(level: str, peer: str) -> Column:
+        return pct_change(level, F.last(F.when(F.isnotnull(peer), F.col(level)), ignorenulls=True).over(earlier))
+
+    changes = {f"asset_with_{peer}": change("ticks", peer) for peer in BENCHMARK_COLUMNS}
+    changes |= {f"{peer}_return": change(peer, peer) for peer in BENCHMARK_COLUMNS}
+    pairs = ", ".join(f"'{peer}', asset_with_{peer}, {peer}_return" for peer in BENCHMARK_COLUMNS)
     return (
-        paired_returns(closes, peers, {"level": "peer_return"}, "peer")
+        join_by_date(closes.repartition("asset_id"), panel_levels(raw_panel, BENCHMARK_COLUMNS), "price_date")
+        .withColumn("ticks", ticks("close_price"))
+        .withColumns(changes)
+        .selectExpr("*", f"stack({len(BENCHMARK_COLUMNS)}, {pairs}) AS (peer, asset_return, peer_return)")
+        .dropna(subset="peer_return")
         .groupBy("asset_id", "peer", F.year("price_date").alias("price_year"))
         .agg(F.count("*").alias("pair_count"), pearson("asset_return", "peer_return").alias("correlation"))
     )

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketloom.analytics.returns import asset_history, category_label
-from marketloom.functions.numeric import exact_pct_change, rounded
-from marketloom.functions.statistics import exact_mean
+from marketloom.functions.numeric import exact_pct_change
+from marketloom.functions.statistics import exact_mean, mean_of_total
 from marketloom.functions.windows import change_over, series_window, trailing
 from marketloom.operators.intervals import summarise_ranges
 from marketloom.operators.rolling import with_rolling_median
@@ -78,7 +78,7 @@ def period_stats(tables: WarehouseTables, requests: DataFrame) -> DataFrame:
         F.col("low").alias("min_close"),
         F.col("high").alias("max_close"),
         F.col("high_day").alias("max_date"),
-        rounded(F.try_divide("total", "days"), MONEY).alias("avg_close"),
+        mean_of_total("total", "days", MONEY).alias("avg_close"),
     )
 
 

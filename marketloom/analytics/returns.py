@@ -44,13 +44,13 @@ def with_forward_return(closes: DataFrame, series: WindowSpec) -> DataFrame:
     )
 
 
-def paired_returns(closes: DataFrame, peers: DataFrame, returns: Mapping[str, str], *also_by: str) -> DataFrame:
+def paired_returns(closes: DataFrame, peers: DataFrame, returns: Mapping[str, str]) -> DataFrame:
     """Returns in percent between the dates that an asset shares with ``peers``, so that all span the same days.
 
-    ``peers`` has one row per date, or per date and the few values of ``also_by``. The result has
-    ``asset_return``, and a column for each peer level as named by ``returns``.
+    ``peers`` has one row per date. The result has ``asset_return``, and a column for each peer level as named
+    by ``returns``.
     """
-    series = series_window(["asset_id", *also_by], "price_date")
+    series = asset_history()
     changes = {name: change_over(level, 1, series) for level, name in returns.items()}
     # Shuffling first keeps the peers' columns out of the shuffle.
     shared = join_by_date(closes.repartition("asset_id"), peers.dropna(), "price_date")

@@ -14,7 +14,7 @@ from marketloom.etl.load import load_staged_files
 from marketloom.etl.refresh import extend_features
 from marketloom.etl.staged import read_staged_lines, validate_lines
 from marketloom.etl.transform import transform_to_csv
-from marketloom.plans import analyses, audits, collection, loading, modelling, panels, serving
+from marketloom.plans.catalog import JOBS
 from marketloom.session import build_session
 from marketloom.sources.csv_files import read_panel_files
 from marketloom.sources.folder import read_input, save_table
@@ -30,12 +30,6 @@ log = logging.getLogger("marketloom")
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 
-JOBS = {
-    name: job
-    for module in (collection, panels, loading, serving, analyses, modelling, audits)
-    for name, job in inspect.getmembers(module, inspect.isfunction)
-    if job.__module__ == module.__name__
-}
 QUOTE_STREAMS = {
     "closes": (quotes.upsert_closes, []),
     "latest_figures": (quotes.track_latest_figures, []),

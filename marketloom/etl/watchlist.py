@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from marketloom.operators.chains import fill_along_chains
 from marketloom.operators.latest import keep_lowest, only_keys
+from marketloom.operators.skew import fan_out
 from marketloom.schemas import ASSET_TEXT_LIMITS, WATCHLIST
 from marketloom.series import FUND_CATEGORY
+from marketloom.session import cut_lineage
 
 # The symbol, name and category of each core instrument.
 CORE_INSTRUMENTS = (
@@ -36,7 +38,7 @@ def core_watchlist(spark: SparkSession, data_source: str | None = None) -> DataF
 
 def first_entries(watchlist: DataFrame) -> DataFrame:
     """One entry per symbol. Listing a symbol again changes nothing."""
-    return keep_lowest(watchlist.dropna(subset="symbol"), ["symbol"], "entry_id")
+    return keep_lowest(watchlist.where("symbol IS NOT NULL"), ["symbol"], "entry_id")
 
 
 def listed_funds(watchlist: DataFrame) -> DataFrame:
@@ -64,16 +66,16 @@ def new_assets(watchlist: DataFrame, assets: DataFrame, last_asset_id: int) -> D
 
 def fill_from_proxy(quotes: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Each proxied symbol's own close per day, or else its proxy's own close, marked ``from_proxy``."""
-    proxies = listed_proxies(watchlist)
+    proxies = cut_lineage(listed_proxies(watchlist))
     sources = proxies.selectExpr("symbol", "stack(2, symbol, false, proxy_symbol, true) AS (source, from_proxy)")
-    offered = sources.join(_involved(quotes, proxies).withColumnRenamed("symbol", "source"), "source")
+    offered = fan_out(sources, _involved(quotes, proxies).withColumnRenamed("symbol", "source"), "source")
     candidates = offered.select("symbol", "quote_date", "close_price", "from_proxy")
     return keep_lowest(candidates, ["symbol", "quote_date"], "from_proxy")
 
 
 def fill_from_proxy_chain(quotes: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Each proxied symbol's close per day, from the nearest member of its chain of proxies that has one."""
-    proxies = listed_proxies(watchlist)
+    proxies = cut_lineage(listed_proxies(watchlist))
     series = _involved(quotes, proxies).selectExpr("symbol AS node", "quote_date", "close_price")
     filled = fill_along_chains(series, proxies.toDF("node", "successor"), "quote_date")
     return filled.selectExpr(

@@ -1,5 +1,7 @@
 """Strict parsers for text that arrives from providers and staging files. Bad text gives null."""
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -49,6 +51,11 @@ def parse_decimal(text: ColumnOrName, to: DecimalType) -> Column:
     return F.when(text.rlike(PLAIN_NUMBER), rounded(digits, to))
 
 
+def date_literal(day: date) -> Column:
+    """A date as a column. ``lit`` fails on years before 1000, which callers use to mean "from the start"."""
+    return F.lit(day.isoformat()).cast("date")
+
+
 def utc_day(moment: ColumnOrName) -> Column:
     """The UTC date of a timestamp, whatever the session's time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / SECONDS_PER_DAY).cast("int"))

@@ -9,6 +9,8 @@ from marketloom.functions.numeric import rounded
 
 # Any two points lie on a line, so a fit says nothing below this many pairs.
 MIN_PAIRS = 3
+# Holds the sum of ten billion of the largest prices.
+TOTAL = DecimalType(25, 4)
 
 
 def exact_mean(value: ColumnOrName, to: DecimalType, over: WindowSpec | None = None) -> Column:
@@ -16,7 +18,15 @@ def exact_mean(value: ColumnOrName, to: DecimalType, over: WindowSpec | None = N
     total, count = F.sum(value), F.count(value)
     if over is not None:
         total, count = total.over(over), count.over(over)
-    return rounded(F.try_divide(total, count), to)
+    return mean_of_total(total, count, to)
+
+
+def mean_of_total(total: ColumnOrName, count: ColumnOrName, to: DecimalType) -> Column:
+    """A total of four-place decimals over their number, rounded once.
+
+    A sum of sums has so wide a type that Spark would keep only seven places of the quotient, so it is narrowed.
+    """
+    return rounded(F.try_divide(as_column(total).cast(TOTAL), count), to)
 
 
 def varies(value: ColumnOrName, tolerance: float = 0.0) -> Column:

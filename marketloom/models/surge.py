@@ -4,14 +4,13 @@ import logging
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.analytics.returns import asset_history, with_forward_return
 from marketloom.functions.numeric import signal
-from marketloom.functions.windows import so_far, trailing
+from marketloom.functions.windows import series_window, so_far, trailing
 from marketloom.operators.calendars import join_by_date
 from marketloom.series import MONTH_ROWS, QUARTER_ROWS
 from marketloom.sources.folder import save_table
@@ -82,9 +81,17 @@ def score(examples: DataFrame, model_path: str) -> DataFrame:
     return scored.select("asset_id", "price_date", "surged", vector_to_array("probability")[1].alias("probability"))
 
 
-def area_under_roc(scores: DataFrame) -> float:
-    """The chance that a surge is scored above a day without one."""
-    return BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="surged").evaluate(scores)
+def area_under_roc(scores: DataFrame) -> float | None:
+    """The chance that a surge is scored above a day without one, or None unless there are both.
+
+    Probabilities are compared to four places, so the scores are counted into 10,001 bins instead of sorted.
+    """
+    bins = scores.groupBy(F.floor(F.col("probability") * 10_000).alias("bin")).agg(
+        F.sum(F.col("surged").cast("double")).alias("surges"), F.sum(1 - F.col("surged")).alias("others")
+    )
+    beaten = F.sum("others").over(so_far(series_window([], "bin"))) - F.col("others") / 2
+    share = "try_divide(sum(surges * beaten), sum(surges) * sum(others))"
+    return bins.withColumn("beaten", beaten).selectExpr(share).first()[0]
 
 
 def backtest(tables: WarehouseTables, cutoff: date, folder: str) -> DataFrame:
@@ -95,7 +102,7 @@ def backtest(tables: WarehouseTables, cutoff: date, folder: str) -> DataFrame:
     examples, model_path = save_table(surge_examples(tables), folder, "examples"), f"{folder}/model"
     train(examples.where(F.col("outcome_date") < cutoff), model_path)
     scores = save_table(score(examples.where(F.col("price_date") >= cutoff), model_path), folder, "scores")
-    log.info("Held-out area under the ROC curve from %s on: %.3f", cutoff, area_under_roc(scores))
+    log.info("Held-out area under the ROC curve from %s on: %s", cutoff, area_under_roc(scores))
     return scores
 
 

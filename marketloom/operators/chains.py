@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.operators.latest import keep_lowest
+from marketloom.operators.skew import fan_out
 from marketloom.session import cut_lineage
 
 DOUBLINGS_PER_PASS = 4
@@ -54,7 +55,7 @@ def _walk(links: DataFrame) -> DataFrame:
 def _nearest(walks: DataFrame, offered: DataFrame, day: str, stride: int) -> DataFrame:
     members = walks.select("node", F.posexplode("path").alias("steps", "member"))
     candidates = (
-        members.join(offered.withColumnRenamed("node", "member"), "member")
+        fan_out(members, offered.withColumnRenamed("node", "member"), "member")
         .withColumn("hops", F.col("hops") + F.col("steps").cast("bigint") * stride)
         .drop("member", "steps")
     )

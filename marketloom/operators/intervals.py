@@ -5,11 +5,15 @@ listed under the blocks it touches, and the join is an equi-join on the block. S
 when it finds them small, and shuffles both sides otherwise.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 JOIN_BLOCK_DAYS = 16
 SUMMARY_BLOCK_DAYS = 32
+# Days before 1950 share one block, as do those after 2100, so that a range "until 9999" stays cheap to list.
+FIRST_DAY, LAST_DAY = date(1950, 1, 1), date(2100, 1, 1)
 
 
 def interval_join(
@@ -32,7 +36,8 @@ def summarise_ranges(
     """
     listed = _under_blocks(ranges, start, end, SUMMARY_BLOCK_DAYS)
     at_an_end = F.col("_block").isin(_block(start, SUMMARY_BLOCK_DAYS), _block(end, SUMMARY_BLOCK_DAYS))
-    single_rows = series.select(
+    # Spark would add this filter to only one of the two joins below, and then compute the series for each.
+    single_rows = series.where(F.isnotnull(day)).select(
         key,
         _block(day, SUMMARY_BLOCK_DAYS).alias("_block"),
         F.lit(1).cast("bigint").alias("days"),
@@ -66,4 +71,4 @@ def _under_blocks(intervals: DataFrame, start: str, end: str, block_days: int) -
 
 
 def _block(day: str, block_days: int) -> Column:
-    return F.floor(F.unix_date(day) / block_days)
+    return F.floor(F.unix_date(F.least(F.greatest(day, F.lit(FIRST_DAY)), F.lit(LAST_DAY))) / block_days)

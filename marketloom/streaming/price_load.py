@@ -23,7 +23,8 @@ def load_landed_prices(lines: DataFrame, warehouse: Warehouse, interval: str | N
     Batches must land whole and in order. Invalid lines go to the table ``quarantine``, and the table
     ``price_origins`` notes the batch that each appended price came from.
     """
-    warehouse.create()
+    if not warehouse.current().table_names:
+        warehouse.create()
 
     def apply_batch(draft: Draft, parsed: DataFrame) -> None:
         draft.create("quarantine", PARSED_LINES)

@@ -1,0 +1,145 @@
+"""The questions that can be answered without a language model. The first whose cues all occur is taken.
+
+Every query may use the parameters ``:symbol`` (null for all), ``:first_day``, ``:last_day`` and ``:places``.
+"""
+
+from dataclasses import dataclass
+
+
+@dataclass(frozen=True)
+class Template:
+    """A standard analysis: an example question, patterns that must all occur in one, and the query."""
+
+    example: str
+    cues: tuple[str, ...]
+    text: str
+
+
+def _asked_rows(view: str, day: str) -> str:
+    return f"{view} WHERE (:symbol IS NULL OR symbol = :symbol) AND {day} BETWEEN :first_day AND :last_day"
+
+
+def _change(level: str) -> str:
+    """The change in percent from a group's first positive level to its last."""
+    day = f"if({level} > 0, price_date, NULL)"
+    return f"round((max_by({level}, {day}) / min_by({level}, {day}) - 1) * 100, 4)"
+
+
+TEMPLATES = (
+    Template(
+        "In which 5 crises did gold rise the most?",
+        (r"\bcris[ie]s\b", r"\b(rise|rose|gain|increase)"),
+        f"""
+        SELECT * FROM (
+            SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY gain_pct DESC, event_id) AS place
+            FROM (
+                SELECT symbol, event_id, event_name, {_change("close_price")} AS gain_pct
+                FROM {_asked_rows("v_gold_during_events", "price_date")}
+                    AND lower(trim(event_type)) = 'crisis' AND close_price > 0
+                GROUP BY ALL))
+        WHERE place <= :places""",
+    ),
+    Template(
+        "How did gold mining margins and oil fare in each crisis?",
+        (r"\bcris[ie]s\b", r"\b(margin|mining)"),
+        f"""
+        SELECT symbol, event_id, event_name, count(*) AS trading_days, round(avg(wti_oil), 2) AS avg_oil,
+            round(avg(mining_cost_index), 4) AS avg_cost_index, round(avg(mining_margin), 4) AS avg_margin
+        FROM {_asked_rows("v_energy_mining_crisis", "record_date")} AND lower(trim(event_type)) = 'crisis'
+        GROUP BY ALL""",
+    ),
+    Template(
+        "How did gold do relative to equities and oil in crises?",
+        (r"\bcris[ie]s\b", r"\b(relative|compared?|versus|against)\b"),
+        f"""
+        SELECT symbol, event_id, event_name, {_change("close_price")} AS asset_return,
+            {_change("sp500_price")} AS sp500_return, {_change("wti_oil")} AS oil_return
+        FROM {_asked_rows("v_gold_during_events LEFT JOIN energy_mining ON record_date = price_date", "price_date")}
+            AND lower(trim(event_type)) = 'crisis'
+        GROUP BY ALL""",
+    ),
+    Template(
+        "At which margin does gold mining stop being profitable?",
+        (r"(margin|mining)", r"(profitable|break.even)"),
+        f"""
+        SELECT symbol, floor(mining_margin * 4) / 4 AS band_start, mining_margin < 1 AS below_break_even,
+            count(*) AS trading_days, round(avg(close_price), 2) AS avg_price
+        FROM (
+            SELECT DISTINCT symbol, record_date, close_price, mining_margin
+            FROM {_asked_rows("v_energy_mining_crisis", "record_date")} AND mining_margin IS NOT NULL)
+        GROUP BY ALL""",
+    ),
+    Template(
+        "Which signals came before a surge in gold?",
+        (r"\bsignals?\b", r"\b(surge|preced)"),
+        f"""
+        SELECT symbol, zeroifnull(etf_signal) AS etf_signal, vix_index < 20 AS low_vix, count(*) AS signal_days,
+            round(count_if(later_close >= close_price * 1.05) / count(*), 4) AS hit_rate
+        FROM (
+            SELECT *, lead(close_price, 21) OVER (PARTITION BY symbol ORDER BY price_date) AS later_close
+            FROM {_asked_rows("v_asset_correlation", "price_date")} AND close_price > 0)
+        LEFT JOIN (SELECT flow_date, etf_signal FROM etf_flows JOIN assets USING (asset_id) WHERE symbol = 'GLD')
+            ON flow_date = price_date
+        WHERE later_close IS NOT NULL AND vix_index IS NOT NULL
+        GROUP BY ALL""",
+    ),
+    Template(
+        "What did gold cost on average while the real rate was negative?",
+        (r"\b(average|mean)\b", r"\breal\b", r"\b(negative|below zero)\b"),
+        f"""
+        SELECT symbol, count(*) AS trading_days, round(avg(close_price), 2) AS avg_price,
+            round(avg(real_rate_calc), 4) AS avg_real_rate
+        FROM {_asked_rows("v_gold_dxy_fed", "price_date")} AND real_rate_calc < 0
+        GROUP BY ALL""",
+    ),
+    Template(
+        "Give the yearly average price of gold beside silver and equities since 2010.",
+        (r"\b(average|mean)\b", r"\b((by|per|each) year|yearly|annual)"),
+        f"""
+        SELECT symbol, year(price_date) AS price_year, round(avg(close_price), 2) AS avg_price,
+            round(avg(silver_price), 2) AS avg_silver_price, round(avg(sp500_price), 2) AS avg_sp500_price
+        FROM {_asked_rows("v_asset_correlation", "price_date")}
+        GROUP BY ALL""",
+    ),
+    Template(
+        "How much did gold grow in months when the Fed rate was falling?",
+        (r"\b(grow|return|gain)", r"\b(fed|policy)\b", r"\b(declin|fall|fell|cut)"),
+        f"""
+        SELECT symbol, count(*) AS falling_months, round(avg((price / last_price - 1) * 100), 4) AS avg_return_pct
+        FROM (
+            SELECT *, lag(month) OVER months AS last_month, lag(rate) OVER months AS last_rate,
+                lag(price) OVER months AS last_price
+            FROM (
+                SELECT symbol, trunc(price_date, 'month') AS month, max_by(fed_rate, price_date) AS rate,
+                    max_by(close_price, price_date) AS price
+                FROM {_asked_rows("v_gold_dxy_fed", "price_date")} AND close_price > 0
+                GROUP BY ALL)
+            WINDOW months AS (PARTITION BY symbol ORDER BY month))
+        WHERE last_month = add_months(month, -1) AND rate < last_rate
+        GROUP BY ALL""",
+    ),
+    Template(
+        "Under which macro conditions were gold's returns highest?",
+        (r"\b(conditions|regimes?)\b", r"\breturn"),
+        f"""
+        SELECT *, rank() OVER (PARTITION BY symbol ORDER BY avg_return_1m DESC) AS regime_rank
+        FROM (
+            SELECT symbol, fed_rate < 2 AS low_fed, real_rate_calc < 0 AS negative_real,
+                inflation_yoy >= 3 AS high_inflation, count(*) AS trading_days,
+                round(avg(return_1m), 4) AS avg_return_1m
+            FROM {_asked_rows("v_macro_predictors", "indicator_date")}
+                AND return_1m IS NOT NULL AND real_rate_calc IS NOT NULL
+            GROUP BY ALL)""",
+    ),
+    Template(
+        "What did silver return from 2020-01-01 to 2020-12-31?",
+        (r"\b(return|change)", r"\b(from|between|since|in) (19|20)\d\d\b"),
+        f"""
+        SELECT *, round((price_end / price_start - 1) * 100, 4) AS return_pct
+        FROM (
+            SELECT symbol, min(price_date) AS first_date, max(price_date) AS last_date,
+                min_by(close_price, price_date) AS price_start, max_by(close_price, price_date) AS price_end
+            FROM {_asked_rows("v_asset_correlation", "price_date")} AND close_price > 0
+            GROUP BY ALL)""",
+    ),
+)

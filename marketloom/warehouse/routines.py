@@ -8,13 +8,14 @@ from dataclasses import dataclass
 from datetime import date
 from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from marketloom.analytics.mining import metal_margins
 from marketloom.functions.numeric import exact_pct_change, rounded
-from marketloom.functions.statistics import exact_mean
+from marketloom.functions.parsing import date_literal
+from marketloom.functions.statistics import exact_mean, mean_of_total
 from marketloom.functions.windows import series_window, trailing
 from marketloom.operators.asof import asof_lookup
 from marketloom.operators.calendars import join_by_date
@@ -69,20 +70,38 @@ def period_returns(tables: WarehouseTables, periods: Sequence[Period]) -> DataFr
 
 
 def regime_analysis(tables: WarehouseTables, thresholds: Sequence[Decimal | float]) -> DataFrame:
-    """Per threshold and asset, its price level, inflation and real rate on either side of that policy rate."""
-    macro = tables.macro_by_price_date.dropna(subset="fed_rate")
-    threshold = F.explode(F.array_distinct(F.array(*[F.lit(value).cast(RATE) for value in thresholds])))
+    """Per threshold and asset, its price level, inflation and real rate on either side of that policy rate.
+
+    The thresholds cut the rates into bands. Days are summed once per band, and only those sums once per threshold.
+    """
+    limits = F.array_distinct(F.array(*[F.lit(value).cast(RATE) for value in thresholds]))
+    band = F.size(F.filter(limits, lambda limit: limit <= F.col("fed_rate")))
+    macro = tables.macro_by_price_date.dropna(subset="fed_rate").withColumn("band", band)
+    averaged = ("close_price", "inflation_yoy", "real_rate_calc")
+
+    def mean(name: str, to: DecimalType) -> Column:
+        return mean_of_total(F.sum(f"{name}_sum"), F.sum(f"{name}_count"), to)
+
     summaries = (
         join_by_date(tables.prices, macro, "price_date")
-        .withColumn("threshold", threshold)
+        .groupBy("asset_id", "band")
+        .agg(
+            F.count("*").alias("days"),
+            F.min("fed_rate").alias("fed_rate"),
+            F.min("close_price").alias("low"),
+            F.max("close_price").alias("high"),
+            *[F.sum(name).alias(f"{name}_sum") for name in averaged],
+            *[F.count(name).alias(f"{name}_count") for name in averaged],
+        )
+        .withColumn("threshold", F.explode(limits))
         .groupBy("asset_id", "threshold", F.expr("fed_rate < threshold AS below"))
         .agg(
-            F.count("*").alias("trading_days"),
-            exact_mean("close_price", MONEY).alias("avg_price"),
-            rounded(F.min("close_price"), MONEY).alias("min_price"),
-            rounded(F.max("close_price"), MONEY).alias("max_price"),
-            exact_mean("inflation_yoy", SPREAD).alias("avg_inflation_yoy"),
-            exact_mean("real_rate_calc", SPREAD).alias("avg_real_rate"),
+            F.sum("days").alias("trading_days"),
+            mean("close_price", MONEY).alias("avg_price"),
+            rounded(F.min("low"), MONEY).alias("min_price"),
+            rounded(F.max("high"), MONEY).alias("max_price"),
+            mean("inflation_yoy", SPREAD).alias("avg_inflation_yoy"),
+            mean("real_rate_calc", SPREAD).alias("avg_real_rate"),
         )
     )
     regime = F.expr("concat(if(below, 'Fed < ', 'Fed >= '), threshold, '%') AS regime")
@@ -110,7 +129,7 @@ def margin_history(tables: WarehouseTables, periods: Sequence[Period]) -> DataFr
 
 def _for_each_period(rows: DataFrame, periods: Sequence[Period]) -> DataFrame:
     listed = [
-        F.struct(F.lit(start).alias("period_start"), F.lit(end).alias("period_end"))
+        F.struct(date_literal(start).alias("period_start"), date_literal(end).alias("period_end"))
         for start, end in dict.fromkeys(periods)
     ]
     return rows.select("*", F.inline(F.array(*listed)))

@@ -43,7 +43,7 @@ class QueryRejected(ValueError):
 
 
 class SqlAccess:
-    """Creates or replaces the six tables and five views as named views of the session, and queries them.
+    """The six tables, five views and three routines under their SQL names.
 
     Views and routines cover every asset, told apart by ``symbol``. With ``gold_only`` they cover gold alone and
     name their columns for it, as in ``SELECT gold_price FROM v_gold_dxy_fed``.
@@ -53,10 +53,9 @@ class SqlAccess:
         self._tables, self._gold_only = tables.anchored_on(GOLD) if gold_only else tables, gold_only
         self._named = {name: tables[name] for name in TABLES}
         self._named |= {name: self._presented(name, view(self._tables)) for name, view in VIEWS.items()}
-        self.expose()
 
     def expose(self) -> None:
-        """Point the session's names at these tables and views."""
+        """Create or replace the tables and views as named views of the session."""
         for name, rows in self._named.items():
             rows.createOrReplaceTempView(name)
 
@@ -71,6 +70,7 @@ class SqlAccess:
         Bad syntax, an unknown name, a missing parameter or any other kind of statement raises ``QueryRejected``.
         This is not a sandbox: a query can read whatever the session can.
         """
+        self.expose()
         call = CALL.fullmatch(text)
         if call is None:
             return self._checked(text, parameters)
@@ -93,4 +93,7 @@ class SqlAccess:
     def _presented(self, name: str, rows: DataFrame) -> DataFrame:
         if not self._gold_only:
             return rows
-        return rows.drop("symbol", "event_id").withColumnsRenamed(GOLD_COLUMNS).orderBy(GOLD_ORDER[name])
+        kept = [column for column in rows.columns if column not in ("symbol", "event_id", "price_date")]
+        if "price_date" in rows.columns:
+            kept.insert(kept.index("close_price"), "price_date")
+        return rows.select(kept).withColumnsRenamed(GOLD_COLUMNS).orderBy(GOLD_ORDER[name])

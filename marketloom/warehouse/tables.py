@@ -11,7 +11,7 @@ from marketloom.etl.transform import energy_mining_from, etf_flows_from, macro_i
 from marketloom.functions.parsing import plain_label
 from marketloom.operators.calendars import join_by_date
 from marketloom.operators.intervals import interval_join
-from marketloom.operators.latest import keep_highest, only_keys
+from marketloom.operators.latest import keep_highest
 from marketloom.operators.reshape import long_to_wide
 from marketloom.series import METAL_CATEGORY, PEER_COLUMNS
 from marketloom.sources.folder import read_input
@@ -108,7 +108,7 @@ class WarehouseTables:
     def metal_closes(self) -> DataFrame:
         """The closes of the precious metals."""
         metals = self.anchors.where(F.col("category") == METAL_CATEGORY)
-        return only_keys(self.prices, metals, "asset_id").where(IS_POSITIVE)
+        return self.closes.join(metals, "asset_id", "left_semi")
 
     @cached_property
     def macro_by_price_date(self) -> DataFrame:
