@@ -7,7 +7,7 @@ from marketloom.analytics.returns import asset_history, with_forward_return
 from marketloom.etl.features import Keys, clean_panel, with_fund_signal
 from marketloom.etl.watchlist import listed_funds
 from marketloom.functions.numeric import pct_change, rounded
-from marketloom.functions.windows import change_over, series_window, trailing, trend_signal
+from marketloom.functions.windows import change_over, series_window, strict_mean, trailing, trend_signal
 from marketloom.operators.calendars import date_spine, join_by_date
 from marketloom.operators.latest import only_keys
 from marketloom.operators.rolling import with_rolling_median
@@ -118,3 +118,32 @@ def signal_hit_rates(closes: DataFrame, raw_panel: DataFrame) -> DataFrame:
             F.avg("forward_return").alias("avg_forward_return"),
         )
     )
+
+
+def backtest_trend(closes: DataFrame, rows: int = TREND_ROWS) -> DataFrame:
+    """Compare always holding each asset with holding it only after a close above its ``rows``-row mean.
+
+    Growth is the continuous yearly rate in percent and volatility its standard deviation, both over the days
+    on which the mean was known. Trading is taken to be free; ``switches`` tells how much that flatters it.
+    """
+    history, log_close = asset_history(), F.log("close_price")
+    signalled = F.when(F.isnotnull("mean"), trend_signal("close_price", "mean"))
+    days = (
+        closes.withColumn("mean", strict_mean(F.col("close_price").cast("double"), rows, history))
+        .select(
+            "asset_id",
+            F.lag(signalled).over(history).alias("invested"),
+            F.lag(signalled, 2).over(history).alias("invested_before"),
+            ((log_close - F.lag(log_close).over(history)) * 100).alias("hold"),
+        )
+        .dropna(subset="invested")
+        .withColumn("trend", F.col("hold") * F.col("invested"))
+    )
+    strategies = ("hold", "trend")
+    return days.groupBy("asset_id").agg(
+        F.count("*").alias("trading_days"),
+        F.sum("invested").alias("invested_days"),
+        F.count_if(F.col("invested") != F.col("invested_before")).alias("switches"),
+        *[(F.avg(name) * YEAR_ROWS).alias(f"{name}_growth") for name in strategies],
+        *[(F.stddev_samp(name) * YEAR_ROWS**0.5).alias(f"{name}_volatility") for name in strategies],
+    )

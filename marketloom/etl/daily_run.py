@@ -12,9 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketloom.etl.collect import current_quotes, save_raw_panel
 from marketloom.etl.load import load_staging_tables
-from marketloom.etl.transform import STAGED_CLOSES, panel_facts
+from marketloom.etl.transform import closes_from_quotes, panel_facts
 from marketloom.etl.watchlist import core_watchlist
-from marketloom.schemas import conform
 from marketloom.series import HISTORY_START, PRICED_CATEGORIES
 from marketloom.session import run_together
 from marketloom.sources.folder import read_input
@@ -75,8 +74,7 @@ def run_daily(
 
 def _stage(quotes: DataFrame, raw_panel: DataFrame, folder: str) -> Release:
     """Publish the staging tables together. Prices cover every quoted symbol, not only the panel's ten."""
-    prices = conform(quotes.withColumnRenamed("quote_date", "price_date"), STAGED_CLOSES)
-    tables = {"daily_prices": prices, **panel_facts(raw_panel), "house_panel": raw_panel}
+    tables = {"daily_prices": closes_from_quotes(quotes), **panel_facts(raw_panel), "house_panel": raw_panel}
     with publishing(quotes.sparkSession, folder) as draft:
         counts = run_together(draft.spark, {table: partial(draft.replace, table, tables[table]) for table in tables})
     for table, count in counts.items():

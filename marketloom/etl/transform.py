@@ -34,6 +34,11 @@ def daily_prices_from(raw: DataFrame, keys: Keys = ()) -> DataFrame:
     return _daily_prices(clean_panel(raw, keys, [*PRICED_SERIES.values()]), keys)
 
 
+def closes_from_quotes(quotes: DataFrame) -> DataFrame:
+    """Clean quotes of any symbol in the shape of the price staging table."""
+    return conform(quotes.withColumnRenamed("quote_date", "price_date"), STAGED_CLOSES)
+
+
 def macro_indicators_from(raw: DataFrame, keys: Keys = ()) -> DataFrame:
     """A raw panel's filled and derived macro values, on every date from its first policy rate on."""
     return _macro_indicators(with_macro_features(clean_panel(raw, keys, [*MACRO_SERIES.values()]), keys), keys)

@@ -12,7 +12,8 @@ FACTORS = {"gold_price": "gold", "dxy_index": "dxy", "sp500": "sp500", "wti_oil"
 
 def fit_factor_model(closes: DataFrame, raw_panel: DataFrame, min_observations: int = 60) -> DataFrame:
     """Regress each asset's daily returns jointly on those of the four factors, over the dates all five share."""
-    returns = paired_returns(closes, panel_levels(raw_panel, [*FACTORS]), {c: f"{n}_return" for c, n in FACTORS.items()})
+    levels = panel_levels(raw_panel, [*FACTORS])
+    returns = paired_returns(closes, levels, {column: f"{name}_return" for column, name in FACTORS.items()})
     betas = {f"{name}_return": f"beta_{name}" for name in FACTORS.values()}
     fits = fit_least_squares(returns, ["asset_id"], "asset_return", betas)
     estimates = ["intercept", *betas.values(), "r_squared"]

@@ -69,20 +69,20 @@ def correlated_groups(
 ) -> DataFrame:
     """Per ``id``: its ``link_count`` of correlated pairs, and the lowest id chained to it as ``group_id``.
 
-    The pairs themselves are never listed. A task reports one row per linked vector, so a crowd of
-    look-alikes does not yield its square in rows.
+    The pairs themselves are never listed. Exact copies are compared once, and a task reports one row per linked
+    vector, so a crowd of look-alikes does not yield its square in rows.
     """
     vectors = cut_lineage(vectors)
+    distinct = cut_lineage(vectors.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")))
     schema = "id bigint, root bigint, links bigint"
-    linked = cut_lineage(_over_tiles(vectors, threshold, miss_rate, tile_rows, _span_links, schema))
-    link_counts = linked.groupBy("id").agg(F.sum("links").alias("link_count"))
+    linked = cut_lineage(_over_tiles(distinct, threshold, miss_rate, tile_rows, _span_links, schema))
     components = connected_components(linked.select("id", "root")).toDF("id", "component")
-    return (
-        vectors.join(components, "id", "left")
-        .join(link_counts, "id", "left")
-        .select("id", F.coalesce("component", "id").alias("group_id"), "link_count")
-        .fillna(0, "link_count")
+    groups = (
+        distinct.join(components, "id", "left")
+        .join(linked.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")
+        .selectExpr("vector", "coalesce(component, id) AS group_id", "zeroifnull(links) + copies - 1 AS link_count")
     )
+    return vectors.join(groups, "vector").select("id", "group_id", "link_count")
 
 
 def _over_tiles(
@@ -93,7 +93,7 @@ def _over_tiles(
     vector_count = vectors.count()
     banding = choose_banding(vector_count, threshold, miss_rate, tile_rows)
     if banding.bits:
-        hashed = vectors.mapInArrow(_hasher(banding), "id bigint, vector array<double>, keys array<int>")
+        hashed = vectors.mapInArrow(_hasher(banding), f"{vectors.schema.toDDL()}, keys array<int>")
         placed = cut_lineage(hashed).select("*", F.posexplode("keys").alias("band", "bucket"))
         sizes = placed.groupBy("band", "bucket").agg(F.ceil(F.count("*") / tile_rows).alias("slices"))
         placed = placed.join(sizes.where("slices > 1"), ["band", "bucket"], "left").fillna(1, "slices")
@@ -107,7 +107,7 @@ def _over_tiles(
         .withColumns({"first_slice": F.least("slice", "other"), "second_slice": F.greatest("slice", "other")})
     )
     return tiled.groupBy("band", "bucket", "first_slice", "second_slice").applyInArrow(
-        lambda tile: report(*_compare(tile, threshold)), schema
+        lambda tile: report(tile, *_compare(tile, threshold)), schema
     )
 
 
@@ -126,9 +126,9 @@ def _hasher(banding: Banding) -> Callable:
 
 
 def _compare(tile: pa.Table, threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The two ids and the correlation of each pair that this tile is the first to bring together."""
+    """The two row numbers and the correlation of each pair that this tile is the first to bring together."""
     rows = tile.combine_chunks().to_batches()[0]
-    ids, slices, unit = rows["id"].to_numpy(), rows["slice"].to_numpy(), _standardised(rows["vector"])
+    slices, unit = rows["slice"].to_numpy(), _standardised(rows["vector"])
     band, first, second = (rows[name][0].as_py() for name in ("band", "first_slice", "second_slice"))
     left, right = np.flatnonzero(slices == first), np.flatnonzero(slices == second)
 
@@ -139,16 +139,18 @@ def _compare(tile: pa.Table, threshold: float) -> tuple[np.ndarray, np.ndarray,
     for keys in _matrix(rows["keys"]).T[:band]:
         new = keys[a] != keys[b]
         a, b, scores = a[new], b[new], scores[new]
-    return ids[a], ids[b], np.minimum(scores, 1.0)
+    return a, b, np.minimum(scores, 1.0)
 
 
-def _list_pairs(a: np.ndarray, b: np.ndarray, scores: np.ndarray) -> pa.Table:
-    return pa.table({"id_a": np.minimum(a, b), "id_b": np.maximum(a, b), "correlation": scores})
+def _list_pairs(tile: pa.Table, a: np.ndarray, b: np.ndarray, scores: np.ndarray) -> pa.Table:
+    ids = tile["id"].to_numpy()
+    return pa.table({"id_a": np.minimum(ids[a], ids[b]), "id_b": np.maximum(ids[a], ids[b]), "correlation": scores})
 
 
-def _span_links(a: np.ndarray, b: np.ndarray, _scores: np.ndarray) -> pa.Table:
-    """Each linked id with its number of links, and the lowest id it reaches within the tile."""
-    ids, ends, links = np.unique(np.concatenate([a, b]), return_inverse=True, return_counts=True)
+def _span_links(tile: pa.Table, a: np.ndarray, b: np.ndarray, _scores: np.ndarray) -> pa.Table:
+    """Each linked id with the number of copies it is linked to, and the lowest id it reaches within the tile."""
+    ids, ends = np.unique(tile["id"].to_numpy()[np.concatenate([a, b])], return_inverse=True)
+    links = np.bincount(ends, tile["copies"].to_numpy()[np.concatenate([b, a])]).astype(np.int64)
     other_ends, roots = np.roll(ends, len(a)), np.arange(len(ids))
     while (roots[ends] != roots[other_ends]).any():
         np.minimum.at(roots, roots[ends], roots[other_ends])

@@ -66,6 +66,11 @@ def signal_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return signals.signal_hit_rates(tables.closes, tables["house_panel"])
 
 
+def trend_signal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare following each asset's 20-row trend signal with simply holding it."""
+    return signals.backtest_trend(tables_in(spark, data_dir).closes)
+
+
 def metal_mining_margins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute every precious metal's mining margin and bull signal."""
     return mining.metal_margins(tables_in(spark, data_dir))

@@ -37,6 +37,16 @@ def quote_revisions(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE)
     return feeds.revisions(usable_deliveries(read_input(spark, data_dir, "quote_feed"), as_of))
 
 
+def quote_spikes(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
+    """List the closes that are more than ten times, or under a tenth of, their symbol's recent median."""
+    return feeds.spikes(quotes_in(spark, data_dir, as_of))
+
+
+def macro_release_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how late each macro series is published and how often it is revised."""
+    return feeds.release_delays(read_input(spark, data_dir, "macro_feed"))
+
+
 def reconcile_feed_with_store(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
     """Compare the provider's current closes with the stored history, to show what is missed or stale."""
     tables = tables_in(spark, data_dir)

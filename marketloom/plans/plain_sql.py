@@ -14,7 +14,7 @@ SQL_DIR = Path(__file__).parent / "sql"
 USES = "-- uses:"
 
 
-def reference_sql(name: str, folder: Path = SQL_DIR) -> str:
+def plain_sql(name: str, folder: Path = SQL_DIR) -> str:
     """The complete query of ``<folder>/<name>.sql``, over the input tables as views of the same names."""
     text, parts = (folder / f"{name}.sql").read_text(encoding="utf-8"), {}
     _gather_parts(text, folder, parts)

@@ -55,6 +55,13 @@ def period_return(spark: SparkSession, data_dir: str) -> DataFrame:
     return routines.answer_period_requests(tables, tables["period_requests"])
 
 
+def asset_period_returns(
+    spark: SparkSession, data_dir: str, start: date = date(2020, 1, 1), end: date = date(2020, 12, 31)
+) -> DataFrame:
+    """Give every asset's return over one period, as the period-return routine does."""
+    return routines.period_returns(tables_in(spark, data_dir), [(start, end)])
+
+
 def macro_regime_analysis(spark: SparkSession, data_dir: str, fed_threshold: float = 2.0) -> DataFrame:
     """Compare each asset's price, inflation and real rate on days of low and of high policy rates."""
     return routines.regime_analysis(tables_in(spark, data_dir), [fed_threshold]).drop("threshold")

@@ -3,7 +3,8 @@ WITH pairs AS (
     SELECT asset_id, factor, level::DOUBLE AS level, (later > close_price::DECIMAL(30, 4) * 1.05)::INT AS flag
     FROM closes
     JOIN (FROM macro_rows UNPIVOT (level FOR factor IN (
-        fed_rate, treasury_10y, treasury_2y, real_rate_calc, yield_curve_10y2y, inflation_yoy, unemployment, m2_supply)))
+        fed_rate, treasury_10y, treasury_2y, real_rate_calc, yield_curve_10y2y,
+        inflation_yoy, unemployment, m2_supply)))
         ON indicator_date = price_date
     WHERE later IS NOT NULL
 ), correlations AS (

@@ -8,7 +8,8 @@ WITH numbers AS (
 ), written AS (
     SELECT symbol,
         map(list(figure), list(minus || size || '%')) AS as_percent,
-        map(list(figure), list('$' || minus || format('{:,}', floor(size)::HUGEINT) || right(size::VARCHAR, 3))) AS as_money
+        map(list(figure), list('$' || minus || format('{:,}', floor(size)::HUGEINT) || right(size::VARCHAR, 3)))
+            AS as_money
     FROM numbers GROUP BY symbol
 ), texts AS (
     SELECT symbol, 'Tue, Dec 31 2024' AS date_text,

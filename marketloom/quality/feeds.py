@@ -4,7 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.etl.collect import QUOTE_KEY
+from marketloom.functions.numeric import is_finite
 from marketloom.functions.windows import series_window
+from marketloom.operators.rolling import with_rolling_median
+from marketloom.schemas import QUOTES
+from marketloom.series import MACRO_LEAD_DAYS, MONTH_ROWS
 from marketloom.session import cut_lineage
 from marketloom.warehouse.tables import PRICE_KEY, with_asset_ids
 
@@ -75,6 +79,42 @@ def revisions(deliveries: DataFrame, stretch_size: int = DELIVERIES_PER_STRETCH)
     )
 
 
+def spikes(quotes: DataFrame, factor: float = 10, rows: int = MONTH_ROWS, min_rows: int = 5) -> DataFrame:
+    """The closes that are off by more than ``factor`` from the median of their symbol's last ``rows`` closes.
+
+    A close in the wrong unit is a well-formed number, so nothing else stops it on its way to the warehouse.
+    """
+    medians = with_rolling_median(quotes, "close_price", ["symbol"], "quote_date", rows, min_rows)
+    compared = medians.selectExpr(
+        *QUOTES.names, "rolling_median AS usual_close", "try_divide(close_price, rolling_median) AS ratio"
+    )
+    return compared.where(~F.col("ratio").between(1 / factor, factor))
+
+
+def release_delays(macro_feed: DataFrame) -> DataFrame:
+    """Per macro series, how long its values take to be published, and how often they are then revised.
+
+    An incremental run looks back 40 days, so it would miss a series' ``late_observations``.
+    """
+    observations = (
+        macro_feed.where(F.isnotnull("series_code") & F.isnotnull("obs_date") & is_finite("obs_value"))
+        .groupBy("series_code", "obs_date")
+        .agg(
+            F.datediff(F.min("released_on"), "obs_date").alias("delay"),
+            F.abs(F.max_by("obs_value", "obs_id") - F.min_by("obs_value", "obs_id")).alias("revision"),
+        )
+    )
+    return observations.groupBy("series_code").agg(
+        F.count("*").alias("observations"),
+        F.max("obs_date").alias("last_date"),
+        F.avg("delay").alias("avg_delay_days"),
+        F.max("delay").alias("max_delay_days"),
+        F.count_if(F.col("delay") > MACRO_LEAD_DAYS).alias("late_observations"),
+        F.count_if(F.col("revision") > 0).alias("revised_observations"),
+        F.max("revision").alias("max_revision"),
+    )
+
+
 def reconcile(quotes: DataFrame, assets: DataFrame, daily_prices: DataFrame) -> DataFrame:
     """Per asset, the days on which the feed and the store agree, differ, or have only one of the two.
 

@@ -15,25 +15,35 @@ Result = TypeVar("Result")
 # No result depends on these settings; they only suit the workload.
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.checkpoint.compress": "true",
-    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# On one machine the data is small, and time goes on idle cores, allocation and compiling the same code again.
+LOCAL_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.buffer.pageSize": "4m",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName("marketloom").config(map={**DEFAULT_SETTINGS, **(settings or {})})
+    local = LOCAL_SETTINGS if master and _is_local_master(master) else {}
+    builder = SparkSession.builder.appName("marketloom").config(map={**DEFAULT_SETTINGS, **local, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside the session's own process."""
-    return spark.sparkContext.master.partition("[")[0] == "local"
+    return _is_local_master(spark.sparkContext.master)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -78,7 +88,9 @@ def run_together(spark: SparkSession, actions: Mapping[str, Callable[[], Result]
     Waits for all of them, then returns their results by name or raises the first failure.
     """
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        running = {
-            name: pool.submit(inheritable_thread_target(spark)(action)) for name, action in actions.items()
-        }
+        running = {name: pool.submit(inheritable_thread_target(spark)(action)) for name, action in actions.items()}
     return {name: future.result() for name, future in running.items()}
+
+
+def _is_local_master(master: str) -> bool:
+    return master.partition("[")[0] == "local"

@@ -95,8 +95,8 @@ class Draft(Release):
     def append(self, table: str, rows: DataFrame) -> int:
         """Add ``rows``, conformed to the table's schema, and return how many there were."""
         entry, folder, written = self._entry(table), self._new_folder(table), Observation()
-        highest = F.to_json(F.struct(*[F.max(name).alias(name) for name in entry["marks"]]))
-        observed = conform(rows, self.schema(table)).observe(written, F.count("*").alias("rows"), highest.alias("marks"))
+        highest = F.to_json(F.struct(*[F.max(name).alias(name) for name in entry["marks"]])).alias("marks")
+        observed = conform(rows, self.schema(table)).observe(written, F.count("*").alias("rows"), highest)
         observed.write.parquet(f"{self.root}/{folder}")
         seen = written.get
         if seen["rows"]:

@@ -1,4 +1,4 @@
-"""Compare a Spark result with DuckDB's answer to its reference SQL."""
+"""Compare a Spark result with DuckDB's answer to its plain SQL."""
 
 import math
 from pathlib import Path
@@ -29,7 +29,8 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     actual, expected = _in_order(actual), _in_order(expected)
     for name in actual.schema.names:
         if not actual[name].equals(expected[name]):
-            for index, (got, wanted) in enumerate(zip(actual[name].to_pylist(), expected[name].to_pylist(), strict=True)):
+            cells = zip(actual[name].to_pylist(), expected[name].to_pylist(), strict=True)
+            for index, (got, wanted) in enumerate(cells):
                 assert _same(got, wanted), f"{name} should be {wanted!r} in {actual.slice(index, 1).to_pylist()[0]}"
 
 

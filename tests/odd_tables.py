@@ -152,7 +152,9 @@ def _macro_feed(dice: Dice) -> list[tuple]:
         for day in DAYS if code == "DGS10" else [day for day in DAYS if day.day == 1]:
             for _ in dice.times():
                 released = dice.mostly(day + timedelta(dice.choice([-40, 0, 3, 45, 400])), [None])
-                rows.append((code, dice.mostly(day, [None]), 1.0 if code == "STILL" else _macro_value(dice, code), released))
+                rows.append(
+                    (code, dice.mostly(day, [None]), 1.0 if code == "STILL" else _macro_value(dice, code), released)
+                )
     return dice.numbered(rows, copies=0.05)
 
 
@@ -164,7 +166,9 @@ def _staged_prices(dice: Dice) -> list[tuple]:
         return batch, dice.mostly(str(day), ODD_DATE_TEXTS, 0.1), symbol, price
 
     lines = [line(batch) for batch in (0, 1, 2, 5, 6, 9) for _ in range(120)]
-    return dice.numbered([*lines, (3, None, None, None), (4, "2030-01-01", "UNLISTED", "1"), (7, "0001-01-01", "GLD", "1")])
+    return dice.numbered(
+        [*lines, (3, None, None, None), (4, "2030-01-01", "UNLISTED", "1"), (7, "0001-01-01", "GLD", "1")]
+    )
 
 
 def _market_events(dice: Dice) -> list[tuple]:
@@ -176,7 +180,10 @@ def _market_events(dice: Dice) -> list[tuple]:
         return start, end, kind, name, None, dice.choice(["positive", " Negative", "neutral", "", None])
 
     events = [event() for _ in range(30)]
-    events += [(date.min, date.max, "policy", "Always", None, None), (date(2030, 1, 1), None, "crisis", "Soon", None, None)]
+    events += [
+        (date.min, date.max, "policy", "Always", None, None),
+        (date(2030, 1, 1), None, "crisis", "Soon", None, None),
+    ]
     return dice.numbered(events + events[:3])
 
 

@@ -35,7 +35,16 @@ def test_files_are_transformed_and_streamed(spark, run, odd_dir, tmp_path):
     assert "1.0000" in run("transform", "--landing", tmp_path / "panel.csv", "--out", tmp_path / "staged")
 
     spark.read.parquet(f"{odd_dir}/quote_feed.parquet").write.parquet(f"{tmp_path}/landing")
-    run("stream-quotes", "latest_figures", "--data", odd_dir, "--landing", tmp_path / "landing", "--out", tmp_path / "live")
+    run(
+        "stream-quotes",
+        "latest_figures",
+        "--data",
+        odd_dir,
+        "--landing",
+        tmp_path / "landing",
+        "--out",
+        tmp_path / "live",
+    )
     assert Release(spark, f"{tmp_path}/live").read("latest_figures").where("symbol = 'GC=F'").count() == 1
 
 

@@ -86,7 +86,9 @@ def test_utc_day_ignores_the_session_zone(check):
 
 
 def test_money_and_percent_text(check):
-    check(text.money_text("x"), "x decimal(15,4)", [("1234567.125", "$1,234,567.13"), ("-0.001", "$-0.00"), (None, "N/A")])
+    check(
+        text.money_text("x"), "x decimal(15,4)", [("1234567.125", "$1,234,567.13"), ("-0.001", "$-0.00"), (None, "N/A")]
+    )
     cases = [(0.0, "+0.00%"), (-0.001, "-0.00%"), (1234.565, "+1234.57%"), (None, "N/A")]
     check(text.percent_text("x", plus="+"), "x double", cases)
 

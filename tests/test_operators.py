@@ -54,7 +54,8 @@ def test_reshaping_keeps_dates_without_values_until_the_way_back(spark):
 def test_asof_lookup_finds_the_nearest_row_on_each_side(spark, series, probes):
     def nearest(key, when):
         days = [other for owner, other in series if owner == key]
-        before, after = max((d for d in days if d <= when), default=None), min((d for d in days if d >= when), default=None)
+        before = max((d for d in days if d <= when), default=None)
+        after = min((d for d in days if d >= when), default=None)
         return key, when, series.get((key, before)), series.get((key, after))
 
     asked = table(spark, "key int, day date", [*probes, (None, day(1)), (1, None)])
@@ -130,7 +131,8 @@ def test_fan_out_equals_a_plain_join_and_spreads_the_hot_key(spark):
 def test_chains_are_followed_to_any_length_and_around_loops(spark):
     dice = random.Random(1)
     links = dict(pairwise(range(300))) | dict(pairwise([*range(400, 440), 400]))
-    links |= {500: 500, 501: 502, 502: 501, 503: 410, 504: 999} | {node: dice.randrange(600, 640) for node in range(600, 640)}
+    links |= {500: 500, 501: 502, 502: 501, 503: 410, 504: 999}
+    links |= {node: dice.randrange(600, 640) for node in range(600, 640)}
     present = {(299, 0), (17, 1), (256, 1), (420, 0), (500, 2), (502, 2)}
     present |= {(dice.choice(list(links)), dice.randrange(3, 6)) for _ in range(40)}
 
@@ -166,10 +168,10 @@ def test_components_of_a_long_path_a_hub_and_random_edges(spark):
 @pytest.mark.parametrize(("miss_rate", "tile_rows", "hashes"), [(0, 150, False), (1e-6, 6, True)])
 def test_similarity_search_finds_what_comparing_all_pairs_finds(spark, miss_rate, tile_rows, hashes):
     noise = np.random.default_rng(3).standard_normal((420, 24))
-    # A crowd of copies, families of three, and a drift whose two ends are linked only through its middle.
-    vectors = np.concatenate(
-        [noise[[0] * 20], noise[20:50].repeat(3, 0) + noise[50:140] / 8, noise[140] + noise[141:160].cumsum(0) / 9, noise[160:]]
-    )
+    copies, families = noise[[0] * 10 + [20] * 10], noise[20:50].repeat(3, 0) + noise[50:140] / 8
+    # The two ends of this drift are linked only through its middle.
+    drift = noise[140] + noise[141:160].cumsum(0) / 9
+    vectors = np.concatenate([copies, families, drift, noise[160:]])
     matrix, ids = np.corrcoef(vectors), range(len(vectors))
     pairs = {(a, b): matrix[a, b] for a, b in combinations(ids, 2) if matrix[a, b] >= 0.98}
     assert bool(choose_banding(len(vectors), 0.98, miss_rate, tile_rows).bits) == hashes
