@@ -2,26 +2,32 @@
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from marketloom.etl.daily_run import Feeds, run_daily
 from marketloom.etl.features import BY_DESK
-from marketloom.etl.load import load_staged_files
+from marketloom.etl.load import load_staged_files, load_staging_tables
 from marketloom.etl.refresh import extend_features
 from marketloom.etl.staged import read_staged_lines, validate_lines
-from marketloom.etl.transform import transform_to_csv
+from marketloom.etl.transform import read_staging_tables, transform_to_csv
+from marketloom.etl.watchlist import core_watchlist
 from marketloom.plans.catalog import JOBS
+from marketloom.plans.collection import collect_panel
 from marketloom.session import build_session
 from marketloom.sources.csv_files import read_panel_files
 from marketloom.sources.folder import read_input, save_table
+from marketloom.sources.jdbc import Database
 from marketloom.streaming import feed_health, price_load, quotes
 from marketloom.streaming.runner import Sink, quote_feed_stream, staged_price_stream
 from marketloom.warehouse import brief, questions, routines
 from marketloom.warehouse.compaction import compact_warehouse
+from marketloom.warehouse.database import export_tables, import_tables
 from marketloom.warehouse.sql import QueryRejected, SqlAccess
 from marketloom.warehouse.storage import Warehouse, inventory
 from marketloom.warehouse.tables import WarehouseTables
@@ -64,9 +70,21 @@ def _etl(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return inventory(warehouse.current())
 
 
+def _collect(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Align the core series of both feeds into a raw panel file."""
+    return collect_panel(spark, args.data, args.as_of, args.out)
+
+
 def _transform(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Turn raw panel files into the four staging tables."""
-    return transform_to_csv(read_panel_files(spark, args.landing), args.out, BY_DESK)
+    return transform_to_csv(read_panel_files(spark, args.landing), args.out, BY_DESK if args.by_desk else ())
+
+
+def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Load the four staging tables of one panel."""
+    warehouse = Warehouse(spark, args.warehouse)
+    load_staging_tables(warehouse, core_watchlist(spark), read_staging_tables(spark, args.landing))
+    return inventory(warehouse.current())
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -79,7 +97,7 @@ def _validate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return validate_lines(read_staged_lines(spark, args.landing), args.out).groupBy("status").count()
 
 
-def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def _load_prices(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load staged price files, the watchlist and the house panel."""
     warehouse = Warehouse(spark, args.warehouse)
     watchlist, raw_panel = read_input(spark, args.data, "watchlist"), read_input(spark, args.data, "house_panel")
@@ -101,6 +119,18 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return inventory(warehouse.current())
 
 
+def _export(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Append the warehouse's new rows to a relational database."""
+    export_tables(Warehouse(spark, args.warehouse), _database(args))
+
+
+def _import(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Fill a new warehouse from a relational database."""
+    warehouse = Warehouse(spark, args.warehouse)
+    import_tables(_database(args), warehouse)
+    return inventory(warehouse.current())
+
+
 def _brief(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Store the morning brief and its messages."""
     tables = _tables(spark, args)
@@ -144,6 +174,11 @@ def _stream_prices(spark: SparkSession, args: argparse.Namespace) -> None:
     price_load.load_landed_prices(lines, Warehouse(spark, args.warehouse), args.interval).awaitTermination()
 
 
+def _database(args: argparse.Namespace) -> Database:
+    """Connection details come from a file, so that no password shows in the list of processes."""
+    return Database(**json.loads(Path(args.database).read_text(encoding="utf-8")))
+
+
 def _tables(spark: SparkSession, args: argparse.Namespace) -> WarehouseTables:
     if args.warehouse:
         tables = Warehouse(spark, args.warehouse).tables(args.as_of)
@@ -153,11 +188,12 @@ def _tables(spark: SparkSession, args: argparse.Namespace) -> WarehouseTables:
 
 
 def _parser() -> argparse.ArgumentParser:
-    folders = {
+    paths = {
         "--data": "folder of landed Parquet tables",
         "--warehouse": "folder of the stored warehouse",
         "--landing": "folder in which files arrive",
         "--out": "folder to write to",
+        "--database": 'JSON file with the JDBC "url", and "options" such as the user and password',
     }
     parser = argparse.ArgumentParser(prog="marketloom", description="Market and macro analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -166,7 +202,7 @@ def _parser() -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         sub.set_defaults(command=command)
         for option in needs:
-            sub.add_argument(option, required=True, help=folders[option])
+            sub.add_argument(option, required=True, help=paths[option])
         sub.add_argument("--as-of", type=date.fromisoformat, default=datetime.now(UTC).date(), help="run date")
         sub.add_argument("--master", help="Spark master, unless spark-submit sets it")
         sub.add_argument("--save", metavar="FOLDER", help="store the whole result as FOLDER/result")
@@ -177,19 +213,24 @@ def _parser() -> argparse.ArgumentParser:
         sub = add(name, command, *needs)
         source = sub.add_mutually_exclusive_group(required=True)
         for option in ("--data", "--warehouse"):
-            source.add_argument(option, help=folders[option])
+            source.add_argument(option, help=paths[option])
         sub.add_argument("--symbol", help="report on this asset, not on all")
         return sub
 
     etl = add("etl", _etl, "--data", "--warehouse")
     etl.add_argument("--resume", action="store_true", help="reuse the tables that a stopped run had staged")
     etl.add_argument("--core-only", action="store_true", help="load the core instruments, without a watchlist")
-    add("transform", _transform, "--landing", "--out")
+    add("collect", _collect, "--data", "--out")
+    transform = add("transform", _transform, "--landing", "--out")
+    transform.add_argument("--by-desk", action="store_true", help="the files are many desks' panels, not one panel")
+    add("load", _load, "--landing", "--warehouse")
     add("refresh", _refresh, "--landing", "--out")
     add("validate", _validate, "--landing", "--out")
-    add("load", _load, "--data", "--landing", "--warehouse")
+    add("load-prices", _load_prices, "--data", "--landing", "--warehouse")
     add("events", _events, "--data", "--warehouse")
     add("compact", _compact, "--warehouse")
+    add("export", _export, "--warehouse", "--database")
+    add("import", _import, "--database", "--warehouse")
     add_reader("brief", _brief, "--out")
     add_reader("ask", _ask).add_argument("question")
 
@@ -204,7 +245,7 @@ def _parser() -> argparse.ArgumentParser:
 
     job = add("job", _job, "--data")
     job.add_argument("name", choices=sorted(JOBS), metavar="name", help=", ".join(sorted(JOBS)))
-    job.add_argument("--out", default="", help=folders["--out"])
+    job.add_argument("--out", default="", help=paths["--out"])
 
     quote_stream = add("stream-quotes", _stream_quotes, "--data", "--landing", "--out")
     quote_stream.add_argument("table", choices=QUOTE_STREAMS)

@@ -50,15 +50,16 @@ FEATURES = columns(
 
 def clean_panel(raw: DataFrame, keys: Keys = (), wanted: Sequence[str] = PANEL_COLUMNS) -> DataFrame:
     """The ``wanted`` core columns, found by name in any letter case, and null where absent or not finite."""
-    present = {name.lower() for name in raw.columns}
+    present = {name.lower(): name for name in raw.columns}
     missing = [name for name in wanted if name in REQUIRED_COLUMNS and name not in present]
     if missing:
         raise ValueError(f"The panel lacks required columns: {', '.join(missing)}.")
 
     def cell(name: str) -> str:
-        return f"if(abs({name}) < double('inf'), {name}, NULL)" if name in present else "NULL"
+        value = f"double({present.get(name, 'NULL')})"
+        return f"if(abs({value}) < double('inf'), {value}, NULL) AS {name}"
 
-    panel = raw.selectExpr(*keys, "panel_date", *[f"double({cell(name)}) AS {name}" for name in wanted])
+    panel = raw.selectExpr(*keys, "panel_date", *map(cell, wanted))
     # A single panel has one row per date, so its windows are cheaper in one task than behind a shuffle.
     return panel if keys else panel.coalesce(1)
 

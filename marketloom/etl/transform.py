@@ -3,7 +3,7 @@
 import logging
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.etl.features import (
@@ -15,19 +15,16 @@ from marketloom.etl.features import (
     with_macro_features,
     with_mining_features,
 )
+from marketloom.etl.staged import read_staged_lines, staged_closes
 from marketloom.operators.reshape import wide_to_long
-from marketloom.schemas import DATE, ENERGY_MINING, MACRO_INDICATORS, PRICE, SIGNAL, SPREAD, TEXT, columns, conform
+from marketloom.schemas import ENERGY_MINING, MACRO_INDICATORS, PANEL, STAGED_CLOSES, STAGED_FUNDS, conform
 from marketloom.series import COMMODITY_SERIES, FUND_SERIES, GOLD_FUND, MACRO_SERIES, PRICED_SERIES
 from marketloom.session import run_together
-from marketloom.sources.csv_files import save_csv
+from marketloom.sources.csv_files import read_csv, save_csv
 from marketloom.sources.folder import save_table
 
 log = logging.getLogger(__name__)
 
-# Staging tables name instruments by symbol; the load step swaps that for the asset's id.
-STAGED_CLOSES = columns(price_date=DATE, symbol=TEXT, close_price=PRICE)
-STAGED_FUNDS = columns(flow_date=DATE, symbol=TEXT, etf_price=PRICE, gld_gold_premium=SPREAD, etf_signal=SIGNAL)
-
 
 def daily_prices_from(raw: DataFrame, keys: Keys = ()) -> DataFrame:
     """A raw panel's ten priced symbols as long closes. No gap is filled."""
@@ -87,6 +84,16 @@ def transform_to_csv(raw: DataFrame, folder: str, keys: Keys = ()) -> DataFrame:
     return conform(featured, FEATURES, keys)
 
 
+def read_staging_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """What ``transform_to_csv`` saved for a single panel, ready for the load step."""
+    staged = {"macro_indicators": MACRO_INDICATORS, "etf_flows": STAGED_FUNDS, "energy_mining": ENERGY_MINING}
+    return {
+        "daily_prices": staged_closes(read_staged_lines(spark, f"{folder}/daily_prices")),
+        **{table: read_csv(spark, f"{folder}/{table}", schema) for table, schema in staged.items()},
+        "house_panel": spark.read.schema(PANEL).parquet(f"{folder}/featured_panel"),
+    }
+
+
 def _daily_prices(panel: DataFrame, keys: Keys) -> DataFrame:
     closes = wide_to_long(panel, [*keys, "panel_date"], PRICED_SERIES, "symbol", "close_price")
     return conform(closes.withColumnRenamed("panel_date", "price_date"), STAGED_CLOSES, keys)

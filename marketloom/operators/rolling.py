@@ -39,7 +39,9 @@ def with_rolling_median(
     """
 
     def median(axis: np.ndarray, values: np.ndarray) -> list[pa.Array]:
-        frames = pd.Series(values, pd.to_timedelta(axis)).rolling(pd.Timedelta(size), min_periods=0)
+        # Pandas would skip an infinity as if it were missing.
+        bounded = np.nan_to_num(values, nan=np.nan)
+        frames = pd.Series(bounded, pd.to_timedelta(axis)).rolling(pd.Timedelta(size), min_periods=0)
         counts = frames.count().to_numpy(np.int32)
         return [pa.array(counts), pa.array(frames.median().to_numpy(), mask=counts < min_values)]
 

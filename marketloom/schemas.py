@@ -54,6 +54,10 @@ STAGED_PRICES = columns(line_id=BIGINT, batch_no=INT, price_date=TEXT, symbol=TE
 PERIOD_REQUESTS = columns(request_id=BIGINT, symbol=TEXT, period_start=DATE, period_end=DATE)
 QUOTES = columns(symbol=TEXT, quote_date=DATE, close_price=DOUBLE, quote_id=BIGINT)
 
+# Staging tables name instruments by symbol; the load step swaps that for the asset's id.
+STAGED_CLOSES = columns(price_date=DATE, symbol=TEXT, close_price=PRICE)
+STAGED_FUNDS = columns(flow_date=DATE, symbol=TEXT, etf_price=PRICE, gld_gold_premium=SPREAD, etf_signal=SIGNAL)
+
 ASSETS = columns(asset_id=BIGINT, symbol=TEXT, name=TEXT, category=TEXT, data_source=TEXT)
 DAILY_PRICES = columns(
     price_id=BIGINT,
@@ -115,10 +119,10 @@ def conform(rows: DataFrame, schema: T.StructType, keys: tuple[str, ...] = ()) -
     Columns match by name, ignoring case, and an absent one is null. Numbers are rounded half away from
     zero; a value that is not finite or does not fit its type becomes null.
     """
-    present = {name.lower() for name in rows.columns}
+    present = {name.lower(): f"`{name}`" for name in rows.columns}
 
     def typed(field: T.StructField) -> str:
-        source = f"`{field.name}`" if field.name in present else "NULL"
+        source = present.get(field.name.lower(), "NULL")
         return f"try_cast({source} AS {field.dataType.simpleString()}) AS `{field.name}`"
 
     return rows.selectExpr(*keys, *map(typed, schema))

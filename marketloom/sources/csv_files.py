@@ -19,8 +19,10 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "enforceSchema": False,
+    # A quoted field may span lines. One task must then read each file, so files are written small.
+    "multiLine": True,
+    "maxRecordsPerFile": 250_000,
 }
-PANEL_DATE_HEADER = "Date"
 DESK_IN_PATH = r".*desk_id=(-?[0-9]+)"
 
 
@@ -32,23 +34,21 @@ def save_csv(rows: DataFrame, folder: str, table: str) -> DataFrame:
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read files whose header lists the columns of ``schema`` in order. Any other header is an error.
-
-    A quoted field may span lines, so each file is read by one task; writers produce a file per task.
-    """
-    return spark.read.schema(schema).options(**CSV_OPTIONS, multiLine=True).csv(path)
+    """Read files whose header lists the columns of ``schema`` in order. Any other header is an error."""
+    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv_by_name(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read files that share one header, in any column order and letter case. Absent columns are null."""
-    return schemas.conform(spark.read.options(**CSV_OPTIONS, multiLine=True).csv(path), schema)
+    return schemas.conform(spark.read.options(**CSV_OPTIONS).csv(path), schema)
 
 
 def read_panel_files(spark: SparkSession, path: str) -> DataFrame:
     """Read a folder of raw panels, matching each file's columns by that file's own header.
 
     A file holds one desk, named as ``desk_id=<n>`` in its path, or else desk 0. Its columns may come in any
-    order and letter case; one that is omitted is null, as is an empty cell.
+    order and letter case; one that is omitted is null, as is an empty cell. The date is headed ``Date`` or
+    ``panel_date``.
 
     A panel has one line per date, so a file is small enough to read whole. Its header is then at hand for
     each of its lines, and any number of files and layouts is read in one scan with no shuffle.
@@ -58,9 +58,9 @@ def read_panel_files(spark: SparkSession, path: str) -> DataFrame:
         # Cells hold only dates and numbers, so quotes carry no meaning; nor does a byte order mark.
         F.split(F.regexp_replace("value", '["\r\ufeff]', ""), "\n").alias("lines"),
     )
-    headers = [PANEL_DATE_HEADER.lower(), *PANEL_COLUMNS]
-    located = files.selectExpr("*", "transform(split(lines[0], ','), name -> lower(trim(name))) AS header")
-    located = located.selectExpr(
+    headers = ["date", *PANEL_COLUMNS]
+    header = "transform(split(lines[0], ','), name -> replace(lower(trim(name)), 'panel_date', 'date')) AS header"
+    located = files.selectExpr("*", header).selectExpr(
         "desk_id", "lines", *[f"int(array_position(header, '{name}')) - 1 AS at_{name}" for name in headers]
     )
     rows = (

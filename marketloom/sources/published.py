@@ -21,6 +21,7 @@ from marketloom.schemas import conform
 from marketloom.sources.files import SharedFiles
 
 PERIOD = "period"
+Note = int | str | None
 
 
 class Release:
@@ -31,16 +32,16 @@ class Release:
         self._files = SharedFiles(spark, f"{root}/_releases")
         newest = self._files.last_name("*.json")
         self.number = int(newest.removesuffix(".json")) if newest else 0
-        self._contents = json.loads(self._files.read(newest)) if newest else {"tables": {}, "batches": {}}
+        self._contents = json.loads(self._files.read(newest)) if newest else {"tables": {}, "notes": {}}
 
     @property
     def table_names(self) -> list[str]:
         """The names of the tables that have been created."""
         return sorted(self._contents["tables"])
 
-    def last_batch(self, stream: str) -> int:
-        """The id of a stream's latest micro-batch that these tables include, or -1."""
-        return self._contents["batches"].get(stream, -1)
+    def note(self, name: str, default: Note = None) -> Note:
+        """A value that a job published along with its changes, such as the id of a stream's last micro-batch."""
+        return self._contents["notes"].get(name, default)
 
     def schema(self, table: str) -> StructType:
         """The schema that a table was created with."""
@@ -124,9 +125,9 @@ class Draft(Release):
         written = [f"{folder}/{name}" for name in SharedFiles(self.spark, f"{self.root}/{folder}").names(f"{PERIOD}=*")]
         entry["folders"] = list({_period_of(path): path for path in entry["folders"] + written}.values())
 
-    def record_batch(self, stream: str, batch_id: int) -> None:
-        """Note that this release includes a stream's micro-batch, so that a replay can be told apart."""
-        self._contents["batches"][stream] = batch_id
+    def set_note(self, name: str, value: Note) -> None:
+        """Publish a value along with the changes."""
+        self._contents["notes"][name] = value
 
     def publish(self) -> None:
         """Show all changes to readers at once. Without changes, nothing is written."""

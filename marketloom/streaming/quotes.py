@@ -19,7 +19,7 @@ from marketloom.functions.numeric import pct_change
 from marketloom.functions.windows import series_window, trend_signal
 from marketloom.schemas import QUOTES
 from marketloom.series import TREND_ROWS
-from marketloom.session import cached, cut_lineage
+from marketloom.session import cut_lineage
 from marketloom.sources.published import Draft
 from marketloom.streaming.runner import Sink
 from marketloom.warehouse.tables import during, with_coverage
@@ -79,6 +79,7 @@ def track_event_returns(feed: DataFrame, market_events: DataFrame, sink: Sink, r
 
     The two ends of an event are all that matter, so this is a streaming aggregate with one row of state per
     event and symbol. The table is stored by ``event_start``, so a batch rewrites only the events that it moves.
+    The table ``moved_returns`` holds just the rows that the latest batch touched.
     """
     opening = F.min(F.struct("quote_date", -F.col("quote_id"), "close_price"))
     closing = F.max(F.struct("quote_date", "quote_id", "close_price"))
@@ -96,10 +97,11 @@ def track_event_returns(feed: DataFrame, market_events: DataFrame, sink: Sink, r
 
     def apply_batch(draft: Draft, batch: DataFrame) -> None:
         draft.create("event_returns", batch.schema)
-        with cached(batch) as moved:
-            stored = draft.read("event_returns", sink.periods_in(moved, "event_start"))
-            merged = stored.join(moved, ["event_id", "symbol"], "left_anti").unionByName(moved)
-            draft.replace_periods("event_returns", merged, sink.period_of("event_start"))
+        draft.replace("moved_returns", batch)
+        moved = draft.read("moved_returns")
+        stored = draft.read("event_returns", sink.periods_in(moved, "event_start"))
+        merged = stored.join(moved, ["event_id", "symbol"], "left_anti").unionByName(moved)
+        draft.replace_periods("event_returns", merged, sink.period_of("event_start"))
 
     return sink.start("event_returns", returns, apply_batch, mode="update")
 

@@ -23,7 +23,7 @@ def quote_feed_stream(spark: SparkSession, landing: str, max_files_per_batch: in
 def staged_price_stream(spark: SparkSession, landing: str) -> DataFrame:
     """Staged price files as they land. A micro-batch takes all waiting files, so a batch is never split."""
     reader = spark.readStream.schema(STAGED_PRICES)
-    return reader.options(**CSV_OPTIONS, multiLine=True, recursiveFileLookup=True).csv(landing)
+    return reader.options(**CSV_OPTIONS, recursiveFileLookup=True).csv(landing)
 
 
 @dataclass(frozen=True)
@@ -57,10 +57,11 @@ class Sink:
         """
 
         def apply_once(batch: DataFrame, batch_id: int) -> None:
-            with publishing(batch.sparkSession, self.root) as draft:
-                if batch_id > draft.last_batch(name):
+            # Tables are read in the caller's session, since a stateful stream's own has no adaptive execution.
+            with publishing(stream.sparkSession, self.root) as draft:
+                if batch_id > draft.note(f"last_batch/{name}", default=-1):
                     apply_batch(draft, batch)
-                    draft.record_batch(name, batch_id)
+                    draft.set_note(f"last_batch/{name}", batch_id)
                 else:
                     # Stateful operators save their state only if the batch is computed.
                     batch.write.format("noop").mode("append").save()

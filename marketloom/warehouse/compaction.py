@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from marketloom.operators.latest import keep_highest
 from marketloom.schemas import DAILY_PRICES
-from marketloom.warehouse.storage import Warehouse
+from marketloom.warehouse.storage import Warehouse, declare_prices_resolved
 from marketloom.warehouse.tables import PRICE_KEY
 
 
@@ -19,7 +19,9 @@ def compact_to_folder(daily_prices: DataFrame, folder: str) -> DataFrame:
 def compact_warehouse(warehouse: Warehouse) -> int:
     """Fold all loads of a warehouse's prices into one, without disturbing readers. Returns the rows kept."""
     with warehouse.changing() as draft:
-        return draft.replace("daily_prices", _compacted(draft.read("daily_prices")))
+        kept = draft.replace("daily_prices", _compacted(draft.read("daily_prices")))
+        declare_prices_resolved(draft)
+    return kept
 
 
 def compaction_report(daily_prices: DataFrame, compacted: DataFrame) -> DataFrame:

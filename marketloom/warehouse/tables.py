@@ -50,11 +50,14 @@ def with_coverage(market_events: DataFrame, as_of: date) -> DataFrame:
 class WarehouseTables:
     """Tables by name, as in ``tables["assets"]``, from a stored warehouse or straight from landed files.
 
-    Queries report on every asset, or only on the one whose symbol is the ``anchor``.
+    Queries report on every asset, or only on the one whose symbol is the ``anchor``. With ``prices_resolved``,
+    they take it on trust that ``daily_prices`` has one row per asset and date.
     """
 
-    def __init__(self, read: Callable[[str], DataFrame], as_of: date, anchor: str | None = None):
-        self._read = cache(read)
+    def __init__(
+        self, read: Callable[[str], DataFrame], as_of: date, anchor: str | None = None, prices_resolved: bool = False
+    ):
+        self._read, self._prices_resolved = cache(read), prices_resolved
         self.as_of, self.anchor = as_of, anchor
 
     @classmethod
@@ -74,7 +77,7 @@ class WarehouseTables:
 
     def anchored_on(self, symbol: str) -> "WarehouseTables":
         """The same tables, reporting on one asset. Its peers and benchmarks are still found among all."""
-        return WarehouseTables(self._read, self.as_of, symbol)
+        return WarehouseTables(self._read, self.as_of, symbol, self._prices_resolved)
 
     def __getitem__(self, table: str) -> DataFrame:
         return self._read(table)
@@ -97,7 +100,8 @@ class WarehouseTables:
     @cached_property
     def prices(self) -> DataFrame:
         """The current price per anchor and date."""
-        return current_prices(self["daily_prices"] if self.anchor is None else self._rows_of([self.anchor]))
+        rows = self["daily_prices"] if self.anchor is None else self._rows_of([self.anchor])
+        return rows.select(*PRICE_KEY, "close_price") if self._prices_resolved else current_prices(rows)
 
     @cached_property
     def closes(self) -> DataFrame:

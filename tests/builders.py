@@ -1,9 +1,12 @@
 """Short ways to write small tables and to read results."""
 
+import re
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import redirect_stdout
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
+from io import StringIO
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -82,6 +85,13 @@ def in_order(result: DataFrame, value: Column | str, *order: str) -> list:
     return [row[-1] for row in sorted(result.select(*order, value).collect(), key=lambda row: row[:-1])]
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan, without the numbers that follow column names."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain()
+    return re.sub(r"#\d+L?", "", printed.getvalue())
+
+
 def failing_once(rows: DataFrame) -> DataFrame:
     """The same rows, from tasks whose first attempt fails after it has passed them all on."""
 

@@ -1,9 +1,16 @@
 """The command line, from landed feeds to answers."""
 
+import json
+from dataclasses import asdict
+
 import pytest
 
 from marketloom import cli
+from marketloom.plans import warehouse_from
+from marketloom.sources.jdbc import in_process_database
 from marketloom.sources.published import Release
+from marketloom.warehouse.storage import TABLES, fact_cells
+from tests.builders import assert_same_rows
 
 
 @pytest.fixture
@@ -30,10 +37,26 @@ def test_a_warehouse_is_loaded_and_then_asked(run, odd_dir, tmp_path):
     assert (tmp_path / "outbox" / "as_of=2024-12-31").is_dir()
 
 
-def test_files_are_transformed_and_streamed(spark, run, odd_dir, tmp_path):
-    (tmp_path / "panel.csv").write_text("Date,Gold_Price,WTI_Oil,Copper_Price\n2000-01-03,300,25,1\n")
-    assert "1.0000" in run("transform", "--landing", tmp_path / "panel.csv", "--out", tmp_path / "staged")
+def test_the_three_steps_one_by_one_load_what_the_whole_job_loads(spark, run, odd_dir, tmp_path):
+    run("etl", "--data", odd_dir, "--warehouse", tmp_path / "whole", "--core-only")
+    run("collect", "--data", odd_dir, "--out", tmp_path)
+    run("transform", "--landing", tmp_path / "raw_panel", "--out", tmp_path / "staged")
+    run("load", "--landing", tmp_path / "staged", "--warehouse", tmp_path / "stepwise")
+    assert_same_rows(*(fact_cells(Release(spark, f"{tmp_path}/{name}")) for name in ("whole", "stepwise")))
+
+
+def test_a_warehouse_survives_a_round_trip_through_a_database(spark, run, sample_dir, tmp_path):
+    original = warehouse_from(spark, sample_dir, f"{tmp_path}/original", *TABLES)
+    details = tmp_path / "database.json"
+    details.write_text(json.dumps(asdict(in_process_database(spark, "round_trip"))))
+    for _ in range(2):
+        run("export", "--warehouse", original.root, "--database", details)
+    run("import", "--database", details, "--warehouse", tmp_path / "copy")
+    for name in TABLES:
+        assert_same_rows(Release(spark, f"{tmp_path}/copy").read(name), original.current().read(name))
+
 
+def test_landed_feed_files_are_streamed(spark, run, odd_dir, tmp_path):
     spark.read.parquet(f"{odd_dir}/quote_feed.parquet").write.parquet(f"{tmp_path}/landing")
     run(
         "stream-quotes",

@@ -65,7 +65,9 @@ def test_regimes_are_compact_ordered_and_can_be_applied_again(spark, folder, req
 
 @pytest.mark.parametrize(("rates", "expected"), [([2, 2], [0, 0]), ([5, 1, 5, 3, None], [2, 0, 2, 1])])
 def test_there_are_no_more_regimes_than_distinct_points(spark, tmp_path, rates, expected):
-    rows = [{**dict.fromkeys(regimes.FEATURES, 1), "indicator_date": day(n), "fed_rate": r} for n, r in enumerate(rates)]
+    rows = [
+        {**dict.fromkeys(regimes.FEATURES, 1), "indicator_date": day(n), "fed_rate": r} for n, r in enumerate(rates)
+    ]
     labelled = regimes.learn_regimes(table(spark, "macro_indicators", rows), (), str(tmp_path))
     assert in_order(labelled, "regime_id", "indicator_date") == expected
 

@@ -37,7 +37,9 @@ def tiny_batches(spark):
 
 
 def test_the_picked_row_stays_whole_even_where_it_is_null(spark):
-    rows = table(spark, "key int, a int, b string, version int", [(1, 5, None, 1), (1, None, "x", 2), (1, None, "x", 2)])
+    rows = table(
+        spark, "key int, a int, b string, version int", [(1, 5, None, 1), (1, None, "x", 2), (1, None, "x", 2)]
+    )
     assert_rows(keep_highest(rows, ["key"], "version"), [(1, None, "x", 2)])
     assert_rows(keep_lowest(rows, ["key"], "version"), [(1, 5, None, 1)])
 
@@ -45,12 +47,17 @@ def test_the_picked_row_stays_whole_even_where_it_is_null(spark):
 def test_reshaping_keeps_dates_without_values_until_the_way_back(spark):
     cells = numbered([(1, "A.B", 1), (1, "A.B", 2), (1, "^C", 3), (2, "^C", 4), (2, "^C", None)])
     labels = {"A.B": "a", "^C": "c"}
-    wide = long_to_wide(table(spark, "id int, day int, label string, x int", cells), ["day"], labels, "label", "x", "id")
+    wide = long_to_wide(
+        table(spark, "id int, day int, label string, x int", cells), ["day"], labels, "label", "x", "id"
+    )
     assert_rows(wide, [(1, 2, 3), (2, None, None)])
     assert_rows(wide_to_long(wide, ["day"], labels, "label", "x"), [(1, "A.B", 2), (1, "^C", 3)])
 
 
-@given(st.dictionaries(st.tuples(KEYS, DAYS), VALUES, min_size=20), st.lists(st.tuples(st.integers(0, 3), DAYS), min_size=30))
+@given(
+    st.dictionaries(st.tuples(KEYS, DAYS), VALUES, min_size=20),
+    st.lists(st.tuples(st.integers(0, 3), DAYS), min_size=30),
+)
 def test_asof_lookup_finds_the_nearest_row_on_each_side(spark, series, probes):
     def nearest(key, when):
         days = [other for owner, other in series if owner == key]
@@ -104,12 +111,19 @@ def test_rolling_median_equals_sorting_each_frame(spark, by_position, series):
     assert_rows(with_rolling_median(rows, "x", ["key"], "at", 7, 2, by_position).drop("x"), expected)
 
 
+def test_a_value_that_overflowed_still_counts_towards_the_median(spark):
+    rows = table(spark, "at int, x double", enumerate([1.0, np.inf, 2.0]))
+    assert in_order(with_rolling_median(rows, "x", [], "at", 3, 3), "rolling_median", "at") == [None, None, 2.0]
+
+
 @pytest.mark.usefixtures("tiny_batches")
 def test_rolling_moments_recover_from_an_outlier_and_see_a_constant(spark):
     xs = [1, 2, 1e12, 3, 5, 4, 8, 0.1, 0.1, 0.1, 0.1, None, 2, 3, 4, 7]
     ys = [3, 1, 4, 1, 5, 9, 2, 6, 5, 3, 5, 8, 9, 7, 9, 3]
     cells = [(key, at, xs[at], ys[at]) for key in range(20) for at in range(len(xs))]
-    moments = with_rolling_moments(table(spark, "key int, at int, x double, y double", cells), "x", "y", ["key"], "at", 4)
+    moments = with_rolling_moments(
+        table(spark, "key int, at int, x double, y double", cells), "x", "y", ["key"], "at", 4
+    )
 
     for row in moments.collect():
         frame = slice(max(row.at - 3, 0), row.at + 1)
@@ -124,7 +138,9 @@ def test_rolling_moments_recover_from_an_outlier_and_see_a_constant(spark):
 def test_fan_out_equals_a_plain_join_and_spreads_the_hot_key(spark):
     readers = [("hot", reader) for reader in range(40)] + [("cold", 40), ("cold", 40), ("absent", 41), (None, 42)]
     series = [(key, at) for key in ("hot", "cold", "unread", None) for at in range(3)]
-    joined = fan_out(table(spark, "key string, reader int", readers), table(spark, "key string, at int", series), "key", 3)
+    joined = fan_out(
+        table(spark, "key string, reader int", readers), table(spark, "key string, at int", series), "key", 3
+    )
     assert_rows(joined, [(key, reader, at) for key, reader in readers for other, at in series if key and key == other])
 
 
@@ -196,7 +212,9 @@ def test_least_squares_equals_numpy_and_refuses_what_is_not_unique(spark):
     y = 3 + 2 * x1 - x2 + noise
     groups = {1: (x1, x2, y), 2: (x1, 3 * x1 + 1, y), 3: (x1, x2, np.full(50, 0.1)), 4: (np.full(50, 0.1), x2, y)}
     cells = [(key, *row) for key, series in groups.items() for row in np.column_stack(series).tolist()]
-    fits = fit_least_squares(table(spark, "key int, a double, b double, y double", cells), ["key"], "y", {"a": "p", "b": "q"})
+    fits = fit_least_squares(
+        table(spark, "key int, a double, b double, y double", cells), ["key"], "y", {"a": "p", "b": "q"}
+    )
 
     solution, (residual,), _, _ = np.linalg.lstsq(np.column_stack([np.ones(50), x1, x2]), y)
     assert fits.where("key = 1").first()[1:] == pytest.approx((50, *solution, 1 - residual / (50 * y.var())))

@@ -1,27 +1,21 @@
 """Properties of the physical plans that decide whether a job still works on a thousand times the data."""
 
 import re
-from contextlib import redirect_stdout
-from io import StringIO
 
 import pytest
-from pyspark.sql import DataFrame
 
 from marketloom.plans import analyses, audits, collection, panels, serving
 from marketloom.plans.catalog import JOBS
+from tests.builders import plan_of
 
-QUERIES = sorted(name for name, job in JOBS.items() if job.__module__ in {m.__name__ for m in (analyses, audits, serving)})
+QUERIES = sorted(
+    name for name, job in JOBS.items() if job.__module__ in {m.__name__ for m in (analyses, audits, serving)}
+)
 ALL_PAIRS_OR_ROW_BY_ROW = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython")
 # Joins on these keys are to tables that have one row per date, or per one of a few named symbols.
 BOUNDED_KEYS = {"price_date", "record_date", "quote_date", "month", "month_start"}
 
 
-def plan_of(rows: DataFrame) -> str:
-    with redirect_stdout(StringIO()) as printed:
-        rows.explain()
-    return re.sub(r"#\d+L?", "", printed.getvalue())
-
-
 @pytest.fixture
 def session(spark):
     """A session of its own that prints plans in full."""

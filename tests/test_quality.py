@@ -56,7 +56,9 @@ def test_the_census_is_close_to_the_exact_counts(spark, folder, request):
 def test_return_quantiles_are_close_in_rank(spark, folder, request):
     data_dir = request.getfixturevalue(folder)
     tables, returns = tables_in(spark, data_dir), defaultdict(list)
-    categories = {row.asset_id: "unknown" if row.category is None else row.category for row in tables["assets"].collect()}
+    categories = {
+        row.asset_id: "unknown" if row.category is None else row.category for row in tables["assets"].collect()
+    }
     for (asset, _, earlier), (later_asset, when, later) in pairwise(sorted(tables.closes.collect())):
         if asset == later_asset and asset in categories:
             returns[categories[asset], when.year].append((float(later) / float(earlier) - 1) * 100)
@@ -67,5 +69,7 @@ def test_return_quantiles_are_close_in_rank(spark, folder, request):
         exact = sorted(returns[row.category, row.price_year])
         assert row.return_count == len(exact)
         for name, share in QUANTILES.items():
-            near = slice(max(math.floor((share - 0.001) * len(exact)) - 1, 0), math.ceil((share + 0.001) * len(exact)) + 1)
+            near = slice(
+                max(math.floor((share - 0.001) * len(exact)) - 1, 0), math.ceil((share + 0.001) * len(exact)) + 1
+            )
             assert row[name] in exact[near]

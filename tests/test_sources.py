@@ -62,7 +62,9 @@ def test_only_the_periods_that_occur_are_rewritten(spark, tmp_path):
 
 
 def test_text_survives_a_csv_round_trip(spark, tmp_path):
-    texts = numbered(zip([" padded ", 'say "hi"', '"', "a,b", "two\nlines", "cr\r", "a\r\nb", "back\\", "#1", "é🥇", "\t", None]))
+    texts = numbered(
+        zip([" padded ", 'say "hi"', '"', "a,b", "two\nlines", "cr\r", "a\r\nb", "back\\", "#1", "é🥇", "\t", None])
+    )
     assert_rows(save_csv(table(spark, "id int, text string", texts).coalesce(1), str(tmp_path), "texts"), texts)
 
 

@@ -58,7 +58,10 @@ def test_bad_text_is_rejected_before_it_runs(spark, access, text, reason):
         ("FROM v_gold_dxy_fed", "price_date gold_price dxy_index fed_rate"),
         ("FROM v_gold_during_events", "event_name event_type region impact_on_gold event_start event_end price_date"),
         ("FROM v_macro_predictors SELECT gold_return_1m, gold_up5pct_signal", "gold_return_1m gold_up5pct_signal"),
-        ("FROM v_energy_mining_crisis", "record_date wti_oil brent_oil copper_price mining_cost_index gold_mining_margin"),
+        (
+            "FROM v_energy_mining_crisis",
+            "record_date wti_oil brent_oil copper_price mining_cost_index gold_mining_margin",
+        ),
         ("CALL sp_gold_return_period('2020-01-01', '2020-12-31');", "period_start period_end gold_price_start"),
         ("call sp_macro_regime_analysis(1 + 1.0)", "regime trading_days avg_gold_price min_gold_price max_gold_price"),
         ("CALL sp_mining_margin_history(DATE '2020-01-01', :until)", "record_date wti_oil copper_price"),
@@ -87,7 +90,10 @@ def test_every_example_question_reaches_its_own_query(access, template):
     [
         ("Top 2 crises by silver's gain since 2010", {"symbol": "SI=F", "places": 2, "last_day": date.max}),
         ("Return of every asset, gold too, in 2020", {"symbol": None, "last_day": date(2020, 12, 31)}),
-        ("Platinum's change between 2021-03-04 and 2020", {"first_day": date(2020, 1, 1), "last_day": date(2021, 3, 4)}),
+        (
+            "Platinum's change between 2021-03-04 and 2020",
+            {"first_day": date(2020, 1, 1), "last_day": date(2021, 3, 4)},
+        ),
     ],
 )
 def test_symbols_counts_and_dates_are_read_from_the_question(question, parameters):

@@ -35,7 +35,9 @@ def test_inflation_looks_back_252_rows_including_those_dropped_later(spark):
 
 def test_the_oil_floor_applies_to_the_index_but_not_to_its_base(spark):
     days = [date(2000, 1, 3), date(2000, 1, 4), day(1), day(2), day(3)]
-    raw = panel(spark, days, wti_oil=[-10, 70, 60, 60, None], copper_price=[1, 1, 2, 2, 2], gold_price=[300, 300, 1200, 1201, 9])
+    raw = panel(
+        spark, days, wti_oil=[-10, 70, 60, 60, None], copper_price=[1, 1, 2, 2, 2], gold_price=[300, 300, 1200, 1201, 9]
+    )
     mining = transform.energy_mining_from(raw)
     assert_rows(
         mining.select("wti_oil", "mining_cost_index", "gold_mining_margin", "mining_bull_signal"),
