@@ -10,7 +10,9 @@ from marketloom.functions.windows import change_over, series_window
 from marketloom.operators.calendars import join_by_date
 from marketloom.operators.rolling import with_rolling_moments
 from marketloom.operators.similarity import correlated_groups, correlated_pairs
+from marketloom.operators.skew import totals_to_join_back
 from marketloom.series import QUARTER_ROWS, YEAR_ROWS
+from marketloom.session import cut_lineage
 from marketloom.warehouse.tables import WarehouseTables, positive_closes
 
 BENCHMARK_COLUMNS = ("gold_price", "silver_price", "wti_oil", "dxy_index")
@@ -67,8 +69,8 @@ def alike_groups(daily_prices: DataFrame, threshold: float = ALIKE, miss_rate: f
     One missed pair can split a group. At the default ``miss_rate`` the search is exhaustive up to more than
     a hundred thousand assets. Beyond that, a billion true pairs are all found in all but one run in a million.
     """
-    members = correlated_groups(return_profiles(daily_prices), threshold, miss_rate)
-    sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
+    members = cut_lineage(correlated_groups(return_profiles(daily_prices), threshold, miss_rate))
+    sizes = totals_to_join_back(members, "group_id", F.count("*").alias("group_size"))
     return members.join(sizes, "group_id").selectExpr("id AS asset_id", "group_id", "group_size", "link_count")
 
 

@@ -7,6 +7,7 @@ minimum per node and an equi-join, so no node's neighbours are ever gathered in
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketloom.operators.skew import totals_to_join_back
 from marketloom.session import cut_lineage
 
 
@@ -36,7 +37,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("high").agg(F.min("low").alias("lowest"))
+    return totals_to_join_back(edges, "high", F.min("low").alias("lowest"))
 
 
 def _is_star_forest(edges: DataFrame) -> bool:

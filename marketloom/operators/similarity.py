@@ -27,7 +27,7 @@ from marketloom.session import cut_lineage
 # The task-side helpers travel with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-TILE_ROWS = 1024
+TILE_ROWS = 2048
 MAX_BITS = 30
 PROJECTION_SEED = 0
 

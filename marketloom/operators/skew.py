@@ -1,9 +1,18 @@
-"""A join for keys that are hot in its output, though not in its input."""
+"""Help for the joins whose hot keys adaptive execution would not split by itself."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-READERS_PER_SHARE = 500
+READERS_PER_SHARE = 64
+
+
+def totals_to_join_back(rows: DataFrame, key: str, *totals: Column) -> DataFrame:
+    """Aggregate per ``key``, for a join to a table in which one key may be hot.
+
+    Adaptive execution splits a hot key only if both sides come straight from a shuffle, and an aggregate on the
+    join key needs none. Passing the key through ``max`` makes Spark shuffle these few rows once more.
+    """
+    return rows.groupBy(F.col(key).alias("_key")).agg(F.max(key).alias(key), *totals).drop("_key")
 
 
 def fan_out(readers: DataFrame, series: DataFrame, key: str, readers_per_share: int = READERS_PER_SHARE) -> DataFrame:

@@ -3,9 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from marketloom.plans import analyses, audits, collection, panels, serving
+from marketloom.analytics.prices import period_stats
+from marketloom.operators.skew import totals_to_join_back
+from marketloom.plans import analyses, audits, collection, panels, serving, tables_in
 from marketloom.plans.catalog import JOBS
+from marketloom.warehouse.routines import answer_period_requests
 from tests.builders import plan_of
 
 QUERIES = sorted(
@@ -79,3 +83,37 @@ def test_quotes_are_parsed_once_and_narrowed_before_they_are_shuffled(session, o
 
 def test_rankings_are_cut_before_the_shuffle(session, odd_dir):
     assert re.search(r"WindowGroupLimit .* 5, Partial", plan_of(analyses.daily_top_movers(session, odd_dir)))
+
+
+@pytest.fixture
+def crowded_session(session):
+    """A session in which no table is small enough to broadcast, and a few kilobytes count as a large partition."""
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", False)
+    session.conf.set("spark.sql.shuffle.partitions", 64)
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "8k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "8k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "256k")
+    return session
+
+
+def executed_plan(rows):
+    rows.toArrow()
+    return plan_of(rows)
+
+
+def test_a_symbol_with_a_third_of_all_requests_is_split_over_tasks(crowded_session, odd_dir):
+    requests = crowded_session.range(150_000).selectExpr(
+        "id AS request_id",
+        "if(id % 3 = 0, 'GC=F', string(id)) AS symbol",
+        "date_add(DATE '2000-01-01', int(id % 9000)) AS period_start",
+        "date_add(period_start, 30) AS period_end",
+    )
+    for answer in (answer_period_requests, period_stats):
+        assert "skew=true" in executed_plan(answer(tables_in(crowded_session, odd_dir), requests))
+
+
+def test_a_group_with_a_third_of_all_rows_is_split_when_its_total_is_joined_back(crowded_session):
+    rows = crowded_session.range(0, 150_000, 1, 8).selectExpr("xxhash64(id) AS member", "if(id % 3 = 0, 0, id) AS key")
+    assert "skew=true" in executed_plan(rows.join(totals_to_join_back(rows, "key", F.count("*")), "key"))
+    assert "skew=true" not in executed_plan(rows.join(rows.groupBy("key").count(), "key"))
