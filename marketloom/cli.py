@@ -63,11 +63,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _etl(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def _etl(spark: SparkSession, args: argparse.Namespace) -> None:
     """Collect, transform and load one day's run."""
-    warehouse = Warehouse(spark, args.warehouse)
-    run_daily(Feeds.from_folder(spark, args.data, args.core_only), warehouse, args.as_of, args.resume)
-    return inventory(warehouse.current())
+    feeds = Feeds.from_folder(spark, args.data, args.core_only)
+    run_daily(feeds, Warehouse(spark, args.warehouse), args.as_of, args.resume)
 
 
 def _collect(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -80,11 +79,10 @@ def _transform(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return transform_to_csv(read_panel_files(spark, args.landing), args.out, BY_DESK if args.by_desk else ())
 
 
-def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the four staging tables of one panel."""
-    warehouse = Warehouse(spark, args.warehouse)
-    load_staging_tables(warehouse, core_watchlist(spark), read_staging_tables(spark, args.landing))
-    return inventory(warehouse.current())
+    staging = read_staging_tables(spark, args.landing)
+    load_staging_tables(Warehouse(spark, args.warehouse), core_watchlist(spark), staging)
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -97,26 +95,22 @@ def _validate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return validate_lines(read_staged_lines(spark, args.landing), args.out).groupBy("status").count()
 
 
-def _load_prices(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def _load_prices(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load staged price files, the watchlist and the house panel."""
-    warehouse = Warehouse(spark, args.warehouse)
     watchlist, raw_panel = read_input(spark, args.data, "watchlist"), read_input(spark, args.data, "house_panel")
-    load_staged_files(warehouse, watchlist, args.landing, raw_panel)
-    return inventory(warehouse.current())
+    load_staged_files(Warehouse(spark, args.warehouse), watchlist, args.landing, raw_panel)
 
 
-def _events(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def _events(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace the warehouse's market events with the hand-kept list."""
     with Warehouse(spark, args.warehouse).changing() as draft:
-        draft.replace("market_events", read_input(spark, args.data, "market_events"))
-    return inventory(draft)
+        stored = draft.replace("market_events", read_input(spark, args.data, "market_events"))
+    log.info("market_events: %d rows", stored)
 
 
-def _compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fold all price loads into one, without superseded rows."""
-    warehouse = Warehouse(spark, args.warehouse)
-    compact_warehouse(warehouse)
-    return inventory(warehouse.current())
+    log.info("daily_prices: %d rows kept", compact_warehouse(Warehouse(spark, args.warehouse)))
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -126,16 +120,20 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _import(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Fill a new warehouse from a relational database."""
-    warehouse = Warehouse(spark, args.warehouse)
-    import_tables(_database(args), warehouse)
-    return inventory(warehouse.current())
+    import_tables(_database(args), Warehouse(spark, args.warehouse))
+    return _inventory(spark, args)
+
+
+def _inventory(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """List the warehouse's tables with their sizes and date ranges."""
+    return inventory(Warehouse(spark, args.warehouse).current())
 
 
 def _brief(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Store the morning brief and its messages."""
-    tables = _tables(spark, args)
-    brief.save_messages(tables, args.out)
-    return brief.save_brief(tables, args.out)
+    figures = brief.save_brief(_tables(spark, args), args.out)
+    brief.save_messages(figures, args.as_of, args.out)
+    return figures
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -165,7 +163,7 @@ def _stream_quotes(spark: SparkSession, args: argparse.Namespace) -> None:
     start, lookups = QUOTE_STREAMS[args.table]
     static = [read_input(spark, args.data, name) for name in lookups]
     sink = Sink(args.out, args.interval, args.period)
-    start(quote_feed_stream(spark, args.landing), *static, sink, args.as_of).awaitTermination()
+    start(quote_feed_stream(spark, args.landing), *static, sink, args.until).awaitTermination()
 
 
 def _stream_prices(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -231,6 +229,7 @@ def _parser() -> argparse.ArgumentParser:
     add("compact", _compact, "--warehouse")
     add("export", _export, "--warehouse", "--database")
     add("import", _import, "--database", "--warehouse")
+    add("inventory", _inventory, "--warehouse")
     add_reader("brief", _brief, "--out")
     add_reader("ask", _ask).add_argument("question")
 
@@ -250,6 +249,7 @@ def _parser() -> argparse.ArgumentParser:
     quote_stream = add("stream-quotes", _stream_quotes, "--data", "--landing", "--out")
     quote_stream.add_argument("table", choices=QUOTE_STREAMS)
     quote_stream.add_argument("--period", choices=("week", "month", "quarter", "year"), default="month")
+    quote_stream.add_argument("--until", type=date.fromisoformat, default=date.max, help="ignore bars from this day on")
     for stream in (quote_stream, add("stream-prices", _stream_prices, "--landing", "--warehouse")):
         stream.add_argument("--interval", help='keep running, with a batch every so often, such as "1 minute"')
     return parser

@@ -3,7 +3,16 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketloom.session import cut_lineage
+
 READERS_PER_SHARE = 64
+MAX_BROADCAST_ROWS = 500_000
+
+
+def broadcast_if_few(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Compute some narrow ``rows`` once and, if they are few, have them broadcast. If not, Spark shuffles them."""
+    rows = cut_lineage(rows)
+    return F.broadcast(rows) if rows.count() <= max_rows else rows
 
 
 def totals_to_join_back(rows: DataFrame, key: str, *totals: Column) -> DataFrame:

@@ -112,4 +112,5 @@ def morning_brief(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE, ou
 
 def morning_brief_text(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE, out_dir: str = "") -> DataFrame:
     """Render every asset's brief as an HTML message, and leave it in a folder for a sender."""
-    return brief.save_messages(tables_in(spark, data_dir, as_of), out_dir or work_folder(spark, "brief"))
+    figures = brief.brief_figures(tables_in(spark, data_dir, as_of))
+    return brief.save_messages(figures, as_of, out_dir or work_folder(spark, "brief"))

@@ -14,12 +14,12 @@ from marketloom.streaming.runner import Sink
 COUNTED = ("deliveries", "unusable", "late")
 
 
-def monitor_feed(feed: DataFrame, sink: Sink, run_date: date) -> StreamingQuery:
+def monitor_feed(feed: DataFrame, sink: Sink, until: date = date.max) -> StreamingQuery:
     """Keep the table ``feed_health``: per UTC day, the rows received and the distinct, unusable and late ones.
 
     No window ever closes, since a row may be redelivered at any time. To count deliveries exactly all the
     same, the table ``seen_deliveries`` holds their numbers as bit sets, 64 to a word. Merging a batch into it
-    is a bitwise OR over the periods that the batch touches.
+    is a bitwise OR over the periods that the batch touches. Bars dated from ``until`` on count as unusable.
     """
 
     def apply_batch(draft: Draft, marks: DataFrame) -> None:
@@ -34,13 +34,13 @@ def monitor_feed(feed: DataFrame, sink: Sink, run_date: date) -> StreamingQuery:
         # With one row per day, the whole table is one small file.
         draft.replace("feed_health", untouched.unionByName(touched).repartition(1))
 
-    return sink.start("feed_health", _delivery_marks(feed, run_date), apply_batch)
+    return sink.start("feed_health", _delivery_marks(feed, until), apply_batch)
 
 
-def _delivery_marks(feed: DataFrame, run_date: date) -> DataFrame:
+def _delivery_marks(feed: DataFrame, until: date) -> DataFrame:
     """Each row as a word in which only its own delivery's bit is set."""
     rows = label_deliveries(feed).withColumn("fetch_day", utc_day("fetched_at"))
-    rows = rows.withColumn("delay", F.when(is_usable(run_date), F.datediff("fetch_day", "quote_date")))
+    rows = rows.withColumn("delay", F.when(is_usable(until), F.datediff("fetch_day", "quote_date")))
     return rows.selectExpr(
         "fetch_day",
         "shiftright(quote_id, 6) AS word",

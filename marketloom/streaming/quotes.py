@@ -4,6 +4,9 @@ A correction may arrive any time later and must still count, so no watermark cou
 key. State that grows with every day of history therefore lives in the published tables, where a batch reads
 only the periods it touches, and not in the state store. Every update picks the highest delivery number, so
 order of arrival, batching and redelivery do not affect the result.
+
+A live stream takes today's unfinished bars too, since the final ones will replace them. To replay a feed as a
+batch run would see it, pass that run's date as ``until``: bars from then on are ignored, and open events end there.
 """
 
 from datetime import date
@@ -25,7 +28,7 @@ from marketloom.streaming.runner import Sink
 from marketloom.warehouse.tables import during, with_coverage
 
 
-def upsert_closes(feed: DataFrame, sink: Sink, run_date: date) -> StreamingQuery:
+def upsert_closes(feed: DataFrame, sink: Sink, until: date = date.max) -> StreamingQuery:
     """Keep the table ``closes``: the current close per symbol and day."""
 
     def apply_batch(draft: Draft, deliveries: DataFrame) -> None:
@@ -33,10 +36,10 @@ def upsert_closes(feed: DataFrame, sink: Sink, run_date: date) -> StreamingQuery
         stored = draft.read("closes", sink.periods_in(deliveries, "quote_date"))
         draft.replace_periods("closes", latest_closes(stored.unionByName(deliveries)), sink.period_of("quote_date"))
 
-    return sink.start("closes", _usable_closes(feed, run_date), apply_batch)
+    return sink.start("closes", _usable_closes(feed, until), apply_batch)
 
 
-def track_fund_ratios(feed: DataFrame, watchlist: DataFrame, sink: Sink, run_date: date) -> StreamingQuery:
+def track_fund_ratios(feed: DataFrame, watchlist: DataFrame, sink: Sink, until: date = date.max) -> StreamingQuery:
     """Keep the table ``fund_ratios``: each fund's close over the same day's close of what it tracks.
 
     Both sides wait in the table ``fund_legs``. Pairs are rebuilt for every period that a batch touches, so
@@ -54,10 +57,10 @@ def track_fund_ratios(feed: DataFrame, watchlist: DataFrame, sink: Sink, run_dat
         )
         draft.replace_periods("fund_ratios", pairs, period)
 
-    return sink.start("fund_ratios", _usable_closes(feed, run_date), apply_batch)
+    return sink.start("fund_ratios", _usable_closes(feed, until), apply_batch)
 
 
-def track_latest_figures(feed: DataFrame, sink: Sink, run_date: date) -> StreamingQuery:
+def track_latest_figures(feed: DataFrame, sink: Sink, until: date = date.max) -> StreamingQuery:
     """Keep the table ``latest_figures``: each symbol's newest close, daily change and trend signal.
 
     Dates are never withdrawn, so one that has left a symbol's newest 20 cannot return. Those 20 closes, in
@@ -71,10 +74,10 @@ def track_latest_figures(feed: DataFrame, sink: Sink, run_date: date) -> Streami
         draft.replace("recent_closes", merged.withColumn("age", age).where(F.col("age") <= TREND_ROWS))
         draft.replace("latest_figures", _figures(draft.read("recent_closes")))
 
-    return sink.start("latest_figures", _usable_closes(feed, run_date), apply_batch)
+    return sink.start("latest_figures", _usable_closes(feed, until), apply_batch)
 
 
-def track_event_returns(feed: DataFrame, market_events: DataFrame, sink: Sink, run_date: date) -> StreamingQuery:
+def track_event_returns(feed: DataFrame, events: DataFrame, sink: Sink, until: date = date.max) -> StreamingQuery:
     """Keep the table ``event_returns``: each symbol's running return in each market event.
 
     The two ends of an event are all that matter, so this is a streaming aggregate with one row of state per
@@ -84,7 +87,7 @@ def track_event_returns(feed: DataFrame, market_events: DataFrame, sink: Sink, r
     opening = F.min(F.struct("quote_date", -F.col("quote_id"), "close_price"))
     closing = F.max(F.struct("quote_date", "quote_id", "close_price"))
     returns = (
-        during(_usable_closes(feed, run_date), with_coverage(market_events, run_date), "quote_date")
+        during(_usable_closes(feed, until), with_coverage(events, until), "quote_date")
         .groupBy("event_id", "symbol", "event_start")
         .agg(
             opening["quote_date"].alias("first_date"),
@@ -106,8 +109,8 @@ def track_event_returns(feed: DataFrame, market_events: DataFrame, sink: Sink, r
     return sink.start("event_returns", returns, apply_batch, mode="update")
 
 
-def _usable_closes(feed: DataFrame, run_date: date) -> DataFrame:
-    return usable_deliveries(feed, run_date).select(QUOTES.names)
+def _usable_closes(feed: DataFrame, until: date) -> DataFrame:
+    return usable_deliveries(feed, until).select(QUOTES.names)
 
 
 def _figures(recent_closes: DataFrame) -> DataFrame:

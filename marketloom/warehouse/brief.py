@@ -71,9 +71,9 @@ def save_brief(tables: WarehouseTables, folder: str) -> DataFrame:
     return save_table(brief_figures(tables), folder, f"brief/as_of={tables.as_of}")
 
 
-def save_messages(tables: WarehouseTables, folder: str) -> DataFrame:
+def save_messages(figures: DataFrame, as_of: date, folder: str) -> DataFrame:
     """Leave the day's messages in ``outbox`` for a sender to pick up. A rerun replaces only that date."""
-    return save_table(render_messages(brief_figures(tables), tables.as_of), folder, f"outbox/as_of={tables.as_of}")
+    return save_table(render_messages(figures, as_of), folder, f"outbox/as_of={as_of}")
 
 
 def _newest_prices(prices: DataFrame) -> DataFrame:

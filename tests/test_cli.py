@@ -27,8 +27,11 @@ def run(spark, monkeypatch, capsys):
 
 def test_a_warehouse_is_loaded_and_then_asked(run, odd_dir, tmp_path):
     warehouse = ["--warehouse", tmp_path / "warehouse"]
-    assert "2024-12-30" in run("etl", "--data", odd_dir, *warehouse, "--core-only")
-    assert "2030-01-01" in run("events", "--data", odd_dir, *warehouse)
+    run("etl", "--data", odd_dir, *warehouse, "--core-only")
+    run("events", "--data", odd_dir, *warehouse)
+    run("compact", *warehouse)
+    listing = run("inventory", *warehouse)
+    assert "2024-12-30" in listing and "2030-01-01" in listing
     assert "Gold Futures" in run("sql", *warehouse, "SELECT name FROM assets WHERE symbol = :s", "--set", "s", "GC=F")
     assert "avg_gold_price" in run("sql", *warehouse, "--gold-only", "CALL sp_macro_regime_analysis(2.0)")
     assert "SI=F" in run("call", *warehouse, "--symbol", "SI=F", "sp_gold_return_period", "2020-01-01", "2020-12-31")
