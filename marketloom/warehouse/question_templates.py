@@ -37,7 +37,8 @@ TEMPLATES = (
                 FROM {_asked_rows("v_gold_during_events", "price_date")}
                     AND lower(trim(event_type)) = 'crisis' AND close_price > 0
                 GROUP BY ALL))
-        WHERE place <= :places""",
+        WHERE place <= :places
+        ORDER BY symbol, place""",
     ),
     Template(
         "How did gold mining margins and oil fare in each crisis?",
@@ -46,7 +47,8 @@ TEMPLATES = (
         SELECT symbol, event_id, event_name, count(*) AS trading_days, round(avg(wti_oil), 2) AS avg_oil,
             round(avg(mining_cost_index), 4) AS avg_cost_index, round(avg(mining_margin), 4) AS avg_margin
         FROM {_asked_rows("v_energy_mining_crisis", "record_date")} AND lower(trim(event_type)) = 'crisis'
-        GROUP BY ALL""",
+        GROUP BY ALL
+        ORDER BY symbol, event_id""",
     ),
     Template(
         "How did gold do relative to equities and oil in crises?",
@@ -56,7 +58,8 @@ TEMPLATES = (
             {_change("sp500_price")} AS sp500_return, {_change("wti_oil")} AS oil_return
         FROM {_asked_rows("v_gold_during_events LEFT JOIN energy_mining ON record_date = price_date", "price_date")}
             AND lower(trim(event_type)) = 'crisis'
-        GROUP BY ALL""",
+        GROUP BY ALL
+        ORDER BY symbol, event_id""",
     ),
     Template(
         "At which margin does gold mining stop being profitable?",
@@ -67,7 +70,8 @@ TEMPLATES = (
         FROM (
             SELECT DISTINCT symbol, record_date, close_price, mining_margin
             FROM {_asked_rows("v_energy_mining_crisis", "record_date")} AND mining_margin IS NOT NULL)
-        GROUP BY ALL""",
+        GROUP BY ALL
+        ORDER BY symbol, band_start""",
     ),
     Template(
         "Which signals came before a surge in gold?",
@@ -81,7 +85,8 @@ TEMPLATES = (
         LEFT JOIN (SELECT flow_date, etf_signal FROM etf_flows JOIN assets USING (asset_id) WHERE symbol = 'GLD')
             ON flow_date = price_date
         WHERE later_close IS NOT NULL AND vix_index IS NOT NULL
-        GROUP BY ALL""",
+        GROUP BY ALL
+        ORDER BY symbol, hit_rate DESC""",
     ),
     Template(
         "What did gold cost on average while the real rate was negative?",
@@ -90,7 +95,8 @@ TEMPLATES = (
         SELECT symbol, count(*) AS trading_days, round(avg(close_price), 2) AS avg_price,
             round(avg(real_rate_calc), 4) AS avg_real_rate
         FROM {_asked_rows("v_gold_dxy_fed", "price_date")} AND real_rate_calc < 0
-        GROUP BY ALL""",
+        GROUP BY ALL
+        ORDER BY symbol""",
     ),
     Template(
         "Give the yearly average price of gold beside silver and equities since 2010.",
@@ -99,7 +105,8 @@ TEMPLATES = (
         SELECT symbol, year(price_date) AS price_year, round(avg(close_price), 2) AS avg_price,
             round(avg(silver_price), 2) AS avg_silver_price, round(avg(sp500_price), 2) AS avg_sp500_price
         FROM {_asked_rows("v_asset_correlation", "price_date")}
-        GROUP BY ALL""",
+        GROUP BY ALL
+        ORDER BY symbol, price_year""",
     ),
     Template(
         "How much did gold grow in months when the Fed rate was falling?",
@@ -116,7 +123,8 @@ TEMPLATES = (
                 GROUP BY ALL)
             WINDOW months AS (PARTITION BY symbol ORDER BY month))
         WHERE last_month = add_months(month, -1) AND rate < last_rate
-        GROUP BY ALL""",
+        GROUP BY ALL
+        ORDER BY symbol""",
     ),
     Template(
         "Under which macro conditions were gold's returns highest?",
@@ -129,7 +137,8 @@ TEMPLATES = (
                 round(avg(return_1m), 4) AS avg_return_1m
             FROM {_asked_rows("v_macro_predictors", "indicator_date")}
                 AND return_1m IS NOT NULL AND real_rate_calc IS NOT NULL
-            GROUP BY ALL)""",
+            GROUP BY ALL)
+        ORDER BY symbol, regime_rank""",
     ),
     Template(
         "What did silver return from 2020-01-01 to 2020-12-31?",
@@ -140,6 +149,7 @@ TEMPLATES = (
             SELECT symbol, min(price_date) AS first_date, max(price_date) AS last_date,
                 min_by(close_price, price_date) AS price_start, max_by(close_price, price_date) AS price_end
             FROM {_asked_rows("v_asset_correlation", "price_date")} AND close_price > 0
-            GROUP BY ALL)""",
+            GROUP BY ALL)
+        ORDER BY symbol""",
     ),
 )

@@ -1,12 +1,15 @@
 """Compare a Spark result with DuckDB's answer to its plain SQL."""
 
 import math
+from collections.abc import Callable, Sequence
+from functools import partial
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from marketloom.session import run_together
 from marketloom.sources.folder import INPUT_SCHEMAS
 
 
@@ -34,6 +37,19 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
                 assert _same(got, wanted), f"{name} should be {wanted!r} in {actual.slice(index, 1).to_pylist()[0]}"
 
 
+def assert_job_matches_sql(spark: SparkSession, job: Callable, sql: str, data_dirs: Sequence[str]) -> None:
+    """Check a job on several folders. Small tables leave most cores idle, so they run side by side."""
+
+    def check(data_dir: str) -> None:
+        try:
+            assert_matches_sql(job(spark.newSession(), data_dir), sql, data_dir)
+        except Exception as error:
+            error.add_note(f"The tables were those in {data_dir}.")
+            raise
+
+    run_together(spark, {data_dir: partial(check, data_dir) for data_dir in data_dirs})
+
+
 def _in_order(table: pa.Table) -> pa.Table:
     sortable = [field for field in table.schema if not pa.types.is_nested(field.type)]
     sortable.sort(key=lambda field: pa.types.is_floating(field.type))

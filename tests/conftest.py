@@ -28,7 +28,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.sql.warehouse.dir": str(scratch / "catalog"),
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
-            "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "OFF",
         },
     )
@@ -60,7 +59,7 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_folder(tmp_path_factory.mktemp("empty"), {})
 
 
-@pytest.fixture(params=["sample_dir", "odd_dir", "empty_dir"])
-def data_dir(request: pytest.FixtureRequest) -> str:
-    """Each of the three small folders in turn."""
-    return request.getfixturevalue(request.param)
+@pytest.fixture(scope="session")
+def small_dirs(sample_dir: str, odd_dir: str, empty_dir: str) -> list[str]:
+    """The folders on which every job is compared with its SQL."""
+    return [sample_dir, odd_dir, empty_dir]

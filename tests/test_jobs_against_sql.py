@@ -4,15 +4,15 @@ import pytest
 
 from marketloom.plans.catalog import JOBS
 from marketloom.plans.plain_sql import SQL_DIR, plain_sql
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_job_matches_sql
 
 STATED_IN_SQL = sorted(path.stem for path in SQL_DIR.glob("*.sql"))
 TESTED_OTHERWISE = sorted(set(JOBS) - set(STATED_IN_SQL))
 
 
 @pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_job_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(JOBS[name](spark, data_dir), plain_sql(name), data_dir)
+def test_job_matches_its_sql(spark, small_dirs, name):
+    assert_job_matches_sql(spark, JOBS[name], plain_sql(name), small_dirs)
 
 
 def test_only_sketches_models_and_free_text_lack_sql():
