@@ -24,7 +24,7 @@ from marketloom.schemas import QUOTES
 from marketloom.series import TREND_ROWS
 from marketloom.session import cut_lineage
 from marketloom.sources.published import Draft
-from marketloom.streaming.runner import Sink
+from marketloom.streaming.runner import Sink, state_partitions
 from marketloom.warehouse.tables import during, with_coverage
 
 
@@ -77,12 +77,15 @@ def track_latest_figures(feed: DataFrame, sink: Sink, until: date = date.max) ->
     return sink.start("latest_figures", _usable_closes(feed, until), apply_batch)
 
 
-def track_event_returns(feed: DataFrame, events: DataFrame, sink: Sink, until: date = date.max) -> StreamingQuery:
+def track_event_returns(
+    feed: DataFrame, events: DataFrame, sink: Sink, until: date = date.max, stores: int | None = None
+) -> StreamingQuery:
     """Keep the table ``event_returns``: each symbol's running return in each market event.
 
     The two ends of an event are all that matter, so this is a streaming aggregate with one row of state per
     event and symbol. The table is stored by ``event_start``, so a batch rewrites only the events that it moves.
-    The table ``moved_returns`` holds just the rows that the latest batch touched.
+    The table ``moved_returns`` holds just the rows that the latest batch touched. ``stores`` is the number of
+    state stores, which is fixed at the first start.
     """
     opening = F.min(F.struct("quote_date", -F.col("quote_id"), "close_price"))
     closing = F.max(F.struct("quote_date", "quote_id", "close_price"))
@@ -106,7 +109,8 @@ def track_event_returns(feed: DataFrame, events: DataFrame, sink: Sink, until: d
         merged = stored.join(moved, ["event_id", "symbol"], "left_anti").unionByName(moved)
         draft.replace_periods("event_returns", merged, sink.period_of("event_start"))
 
-    return sink.start("event_returns", returns, apply_batch, mode="update")
+    with state_partitions(feed.sparkSession, stores):
+        return sink.start("event_returns", returns, apply_batch, mode="update")
 
 
 def _usable_closes(feed: DataFrame, until: date) -> DataFrame:

@@ -1,6 +1,7 @@
 """File sources for the streams, and the sink that applies each micro-batch exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,6 +27,22 @@ def staged_price_stream(spark: SparkSession, landing: str) -> DataFrame:
     return reader.options(**CSV_OPTIONS, recursiveFileLookup=True).csv(landing)
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, count: int | None = None) -> Iterator[None]:
+    """Spread the state of a stream that first starts in this block over ``count`` stores, by default one per core.
+
+    Otherwise it keeps the session's shuffle partitions for good. That number is meant to be merged by adaptive
+    execution, but every state store commits its own files in every batch.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, count or spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 @dataclass(frozen=True)
 class Sink:
     """Where a stream publishes its tables, and how often.
