@@ -32,8 +32,10 @@ def rolling_gold_correlation(tables: WarehouseTables, pairs: int = QUARTER_ROWS)
     )
 
 
-def yearly_correlations(closes: DataFrame, raw_panel: DataFrame) -> DataFrame:
-    """Per year, the correlation of each asset's daily returns with gold's, silver's, oil's and the dollar's.
+def benchmark_correlations(closes: DataFrame, raw_panel: DataFrame, period: str = "year") -> DataFrame:
+    """Per period, the correlation of each asset's daily returns with gold's, silver's, oil's and the dollar's.
+
+    A ``period`` is a year, or else a ``quarter`` or ``month`` that is numbered within its ``price_year``.
 
     Both returns of a pair start on the last date that the asset shared with that peer. Looking this up for all
     peers side by side sorts the closes once, not once per peer.
@@ -46,13 +48,15 @@ def yearly_correlations(closes: DataFrame, raw_panel: DataFrame) -> DataFrame:
     changes = {f"asset_with_{peer}": change("ticks", peer) for peer in BENCHMARK_COLUMNS}
     changes |= {f"{peer}_return": change(peer, peer) for peer in BENCHMARK_COLUMNS}
     pairs = ", ".join(f"'{peer}', asset_with_{peer}, {peer}_return" for peer in BENCHMARK_COLUMNS)
+    units = dict.fromkeys(["year", period])
+    parts = [F.date_part(F.lit(unit), "price_date").alias(f"price_{unit}") for unit in units]
     return (
         join_by_date(closes.repartition("asset_id"), panel_levels(raw_panel, BENCHMARK_COLUMNS), "price_date")
         .withColumn("ticks", ticks("close_price"))
         .withColumns(changes)
         .selectExpr("*", f"stack({len(BENCHMARK_COLUMNS)}, {pairs}) AS (peer, asset_return, peer_return)")
         .dropna(subset="peer_return")
-        .groupBy("asset_id", "peer", F.year("price_date").alias("price_year"))
+        .groupBy("asset_id", "peer", *parts)
         .agg(F.count("*").alias("pair_count"), pearson("asset_return", "peer_return").alias("correlation"))
     )
 

@@ -42,7 +42,7 @@ def as_known_at_month_ends(macro_feed: DataFrame, as_of: date) -> DataFrame:
         .where(is_finite("obs_value"))
         .select("series_code", "obs_date", "obs_value", "obs_id", known_from.alias("month"))
     )
-    monthly = keep_highest(releases, ["series_code", "obs_date", "month"], "obs_id")
+    monthly = keep_highest(releases, ["series_code", "obs_date", "month"], "obs_id").repartition("series_code")
     final_value = F.max_by("obs_value", "obs_id").over(Window.partitionBy("series_code", "obs_date"))
     news = (
         monthly.withColumn("final_value", final_value)

@@ -15,7 +15,8 @@ from marketloom.schemas import DATE, LEVEL, MONEY, PRICE, SIGNAL, TEXT, columns,
 from marketloom.series import BASE_YEAR, COMMODITY_SERIES
 from marketloom.warehouse.tables import CRISIS, WarehouseTables, during
 
-BREAK_EVEN = 1
+BAND_WIDTH = Decimal("0.25")
+BREAK_EVEN = Decimal(1)
 METAL_MARGINS = columns(
     symbol=TEXT,
     record_date=DATE,
@@ -70,14 +71,14 @@ def signal_spells(margins: DataFrame) -> DataFrame:
     return spells.withColumn("ongoing", is_last).drop("spell")
 
 
-def margin_bands(margins: DataFrame, width: Decimal = Decimal("0.25")) -> DataFrame:
+def margin_bands(margins: DataFrame, width: Decimal = BAND_WIDTH, break_even: Decimal = BREAK_EVEN) -> DataFrame:
     """Per metal and band of its margin: the days, the mean price and the mean return that followed."""
     band_start = (F.floor(F.col("mining_margin") / F.lit(width)) * F.lit(width)).cast("decimal(10,2)")
     return (
         with_forward_return(margins, series_window(["symbol"], "record_date"))
         .dropna(subset="mining_margin")
         .withColumn("band_start", band_start)
-        .groupBy("symbol", "band_start", (F.col("band_start") < BREAK_EVEN).alias("below_break_even"))
+        .groupBy("symbol", "band_start", (F.col("band_start") < break_even).alias("below_break_even"))
         .agg(
             F.count("*").alias("trading_days"),
             exact_mean("close_price", MONEY).alias("avg_price"),

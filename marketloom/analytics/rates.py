@@ -15,14 +15,16 @@ from marketloom.series import DOLLAR_INDEX, MACRO_FACTORS
 from marketloom.warehouse.tables import WarehouseTables
 
 # In percent: the policy rate is low below the first, and inflation is high from the second on.
-LOW_FED_RATE = 2
-HIGH_INFLATION = 3
+LOW_FED_RATE = 2.0
+HIGH_INFLATION = 3.0
 
 
 def prices_at_negative_real_rate(tables: WarehouseTables) -> DataFrame:
     """Each asset's mean price over the days on which the real rate was below zero."""
+    days = tables.macro_by_price_date.where("real_rate_calc < 0")
+    prices = tables.on_dates(lambda rows: join_by_date(rows, days, "price_date", "left_semi")).prices
     return tables.named(
-        join_by_date(tables.prices, tables.macro_by_price_date.where("real_rate_calc < 0"), "price_date")
+        join_by_date(prices, days, "price_date")
         .groupBy("asset_id")
         .agg(
             F.count("*").alias("trading_days"),
@@ -56,16 +58,16 @@ def growth_in_falling_months(tables: WarehouseTables) -> DataFrame:
 
 
 def returns_by_regime(
-    predictors: DataFrame, low_fed_rate: float = LOW_FED_RATE, high_inflation: float = HIGH_INFLATION
+    predictors: DataFrame, fed: float = LOW_FED_RATE, real: float = 0.0, inflation: float = HIGH_INFLATION
 ) -> DataFrame:
     """Rank each symbol's mixes of policy rate, real rate and inflation by the monthly returns seen in them."""
     regimes = (
         predictors.dropna(subset=["return_1m", "fed_rate", "real_rate_calc", "inflation_yoy"])
         .groupBy(
             "symbol",
-            (F.col("fed_rate") < low_fed_rate).alias("low_fed"),
-            (F.col("real_rate_calc") < 0).alias("negative_real"),
-            (F.col("inflation_yoy") >= high_inflation).alias("high_inflation"),
+            (F.col("fed_rate") < fed).alias("low_fed"),
+            (F.col("real_rate_calc") < real).alias("negative_real"),
+            (F.col("inflation_yoy") >= inflation).alias("high_inflation"),
         )
         .agg(F.count("*").alias("trading_days"), exact_mean("return_1m", PERCENT).alias("avg_return_1m"))
     )

@@ -27,10 +27,10 @@ def panel_levels(panel: DataFrame, names: Sequence[str]) -> DataFrame:
     return panel.select(F.col("panel_date").alias("price_date"), *[positive(name).alias(name) for name in names])
 
 
-def with_forward_return(closes: DataFrame, series: WindowSpec) -> DataFrame:
+def with_forward_return(closes: DataFrame, series: WindowSpec, surge_pct: int = SURGE_PCT) -> DataFrame:
     """Keep the rows that have a close 21 rows later, adding the ``forward_return`` to it in percent.
 
-    ``versus_surge`` is 1, 0 or -1 as that return is exactly above, at or below the surge threshold.
+    ``versus_surge`` is 1, 0 or -1 as that return is exactly above, at or below ``surge_pct``.
     """
     return (
         closes.withColumn("later_close", F.lead("close_price", MONTH_ROWS).over(series))
@@ -38,7 +38,7 @@ def with_forward_return(closes: DataFrame, series: WindowSpec) -> DataFrame:
         .withColumns(
             {
                 "forward_return": pct_change("later_close", "close_price"),
-                "versus_surge": gain_beyond("later_close", "close_price", SURGE_PCT),
+                "versus_surge": gain_beyond("later_close", "close_price", surge_pct),
             }
         )
     )

@@ -12,11 +12,11 @@ from marketloom.operators.calendars import date_spine, join_by_date
 from marketloom.operators.latest import only_keys
 from marketloom.operators.rolling import with_rolling_median
 from marketloom.schemas import PERCENT
-from marketloom.series import MEDIAN_MIN_VALUES, QUARTER_ROWS, TREND_ROWS, YEAR_ROWS
+from marketloom.series import MEDIAN_MIN_VALUES, QUARTER_ROWS, SURGE_PCT, TREND_ROWS, YEAR_ROWS
 
 # The volatility index is low below the first level, and high from the second on.
-VIX_LOW = 20
-VIX_HIGH = 30
+VIX_LOW = 20.0
+VIX_HIGH = 30.0
 
 
 def trend_signals(quotes: DataFrame) -> DataFrame:
@@ -70,23 +70,23 @@ def fund_premiums(quotes: DataFrame, watchlist: DataFrame) -> DataFrame:
     )
 
 
-def fund_quarter_returns(quotes: DataFrame, watchlist: DataFrame) -> DataFrame:
-    """Each fund's return over 63 of its own quotes."""
+def fund_quarter_returns(quotes: DataFrame, watchlist: DataFrame, rows: int = QUARTER_ROWS) -> DataFrame:
+    """Each fund's return over a quarter, counted as ``rows`` of its own quotes."""
     series = series_window(["symbol"], "quote_date")
     return only_keys(quotes, listed_funds(watchlist), "symbol").select(
         "symbol",
         "quote_date",
         "close_price",
-        F.lag("quote_date", QUARTER_ROWS).over(series).alias("base_date"),
-        change_over("close_price", QUARTER_ROWS, series).alias("return_3m"),
+        F.lag("quote_date", rows).over(series).alias("base_date"),
+        change_over("close_price", rows, series).alias("return_3m"),
     )
 
 
-def panel_signals(raw: DataFrame, keys: Keys = ()) -> DataFrame:
+def panel_signals(raw: DataFrame, keys: Keys = (), vix_low: float = VIX_LOW, vix_high: float = VIX_HIGH) -> DataFrame:
     """On each day with a gold price: the fund's trend signal, the gold to silver ratio and the volatility."""
     panel = clean_panel(raw, keys, ["gold_price", "silver_price", "gld_price", "vix_index"])
     vix = F.col("vix_index")
-    regime = F.when(vix < VIX_LOW, "low").when(vix < VIX_HIGH, "normal").when(vix >= VIX_HIGH, "high")
+    regime = F.when(vix < vix_low, "low").when(vix < vix_high, "normal").when(vix >= vix_high, "high")
     return (
         with_fund_signal(panel, keys)
         .dropna(subset="gold_price")
@@ -100,17 +100,24 @@ def panel_signals(raw: DataFrame, keys: Keys = ()) -> DataFrame:
     )
 
 
-def signal_hit_rates(closes: DataFrame, raw_panel: DataFrame) -> DataFrame:
-    """Per asset and mix of fund signal and low volatility, how often a rise of 5% or more followed."""
-    signals = (
+def entry_signals(raw_panel: DataFrame, vix_low: float = VIX_LOW) -> DataFrame:
+    """Per ``price_date`` with a volatility reading, the gold fund's ``etf_signal`` and a ``low_vix`` flag."""
+    return (
         with_fund_signal(clean_panel(raw_panel, wanted=["gld_price", "vix_index"]))
         .dropna(subset="vix_index")
-        .selectExpr("panel_date AS price_date", "etf_signal", f"vix_index < {VIX_LOW} AS low_vix")
+        .select(F.col("panel_date").alias("price_date"), "etf_signal", (F.col("vix_index") < vix_low).alias("low_vix"))
     )
+
+
+def signal_hit_rates(closes: DataFrame, signals: DataFrame, surge_pct: int = SURGE_PCT) -> DataFrame:
+    """Per asset and mix of signals, how often the next month brought a rise of ``surge_pct`` percent or more.
+
+    ``signals`` has one row per ``price_date``, and any number of other columns, each of which is a signal.
+    """
     days, surges = F.count("*"), F.count_if(F.col("versus_surge") >= 0)
     return (
-        join_by_date(with_forward_return(closes, asset_history()), signals, "price_date")
-        .groupBy("asset_id", "etf_signal", "low_vix")
+        join_by_date(with_forward_return(closes, asset_history(), surge_pct), signals, "price_date")
+        .groupBy("asset_id", *signals.drop("price_date").columns)
         .agg(
             days.alias("signal_days"),
             surges.alias("surge_days"),

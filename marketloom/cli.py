@@ -1,7 +1,6 @@
 """The command line, for a shell, a scheduler or spark-submit. A job that fails ends with status 1."""
 
 import argparse
-import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
@@ -17,7 +16,7 @@ from marketloom.etl.refresh import extend_features
 from marketloom.etl.staged import read_staged_lines, validate_lines
 from marketloom.etl.transform import read_staging_tables, transform_to_csv
 from marketloom.etl.watchlist import core_watchlist
-from marketloom.plans.catalog import JOBS
+from marketloom.plans.catalog import JOBS, settable_parameters, typed_arguments
 from marketloom.plans.collection import collect_panel
 from marketloom.session import build_session
 from marketloom.sources.csv_files import read_panel_files
@@ -28,7 +27,7 @@ from marketloom.streaming.runner import Sink, quote_feed_stream, staged_price_st
 from marketloom.warehouse import brief, questions, routines
 from marketloom.warehouse.compaction import compact_warehouse
 from marketloom.warehouse.database import export_tables, import_tables
-from marketloom.warehouse.sql import QueryRejected, SqlAccess
+from marketloom.warehouse.sql import SqlAccess
 from marketloom.warehouse.storage import Warehouse, inventory
 from marketloom.warehouse.tables import WarehouseTables
 
@@ -54,7 +53,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         result = args.command(build_session(args.master), args)
         if result is not None:
             (save_table(result, args.save, "result") if args.save else result).show(args.show, truncate=60)
-    except (routines.RoutineError, QueryRejected, questions.Unanswerable) as mistake:
+    except ValueError as mistake:
         log.error("%s", mistake)
         return 1
     except Exception:
@@ -153,9 +152,9 @@ def _ask(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run one of the ready-made jobs over a folder of landed tables."""
-    job, options = JOBS[args.name], {"as_of": args.as_of, "out_dir": args.out}
-    accepted = inspect.signature(job).parameters
-    return job(spark, args.data, **{name: value for name, value in options.items() if name in accepted})
+    common = {"as_of": str(args.as_of), "out_dir": args.out}
+    texts = {name: text for name, text in common.items() if name in settable_parameters(args.name)} | dict(args.set)
+    return JOBS[args.name](spark, args.data, **typed_arguments(args.name, texts))
 
 
 def _stream_quotes(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -245,6 +244,7 @@ def _parser() -> argparse.ArgumentParser:
     job = add("job", _job, "--data")
     job.add_argument("name", choices=sorted(JOBS), metavar="name", help=", ".join(sorted(JOBS)))
     job.add_argument("--out", default="", help=paths["--out"])
+    job.add_argument("--set", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"), help="set a parameter")
 
     quote_stream = add("stream-quotes", _stream_quotes, "--data", "--landing", "--out")
     quote_stream.add_argument("table", choices=QUOTE_STREAMS)

@@ -18,7 +18,7 @@ from marketloom.etl.features import (
 from marketloom.etl.staged import read_staged_lines, staged_closes
 from marketloom.operators.reshape import wide_to_long
 from marketloom.schemas import ENERGY_MINING, MACRO_INDICATORS, PANEL, STAGED_CLOSES, STAGED_FUNDS, conform
-from marketloom.series import COMMODITY_SERIES, FUND_SERIES, GOLD_FUND, MACRO_SERIES, PRICED_SERIES
+from marketloom.series import BASE_YEAR, COMMODITY_SERIES, FUND_SERIES, GOLD_FUND, MACRO_SERIES, PRICED_SERIES
 from marketloom.session import run_together
 from marketloom.sources.csv_files import read_csv, save_csv
 from marketloom.sources.folder import save_table
@@ -47,10 +47,10 @@ def etf_flows_from(raw: DataFrame, keys: Keys = ()) -> DataFrame:
     return _etf_flows(with_fund_features(panel, keys), keys)
 
 
-def energy_mining_from(raw: DataFrame, keys: Keys = ()) -> DataFrame:
+def energy_mining_from(raw: DataFrame, keys: Keys = (), base_year: int = BASE_YEAR) -> DataFrame:
     """A raw panel's mining costs and gold margin. A panel without base-year prices has no such rows."""
     panel = clean_panel(raw, keys, ["gold_price", *COMMODITY_SERIES.values()])
-    return _energy_mining(with_mining_features(panel, keys), keys)
+    return _energy_mining(with_mining_features(panel, keys, base_year), keys)
 
 
 def panel_facts(raw: DataFrame) -> dict[str, DataFrame]:

@@ -62,8 +62,7 @@ def regime_portfolios(tables: WarehouseTables, min_returns: int = 60) -> DataFra
     rates = tables.macro_by_price_date.dropna(subset=["fed_rate", "real_rate_calc"])
     policy = f"if(fed_rate < {LOW_FED_RATE}, 'low_fed', 'high_fed')"
     regimes = rates.selectExpr("price_date", f"{policy} || if(real_rate_calc < 0, '_negative_real', '') AS regime")
-    daily = tables.closes.withColumn("change", change_over("close_price", 1, asset_history())).dropna(subset="change")
-    returns = cut_lineage(daily.select("asset_id", "price_date", "change"))
+    returns = tables.closes.withColumn("change", change_over("close_price", 1, asset_history())).dropna(subset="change")
 
     market = (
         join_by_date(returns.groupBy("price_date").agg(F.avg("change").alias("market")), regimes, "price_date")
@@ -82,11 +81,9 @@ def regime_portfolios(tables: WarehouseTables, min_returns: int = 60) -> DataFra
             F.when(eligible, F.var_pop("change") * own_share).alias("own_variance"),
             F.max("market_variance").alias("market_variance"),
         )
-        .join(tables.symbols, "asset_id")
-    )
-    return least_variance_weights(exposures).select(
-        "regime", "asset_id", "symbol", "return_count", "mean_return", "volatility", "beta", "weight"
     )
+    weights = least_variance_weights(cut_lineage(exposures).join(tables.symbols, "asset_id"))
+    return weights.select("regime", "asset_id", "symbol", "return_count", "mean_return", "volatility", "beta", "weight")
 
 
 def least_variance_weights(exposures: DataFrame) -> DataFrame:

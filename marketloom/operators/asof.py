@@ -3,8 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.functions.windows import forward_filled, series_window
-
 
 def asof_lookup(probes: DataFrame, series: DataFrame, key: str, day: str, value: str) -> DataFrame:
     """One row per distinct ``key`` and ``day`` of ``probes``, with ``value_before`` and ``value_after``.
@@ -17,17 +15,17 @@ def asof_lookup(probes: DataFrame, series: DataFrame, key: str, day: str, value:
     back on key and day, an equi-join whose hot keys adaptive execution can split.
     """
     asked = probes.select(key, day).dropna().distinct()
-    merged = series.select(key, day, F.struct(value).alias("_row")).unionByName(asked, allowMissingColumns=True)
-    is_probe = F.col("_row").isNull()
-    rising = series_window([key], day).orderBy(day, is_probe)
-    falling = series_window([key], day).orderBy(F.desc(day), is_probe)
+    merged = series.select(key, day, F.struct(day, value).alias("_row")).unionByName(asked, allowMissingColumns=True)
+    # A probe comes after its own day's row, so one sort serves both directions.
+    in_order = f"PARTITION BY {key} ORDER BY {day}, _row IS NULL"
+    neighbours = {
+        "_before": F.expr(f"lag(_row) IGNORE NULLS OVER ({in_order})"),
+        "_next": F.expr(f"lead(_row) IGNORE NULLS OVER ({in_order})"),
+    }
+    before = F.col("_before")
+    after = F.when(before[day] == F.col(day), before).otherwise(F.col("_next"))
     return (
-        merged.withColumns(
-            {
-                "value_before": forward_filled("_row", rising)[value],
-                "value_after": forward_filled("_row", falling)[value],
-            }
-        )
-        .where(is_probe)
-        .drop("_row")
+        merged.withColumns(neighbours)
+        .where("_row IS NULL")
+        .select(key, day, before[value].alias("value_before"), after[value].alias("value_after"))
     )

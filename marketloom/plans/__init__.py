@@ -8,7 +8,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketloom.etl.collect import current_quotes
+from marketloom.etl.collect import current_quotes, usable_deliveries
 from marketloom.session import work_folder
 from marketloom.sources.folder import read_input
 from marketloom.warehouse.storage import Warehouse
@@ -23,6 +23,11 @@ def tables_in(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> War
     return WarehouseTables.from_folder(spark, data_dir, as_of)
 
 
+def deliveries_in(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
+    """The usable rows of the folder's quote feed."""
+    return usable_deliveries(read_input(spark, data_dir, "quote_feed"), as_of)
+
+
 def quotes_in(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
     """The clean closes of the folder's quote feed."""
     return current_quotes(read_input(spark, data_dir, "quote_feed"), as_of)

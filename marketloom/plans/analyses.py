@@ -1,12 +1,14 @@
 """The standard analyses, each over every asset in the folder."""
 
 from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
 from marketloom.analytics import correlation, events, macro_series, mining, prices, rates, signals
 from marketloom.etl.collect import current_observations
 from marketloom.plans import RUN_DATE, quotes_in, tables_in
+from marketloom.series import BASE_YEAR, QUARTER_ROWS, SURGE_PCT, TREND_ROWS
 from marketloom.sources.folder import read_input
 from marketloom.warehouse import views
 from marketloom.warehouse.tables import CRISIS
@@ -28,10 +30,10 @@ def period_price_stats(spark: SparkSession, data_dir: str, as_of: date = RUN_DAT
     return prices.period_stats(tables, tables["period_requests"])
 
 
-def daily_top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_top_movers(spark: SparkSession, data_dir: str, places: int = 5) -> DataFrame:
     """Rank each day's five best and five worst price changes per asset category."""
     tables = tables_in(spark, data_dir)
-    return prices.top_movers(tables.closes, tables["assets"])
+    return prices.top_movers(tables.closes, tables["assets"], places)
 
 
 def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,25 +57,28 @@ def fund_premiums(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) ->
     return signals.fund_premiums(quotes_in(spark, data_dir, as_of), read_input(spark, data_dir, "watchlist"))
 
 
-def etf_return_3m(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
+def etf_return_3m(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE, rows: int = QUARTER_ROWS) -> DataFrame:
     """Compute every fund's three-month return over 63 of its own quotes."""
-    return signals.fund_quarter_returns(quotes_in(spark, data_dir, as_of), read_input(spark, data_dir, "watchlist"))
+    watchlist = read_input(spark, data_dir, "watchlist")
+    return signals.fund_quarter_returns(quotes_in(spark, data_dir, as_of), watchlist, rows)
 
 
-def signal_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def signal_hit_rate(
+    spark: SparkSession, data_dir: str, surge_pct: int = SURGE_PCT, vix_low: float = signals.VIX_LOW
+) -> DataFrame:
     """Measure how often each mix of fund signal and low volatility came before a rise of 5% or more."""
     tables = tables_in(spark, data_dir)
-    return signals.signal_hit_rates(tables.closes, tables["house_panel"])
+    return signals.signal_hit_rates(tables.closes, signals.entry_signals(tables["house_panel"], vix_low), surge_pct)
 
 
-def trend_signal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def trend_signal_backtest(spark: SparkSession, data_dir: str, rows: int = TREND_ROWS) -> DataFrame:
     """Compare following each asset's 20-row trend signal with simply holding it."""
-    return signals.backtest_trend(tables_in(spark, data_dir).closes)
+    return signals.backtest_trend(tables_in(spark, data_dir).closes, rows)
 
 
-def metal_mining_margins(spark: SparkSession, data_dir: str) -> DataFrame:
+def metal_mining_margins(spark: SparkSession, data_dir: str, base_year: int = BASE_YEAR) -> DataFrame:
     """Compute every precious metal's mining margin and bull signal."""
-    return mining.metal_margins(tables_in(spark, data_dir))
+    return mining.metal_margins(tables_in(spark, data_dir), base_year)
 
 
 def mining_signal_spells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,14 +86,18 @@ def mining_signal_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return mining.signal_spells(metal_mining_margins(spark, data_dir))
 
 
-def margin_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+def margin_bands(
+    spark: SparkSession, data_dir: str, width: Decimal = mining.BAND_WIDTH, break_even: Decimal = mining.BREAK_EVEN
+) -> DataFrame:
     """Show where mining stops paying: days, price and following return per band of the margin."""
-    return mining.margin_bands(metal_mining_margins(spark, data_dir))
+    return mining.margin_bands(metal_mining_margins(spark, data_dir), width, break_even)
 
 
-def margin_drivers_in_events(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
+def margin_drivers_in_events(
+    spark: SparkSession, data_dir: str, as_of: date = RUN_DATE, event_type: str = CRISIS
+) -> DataFrame:
     """Compare oil, mining costs and margins, and how they move together, inside and outside crises."""
-    return mining.margin_drivers(tables_in(spark, data_dir, as_of))
+    return mining.margin_drivers(tables_in(spark, data_dir, as_of), event_type)
 
 
 def price_at_negative_real_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,9 +110,15 @@ def growth_when_rate_falls(spark: SparkSession, data_dir: str) -> DataFrame:
     return rates.growth_in_falling_months(tables_in(spark, data_dir))
 
 
-def returns_by_macro_regime(spark: SparkSession, data_dir: str) -> DataFrame:
+def returns_by_macro_regime(
+    spark: SparkSession,
+    data_dir: str,
+    fed: float = rates.LOW_FED_RATE,
+    real: float = 0.0,
+    inflation: float = rates.HIGH_INFLATION,
+) -> DataFrame:
     """Rank, for each asset, the mixes of policy rate, real rate and inflation by their monthly returns."""
-    return rates.returns_by_regime(views.macro_predictors(tables_in(spark, data_dir)))
+    return rates.returns_by_regime(views.macro_predictors(tables_in(spark, data_dir)), fed, real, inflation)
 
 
 def macro_factor_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,22 +137,28 @@ def macro_series_screen(spark: SparkSession, data_dir: str, as_of: date = RUN_DA
     return macro_series.screen_against_gold(observations, read_input(spark, data_dir, "house_panel"))
 
 
-def top_events_by_gain(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
+def top_events_by_gain(
+    spark: SparkSession, data_dir: str, as_of: date = RUN_DATE, event_type: str = CRISIS, places: int = 5
+) -> DataFrame:
     """Find, for each asset, the five crises during which its price rose most."""
     tables = tables_in(spark, data_dir, as_of)
-    return events.top_events(tables.closes, tables.events(CRISIS))
+    chosen = tables.events(event_type)
+    return events.top_events(tables.closes_during(chosen), chosen, places)
 
 
-def event_relative_performance(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
+def event_relative_performance(
+    spark: SparkSession, data_dir: str, as_of: date = RUN_DATE, event_type: str = CRISIS
+) -> DataFrame:
     """Compare each asset's return in every crisis with those of the equity index and oil."""
     tables = tables_in(spark, data_dir, as_of)
-    return events.relative_performance(tables.closes, tables.events(CRISIS), tables["house_panel"])
+    chosen = tables.events(event_type)
+    return events.relative_performance(tables.closes_during(chosen), chosen, tables["house_panel"])
 
 
 def event_drawdowns(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
     """Measure each asset's worst peak-to-trough fall inside every market event."""
     tables = tables_in(spark, data_dir, as_of)
-    return events.drawdowns(tables.closes, tables.events())
+    return events.drawdowns(tables.closes_during(tables.events()), tables.events())
 
 
 def event_label_agreement(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
@@ -150,17 +171,17 @@ def rolling_gold_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlation.rolling_gold_correlation(tables_in(spark, data_dir))
 
 
-def asset_correlation_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+def asset_correlation_by_period(spark: SparkSession, data_dir: str, period: str = "year") -> DataFrame:
     """Correlate each asset's daily returns, year by year, with gold, silver, oil and the dollar index."""
     tables = tables_in(spark, data_dir)
-    return correlation.yearly_correlations(tables.closes, tables["house_panel"])
+    return correlation.benchmark_correlations(tables.closes, tables["house_panel"], period)
 
 
-def correlated_asset_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def correlated_asset_pairs(spark: SparkSession, data_dir: str, threshold: float = correlation.ALIKE) -> DataFrame:
     """Find the pairs of assets whose daily returns moved almost alike over the last 252 trading dates."""
-    return correlation.alike_pairs(read_input(spark, data_dir, "daily_prices"))
+    return correlation.alike_pairs(read_input(spark, data_dir, "daily_prices"), threshold)
 
 
-def correlated_asset_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def correlated_asset_groups(spark: SparkSession, data_dir: str, threshold: float = correlation.ALIKE) -> DataFrame:
     """Group the assets that are linked by chains of highly correlated returns."""
-    return correlation.alike_groups(read_input(spark, data_dir, "daily_prices"))
+    return correlation.alike_groups(read_input(spark, data_dir, "daily_prices"), threshold)

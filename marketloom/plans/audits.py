@@ -4,9 +4,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketloom.etl.collect import usable_deliveries
 from marketloom.etl.features import BY_DESK
-from marketloom.plans import RUN_DATE, quotes_in, tables_in
+from marketloom.plans import RUN_DATE, deliveries_in, quotes_in, tables_in
 from marketloom.quality import completeness, constraints, feeds
 from marketloom.sources.folder import read_input
 
@@ -29,17 +28,17 @@ def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def series_coverage(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
     """Report the listed symbols that were not delivered or have stopped, and those that nobody listed."""
-    return feeds.coverage(quotes_in(spark, data_dir, as_of), read_input(spark, data_dir, "watchlist"))
+    return feeds.coverage(deliveries_in(spark, data_dir, as_of), read_input(spark, data_dir, "watchlist"))
 
 
 def quote_revisions(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
     """Measure per symbol how often and how far the provider changes a close after first delivering it."""
-    return feeds.revisions(usable_deliveries(read_input(spark, data_dir, "quote_feed"), as_of))
+    return feeds.revisions(deliveries_in(spark, data_dir, as_of))
 
 
-def quote_spikes(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
+def quote_spikes(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE, factor: float = 10.0) -> DataFrame:
     """List the closes that are more than ten times, or under a tenth of, their symbol's recent median."""
-    return feeds.spikes(quotes_in(spark, data_dir, as_of))
+    return feeds.spikes(quotes_in(spark, data_dir, as_of), factor)
 
 
 def macro_release_delays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,4 +54,4 @@ def reconcile_feed_with_store(spark: SparkSession, data_dir: str, as_of: date =
 
 def approx_feed_census(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
     """Size the quote feed cheaply: approximate distinct symbols and symbol-days, per year and overall."""
-    return feeds.census(usable_deliveries(read_input(spark, data_dir, "quote_feed"), as_of))
+    return feeds.census(deliveries_in(spark, data_dir, as_of))

@@ -1,6 +1,9 @@
-"""Every ready-made job, by the name of its function."""
+"""Every ready-made job by the name of its function, and its parameters as a command line can set them."""
 
 import inspect
+from collections.abc import Mapping
+from datetime import date
+from decimal import Decimal
 
 from marketloom.plans import analyses, audits, collection, loading, modelling, panels, serving
 
@@ -10,3 +13,23 @@ JOBS = {
     for name, job in inspect.getmembers(module, inspect.isfunction)
     if job.__module__ == module.__name__
 }
+READERS = {int: int, float: float, str: str, Decimal: Decimal, date: date.fromisoformat}
+
+
+def settable_parameters(job: str) -> dict[str, type]:
+    """The type of each of a job's optional parameters that can be written as text."""
+    optional = list(inspect.signature(JOBS[job]).parameters.values())[2:]
+    return {parameter.name: parameter.annotation for parameter in optional if parameter.annotation in READERS}
+
+
+def typed_arguments(job: str, texts: Mapping[str, str]) -> dict[str, object]:
+    """Keyword arguments for a job, from their text. An unknown name or a bad value raises ``ValueError``."""
+    types, arguments = settable_parameters(job), {}
+    for name, text in texts.items():
+        if name not in types:
+            raise ValueError(f"{job} has no parameter {name!r}. It has: {', '.join(types) or 'none'}.")
+        try:
+            arguments[name] = READERS[types[name]](text)
+        except (ValueError, ArithmeticError):
+            raise ValueError(f"{name} = {text!r} is not a valid {types[name].__name__}.") from None
+    return arguments

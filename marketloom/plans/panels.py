@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marketloom.analytics import signals
 from marketloom.etl import transform
 from marketloom.etl.features import BY_DESK
+from marketloom.series import BASE_YEAR
 from marketloom.session import work_folder
 from marketloom.sources.folder import read_input, save_table
 
@@ -24,9 +25,9 @@ def build_etf_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return transform.etf_flows_from(read_input(spark, data_dir, "desk_panels"), BY_DESK)
 
 
-def build_energy_mining(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_energy_mining(spark: SparkSession, data_dir: str, base_year: int = BASE_YEAR) -> DataFrame:
     """Build each desk's mining table, with the cost index, gold's margin and the bull signal."""
-    return transform.energy_mining_from(read_input(spark, data_dir, "desk_panels"), BY_DESK)
+    return transform.energy_mining_from(read_input(spark, data_dir, "desk_panels"), BY_DESK, base_year)
 
 
 def transform_panels(spark: SparkSession, data_dir: str, out_dir: str = "") -> DataFrame:
@@ -35,7 +36,13 @@ def transform_panels(spark: SparkSession, data_dir: str, out_dir: str = "") -> D
     return transform.transform_to_csv(read_input(spark, data_dir, "desk_panels"), folder, BY_DESK)
 
 
-def market_signals(spark: SparkSession, data_dir: str, out_dir: str = "") -> DataFrame:
+def market_signals(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str = "",
+    vix_low: float = signals.VIX_LOW,
+    vix_high: float = signals.VIX_HIGH,
+) -> DataFrame:
     """Store each desk's daily fund signal, gold to silver ratio and volatility regime."""
-    rows = signals.panel_signals(read_input(spark, data_dir, "desk_panels"), BY_DESK)
+    rows = signals.panel_signals(read_input(spark, data_dir, "desk_panels"), BY_DESK, vix_low, vix_high)
     return save_table(rows, out_dir or work_folder(spark, "signals"), "market_signals")

@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketloom.functions.bitsets import distinct_in_word, word_of
 from marketloom.schemas import ASSET_TEXT_LIMITS, EVENT_TEXT_LIMITS
 
 
@@ -29,21 +30,23 @@ def _symbol_rules(table: str, rows: DataFrame) -> DataFrame:
 
 
 def _price_id_rule(daily_prices: DataFrame) -> DataFrame:
-    return _totals("daily_prices", daily_prices.groupBy("price_id").agg(_row_count()), id_repeat=_repeats("price_id"))
+    words = daily_prices.groupBy(word_of("price_id")).agg(_repeats_in_word(F.col("price_id")))
+    return _totals("daily_prices", words, id_repeat="repeats")
 
 
 def _price_key_rules(daily_prices: DataFrame, assets: DataFrame) -> DataFrame:
-    """Prices are counted per asset before they meet the asset list, so that join is small and even."""
-    per_asset = daily_prices.groupBy("asset_id").agg(
-        _row_count(), F.count("price_date").alias("dated"), F.count_distinct("price_date").alias("dates")
+    """Prices are counted per asset and stretch of dates before they meet the asset list, so that join is even."""
+    day = F.unix_date("price_date")
+    words = daily_prices.groupBy("asset_id", word_of(day)).agg(
+        _row_count(), F.count("price_date").alias("dated"), _repeats_in_word(day)
     )
     registered = assets.select("asset_id", F.lit(True).alias("registered")).distinct()
     return _totals(
         "daily_prices",
-        per_asset.join(registered, "asset_id", "left"),
+        words.join(registered, "asset_id", "left"),
         key_null="if(asset_id IS NULL, rows, rows - dated)",
         asset_unknown="if(asset_id IS NOT NULL AND registered IS NULL, rows, 0)",
-        grain_repeat="if(asset_id IS NULL, 0, dated - dates)",
+        grain_repeat="if(asset_id IS NULL, 0, repeats)",
     )
 
 
@@ -72,6 +75,10 @@ def _repeats(key: str) -> str:
     return f"if({key} IS NULL, 0, rows - 1)"
 
 
+def _repeats_in_word(number: Column) -> Column:
+    return (F.count(number) - distinct_in_word(number)).alias("repeats")
+
+
 def _count_too_long(limits: Mapping[str, int]) -> Column:
     return F.count_if(F.greatest(*[F.length(name) > limit for name, limit in limits.items()])).alias("long")
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.etl.collect import QUOTE_KEY
+from marketloom.functions.bitsets import distinct_in_word, word_of
 from marketloom.functions.numeric import is_finite
 from marketloom.functions.windows import series_window
 from marketloom.operators.rolling import with_rolling_median
@@ -19,9 +20,13 @@ DELIVERIES_PER_STRETCH = 2**20
 SKETCH_BITS = 14
 
 
-def coverage(quotes: DataFrame, watchlist: DataFrame) -> DataFrame:
+def coverage(deliveries: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Per listed or quoted symbol, its quote dates and whether it is missing, unlisted, current or behind."""
-    spans = quotes.groupBy("symbol").agg(F.count("*"), F.min("quote_date"), F.max("quote_date"))
+    day = F.unix_date("quote_date")
+    words = deliveries.groupBy("symbol", word_of(day)).agg(
+        distinct_in_word(day).alias("days"), F.min("quote_date").alias("first"), F.max("quote_date").alias("last")
+    )
+    spans = words.groupBy("symbol").agg(F.sum("days"), F.min("first"), F.max("last"))
     quoted = cut_lineage(spans.toDF("symbol", "quote_days", "first_date", "last_date"))
     listed = watchlist.where("symbol != ''").select("symbol", F.lit(True).alias("listed")).distinct()
     status = (

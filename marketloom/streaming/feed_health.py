@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketloom.etl.collect import is_usable, label_deliveries
+from marketloom.functions.bitsets import bit_of, word_of
 from marketloom.functions.parsing import utc_day
 from marketloom.sources.published import Draft
 from marketloom.streaming.runner import Sink
@@ -41,11 +42,11 @@ def _delivery_marks(feed: DataFrame, until: date) -> DataFrame:
     """Each row as a word in which only its own delivery's bit is set."""
     rows = label_deliveries(feed).withColumn("fetch_day", utc_day("fetched_at"))
     rows = rows.withColumn("delay", F.when(is_usable(until), F.datediff("fetch_day", "quote_date")))
-    return rows.selectExpr(
+    return rows.withColumns({"word": word_of("quote_id"), "deliveries": bit_of("quote_id")}).selectExpr(
         "fetch_day",
-        "shiftright(quote_id, 6) AS word",
+        "word",
         "1L AS received_rows",
-        "shiftleft(1L, int(quote_id & 63)) AS deliveries",
+        "deliveries",
         "if(delay IS NULL, deliveries, 0L) AS unusable",
         "if(delay > 0, deliveries, 0L) AS late",
         "greatest(delay, 0) AS max_delay_days",

@@ -79,6 +79,14 @@ class WarehouseTables:
         """The same tables, reporting on one asset. Its peers and benchmarks are still found among all."""
         return WarehouseTables(self._read, self.as_of, symbol, self._prices_resolved)
 
+    def on_dates(self, keep: Callable[[DataFrame], DataFrame]) -> "WarehouseTables":
+        """The same tables with only the prices that ``keep`` picks by ``price_date``. The rest are never shuffled."""
+
+        def read(table: str) -> DataFrame:
+            return keep(self[table]) if table == "daily_prices" else self[table]
+
+        return WarehouseTables(read, self.as_of, self.anchor, self._prices_resolved)
+
     def __getitem__(self, table: str) -> DataFrame:
         return self._read(table)
 
@@ -124,6 +132,10 @@ class WarehouseTables:
         events = with_coverage(self["market_events"], self.as_of)
         return events if event_type is None else events.where(plain_label("event_type") == event_type)
 
+    def closes_during(self, events: DataFrame) -> DataFrame:
+        """The closes on the days that any of the events covers."""
+        return self.on_dates(lambda prices: during(prices, events, "price_date", "left_semi")).closes
+
     def named(self, rows: DataFrame) -> DataFrame:
         """Put ``symbol`` in the place of ``asset_id``, dropping unknown assets. Aggregate first where possible."""
         return self.symbols.join(rows, "asset_id").drop("asset_id")

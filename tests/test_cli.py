@@ -79,6 +79,13 @@ def test_a_job_can_save_its_whole_result(spark, run, odd_dir, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/result").count() == 14
 
 
+def test_a_job_takes_typed_parameters(run, odd_dir, caplog):
+    assert "Fed < 3.2500%" in run("job", "macro_regime_analysis", "--data", odd_dir, "--set", "fed_threshold", "3.25")
+    run("job", "margin_bands", "--data", odd_dir, "--set", "width", "wide", status=1)
+    run("job", "margin_bands", "--data", odd_dir, "--set", "height", "1", status=1)
+    assert "'wide' is not a valid Decimal" in caplog.text and "It has: width, break_even" in caplog.text
+
+
 def test_failures_end_with_status_one_and_the_reason(run, odd_dir, tmp_path, caplog):
     run("etl", "--data", tmp_path / "nowhere", "--warehouse", tmp_path, status=1)
     run("call", "--data", odd_dir, "sp_nothing", status=1)

@@ -62,6 +62,12 @@ def test_one_missing_price_turns_the_signal_off_for_twenty_rows(spark):
     assert in_order(flows.where("etf_signal = 1"), "etf_price", "flow_date") == [20, 21, 22, 23, 24, 45, 46]
 
 
+def test_a_desk_s_features_do_not_depend_on_other_desks_or_on_partitioning(spark, odd_dir):
+    raw = read_input(spark, odd_dir, "desk_panels")
+    among_others = with_all_features(clean_panel(raw.repartition(7), BY_DESK), BY_DESK).checkpoint()
+    assert_same_rows(with_all_features(clean_panel(raw.where("desk_id = 0"))), among_others.where("desk_id = 0"))
+
+
 def test_required_columns_are_named_and_others_may_be_absent(spark, tmp_path):
     raw = panel(spark, fed_rate=[1], gold_price=[2]).selectExpr("panel_date", "fed_rate AS Fed_Rate", "gold_price")
     with pytest.raises(ValueError, match="wti_oil, copper_price"):
