@@ -23,7 +23,7 @@ from marketloom.sources.csv_files import read_panel_files
 from marketloom.sources.folder import read_input, save_table
 from marketloom.sources.jdbc import Database
 from marketloom.streaming import feed_health, price_load, quotes
-from marketloom.streaming.runner import Sink, quote_feed_stream, staged_price_stream
+from marketloom.streaming.runner import PERIODS, Sink, quote_feed_stream, staged_price_stream
 from marketloom.warehouse import brief, questions, routines
 from marketloom.warehouse.compaction import compact_warehouse
 from marketloom.warehouse.database import export_tables, import_tables
@@ -248,7 +248,7 @@ def _parser() -> argparse.ArgumentParser:
 
     quote_stream = add("stream-quotes", _stream_quotes, "--data", "--landing", "--out")
     quote_stream.add_argument("table", choices=QUOTE_STREAMS)
-    quote_stream.add_argument("--period", choices=("week", "month", "quarter", "year"), default="month")
+    quote_stream.add_argument("--period", choices=PERIODS, default="month")
     quote_stream.add_argument("--until", type=date.fromisoformat, default=date.max, help="ignore bars from this day on")
     for stream in (quote_stream, add("stream-prices", _stream_prices, "--landing", "--warehouse")):
         stream.add_argument("--interval", help='keep running, with a batch every so often, such as "1 minute"')

@@ -3,7 +3,8 @@
 A correction may arrive any time later and must still count, so no watermark could ever let Spark forget a
 key. State that grows with every day of history therefore lives in the published tables, where a batch reads
 only the periods it touches, and not in the state store. Every update picks the highest delivery number, so
-order of arrival, batching and redelivery do not affect the result.
+order of arrival, batching and redelivery do not affect the result. The watchlist and the events are taken to be
+fixed; after editing them, replay the feed into a new folder.
 
 A live stream takes today's unfinished bars too, since the final ones will replace them. To replay a feed as a
 batch run would see it, pass that run's date as ``until``: bars from then on are ignored, and open events end there.

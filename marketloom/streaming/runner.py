@@ -12,6 +12,8 @@ from marketloom.schemas import QUOTE_FEED, STAGED_PRICES
 from marketloom.sources.csv_files import CSV_OPTIONS
 from marketloom.sources.published import Draft, publishing
 
+PERIODS = ("day", "week", "month", "quarter", "year")
+
 
 def quote_feed_stream(spark: SparkSession, landing: str, max_files_per_batch: int | None = None) -> DataFrame:
     """The quote feed's Parquet files as they land anywhere beneath ``landing``."""
@@ -48,17 +50,21 @@ class Sink:
     """Where a stream publishes its tables, and how often.
 
     Without an ``interval``, such as ``"1 minute"``, a stream works through the waiting files and stops.
-    Tables keyed by date are stored by ``period`` (``week``, ``month``, ``quarter`` or ``year``), and a batch
-    rewrites only the periods that it touches. Choose a shorter period for a busier feed, and keep it.
+    Tables keyed by date are stored by ``period``, one of ``PERIODS``, and a batch rewrites only the periods that
+    it touches. Choose a shorter period for a busier feed, and keep it.
     """
 
     root: str
     interval: str | None = None
     period: str = "month"
 
+    def __post_init__(self) -> None:
+        if self.period not in PERIODS:
+            raise ValueError(f"The period must be one of {', '.join(PERIODS)}, not {self.period!r}.")
+
     def period_of(self, day: str) -> Column:
         """The period that a date falls in, named by its first day."""
-        return F.trunc(day, self.period)
+        return F.col(day) if self.period == "day" else F.trunc(day, self.period)
 
     def periods_in(self, rows: DataFrame, day: str) -> list[str]:
         """The periods that ``rows`` touch. The calendar bounds their number."""
@@ -76,6 +82,7 @@ class Sink:
         def apply_once(batch: DataFrame, batch_id: int) -> None:
             # Tables are read in the caller's session, since a stateful stream's own has no adaptive execution.
             with publishing(stream.sparkSession, self.root) as draft:
+                self._claim(draft, name)
                 if batch_id > draft.note(f"last_batch/{name}", default=-1):
                     apply_batch(draft, batch)
                     draft.set_note(f"last_batch/{name}", batch_id)
@@ -91,3 +98,12 @@ class Sink:
             .trigger(**trigger)
             .start()
         )
+
+    def _claim(self, draft: Draft, name: str) -> None:
+        """Refuse tables that were begun under another checkpoint or period, where rows would be lost or doubled."""
+        query_id = draft.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        writer = f"query {query_id}, by {self.period}"
+        earlier = draft.note(f"writer/{name}", default=writer)
+        if earlier != writer:
+            raise ValueError(f"The tables in {self.root} belong to {earlier}, not to {writer}. Use a new folder.")
+        draft.set_note(f"writer/{name}", writer)

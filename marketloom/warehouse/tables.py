@@ -130,7 +130,7 @@ class WarehouseTables:
     def events(self, event_type: str | None = None) -> DataFrame:
         """The events with their coverage: all of them, or those of one type in any spelling of case."""
         events = with_coverage(self["market_events"], self.as_of)
-        return events if event_type is None else events.where(plain_label("event_type") == event_type)
+        return events if event_type is None else events.where(plain_label("event_type") == event_type.lower())
 
     def closes_during(self, events: DataFrame) -> DataFrame:
         """The closes on the days that any of the events covers."""
