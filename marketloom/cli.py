@@ -53,7 +53,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         result = args.command(build_session(args.master), args)
         if result is not None:
             (save_table(result, args.save, "result") if args.save else result).show(args.show, truncate=60)
-    except ValueError as mistake:
+    except (ValueError, FileExistsError) as mistake:
         log.error("%s", mistake)
         return 1
     except Exception:

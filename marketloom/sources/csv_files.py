@@ -10,7 +10,9 @@ from pyspark.sql.types import StructType
 
 from marketloom import schemas
 from marketloom.functions.parsing import parse_iso_date
+from marketloom.operators.skew import broadcast_if_few
 from marketloom.series import PANEL_COLUMNS
+from marketloom.sources.files import own_output
 
 # RFC 4180 quoting, with every field kept exactly as written.
 CSV_OPTIONS = {
@@ -28,7 +30,7 @@ DESK_IN_PATH = r".*desk_id=(-?[0-9]+)"
 
 def save_csv(rows: DataFrame, folder: str, table: str) -> DataFrame:
     """Replace the headed CSV table ``<folder>/<table>`` with ``rows``, and return it as stored."""
-    path = f"{folder}/{table}"
+    path = own_output(rows.sparkSession, f"{folder}/{table}")
     rows.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
     return read_csv(rows.sparkSession, path, rows.schema)
 
@@ -50,23 +52,31 @@ def read_panel_files(spark: SparkSession, path: str) -> DataFrame:
     order and letter case; one that is omitted is null, as is an empty cell. The date is headed ``Date`` or
     ``panel_date``.
 
-    A panel has one line per date, so a file is small enough to read whole. Its header is then at hand for
-    each of its lines, and any number of files and layouts is read in one scan with no shuffle.
+    One pass notes where each file has each column, and a second picks the cells out by those positions. So any
+    number of files and layouts takes two scans, and a large file is split over tasks like any other text.
     """
-    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True).select(
-        F.zeroifnull(F.regexp_extract("_metadata.file_path", DESK_IN_PATH, 1).try_cast("bigint")).alias("desk_id"),
-        # Cells hold only dates and numbers, so quotes carry no meaning; nor does a byte order mark.
-        F.split(F.regexp_replace("value", '["\r\ufeff]', ""), "\n").alias("lines"),
+    # Cells hold only dates and numbers, so quotes carry no meaning.
+    cells = F.split(F.replace("value", F.lit('"')), ",").alias("cells")
+    lines = spark.read.text(path, recursiveFileLookup=True).select("value", cells, "_metadata.*")
+    # A header is the first line to have the D of "date", a test that spares sorting the lines of numbers.
+    candidates = lines.where("file_block_start = 0 AND (contains(value, 'D') OR contains(value, 'd'))")
+    headers = (
+        candidates.withColumn("line_no", F.monotonically_increasing_id())
+        .groupBy("file_path")
+        .agg(F.min_by("cells", "line_no").alias("written"))
+        .withColumn("header", F.expr("transform(written, name -> replace(lower(trim(name)), 'panel_date', 'date'))"))
     )
-    headers = ["date", *PANEL_COLUMNS]
-    header = "transform(split(lines[0], ','), name -> replace(lower(trim(name)), 'panel_date', 'date')) AS header"
-    located = files.selectExpr("*", header).selectExpr(
-        "desk_id", "lines", *[f"int(array_position(header, '{name}')) - 1 AS at_{name}" for name in headers]
+    layouts = headers.select(
+        "file_path",
+        F.expr("get(written, int(array_position(header, 'date')) - 1) AS date_heading"),
+        F.zeroifnull(F.regexp_extract("file_path", DESK_IN_PATH, 1).try_cast("bigint")).alias("desk_id"),
+        *[F.expr(f"int(array_position(header, '{name}')) - 1 AS at_{name}") for name in ("date", *PANEL_COLUMNS)],
     )
+    heading = "coalesce(date_heading, string(raise_error('There is no date column in ' || file_path)))"
     rows = (
-        located.selectExpr("*", "posexplode(lines) AS (line_no, line)")
-        .where("line_no > 0 AND line != ''")
-        .withColumn("cells", F.split("line", ","))
+        lines.where("value != ''")
+        .join(broadcast_if_few(layouts), "file_path", "left")
+        .where(f"get(cells, at_date) IS DISTINCT FROM {heading}")
     )
     return rows.select(
         "desk_id",

@@ -13,6 +13,10 @@ class SharedFiles:
         self._folder = self._path(folder)
         self._fs = self._folder.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def exists(self, name: str) -> bool:
+        """Whether the folder holds a file or folder of that name."""
+        return self._fs.exists(self._path(self._folder, name))
+
     def names(self, pattern: str) -> list[str]:
         """The names in the folder that match a glob pattern, in order."""
         return [match.getPath().getName() for match in self._fs.globStatus(self._path(self._folder, pattern))]
@@ -38,5 +42,19 @@ class SharedFiles:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._fs.exists(target) or not self._fs.rename(draft, target):
+        if self.exists(name) or not self._fs.rename(draft, target):
             raise FileExistsError(f"{target} was published by another writer; run this job again.")
+
+
+def own_output(spark: SparkSession, path: str) -> str:
+    """Return ``path`` once it is certain that a job may overwrite it: it is new, or an earlier run's output.
+
+    A hidden file beside it records this, so that a mistyped folder never costs anyone their data.
+    """
+    parent, _, name = path.rpartition("/")
+    files, marker = SharedFiles(spark, parent), f".{name}.marketloom"
+    if not files.exists(marker):
+        if files.exists(name):
+            raise FileExistsError(f"{path} exists and is not the output of an earlier run. Choose another folder.")
+        files.publish(marker, "A rerun replaces this table.\n")
+    return path

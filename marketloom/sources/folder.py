@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from marketloom import schemas
+from marketloom.sources.files import own_output
 
 INPUT_SCHEMAS = {
     "quote_feed": schemas.QUOTE_FEED,
@@ -25,6 +26,6 @@ def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def save_table(rows: DataFrame, folder: str, table: str) -> DataFrame:
     """Replace the Parquet table ``<folder>/<table>`` with ``rows``, and return it as stored."""
-    path = f"{folder}/{table}"
+    path = own_output(rows.sparkSession, f"{folder}/{table}")
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

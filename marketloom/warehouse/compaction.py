@@ -5,15 +5,17 @@ from pyspark.sql import functions as F
 
 from marketloom.operators.latest import keep_highest
 from marketloom.schemas import DAILY_PRICES
+from marketloom.sources.files import own_output
 from marketloom.warehouse.storage import Warehouse, declare_prices_resolved
 from marketloom.warehouse.tables import PRICE_KEY
 
 
 def compact_to_folder(daily_prices: DataFrame, folder: str) -> DataFrame:
     """Replace ``<folder>/daily_prices`` with one row per asset and date, in one folder per ``price_year``."""
-    path, compacted = f"{folder}/daily_prices", _compacted(daily_prices)
+    spark, compacted = daily_prices.sparkSession, _compacted(daily_prices)
+    path = own_output(spark, f"{folder}/daily_prices")
     compacted.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("price_year").parquet(path)
-    return daily_prices.sparkSession.read.schema(compacted.schema).parquet(path)
+    return spark.read.schema(compacted.schema).parquet(path)
 
 
 def compact_warehouse(warehouse: Warehouse) -> int:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from marketloom.schemas import INT, TEXT, columns
 from marketloom.session import shared_root, work_folder
 from marketloom.sources.csv_files import read_csv, read_panel_files, save_csv
+from marketloom.sources.folder import save_table
 from marketloom.sources.jdbc import Database, in_process_database
 from marketloom.sources.published import Draft, Release, publishing
 from tests.builders import assert_rows, day, failing_once, numbered, table
@@ -90,6 +91,31 @@ def test_each_panel_file_is_read_by_its_own_header(spark, tmp_path):
     )
 
 
+def test_a_large_panel_file_is_split_over_tasks(spark, tmp_path):
+    session, days = spark.newSession(), [day(number) for number in range(2000)]
+    session.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    (tmp_path / "panel.csv").write_text("\n".join(["notes,Date", *(f"date,{when}" for when in days)]))
+    rows = read_panel_files(session, str(tmp_path))
+    assert_rows(rows.select("panel_date"), zip(days))
+    assert rows.select(F.spark_partition_id()).distinct().count() > 1
+
+
+@pytest.mark.parametrize("content", ["gold_price\n1\n", "2024-01-01,1\n"])
+def test_a_panel_file_without_a_date_column_is_an_error(spark, tmp_path, content):
+    (tmp_path / "panel.csv").write_text(content)
+    with pytest.raises(Exception, match="no date column in .*panel.csv"):
+        read_panel_files(spark, str(tmp_path)).collect()
+
+
+@pytest.mark.parametrize("save", [save_csv, save_table])
+def test_only_an_earlier_run_s_output_is_replaced(spark, tmp_path, save):
+    (tmp_path / "theirs").mkdir()
+    with pytest.raises(FileExistsError, match="not the output of an earlier run"):
+        save(spark.range(1), str(tmp_path), "theirs")
+    save(spark.range(5), str(tmp_path), "ours")
+    assert_rows(save(spark.range(1), str(tmp_path), "ours"), [(0,)])
+
+
 @pytest.fixture
 def database(spark):
     return in_process_database(spark, f"test_{uuid.uuid4().hex}")
