@@ -11,6 +11,8 @@ from marketloom.schemas import PERCENT, SPREAD
 from marketloom.warehouse.tables import WarehouseTables, during
 
 BENCHMARKS = {"sp500": "sp500", "oil": "wti_oil"}
+# A close from longer before an event than this is too stale to be its starting level.
+LEAD_IN_DAYS = 10
 
 
 def event_moves(closes: DataFrame, events: DataFrame) -> DataFrame:
@@ -73,6 +75,28 @@ def drawdowns(closes: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
+def recoveries(tables: WarehouseTables, event_type: str, within_days: int) -> DataFrame:
+    """Per ended event and asset that it left lower, the first later day on which the asset was back at its level.
+
+    ``recovered_on`` is null if that did not happen ``within_days`` of the event's end.
+    """
+    ended = tables.events(event_type).where("event_end IS NOT NULL")
+    watched = ended.withColumn("began", F.col("event_start")).withColumns(
+        {"event_start": F.date_sub("began", LEAD_IN_DAYS), "covered_until": F.date_add("event_end", within_days)}
+    )
+    day, episode = F.col("price_date"), Window.partitionBy("event_id", "asset_id")
+    stretches = {"close_before": day < F.col("began"), "close_at_end": day.between(F.col("began"), F.col("event_end"))}
+    last_closes = {name: F.max_by("close_price", F.when(days, day)).over(episode) for name, days in stretches.items()}
+    recovered_on = F.min(F.when((day > F.col("event_end")) & (F.col("close_price") >= F.col("close_before")), day))
+    return (
+        _covered(tables.closes_during(watched), watched)
+        .withColumns(last_closes)
+        .where("close_at_end < close_before")
+        .groupBy("event_id", "asset_id", *last_closes)
+        .agg(recovered_on.alias("recovered_on"), F.datediff(recovered_on, F.max("event_end")).alias("recovery_days"))
+    )
+
+
 def label_agreement(tables: WarehouseTables) -> DataFrame:
     """Check each event's hand-entered impact against whether more precious metals rose or fell during it."""
     tallies = (

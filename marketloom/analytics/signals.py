@@ -1,18 +1,13 @@
-"""Fund premiums and trend signals, and how often signals came before a rise."""
+"""Trend and volatility signals, and how well they have worked."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.analytics.returns import asset_history, with_forward_return
 from marketloom.etl.features import Keys, clean_panel, with_fund_signal
-from marketloom.etl.watchlist import listed_funds
-from marketloom.functions.numeric import pct_change, rounded
-from marketloom.functions.windows import change_over, series_window, strict_mean, trailing, trend_signal
+from marketloom.functions.windows import series_window, strict_mean, trailing, trend_signal
 from marketloom.operators.calendars import date_spine, join_by_date
-from marketloom.operators.latest import only_keys
-from marketloom.operators.rolling import with_rolling_median
-from marketloom.schemas import PERCENT
-from marketloom.series import MEDIAN_MIN_VALUES, QUARTER_ROWS, SURGE_PCT, TREND_ROWS, YEAR_ROWS
+from marketloom.series import SURGE_PCT, TREND_ROWS, YEAR_ROWS
 
 # The volatility index is low below the first level, and high from the second on.
 VIX_LOW = 20.0
@@ -35,53 +30,6 @@ def trend_signals(quotes: DataFrame) -> DataFrame:
     )
 
 
-def fund_legs(quotes: DataFrame, funds: DataFrame) -> DataFrame:
-    """The quotes of the funds and of whatever they track."""
-    return only_keys(quotes, funds.selectExpr("explode(array(symbol, tracks_symbol)) AS symbol"), "symbol")
-
-
-def beside_tracked(legs: DataFrame, funds: DataFrame, how: str) -> DataFrame:
-    """Each fund's quotes with that day's ``tracked_close`` and the ``ratio`` of the two.
-
-    The join is on symbol and date together, so the many funds that track one symbol spread over its dates.
-    """
-    tracked = legs.selectExpr("symbol AS tracks_symbol", "quote_date", "close_price AS tracked_close")
-    paired = legs.join(funds, "symbol").join(tracked, ["tracks_symbol", "quote_date"], how)
-    return paired.withColumn("ratio", F.try_divide("close_price", "tracked_close"))
-
-
-def fund_premiums(quotes: DataFrame, watchlist: DataFrame) -> DataFrame:
-    """Each fund's premium: its ratio to what it tracks, against that ratio's median over 252 trading dates.
-
-    An unknown premium is 0.
-    """
-    funds = listed_funds(watchlist)
-    ratios = beside_tracked(fund_legs(quotes, funds), funds, "left")
-    placed = join_by_date(ratios, date_spine(quotes, "quote_date"), "quote_date")
-    rows = placed.select("symbol", "quote_date", "close_price", "ratio", "position")
-    medians = with_rolling_median(rows, "ratio", ["symbol"], "position", YEAR_ROWS, MEDIAN_MIN_VALUES, by_position=True)
-    return medians.select(
-        "symbol",
-        "quote_date",
-        "close_price",
-        F.col("rolling_count").alias("ratio_count"),
-        F.col("rolling_median").alias("median_ratio"),
-        rounded(F.zeroifnull(pct_change("ratio", "rolling_median")), PERCENT).alias("premium"),
-    )
-
-
-def fund_quarter_returns(quotes: DataFrame, watchlist: DataFrame, rows: int = QUARTER_ROWS) -> DataFrame:
-    """Each fund's return over a quarter, counted as ``rows`` of its own quotes."""
-    series = series_window(["symbol"], "quote_date")
-    return only_keys(quotes, listed_funds(watchlist), "symbol").select(
-        "symbol",
-        "quote_date",
-        "close_price",
-        F.lag("quote_date", rows).over(series).alias("base_date"),
-        change_over("close_price", rows, series).alias("return_3m"),
-    )
-
-
 def panel_signals(raw: DataFrame, keys: Keys = (), vix_low: float = VIX_LOW, vix_high: float = VIX_HIGH) -> DataFrame:
     """On each day with a gold price: the fund's trend signal, the gold to silver ratio and the volatility."""
     panel = clean_panel(raw, keys, ["gold_price", "silver_price", "gld_price", "vix_index"])

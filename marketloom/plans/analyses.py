@@ -5,9 +5,9 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketloom.analytics import correlation, events, macro_series, mining, prices, rates, signals
+from marketloom.analytics import correlation, events, funds, macro_series, mining, prices, rates, signals
 from marketloom.etl.collect import current_observations
-from marketloom.plans import RUN_DATE, quotes_in, tables_in
+from marketloom.plans import RUN_DATE, deliveries_in, quotes_in, tables_in
 from marketloom.series import BASE_YEAR, QUARTER_ROWS, SURGE_PCT, TREND_ROWS
 from marketloom.sources.folder import read_input
 from marketloom.warehouse import views
@@ -54,13 +54,18 @@ def trend_signals(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) ->
 
 def fund_premiums(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
     """Measure every fund's daily premium to what it tracks."""
-    return signals.fund_premiums(quotes_in(spark, data_dir, as_of), read_input(spark, data_dir, "watchlist"))
+    return funds.fund_premiums(quotes_in(spark, data_dir, as_of), read_input(spark, data_dir, "watchlist"))
 
 
 def etf_return_3m(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE, rows: int = QUARTER_ROWS) -> DataFrame:
     """Compute every fund's three-month return over 63 of its own quotes."""
     watchlist = read_input(spark, data_dir, "watchlist")
-    return signals.fund_quarter_returns(quotes_in(spark, data_dir, as_of), watchlist, rows)
+    return funds.fund_quarter_returns(quotes_in(spark, data_dir, as_of), watchlist, rows)
+
+
+def fund_money_flows(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
+    """Estimate from traded volumes the money that went into and out of each symbol's funds, month by month."""
+    return funds.money_flows(deliveries_in(spark, data_dir, as_of), read_input(spark, data_dir, "watchlist"))
 
 
 def signal_hit_rate(
@@ -161,6 +166,11 @@ def event_drawdowns(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE)
     return events.drawdowns(tables.closes_during(tables.events()), tables.events())
 
 
+def event_recoveries(spark: SparkSession, data_dir: str, event_type: str = CRISIS, within_days: int = 365) -> DataFrame:
+    """Measure how long each asset that a crisis left lower took to regain its earlier price."""
+    return events.recoveries(tables_in(spark, data_dir), event_type, within_days)
+
+
 def event_label_agreement(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
     """Check each event's hand-entered impact label against what the precious metals did."""
     return events.label_agreement(tables_in(spark, data_dir, as_of))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from marketloom.analytics.signals import beside_tracked, fund_legs
+from marketloom.analytics.funds import beside_tracked, fund_legs
 from marketloom.etl.collect import latest_closes, usable_deliveries
 from marketloom.etl.watchlist import listed_funds
 from marketloom.functions.numeric import pct_change

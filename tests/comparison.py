@@ -22,8 +22,8 @@ def run_duckdb(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    """The names, types and rows must be the same. Only doubles may differ, in their last digits."""
+def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> int:
+    """The names, types and rows must be the same, but for the last digits of doubles. Returns the row count."""
     actual, expected = result.toArrow(), run_duckdb(sql, data_dir)
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
@@ -35,19 +35,21 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
             cells = zip(actual[name].to_pylist(), expected[name].to_pylist(), strict=True)
             for index, (got, wanted) in enumerate(cells):
                 assert _same(got, wanted), f"{name} should be {wanted!r} in {actual.slice(index, 1).to_pylist()[0]}"
+    return actual.num_rows
 
 
 def assert_job_matches_sql(spark: SparkSession, job: Callable, sql: str, data_dirs: Sequence[str]) -> None:
     """Check a job on several folders. Small tables leave most cores idle, so they run side by side."""
 
-    def check(data_dir: str) -> None:
+    def check(data_dir: str) -> int:
         try:
-            assert_matches_sql(job(spark.newSession(), data_dir), sql, data_dir)
+            return assert_matches_sql(job(spark.newSession(), data_dir), sql, data_dir)
         except Exception as error:
             error.add_note(f"The tables were those in {data_dir}.")
             raise
 
-    run_together(spark, {data_dir: partial(check, data_dir) for data_dir in data_dirs})
+    compared = run_together(spark, {data_dir: partial(check, data_dir) for data_dir in data_dirs})
+    assert list(compared.values()).count(0) <= 1, f"Only the empty tables may give no rows: {compared}"
 
 
 def _in_order(table: pa.Table) -> pa.Table:

@@ -1,5 +1,7 @@
 """Each job returns what its plain SQL says, on realistic, odd and empty tables."""
 
+from pathlib import Path
+
 import pytest
 
 from marketloom.plans.catalog import JOBS
@@ -29,3 +31,8 @@ def test_only_sketches_models_and_free_text_lack_sql():
 @pytest.mark.parametrize("name", TESTED_OTHERWISE)
 def test_job_without_sql_copes_with_empty_tables(spark, empty_dir, name):
     assert JOBS[name](spark, empty_dir).collect() == ([("all", 0, 0, 0)] if name == "approx_feed_census" else [])
+
+
+def test_every_job_is_documented():
+    listed = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert [name for name in JOBS if f"| `{name}` |" not in listed] == []
