@@ -82,6 +82,7 @@ def regime_portfolios(tables: WarehouseTables, min_returns: int = 60) -> DataFra
             F.max("market_variance").alias("market_variance"),
         )
     )
+    # The symbols are joined after the cut, so that both readings of the returns share one shuffle.
     weights = least_variance_weights(cut_lineage(exposures).join(tables.symbols, "asset_id"))
     return weights.select("regime", "asset_id", "symbol", "return_count", "mean_return", "volatility", "beta", "weight")
 

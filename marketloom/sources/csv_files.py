@@ -58,28 +58,32 @@ def read_panel_files(spark: SparkSession, path: str) -> DataFrame:
     # Cells hold only dates and numbers, so quotes carry no meaning.
     cells = F.split(F.replace("value", F.lit('"')), ",").alias("cells")
     lines = spark.read.text(path, recursiveFileLookup=True).select("value", cells, "_metadata.*")
-    # A header is the first line to have the D of "date", a test that spares sorting the lines of numbers.
-    candidates = lines.where("file_block_start = 0 AND (contains(value, 'D') OR contains(value, 'd'))")
+    heading = "coalesce(date_heading, string(raise_error('There is no date column in ' || file_path)))"
+    return (
+        lines.where("value != ''")
+        .join(broadcast_if_few(_layouts(lines)), "file_path", "left")
+        .where(f"get(cells, at_date) IS DISTINCT FROM {heading}")
+        .select(
+            "desk_id",
+            parse_iso_date(F.expr("trim(get(cells, at_date))")).alias("panel_date"),
+            *[F.expr(f"try_cast(nullif(get(cells, at_{name}), '') AS double) AS {name}") for name in PANEL_COLUMNS],
+        )
+    )
+
+
+def _layouts(lines: DataFrame) -> DataFrame:
+    """Per file: its desk, its date heading as written, and the position of each column, or -1."""
+    # The header is the first line with the D of "date". Testing for that spares sorting the lines of numbers.
     headers = (
-        candidates.withColumn("line_no", F.monotonically_increasing_id())
+        lines.where("file_block_start = 0 AND (contains(value, 'D') OR contains(value, 'd'))")
+        .withColumn("line_no", F.monotonically_increasing_id())
         .groupBy("file_path")
         .agg(F.min_by("cells", "line_no").alias("written"))
         .withColumn("header", F.expr("transform(written, name -> replace(lower(trim(name)), 'panel_date', 'date'))"))
     )
-    layouts = headers.select(
+    return headers.select(
         "file_path",
-        F.expr("get(written, int(array_position(header, 'date')) - 1) AS date_heading"),
         F.zeroifnull(F.regexp_extract("file_path", DESK_IN_PATH, 1).try_cast("bigint")).alias("desk_id"),
+        F.expr("get(written, int(array_position(header, 'date')) - 1) AS date_heading"),
         *[F.expr(f"int(array_position(header, '{name}')) - 1 AS at_{name}") for name in ("date", *PANEL_COLUMNS)],
     )
-    heading = "coalesce(date_heading, string(raise_error('There is no date column in ' || file_path)))"
-    rows = (
-        lines.where("value != ''")
-        .join(broadcast_if_few(layouts), "file_path", "left")
-        .where(f"get(cells, at_date) IS DISTINCT FROM {heading}")
-    )
-    return rows.select(
-        "desk_id",
-        parse_iso_date(F.expr("trim(get(cells, at_date))")).alias("panel_date"),
-        *[F.expr(f"try_cast(nullif(get(cells, at_{name}), '') AS double) AS {name}") for name in PANEL_COLUMNS],
-    )

@@ -28,7 +28,7 @@ def _change(level: str) -> str:
 TEMPLATES = (
     Template(
         "In which 5 crises did gold rise the most?",
-        (r"\bcris[ie]s\b", r"\b(rise|rose|gain|increase)"),
+        (r"\bcris[ie]s\b", r"\b(rise|rose|gain|increase)", r"\b(most|top|best|highest|largest)\b"),
         f"""
         SELECT * FROM (
             SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY gain_pct DESC, event_id) AS place
@@ -142,7 +142,7 @@ TEMPLATES = (
     ),
     Template(
         "What did silver return from 2020-01-01 to 2020-12-31?",
-        (r"\b(return|change)", r"\b(from|between|since|in) (19|20)\d\d\b"),
+        (r"\b(return|change)", r"\b(from|between|since|after|before|until|in) (19|20)\d\d\b"),
         f"""
         SELECT *, round((price_end / price_start - 1) * 100, 4) AS return_pct
         FROM (

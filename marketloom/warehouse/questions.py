@@ -9,7 +9,7 @@ import logging
 import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
@@ -98,8 +98,13 @@ def _asked_period(words: str) -> tuple[date, date]:
         last_day = max(date.fromisoformat(year + (rest or "-12-31")) for year, rest in named)
     except ValueError as error:
         raise Unanswerable(f"The question names an impossible date: {error}.") from None
-    if len(named) == 1 and re.search(r"\b(since|from|starting)\b", words):
-        return first_day, date.max
-    if len(named) == 1 and re.search(r"\b(until|through|up to)\b", words):
-        return EARLIEST, last_day
+    open_ended = {
+        "since|from|starting": (first_day, date.max),
+        "after": (last_day + timedelta(days=1), date.max),
+        "until|through|up to": (EARLIEST, last_day),
+        "before": (EARLIEST, first_day - timedelta(days=1)),
+    }
+    for lead_in, period in open_ended.items():
+        if len(named) == 1 and re.search(rf"\b({lead_in})( in)? {named[0][0]}", words):
+            return period
     return first_day, last_day

@@ -89,6 +89,9 @@ def test_every_example_question_reaches_its_own_query(access, template):
     ("question", "parameters"),
     [
         ("Top 2 crises by silver's gain since 2010", {"symbol": "SI=F", "places": 2, "last_day": date.max}),
+        ("Gold's return before 2020", {"last_day": date(2019, 12, 31)}),
+        ("Yearly average of gold starting in 2010", {"first_day": date(2010, 1, 1), "last_day": date.max}),
+        ("Which signals came before a surge in 2020?", {"first_day": date(2020, 1, 1)}),
         ("Return of every asset, gold too, in 2020", {"symbol": None, "last_day": date(2020, 12, 31)}),
         (
             "Platinum's change between 2021-03-04 and 2020",
@@ -107,7 +110,9 @@ def test_answers_agree_with_the_standard_analyses(spark, odd_dir, access):
     assert_same_rows(answered, analyses.price_at_negative_real_rate(spark, odd_dir))
 
 
-@pytest.mark.parametrize("question", ["Will it rain?", "What did gold return since 2020-13-45?"])
+@pytest.mark.parametrize(
+    "question", ["Will it rain?", "What did gold return since 2020-13-45?", "In which crises did gold rise least?"]
+)
 def test_a_question_that_is_not_understood_gets_no_answer(access, question):
     with pytest.raises(questions.Unanswerable):
         questions.answer(access, question)
