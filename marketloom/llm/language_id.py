@@ -137,8 +137,8 @@ def _snippet(text: str, random: np.random.Generator) -> str:
 
 def _gram_features(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     """Unit vectors of the texts' n-grams, in which all but letters count as blanks, and which texts have a letter."""
-    # Blanks before each text keep an n-gram from reaching back into the previous one.
-    flat = FlatText.of_code_points([" " * (LONGEST_GRAM - 1) + text for text in texts])
+    # Blanks after each text keep its letters out of the next one's n-grams.
+    flat = FlatText.of_code_points([text + " " * LONGEST_GRAM for text in texts])
     classes = classes_of(flat.units)
     letters = lower_case(flat.units) * (classes <= MARK)
     first_slots = owners_of(np.diff(flat.offsets)) << FEATURE_BITS
