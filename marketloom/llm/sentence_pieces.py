@@ -8,6 +8,7 @@ import codecs
 import os
 from collections.abc import Iterator
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +38,7 @@ class PieceTokenizer:
         ids = {piece.text: number for number, piece in enumerate(model.pieces) if piece.kind == NORMAL}
         self._merges = MergeTable.of(ids, {text: model.pieces[number].score for text, number in ids.items()})
         self._characters = {ord(text): number for text, number in ids.items() if len(text) == 1}
-        neighbours = {(ids[a], ids[b]) for text in ids for a, b in zip(text, text[1:], strict=False)}
+        neighbours = {(ids[a], ids[b]) for text in ids for a, b in pairwise(text)}
         self._spanned_slots = _pair_slots(*np.array(list(neighbours), dtype=np.int32).reshape(-1, 2).T)
         byte_ids = {piece.text: number for number, piece in enumerate(model.pieces) if piece.kind == BYTE}
         self._byte_ids = np.array([byte_ids[f"<0x{byte:02X}>"] for byte in range(256)], dtype=np.int32)
@@ -97,11 +98,15 @@ class PieceTokenizer:
         n_pieces, offsets = len(self._is_control), offsets_of(lengths)
         if len(ids) and not 0 <= ids.min() <= ids.max() < n_pieces:
             raise ValueError(f"The model's ids run from 0 to {n_pieces - 1}.")
-        visible = np.append(np.flatnonzero(~self._is_control[ids]), len(ids))
+        is_control = self._is_control[ids]
+        visible = np.append(np.flatnonzero(~is_control), len(ids))
         firsts = visible[np.searchsorted(visible, offsets[:-1])]
         ids[firsts[firsts < offsets[1:]]] += n_pieces
-        joined = pc.binary_join(list_array(self._surfaces.take(ids), lengths), b"")
-        return [text.decode("utf-8", "replace_each_byte") for text in joined.to_pylist()]
+        # A control piece shows nothing, but the bytes on its two sides do not make one character.
+        cuts = np.union1d(offsets, np.flatnonzero(is_control))
+        joined = pc.binary_join(list_array(self._surfaces.take(ids), np.diff(cuts)), b"")
+        parts = [part.decode("utf-8", "replace_each_byte") for part in joined.to_pylist()]
+        return ["".join(parts[start:end]) for start, end in pairwise(np.searchsorted(cuts, offsets))]
 
     def _symbols(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """One symbol per character, or per byte of a character that has no piece, and the offsets of the texts."""
