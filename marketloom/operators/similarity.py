@@ -1,19 +1,21 @@
-"""Find the highly correlated pairs among many vectors without listing all pairs.
+"""Find the highly correlated pairs among many vectors, moving compact sketches instead of the vectors.
 
-Vectors are hashed into buckets by the signs of random projections, once per band (Charikar, "Similarity
-Estimation Techniques from Rounding Algorithms", 2002). Within a bucket, one matrix product gives the exact
-correlations, and only those that reach the threshold leave the task. A bucket of more than ``tile_rows`` is
-cut into slices, and each pair of slices is a task of its own, so a crowd of look-alikes is spread over the
-cluster rather than capped. A pair counts only in the first band that brings it together.
+``correlated_pairs`` may miss a stated share of the pairs. It hashes the signs of random projections into buckets
+(Charikar, "Similarity Estimation Techniques from Rounding Algorithms", 2002), and its work is far below quadratic.
 
-The numbers of bits and bands follow from the number of vectors and the accepted miss rate. While hashing
-would cost more than it saves, there are no bits, and nothing can be missed.
+``correlated_groups`` misses none. It rounds each vector to one byte a value and keeps the length of the rounding
+error, which bounds every correlation from both sides. In hundreds of dimensions no exact partition keeps unrelated
+vectors apart, so its arithmetic is quadratic: a blocked matrix product of the sketches, spread evenly over tasks.
+
+Either way, full vectors are joined only to the pairs that the sketches leave open. ``vectors`` has a bigint ``id`` and
+a ``vector`` of doubles; all have one length and none is constant.
 """
 
 import math
 import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -22,61 +24,76 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.operators.components import connected_components
+from marketloom.operators.skew import fan_out
 from marketloom.session import cut_lineage
 
 # The task-side helpers travel with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-TILE_ROWS = 2048
-MAX_BITS = 30
+SIGN_WORDS, SIGN_BITS = 8, 512
 PROJECTION_SEED = 0
+BUCKET_SHARE_ROWS = 2048
+TILE_ROWS, ROWS_AT_ONCE = 32_768, 64
+BYTE_LEVELS = 127
+# More than single-precision arithmetic can add to the error of a dot product of unit vectors, per dimension.
+FLOAT_ERROR = 1e-6
 
 
 @dataclass(frozen=True)
 class Banding:
-    """Hash each vector ``bands`` times, to a key of ``bits`` bits."""
+    """Hash each sketch ``bands`` times by ``bits`` of its signs. A pair may differ in ``max_flips`` signs."""
 
     bits: int
     bands: int
+    max_flips: int
 
 
-def choose_banding(vector_count: int, threshold: float, miss_rate: float, tile_rows: int) -> Banding:
-    """The banding that shuffles the fewest vectors while missing a pair at most at ``miss_rate``."""
-    bit_agreement = 1 - math.acos(threshold) / math.pi
-    options = [Banding(bits=0, bands=1)]
-    if miss_rate > 0:
-        options += [
-            Banding(bits, math.ceil(math.log(miss_rate) / math.log1p(-(bit_agreement**bits))))
-            for bits in range(1, MAX_BITS + 1)
-        ]
-    return min(options, key=lambda option: option.bands * (1 + vector_count / 2**option.bits / tile_rows))
+def choose_banding(vector_count: int, threshold: float, miss_rate: float) -> Banding:
+    """Keys long enough for buckets of a few hundred, and bands enough to miss a pair at most at ``miss_rate``."""
+    bits, flip = 8 + round(math.log2(1 + vector_count / 2**16)), math.acos(threshold) / math.pi
+    flips = np.arange(SIGN_BITS + 1)
+    chances = np.array([math.comb(SIGN_BITS, n) * flip**n * (1 - flip) ** (SIGN_BITS - n) for n in flips.tolist()])
+    beyond = np.cumsum(chances[::-1])[::-1] - chances
+    max_flips, missed_in_band = int(np.argmax(beyond <= miss_rate / 2)), 1 - (1 - flips / SIGN_BITS) ** bits
+    bands = next(n for n in count(1) if (chances * missed_in_band**n)[: max_flips + 1].sum() <= miss_rate / 2)
+    return Banding(bits, bands, max_flips)
 
 
-def correlated_pairs(
-    vectors: DataFrame, threshold: float, miss_rate: float, tile_rows: int = TILE_ROWS
-) -> DataFrame:
+def correlated_pairs(vectors: DataFrame, threshold: float, miss_rate: float) -> DataFrame:
     """The pairs ``id_a < id_b`` whose Pearson ``correlation`` is at least ``threshold``.
 
-    ``vectors`` has a bigint ``id`` and a ``vector`` of doubles; all have one length and none is constant.
-    ``miss_rate`` bounds the chance that any one pair is overlooked; 0 rules that out at quadratic cost.
+    ``miss_rate`` bounds the chance that any one pair is overlooked. A crowded bucket is split over tasks.
     """
-    schema = "id_a bigint, id_b bigint, correlation double"
-    return _over_tiles(cut_lineage(vectors), threshold, miss_rate, tile_rows, _list_pairs, schema)
-
-
-def correlated_groups(
-    vectors: DataFrame, threshold: float, miss_rate: float, tile_rows: int = TILE_ROWS
-) -> DataFrame:
+    _require_shares(threshold=threshold, miss_rate=miss_rate)
+    signed = cut_lineage(vectors.mapInArrow(_add_signs, "id bigint, unit array<double>, signs array<bigint>"))
+    banding = choose_banding(signed.count(), threshold, miss_rate)
+    masks = F.from_json(F.lit(str(_band_masks(banding))), "array<array<bigint>>")
+    masked = F.transform(masks, lambda mask: F.zip_with("signs", mask, lambda a, b: a.bitwiseAND(b)))
+    buckets = F.explode(F.transform(masked, lambda key, band: F.xxhash64(band, key))).alias("bucket")
+    sides = [signed.select(buckets, "id", "signs").toDF("bucket", f"id_{side}", side) for side in "ab"]
+    flips = " + ".join(f"bit_count(a[{word}] ^ b[{word}])" for word in range(SIGN_WORDS))
+    met = fan_out(*sides, "bucket", BUCKET_SHARE_ROWS).where(f"id_a < id_b AND {flips} <= {banding.max_flips}")
+    return _verified(met.select("id_a", "id_b").distinct(), signed.select("id", "unit"), threshold)
+
+
+def correlated_groups(vectors: DataFrame, threshold: float, tile_rows: int = TILE_ROWS) -> DataFrame:
     """Per ``id``: its ``link_count`` of correlated pairs, and the lowest id chained to it as ``group_id``.
 
-    The pairs themselves are never listed. Exact copies are compared once, and a task reports one row per linked
-    vector, so a crowd of look-alikes does not yield its square in rows.
+    Exact copies are compared once. For the pairs that the bounds prove, a task reports one row per linked vector,
+    so a crowd of look-alikes does not yield its square in rows.
     """
+    _require_shares(threshold=threshold)
     vectors = cut_lineage(vectors)
-    distinct = cut_lineage(vectors.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")))
-    schema = "id bigint, root bigint, links bigint"
-    linked = cut_lineage(_over_tiles(distinct, threshold, miss_rate, tile_rows, _span_links, schema))
-    components = connected_components(linked.select("id", "root")).toDF("id", "component")
+    distinct = vectors.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+    added = "unit array<double>, levels binary, step double, error double"
+    distinct = cut_lineage(distinct.mapInArrow(_add_levels, f"{distinct.schema.toDDL()}, {added}"))
+    bounded = cut_lineage(_bound_in_tiles(distinct.drop("vector", "unit"), threshold, tile_rows))
+
+    doubtful = bounded.where("links IS NULL").selectExpr("id AS id_a", "other AS id_b")
+    confirmed = _verified(doubtful, distinct.select("id", "unit", "copies"), threshold)
+    both_ends = confirmed.selectExpr("stack(2, id_a, id_b, copies_b, id_b, id_a, copies_a) AS (id, other, links)")
+    linked = cut_lineage(bounded.dropna().unionByName(both_ends))
+    components = connected_components(linked.select("id", "other")).toDF("id", "component")
     groups = (
         distinct.join(components, "id", "left")
         .join(linked.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")
@@ -85,86 +102,103 @@ def correlated_groups(
     return vectors.join(groups, "vector").select("id", "group_id", "link_count")
 
 
-def _over_tiles(
-    vectors: DataFrame, threshold: float, miss_rate: float, tile_rows: int, report: Callable, schema: str
-) -> DataFrame:
-    if not 0 < threshold < 1 or not 0 <= miss_rate < 1:
-        raise ValueError("threshold must lie strictly between 0 and 1, and miss_rate from 0 to below 1.")
-    vector_count = vectors.count()
-    banding = choose_banding(vector_count, threshold, miss_rate, tile_rows)
-    if banding.bits:
-        hashed = vectors.mapInArrow(_hasher(banding), f"{vectors.schema.toDDL()}, keys array<int>")
-        placed = cut_lineage(hashed).select("*", F.posexplode("keys").alias("band", "bucket"))
-        sizes = placed.groupBy("band", "bucket").agg(F.ceil(F.count("*") / tile_rows).alias("slices"))
-        placed = placed.join(sizes.where("slices > 1"), ["band", "bucket"], "left").fillna(1, "slices")
-    else:
-        slices = max(math.ceil(vector_count / tile_rows), 1)
-        placed = vectors.selectExpr("*", "array(0) AS keys", "0 AS band", "0 AS bucket", f"{slices} AS slices")
-
-    tiled = (
-        placed.withColumn("slice", F.pmod(F.xxhash64("id"), "slices"))
-        .withColumn("other", F.explode(F.expr("sequence(0, slices - 1)")))
-        .withColumns({"first_slice": F.least("slice", "other"), "second_slice": F.greatest("slice", "other")})
-    )
-    return tiled.groupBy("band", "bucket", "first_slice", "second_slice").applyInArrow(
-        lambda tile: report(tile, *_compare(tile, threshold)), schema
-    )
+def _require_shares(**values: float) -> None:
+    for name, value in values.items():
+        if not 0 < value < 1:
+            raise ValueError(f"{name} must lie strictly between 0 and 1.")
+
 
+def _verified(pairs: DataFrame, units: DataFrame, threshold: float) -> DataFrame:
+    """The ``pairs`` that reach the threshold, with their exact correlation and each side's other columns."""
+    for side in "ab":
+        pairs = pairs.join(units.toDF(*[f"{name}_{side}" for name in units.columns]), f"id_{side}")
+    dot = "aggregate(zip_with(unit_a, unit_b, (a, b) -> a * b), 0D, (total, product) -> total + product)"
+    others = [name for name in pairs.columns if not name.startswith(("id_", "unit_"))]
+    exact = pairs.selectExpr("id_a", "id_b", *others, f"least({dot}, 1D) AS correlation")
+    return exact.where(F.col("correlation") >= threshold)
 
-def _hasher(banding: Banding) -> Callable:
-    bits, bands = banding.bits, banding.bands
 
-    def add_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            unit = _standardised(batch["vector"])
-            planes = np.random.default_rng(PROJECTION_SEED).standard_normal((bands, unit.shape[1], bits))
-            keys = np.stack([(unit @ band > 0) @ (1 << np.arange(bits)) for band in planes], axis=1)
-            offsets = np.arange(0, keys.size + 1, bands)
-            yield batch.append_column("keys", pa.ListArray.from_arrays(offsets, keys.astype(np.int32).ravel()))
+def _add_signs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        unit = _standardised(batch["vector"])
+        planes = np.random.default_rng(PROJECTION_SEED).standard_normal((unit.shape[1], SIGN_BITS))
+        yield pa.record_batch({"id": batch["id"], "unit": _lists(unit), "signs": _lists(_as_words(unit @ planes > 0))})
 
-    return add_keys
 
+def _band_masks(banding: Banding) -> list[list[int]]:
+    picked = np.random.default_rng(PROJECTION_SEED).integers(SIGN_BITS, size=(banding.bands, banding.bits, 1))
+    return _as_words((picked == np.arange(SIGN_BITS)).any(axis=1)).tolist()
 
-def _compare(tile: pa.Table, threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The two row numbers and the correlation of each pair that this tile is the first to bring together."""
-    rows = tile.combine_chunks().to_batches()[0]
-    slices, unit = rows["slice"].to_numpy(), _standardised(rows["vector"])
-    band, first, second = (rows[name][0].as_py() for name in ("band", "first_slice", "second_slice"))
-    left, right = np.flatnonzero(slices == first), np.flatnonzero(slices == second)
 
-    scores = unit[left] @ unit[right].T
-    close = scores >= threshold
-    at_left, at_right = np.nonzero(np.triu(close, 1) if first == second else close)
-    a, b, scores = left[at_left], right[at_right], scores[at_left, at_right]
-    for keys in _matrix(rows["keys"]).T[:band]:
-        new = keys[a] != keys[b]
-        a, b, scores = a[new], b[new], scores[new]
-    return a, b, np.minimum(scores, 1.0)
+def _as_words(bits: np.ndarray) -> np.ndarray:
+    return np.packbits(bits, axis=1).view(np.int64)
 
 
-def _list_pairs(tile: pa.Table, a: np.ndarray, b: np.ndarray, scores: np.ndarray) -> pa.Table:
-    ids = tile["id"].to_numpy()
-    return pa.table({"id_a": np.minimum(ids[a], ids[b]), "id_b": np.maximum(ids[a], ids[b]), "correlation": scores})
+def _add_levels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each unit vector as whole multiples of a ``step``, and the length of the ``error`` that this leaves."""
+    for batch in batches:
+        unit = _standardised(batch["vector"])
+        step = np.abs(unit).max(axis=1) / BYTE_LEVELS
+        levels = np.rint(unit / step[:, None]).astype(np.int8)
+        error = np.linalg.norm(unit - levels * step[:, None], axis=1) + FLOAT_ERROR * unit.shape[1]
+        added = {"unit": _lists(unit), "levels": [row.tobytes() for row in levels], "step": step, "error": error}
+        yield pa.record_batch({**dict(zip(batch.schema.names, batch.columns, strict=True)), **added})
 
 
-def _span_links(tile: pa.Table, a: np.ndarray, b: np.ndarray, _scores: np.ndarray) -> pa.Table:
-    """Each linked id with the number of copies it is linked to, and the lowest id it reaches within the tile."""
-    ids, ends = np.unique(tile["id"].to_numpy()[np.concatenate([a, b])], return_inverse=True)
-    links = np.bincount(ends, tile["copies"].to_numpy()[np.concatenate([b, a])]).astype(np.int64)
-    other_ends, roots = np.roll(ends, len(a)), np.arange(len(ids))
+def _bound_in_tiles(sketches: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
+    """Deal the sketches into slices of ``tile_rows``, and give each pair of slices to a task."""
+    slices = sketches.count() // tile_rows + 1
+    own, met = F.pmod(F.xxhash64("id"), F.lit(slices)), F.explode(F.sequence(F.lit(0), F.lit(slices - 1)))
+    return (
+        sketches.select("*", own.alias("slice"), met.alias("met"))
+        .withColumns({"first": F.least("slice", "met"), "second": F.greatest("slice", "met")})
+        .groupBy("first", "second")
+        .applyInArrow(lambda tile: _bound_tile(tile, threshold), "id bigint, other bigint, links bigint")
+    )
+
+
+def _bound_tile(tile: pa.Table, threshold: float) -> pa.Table:
+    """Each id with proven ``links``, beside an ``other`` id of its chain; and each doubtful pair, with null links.
+
+    By the Cauchy-Schwarz inequality, sketches with errors of length e and f have a dot product within
+    e + f + e * f of their unit vectors'.
+    """
+    ids, copies, step, error, slices = (tile[name].to_numpy() for name in ("id", "copies", "step", "error", "slice"))
+    levels = np.frombuffer(b"".join(tile["levels"].to_pylist()), dtype=np.int8).reshape(len(ids), -1)
+    sketch = levels * step.astype(np.float32)[:, None]
+    left, right = (np.flatnonzero(slices == tile[name][0].as_py()) for name in ("first", "second"))
+    links, roots, doubtful, opposite = np.zeros_like(copies), np.arange(len(ids)), [], sketch[right].T
+    for start in range(0, len(left), ROWS_AT_ONCE):
+        some = left[start : start + ROWS_AT_ONCE]
+        scores = sketch[some] @ opposite
+        at_left, at_right = np.nonzero(scores >= threshold - ((1 + error.max()) ** 2 - 1))
+        a, b, surplus = some[at_left], right[at_right], scores[at_left, at_right] - threshold
+        slack, counts = (1 + error[a]) * (1 + error[b]) - 1, (a < b) | (slices[a] != slices[b])
+        doubtful.append(np.stack([a, b])[:, counts & (-slack <= surplus) & (surplus < slack)])
+        a, b = a[counts & (surplus >= slack)], b[counts & (surplus >= slack)]
+        ends, other_ends = np.concatenate([a, b]), np.concatenate([b, a])
+        np.add.at(links, ends, copies[other_ends])
+        roots = _joined(roots, ends, other_ends)
+    linked = np.flatnonzero(links)
+    a, b = np.hstack([np.stack([linked, roots[linked]]), *doubtful])
+    return pa.table({"id": ids[a], "other": ids[b], "links": pa.array(links[a], mask=np.arange(len(a)) >= len(linked))})
+
+
+def _joined(roots: np.ndarray, ends: np.ndarray, other_ends: np.ndarray) -> np.ndarray:
+    """The lowest row that each row reaches once the links, given in both directions, are added."""
     while (roots[ends] != roots[other_ends]).any():
         np.minimum.at(roots, roots[ends], roots[other_ends])
         while (roots != roots[roots]).any():
             roots = roots[roots]
-    return pa.table({"id": ids, "root": ids[roots], "links": links})
+    return roots
 
 
 def _standardised(vectors: pa.ListArray) -> np.ndarray:
     """Centred rows of length 1, whose dot products are their correlations."""
-    matrix = _matrix(vectors)
+    matrix = vectors.flatten().to_numpy().reshape(len(vectors), -1)
     centred = matrix - matrix.mean(axis=1, keepdims=True)
     return centred / np.linalg.norm(centred, axis=1, keepdims=True)
 
 
-def _matrix(lists: pa.ListArray) -> np.ndarray:
-    return lists.flatten().to_numpy().reshape(len(lists), -1)
+def _lists(matrix: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.arange(0, matrix.size + 1, matrix.shape[1]), matrix.ravel())

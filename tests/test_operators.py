@@ -181,29 +181,41 @@ def test_components_of_a_long_path_a_hub_and_random_edges(spark):
     assert_rows(connected_components(table(spark, "a bigint, b bigint", edges + edges[:5])), expected)
 
 
-@pytest.mark.parametrize(("miss_rate", "tile_rows", "hashes"), [(0, 150, False), (1e-6, 6, True)])
-def test_similarity_search_finds_what_comparing_all_pairs_finds(spark, miss_rate, tile_rows, hashes):
+def pairs_at(correlations, dimensions, seed):
+    """Two vectors for each correlation, which they have exactly."""
+    noise = np.random.default_rng(seed).standard_normal((len(correlations), dimensions, 2))
+    first, across = np.linalg.qr(noise - noise.mean(axis=1, keepdims=True))[0].transpose(2, 0, 1)
+    return np.concatenate([first, correlations[:, None] * first + np.sqrt(1 - correlations**2)[:, None] * across])
+
+
+@pytest.mark.parametrize("tile_rows", [1000, 70])
+def test_similarity_search_finds_what_comparing_all_pairs_finds(spark, tile_rows):
     noise = np.random.default_rng(3).standard_normal((420, 24))
     copies, families = noise[[0] * 10 + [20] * 10], noise[20:50].repeat(3, 0) + noise[50:140] / 8
     # The two ends of this drift are linked only through its middle.
     drift = noise[140] + noise[141:160].cumsum(0) / 9
-    vectors = np.concatenate([copies, families, drift, noise[160:]])
+    on_the_edge = pairs_at(0.98 + np.array([1e-9, -1e-9] * 10), 24, seed=5)
+    vectors = np.concatenate([copies, families, drift, on_the_edge, on_the_edge[:4], noise[160:]])
     matrix, ids = np.corrcoef(vectors), range(len(vectors))
     pairs = {(a, b): matrix[a, b] for a, b in combinations(ids, 2) if matrix[a, b] >= 0.98}
-    assert bool(choose_banding(len(vectors), 0.98, miss_rate, tile_rows).bits) == hashes
 
     rows = table(spark, "id bigint, vector array<double>", enumerate(vectors.tolist()))
-    found = correlated_pairs(rows, 0.98, miss_rate, tile_rows).collect()
+    found = correlated_pairs(rows, 0.98, miss_rate=1e-6).collect()
     assert len(found) == len(pairs)
     assert {(a, b): correlation for a, b, correlation in found} == pytest.approx(pairs)
 
     links, lowest = Counter(end for pair in pairs for end in pair), components_of(ids, pairs)
-    assert_rows(correlated_groups(rows, 0.98, miss_rate, tile_rows), [(i, lowest[i], links[i]) for i in ids])
+    assert_rows(correlated_groups(rows, 0.98, tile_rows), [(i, lowest[i], links[i]) for i in ids])
+
+
+def test_pairs_just_above_the_threshold_are_missed_as_seldom_as_stated(spark):
+    rows = table(spark, "id bigint, vector array<double>", enumerate(pairs_at(np.full(2000, 0.9001), 252, 6).tolist()))
+    assert correlated_pairs(rows, 0.9, miss_rate=0.005).count() >= 1980
 
 
 def test_hashing_keeps_the_work_far_below_all_pairs():
     vectors = 10**8
-    banding = choose_banding(vectors, 0.9, 0.005, 1024)
+    banding = choose_banding(vectors, 0.9, 0.005)
     assert banding.bands / 2**banding.bits < 1e-3
 
 
