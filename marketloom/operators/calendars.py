@@ -5,13 +5,32 @@ ordered in one task and broadcast without a size check.
 """
 
 from collections.abc import Sequence
+from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketloom.functions.parsing import date_literal
 from marketloom.functions.windows import series_window
 
 
+class DateRange(NamedTuple):
+    """The days from ``first`` through ``last``; by default, all of them."""
+
+    first: date = date(1000, 1, 1)
+    last: date = date.max
+
+    def holds(self, day: str) -> Column:
+        """Whether the date in a column lies in the range."""
+        if self == ALL_DAYS:
+            return F.lit(True)
+        return F.col(day).between(date_literal(self.first), date_literal(self.last))
+
+
+ALL_DAYS = DateRange()
+
+
 def date_spine(rows: DataFrame, day: str) -> DataFrame:
     """The distinct dates in ``day``, each with its ``position`` counted from 1."""
     return rows.select(day).distinct().withColumn("position", F.row_number().over(series_window([], day)))

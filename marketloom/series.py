@@ -43,6 +43,7 @@ SILVER = "SI=F"
 DOLLAR_INDEX = "DX-Y.NYB"
 EQUITY_INDEX = "^GSPC"
 VOLATILITY_INDEX = "^VIX"
+OIL = "CL=F"
 GOLD_FUND = "GLD"
 # The symbols whose prices stand beside an asset's own in the views, and their columns there.
 PEER_COLUMNS = {

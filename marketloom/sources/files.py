@@ -1,6 +1,7 @@
 """The few small-file operations that jobs need, on whichever file system a path names."""
 
 import uuid
+from bisect import bisect_left
 
 from pyspark.sql import SparkSession
 
@@ -21,10 +22,13 @@ class SharedFiles:
         """The names in the folder that match a glob pattern, in order."""
         return [match.getPath().getName() for match in self._fs.globStatus(self._path(self._folder, pattern))]
 
-    def last_name(self, pattern: str) -> str | None:
-        """The last of ``names``, without fetching the others."""
-        matches = self._fs.globStatus(self._path(self._folder, pattern))
-        return matches[len(matches) - 1].getPath().getName() if matches else None
+    def last_number(self, name_format: str) -> int:
+        """How many files there are that are numbered from 1 without a gap. They are probed, not listed."""
+        beyond = 1
+        while self.exists(name_format.format(beyond)):
+            beyond *= 2
+        numbers = range(1, beyond)
+        return bisect_left(numbers, True, lo=beyond // 2, key=lambda n: not self.exists(name_format.format(n)))
 
     def read(self, name: str) -> str:
         """The text of one file."""

@@ -9,30 +9,50 @@ a time.
 
 import json
 import uuid
-from collections.abc import Collection, Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import asdict, dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from marketloom.schemas import conform
+from marketloom.operators.latest import keep_highest
+from marketloom.schemas import INT, columns, conform
 from marketloom.sources.files import SharedFiles
 
-PERIOD = "period"
+PERIOD, STORED_YEAR, WRITE = "period", "stored_year", "write"
+RELEASE_FILE = "{:012d}.json"
+# Folders are folded once this many have piled up of which the oldest holds at most this share of their rows.
+FOLD_AT, FOLD_SHARE = 8, 0.25
 Note = int | str | None
 
 
+@dataclass(frozen=True)
+class Layout:
+    """How a table's rows lie in its files.
+
+    They go into one subfolder for each year of the date ``by_year``, and are ``sorted_by`` some columns, so that a
+    filter on those skips most of each file. With a ``key``, a write holds one row per key, and readers get the
+    row with the highest ``version`` or else the one written last. Changing a row then costs writing just that row.
+    """
+
+    by_year: str | None = None
+    sorted_by: Sequence[str] = ()
+    key: Sequence[str] = ()
+    version: str = WRITE
+
+
 class Release:
     """The tables under ``root`` as they were last published."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root
         self._files = SharedFiles(spark, f"{root}/_releases")
-        newest = self._files.last_name("*.json")
-        self.number = int(newest.removesuffix(".json")) if newest else 0
-        self._contents = json.loads(self._files.read(newest)) if newest else {"tables": {}, "notes": {}}
+        self.number = self._files.last_number(RELEASE_FILE)
+        newest = self._files.read(RELEASE_FILE.format(self.number)) if self.number else '{"tables": {}, "notes": {}}'
+        self._contents = json.loads(newest)
 
     @property
     def table_names(self) -> list[str]:
@@ -48,8 +68,8 @@ class Release:
         return StructType.fromJson(self._entry(table)["schema"])
 
     def row_count(self, table: str) -> int:
-        """The rows appended to a table, as counted while they were written."""
-        return self._entry(table)["rows"]
+        """The rows in a table's files, as counted while they were appended."""
+        return sum(self._entry(table)["folders"].values())
 
     def mark(self, table: str, column: str) -> date | int | None:
         """The highest value appended to a marked column. A load needs no scan of the history to know it."""
@@ -63,17 +83,33 @@ class Release:
     def read(self, table: str, periods: Collection[str] | None = None) -> DataFrame:
         """A whole table, or only some ``periods`` of one that is written by period."""
         folders = [path for path in self.folders(table) if periods is None or _period_of(path) in periods]
-        return self._scan(table, folders)
+        return self._scan(table, folders).drop(STORED_YEAR)
+
+    def read_with_year(self, table: str) -> DataFrame:
+        """A table and, if it is laid out by year, its ``stored_year``. A filter on that skips whole folders."""
+        return self._scan(table, self.folders(table))
 
     def added_since(self, earlier: "Release", table: str) -> DataFrame:
-        """The rows written to a table since an earlier release."""
+        """The rows written to a table since an earlier release, which includes any that were folded since."""
         known = set(earlier.folders(table)) if table in earlier.table_names else set()
-        return self._scan(table, [path for path in self.folders(table) if path not in known])
+        return self._scan(table, [path for path in self.folders(table) if path not in known]).drop(STORED_YEAR)
 
     def _scan(self, table: str, folders: list[str]) -> DataFrame:
+        schema, layout = self.schema(table), self._layout(table)
         if not folders:
-            return conform(self.spark.range(1).drop("id"), self.schema(table)).limit(0)
-        return self.spark.read.schema(self.schema(table)).parquet(*folders)
+            return conform(self.spark.range(1).drop("id"), schema).limit(0)
+        if not layout.by_year and not layout.key:
+            return self.spark.read.schema(schema).parquet(*folders)
+        year = [STORED_YEAR] if layout.by_year else []
+        from_paths = columns(**dict.fromkeys([WRITE, *year], INT))
+        reader = self.spark.read.schema(StructType([*schema, *from_paths])).option("basePath", f"{self.root}/{table}")
+        rows = reader.parquet(*folders).select(*schema.names, *from_paths.names)
+        if layout.key and len(folders) > 1:
+            rows = keep_highest(rows, [*layout.key, *year], layout.version)
+        return rows.select(*schema.names, *year)
+
+    def _layout(self, table: str) -> Layout:
+        return Layout(**self._entry(table)["layout"])
 
     def _entry(self, table: str) -> dict:
         if table not in self._contents["tables"]:
@@ -88,42 +124,65 @@ class Draft(Release):
         super().__init__(spark, root)
         self._unchanged = json.dumps(self._contents, indent=1)
 
-    def create(self, table: str, schema: StructType, marked: Iterable[str] = ()) -> None:
+    def create(self, table: str, schema: StructType, marked: Iterable[str] = (), layout: Layout | None = None) -> None:
         """Add an empty table, unless one of that name exists. ``marked`` columns are dates or whole numbers."""
-        empty = {"schema": schema.jsonValue(), "folders": [], "rows": 0, "marks": dict.fromkeys(marked)}
+        described = {"schema": schema.jsonValue(), "layout": asdict(layout or Layout())}
+        empty = {**described, "folders": {}, "writes": 0, "marks": dict.fromkeys(marked)}
         self._contents["tables"].setdefault(table, empty)
 
     def append(self, table: str, rows: DataFrame) -> int:
         """Add ``rows``, conformed to the table's schema, and return how many there were."""
-        entry, folder, written = self._entry(table), self._new_folder(table), Observation()
+        entry, layout, written = self._entry(table), self._layout(table), Observation()
+        rows, folder = conform(rows, self.schema(table)), self._new_folder(table)
+        year = [STORED_YEAR] if layout.by_year else []
+        if layout.by_year:
+            # Rebalancing gathers a small year into one file and splits a large one over many tasks.
+            rows = rows.withColumn(STORED_YEAR, F.year(layout.by_year)).hint("rebalance", STORED_YEAR)
         highest = F.to_json(F.struct(*[F.max(name).alias(name) for name in entry["marks"]])).alias("marks")
-        observed = conform(rows, self.schema(table)).observe(written, F.count("*").alias("rows"), highest)
-        observed.write.parquet(f"{self.root}/{folder}")
+        rows = rows.observe(written, F.count("*").alias("rows"), highest)
+        if layout.sorted_by:
+            rows = rows.sortWithinPartitions(*year, *layout.sorted_by)
+        rows.write.partitionBy(*year).parquet(f"{self.root}/{folder}")
+
         seen = written.get
         if seen["rows"]:
-            entry["folders"].append(folder)
-            entry["rows"] += seen["rows"]
+            entry["folders"][folder] = seen["rows"]
+            entry["writes"] += 1
             for name, value in json.loads(seen["marks"]).items():
                 if entry["marks"][name] is None or value > entry["marks"][name]:
                     entry["marks"][name] = value
         return seen["rows"]
 
+    def fold(self, table: str) -> None:
+        """Rewrite a table's newest folders as one, if enough of like size have piled up.
+
+        Called after each append, this keeps both the number of folders and the times that a row is rewritten to
+        the logarithm of the table's size. Small appends never cause a large history to be rewritten.
+        """
+        entry = self._entry(table)
+        sizes = list(entry["folders"].values())
+        starts = (n for n in range(len(sizes) - FOLD_AT + 1) if sizes[n] <= FOLD_SHARE * sum(sizes[n:]))
+        if (start := next(starts, None)) is not None:
+            newest = self._scan(table, self.folders(table)[start:])
+            entry["folders"] = dict(list(entry["folders"].items())[:start])
+            self.append(table, newest)
+
     def replace(self, table: str, rows: DataFrame) -> int:
         """Make ``rows`` the whole table, creating it if need be. They may be computed from the table itself."""
         self.create(table, rows.schema)
         entry = self._entry(table)
-        entry.update(folders=[], rows=0, marks=dict.fromkeys(entry["marks"]))
+        entry.update(folders={}, marks=dict.fromkeys(entry["marks"]))
         return self.append(table, rows)
 
     def replace_periods(self, table: str, rows: DataFrame, period: Column) -> None:
-        """Replace each date ``period`` that occurs in ``rows``, and leave the other periods unwritten."""
+        """Replace each date ``period`` that occurs in ``rows``, uncounted, and leave the other periods unwritten."""
         self.create(table, rows.schema)
         entry, folder = self._entry(table), self._new_folder(table)
         by_period = conform(rows, self.schema(table)).withColumn(PERIOD, period)
-        # Rebalancing gathers a small period into one file and splits a large one over many tasks.
         by_period.hint("rebalance", PERIOD).write.partitionBy(PERIOD).parquet(f"{self.root}/{folder}")
         written = [f"{folder}/{name}" for name in SharedFiles(self.spark, f"{self.root}/{folder}").names(f"{PERIOD}=*")]
-        entry["folders"] = list({_period_of(path): path for path in entry["folders"] + written}.values())
+        newest = {_period_of(path): path for path in [*entry["folders"], *written]}
+        entry["folders"] = dict.fromkeys(newest.values(), 0)
 
     def set_note(self, name: str, value: Note) -> None:
         """Publish a value along with the changes."""
@@ -133,10 +192,11 @@ class Draft(Release):
         """Show all changes to readers at once. Without changes, nothing is written."""
         text = json.dumps(self._contents, indent=1)
         if text != self._unchanged:
-            self._files.publish(f"{self.number + 1:012d}.json", text)
+            self._files.publish(RELEASE_FILE.format(self.number + 1), text)
 
     def _new_folder(self, table: str) -> str:
-        return f"{table}/{self.number + 1}-{uuid.uuid4().hex}"
+        """Spark reads the parts of this path as columns. An attempt that is never published keeps its own folder."""
+        return f"{table}/{WRITE}={self._entry(table)['writes'] + 1}/attempt=a{uuid.uuid4().hex}"
 
 
 @contextmanager

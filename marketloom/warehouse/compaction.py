@@ -21,7 +21,7 @@ def compact_to_folder(daily_prices: DataFrame, folder: str) -> DataFrame:
 def compact_warehouse(warehouse: Warehouse) -> int:
     """Fold all loads of a warehouse's prices into one, without disturbing readers. Returns the rows kept."""
     with warehouse.changing() as draft:
-        kept = draft.replace("daily_prices", _compacted(draft.read("daily_prices")))
+        kept = draft.replace("daily_prices", keep_highest(draft.read("daily_prices"), PRICE_KEY, "price_id"))
         declare_prices_resolved(draft)
     return kept
 

@@ -18,7 +18,7 @@ from marketloom.functions.parsing import date_literal
 from marketloom.functions.statistics import exact_mean, mean_of_total
 from marketloom.functions.windows import series_window, trailing
 from marketloom.operators.asof import asof_lookup
-from marketloom.operators.calendars import join_by_date
+from marketloom.operators.calendars import DateRange, join_by_date
 from marketloom.schemas import LEVEL, MONEY, RATE, SPREAD
 from marketloom.series import BASE_YEAR
 from marketloom.warehouse.tables import WarehouseTables
@@ -112,10 +112,9 @@ def regime_analysis(tables: WarehouseTables, thresholds: Sequence[Decimal | floa
 def margin_history(tables: WarehouseTables, periods: Sequence[Period]) -> DataFrame:
     """Each metal's margins within each period, with a 30-row mean that starts afresh with the period."""
     frame = trailing(series_window(["symbol", "period_start", "period_end"], "record_date"), MARGIN_MEAN_ROWS)
-    base_period = date(BASE_YEAR, 1, 1), date(BASE_YEAR, 12, 31)
-    span = min(start for start, _ in periods), max(end for _, end in periods)
-    needed = " OR ".join(f"price_date BETWEEN '{start}' AND '{end}'" for start, end in (base_period, span))
-    margins = metal_margins(tables.on_dates(lambda prices: prices.where(needed)))
+    base_period = DateRange(date(BASE_YEAR, 1, 1), date(BASE_YEAR, 12, 31))
+    span = DateRange(min(start for start, _ in periods), max(end for _, end in periods))
+    margins = metal_margins(tables.within(base_period, span))
     rows = _for_each_period(margins, periods).where("record_date BETWEEN period_start AND period_end")
     return rows.select(
         "period_start",

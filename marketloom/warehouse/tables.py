@@ -1,20 +1,23 @@
 """The warehouse's tables as DataFrames, and the readings of them that every query starts from."""
 
 from collections.abc import Callable, Collection, Mapping
+from dataclasses import dataclass, replace
 from datetime import date
-from functools import cache, cached_property
+from functools import cache, cached_property, reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.etl.transform import energy_mining_from, etf_flows_from, macro_indicators_from
 from marketloom.functions.parsing import plain_label
-from marketloom.operators.calendars import join_by_date
+from marketloom.operators.calendars import DateRange, join_by_date
 from marketloom.operators.intervals import interval_join
 from marketloom.operators.latest import keep_highest
 from marketloom.operators.reshape import long_to_wide
 from marketloom.series import METAL_CATEGORY, PEER_COLUMNS
 from marketloom.sources.folder import read_input
+from marketloom.sources.published import STORED_YEAR
 
 PRICE_KEY = ("asset_id", "price_date")
 CRISIS = "crisis"
@@ -47,18 +50,20 @@ def with_coverage(market_events: DataFrame, as_of: date) -> DataFrame:
     return market_events.withColumn("covered_until", F.coalesce("event_end", F.lit(as_of)))
 
 
+@dataclass(frozen=True, eq=False)
 class WarehouseTables:
     """Tables by name, as in ``tables["assets"]``, from a stored warehouse or straight from landed files.
 
-    Queries report on every asset, or only on the one whose symbol is the ``anchor``. With ``prices_resolved``,
-    they take it on trust that ``daily_prices`` has one row per asset and date.
+    Queries report on every asset, or only on the few that are named in ``anchored``. With ``prices_resolved``,
+    they take it on trust that ``daily_prices`` has one row per asset and date. With ``stored_margins``, mining
+    margins are gold's alone, as ``energy_mining`` holds them, and no raw panel is needed.
     """
 
-    def __init__(
-        self, read: Callable[[str], DataFrame], as_of: date, anchor: str | None = None, prices_resolved: bool = False
-    ):
-        self._read, self._prices_resolved = cache(read), prices_resolved
-        self.as_of, self.anchor = as_of, anchor
+    read: Callable[[str], DataFrame]
+    as_of: date
+    anchored: tuple[str, ...] = ()
+    prices_resolved: bool = False
+    stored_margins: bool = False
 
     @classmethod
     def from_inputs(cls, read: Callable[[str], DataFrame], as_of: date) -> "WarehouseTables":
@@ -75,20 +80,31 @@ class WarehouseTables:
         """Query a folder of landed tables as a warehouse, without loading it first."""
         return cls.from_inputs(cache(lambda table: read_input(spark, data_dir, table)), as_of)
 
-    def anchored_on(self, symbol: str) -> "WarehouseTables":
-        """The same tables, reporting on one asset. Its peers and benchmarks are still found among all."""
-        return WarehouseTables(self._read, self.as_of, symbol, self._prices_resolved)
+    def anchored_on(self, *symbols: str) -> "WarehouseTables":
+        """The same tables, reporting on a few assets. Their peers and benchmarks are still found among all."""
+        return replace(self, read=self._cached_read, anchored=symbols)
 
     def on_dates(self, keep: Callable[[DataFrame], DataFrame]) -> "WarehouseTables":
         """The same tables with only the prices that ``keep`` picks by ``price_date``. The rest are never shuffled."""
+        return replace(self, read=lambda table: keep(self[table]) if table == "daily_prices" else self[table])
 
-        def read(table: str) -> DataFrame:
-            return keep(self[table]) if table == "daily_prices" else self[table]
+    def within(self, *ranges: DateRange) -> "WarehouseTables":
+        """The same tables with only the prices in any of the ranges. Of stored prices, no other year is opened."""
 
-        return WarehouseTables(read, self.as_of, self.anchor, self._prices_resolved)
+        def keep(prices: DataFrame) -> DataFrame:
+            if STORED_YEAR in prices.columns:
+                years = (F.col(STORED_YEAR).between(days.first.year, days.last.year) for days in ranges)
+                prices = prices.where(reduce(or_, years))
+            return prices.where(reduce(or_, (days.holds("price_date") for days in ranges)))
+
+        return self.on_dates(keep)
 
     def __getitem__(self, table: str) -> DataFrame:
-        return self._read(table)
+        return self._cached_read(table)
+
+    @cached_property
+    def _cached_read(self) -> Callable[[str], DataFrame]:
+        return cache(self.read)
 
     @property
     def spark(self) -> SparkSession:
@@ -98,18 +114,23 @@ class WarehouseTables:
     @cached_property
     def anchors(self) -> DataFrame:
         """The assets reported on. The list grows with the data, so Spark decides whether to broadcast it."""
-        return self["assets"] if self.anchor is None else self["assets"].where(F.col("symbol") == self.anchor)
+        return self["assets"].where(F.col("symbol").isin(*self.anchored)) if self.anchored else self["assets"]
 
     @cached_property
     def symbols(self) -> DataFrame:
         """Each anchor's id and symbol."""
         return self.anchors.select("asset_id", "symbol")
 
+    @cached_property
+    def price_rows(self) -> DataFrame:
+        """The anchors' rows of ``daily_prices``, superseded ones included."""
+        return self._rows_of(self.anchored) if self.anchored else self["daily_prices"]
+
     @cached_property
     def prices(self) -> DataFrame:
         """The current price per anchor and date."""
-        rows = self["daily_prices"] if self.anchor is None else self._rows_of([self.anchor])
-        return rows.select(*PRICE_KEY, "close_price") if self._prices_resolved else current_prices(rows)
+        rows = self.price_rows
+        return rows.select(*PRICE_KEY, "close_price") if self.prices_resolved else current_prices(rows)
 
     @cached_property
     def closes(self) -> DataFrame:
