@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from marketloom.etl.load import append_closes, asset_marks, is_after
+from marketloom.etl.load import append_closes, asset_marks, declare_marks_current, is_after, prices_after, raise_marks
 from marketloom.etl.staged import PARSED_LINES, invalid, parse_lines, valid
 from marketloom.functions.windows import series_window
 from marketloom.schemas import BIGINT, DATE, INT, columns
 from marketloom.session import cut_lineage, run_together
 from marketloom.sources.published import Draft, Release
 from marketloom.streaming.runner import Sink
-from marketloom.warehouse.storage import Warehouse
+from marketloom.streaming.state import store
+from marketloom.warehouse.storage import Warehouse, table_state
 from marketloom.warehouse.tables import PRICE_KEY, with_asset_ids
 
 PRICE_ORIGINS = columns(asset_id=BIGINT, price_date=DATE, batch_no=INT)
@@ -21,7 +22,8 @@ def load_landed_prices(lines: DataFrame, warehouse: Warehouse, interval: str | N
     """Append each valid line that is dated after its asset's latest stored date before the line's batch.
 
     Batches must land whole and in order. Invalid lines go to the table ``quarantine``, and the table
-    ``price_origins`` notes the batch that each appended price came from.
+    ``price_origins`` notes the batch that each appended price came from. The assets' latest dates are published
+    with each batch, so that the next one does not read the stored prices.
     """
     if not warehouse.current().table_names:
         warehouse.create()
@@ -33,27 +35,29 @@ def load_landed_prices(lines: DataFrame, warehouse: Warehouse, interval: str | N
             draft.spark,
             {
                 "accepted": lambda: cut_lineage(_accepted(valid(parsed), draft)),
-                "quarantined": lambda: draft.append("quarantine", invalid(parsed)),
+                "quarantined": lambda: store(draft, "quarantine", invalid(parsed)),
             },
         )
         run_together(
             draft.spark,
             {
                 "prices": lambda: append_closes(draft, found["accepted"]),
-                "origins": lambda: draft.append("price_origins", found["accepted"]),
+                "origins": lambda: store(draft, "price_origins", found["accepted"]),
+                "marks": lambda: raise_marks(draft, found["accepted"]),
             },
         )
+        declare_marks_current(draft)
 
     return Sink(warehouse.root, interval).start("price_load", parse_lines(lines), apply_batch)
 
 
 def streamed_prices(now: Release, earlier: Release) -> DataFrame:
     """The prices that the stream has appended since an earlier release, each with its batch."""
-    appended = now.added_since(earlier, "daily_prices").join(now.read("price_origins"), list(PRICE_KEY))
-    return appended.select(*PRICE_KEY, "close_price", "batch_no")
+    appended = prices_after(now, table_state(earlier, "daily_prices").last_id)
+    return appended.join(now.read("price_origins"), list(PRICE_KEY)).select(*PRICE_KEY, "close_price", "batch_no")
 
 
-def _accepted(lines: DataFrame, stored: Release) -> DataFrame:
+def _accepted(lines: DataFrame, stored: Draft) -> DataFrame:
     """The lines to append, as if the batches in this micro-batch were loaded one after another.
 
     Only the first batch that offers a date can load it, and only if no earlier batch went beyond that date.

@@ -1,15 +1,16 @@
 """Tables kept live from the quote feed.
 
 A correction may arrive any time later and must still count, so no watermark could ever let Spark forget a
-key. State that grows with every day of history therefore lives in the published tables, where a batch reads
-only the periods it touches, and not in the state store. Every update picks the highest delivery number, so
-order of arrival, batching and redelivery do not affect the result. The watchlist and the events are taken to be
-fixed; after editing them, replay the feed into a new folder.
+key. State that grows with every day of history therefore lives in keyed, published tables and not in the state
+store. A batch appends one row for each key that it moves, and reads only the stored rows that those depend on.
+Every update picks the highest delivery number, so order of arrival, batching and redelivery do not affect the result.
+The watchlist and the events are taken to be fixed; after editing them, replay the feed into a new folder.
 
 A live stream takes today's unfinished bars too, since the final ones will replace them. To replay a feed as a
 batch run would see it, pass that run's date as ``until``: bars from then on are ignored, and open events end there.
 """
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -17,25 +18,30 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketloom.analytics.funds import beside_tracked, fund_legs
-from marketloom.etl.collect import latest_closes, usable_deliveries
+from marketloom.etl.collect import QUOTE_KEY, latest_closes, usable_deliveries
 from marketloom.etl.watchlist import listed_funds
 from marketloom.functions.numeric import pct_change
 from marketloom.functions.windows import series_window, trend_signal
 from marketloom.schemas import QUOTES
 from marketloom.series import TREND_ROWS
 from marketloom.session import cut_lineage
-from marketloom.sources.published import Draft
+from marketloom.sources.published import Draft, Layout
 from marketloom.streaming.runner import Sink, state_partitions
+from marketloom.streaming.state import store, stored_rows
 from marketloom.warehouse.tables import during, with_coverage
 
+PER_DAY = Layout(by_year="quote_date", sorted_by=QUOTE_KEY, key=QUOTE_KEY)
+HIGHEST_DELIVERY_PER_DAY = replace(PER_DAY, version="quote_id")
+PER_SYMBOL = Layout(sorted_by=("symbol",), key=("symbol",))
+PER_EVENT_AND_SYMBOL = Layout(key=("event_id", "symbol"))
+
 
 def upsert_closes(feed: DataFrame, sink: Sink, until: date = date.max) -> StreamingQuery:
-    """Keep the table ``closes``: the current close per symbol and day."""
+    """Keep the table ``closes``: the current close per symbol and day. A batch reads no stored row."""
 
     def apply_batch(draft: Draft, deliveries: DataFrame) -> None:
-        draft.create("closes", QUOTES)
-        stored = draft.read("closes", sink.periods_in(deliveries, "quote_date"))
-        draft.replace_periods("closes", latest_closes(stored.unionByName(deliveries)), sink.period_of("quote_date"))
+        draft.create("closes", QUOTES, layout=HIGHEST_DELIVERY_PER_DAY)
+        store(draft, "closes", latest_closes(deliveries))
 
     return sink.start("closes", _usable_closes(feed, until), apply_batch)
 
@@ -43,20 +49,23 @@ def upsert_closes(feed: DataFrame, sink: Sink, until: date = date.max) -> Stream
 def track_fund_ratios(feed: DataFrame, watchlist: DataFrame, sink: Sink, until: date = date.max) -> StreamingQuery:
     """Keep the table ``fund_ratios``: each fund's close over the same day's close of what it tracks.
 
-    Both sides wait in the table ``fund_legs``. Pairs are rebuilt for every period that a batch touches, so
-    either side may come first, and a corrected close reaches all the funds that track it.
+    Both sides wait in the table ``fund_legs``. A pair is rebuilt whenever a batch brings either of its sides, so
+    either may come first, and a corrected close reaches all the funds that track it.
     """
     funds = cut_lineage(listed_funds(watchlist).dropna())
+    sides = funds.selectExpr("explode(array(symbol, tracks_symbol)) AS symbol", "symbol AS fund", "tracks_symbol")
 
     def apply_batch(draft: Draft, deliveries: DataFrame) -> None:
-        period, periods = sink.period_of("quote_date"), sink.periods_in(deliveries, "quote_date")
-        draft.create("fund_legs", QUOTES)
-        merged = latest_closes(draft.read("fund_legs", periods).unionByName(deliveries))
-        draft.replace_periods("fund_legs", fund_legs(merged, funds), period)
-        pairs = beside_tracked(draft.read("fund_legs", periods), funds, "inner").selectExpr(
+        draft.create("fund_legs", QUOTES, layout=HIGHEST_DELIVERY_PER_DAY)
+        arrived = cut_lineage(fund_legs(latest_closes(deliveries), funds))
+        store(draft, "fund_legs", arrived)
+        moved = cut_lineage(arrived.join(sides, "symbol").select("fund", "tracks_symbol", "quote_date"))
+        needed = moved.selectExpr("explode(array(fund, tracks_symbol)) AS symbol", "quote_date")
+        pairs = beside_tracked(stored_rows(draft, "fund_legs", needed), funds, "inner").selectExpr(
             "symbol", "quote_date", "tracks_symbol", "close_price AS fund_close", "tracked_close", "ratio"
         )
-        draft.replace_periods("fund_ratios", pairs, period)
+        draft.create("fund_ratios", pairs.schema, layout=PER_DAY)
+        store(draft, "fund_ratios", pairs.join(moved.withColumnRenamed("fund", "symbol"), list(QUOTE_KEY), "left_semi"))
 
     return sink.start("fund_ratios", _usable_closes(feed, until), apply_batch)
 
@@ -64,16 +73,25 @@ def track_fund_ratios(feed: DataFrame, watchlist: DataFrame, sink: Sink, until:
 def track_latest_figures(feed: DataFrame, sink: Sink, until: date = date.max) -> StreamingQuery:
     """Keep the table ``latest_figures``: each symbol's newest close, daily change and trend signal.
 
-    Dates are never withdrawn, so one that has left a symbol's newest 20 cannot return. Those 20 closes, in
-    the table ``recent_closes``, are all the state there is.
+    Dates are never withdrawn, so one that has left a symbol's newest 20 cannot return. Those 20 closes, as one row
+    of the table ``recent_closes``, are all the state that a symbol has.
     """
     age = F.row_number().over(series_window(["symbol"], F.desc("quote_date")))
+    listed = F.collect_list(F.struct("age", "quote_date", "close_price", "quote_id")).alias("closes")
 
     def apply_batch(draft: Draft, deliveries: DataFrame) -> None:
-        draft.create("recent_closes", deliveries.withColumn("age", age).schema)
-        merged = latest_closes(draft.read("recent_closes").drop("age").unionByName(deliveries))
-        draft.replace("recent_closes", merged.withColumn("age", age).where(F.col("age") <= TREND_ROWS))
-        draft.replace("latest_figures", _figures(draft.read("recent_closes")))
+        def newest(closes: DataFrame) -> DataFrame:
+            kept = latest_closes(closes).withColumn("age", age).where(F.col("age") <= TREND_ROWS)
+            return cut_lineage(kept.groupBy("symbol").agg(listed))
+
+        arrived = newest(deliveries)
+        draft.create("recent_closes", arrived.schema, layout=PER_SYMBOL)
+        known = arrived.unionByName(stored_rows(draft, "recent_closes", arrived.select("symbol")))
+        recent = newest(known.select("symbol", F.inline("closes")))
+        figures = _figures(recent.select("symbol", F.inline("closes")))
+        draft.create("latest_figures", figures.schema, layout=PER_SYMBOL)
+        store(draft, "recent_closes", recent)
+        store(draft, "latest_figures", figures)
 
     return sink.start("latest_figures", _usable_closes(feed, until), apply_batch)
 
@@ -84,15 +102,14 @@ def track_event_returns(
     """Keep the table ``event_returns``: each symbol's running return in each market event.
 
     The two ends of an event are all that matter, so this is a streaming aggregate with one row of state per
-    event and symbol. The table is stored by ``event_start``, so a batch rewrites only the events that it moves.
-    The table ``moved_returns`` holds just the rows that the latest batch touched. ``stores`` is the number of
-    state stores, which is fixed at the first start.
+    event and symbol, of which a batch stores those that it touches. ``stores`` is the number of state stores, which
+    is fixed at the first start.
     """
     opening = F.min(F.struct("quote_date", -F.col("quote_id"), "close_price"))
     closing = F.max(F.struct("quote_date", "quote_id", "close_price"))
     returns = (
         during(_usable_closes(feed, until), with_coverage(events, until), "quote_date")
-        .groupBy("event_id", "symbol", "event_start")
+        .groupBy("event_id", "symbol")
         .agg(
             opening["quote_date"].alias("first_date"),
             closing["quote_date"].alias("last_date"),
@@ -103,12 +120,8 @@ def track_event_returns(
     )
 
     def apply_batch(draft: Draft, batch: DataFrame) -> None:
-        draft.create("event_returns", batch.schema)
-        draft.replace("moved_returns", batch)
-        moved = draft.read("moved_returns")
-        stored = draft.read("event_returns", sink.periods_in(moved, "event_start"))
-        merged = stored.join(moved, ["event_id", "symbol"], "left_anti").unionByName(moved)
-        draft.replace_periods("event_returns", merged, sink.period_of("event_start"))
+        draft.create("event_returns", batch.schema, layout=PER_EVENT_AND_SYMBOL)
+        store(draft, "event_returns", batch)
 
     with state_partitions(feed.sparkSession, stores):
         return sink.start("event_returns", returns, apply_batch, mode="update")

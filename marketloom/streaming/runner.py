@@ -50,8 +50,8 @@ class Sink:
     """Where a stream publishes its tables, and how often.
 
     Without an ``interval``, such as ``"1 minute"``, a stream works through the waiting files and stops.
-    Tables keyed by date are stored by ``period``, one of ``PERIODS``, and a batch rewrites only the periods that
-    it touches. Choose a shorter period for a busier feed, and keep it.
+    The feed monitor stores what it has seen by ``period``, one of ``PERIODS``, and a batch rewrites the periods
+    that it touches. Choose a shorter period for a busier feed, and keep it.
     """
 
     root: str
