@@ -9,11 +9,13 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketloom.etl.collect import current_quotes, save_raw_panel
 from marketloom.etl.load import load_staging_tables
 from marketloom.etl.transform import closes_from_quotes, panel_facts
 from marketloom.etl.watchlist import core_watchlist
+from marketloom.operators.latest import only_keys
 from marketloom.series import HISTORY_START, PRICED_CATEGORIES
 from marketloom.session import run_together
 from marketloom.sources.folder import read_input
@@ -64,16 +66,24 @@ def run_daily(
         with _step("collect"):
             raw_panel = save_raw_panel(feeds.quote_feed, feeds.macro_feed, run_date, folder)
         with _step("transform"):
-            since = table_state(warehouse.current(), "daily_prices").last_date or HISTORY_START
-            staged = _stage(current_quotes(feeds.quote_feed, run_date, since), raw_panel, folder)
+            staged = _stage(_loadable_quotes(feeds, warehouse.current(), run_date), raw_panel, folder)
 
     with _step("load"):
         tables = {table: staged.read(table) for table in (*FACT_TABLES, "house_panel")}
         load_staging_tables(warehouse, feeds.watchlist, tables, PRICED_CATEGORIES, on_written)
 
 
+def _loadable_quotes(feeds: Feeds, stored: Release, run_date: date) -> DataFrame:
+    """The quotes from the last stored date on, of the symbols that are listed or registered in a priced category."""
+    listed = feeds.watchlist.select("symbol", "category")
+    if "assets" in stored.table_names:
+        listed = listed.union(stored.read("assets").select("symbol", "category"))
+    quotes = current_quotes(feeds.quote_feed, run_date, table_state(stored, "daily_prices").last_date or HISTORY_START)
+    return only_keys(quotes, listed.where(F.col("category").isin(*PRICED_CATEGORIES)), "symbol")
+
+
 def _stage(quotes: DataFrame, raw_panel: DataFrame, folder: str) -> Release:
-    """Publish the staging tables together. Prices cover every quoted symbol, not only the panel's ten."""
+    """Publish the staging tables together. Prices cover every priced symbol, not only the panel's ten."""
     tables = {"daily_prices": closes_from_quotes(quotes), **panel_facts(raw_panel), "house_panel": raw_panel}
     with publishing(quotes.sparkSession, folder) as draft:
         counts = run_together(draft.spark, {table: partial(draft.replace, table, tables[table]) for table in tables})
