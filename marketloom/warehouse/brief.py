@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from marketloom.functions.text import escape_html, money_text, or_not_available, percent_text
 from marketloom.functions.windows import series_window
+from marketloom.operators.latest import keep_highest
 from marketloom.sources.folder import save_table
-from marketloom.warehouse.tables import WarehouseTables
+from marketloom.warehouse.tables import PRICE_KEY, WarehouseTables
 
 DATE_FORMAT = "EEE, MMM dd yyyy"
 MESSAGE = """<b>Morning brief: %s</b> %s
@@ -36,7 +37,7 @@ def brief_figures(tables: WarehouseTables) -> DataFrame:
     signal = F.when(F.col("mining_bull_signal") == 1, "BULL").otherwise("BEAR").alias("mining_signal")
     mining = _newest(tables["energy_mining"], "record_date", "gold_mining_margin", signal)
     return (
-        tables.symbols.join(_newest_prices(tables.prices), "asset_id", "left")
+        tables.symbols.join(newest_prices(tables), "asset_id", "left")
         .withColumns({"macro": macro, "mining": mining, "active_events": _active_event_names(tables)})
         .select("symbol", "price_date", "close_price", "change_pct", "macro.*", "mining.*", "active_events")
     )
@@ -76,12 +77,16 @@ def save_messages(figures: DataFrame, as_of: date, folder: str) -> DataFrame:
     return save_table(render_messages(figures, as_of), folder, f"outbox/as_of={as_of}")
 
 
-def _newest_prices(prices: DataFrame) -> DataFrame:
-    """Spark applies the rank limit before the shuffle too, so only two rows per asset leave each task."""
-    age = F.row_number().over(series_window(["asset_id"], F.desc("price_date")))
+def newest_prices(tables: WarehouseTables) -> DataFrame:
+    """Each asset's newest close, and its change from the one before.
+
+    The rank limit is put on the stored rows themselves, where Spark applies it before the shuffle too. So only the
+    rows of two dates per asset leave each task, and repeats are resolved among those.
+    """
+    age = F.dense_rank().over(series_window(["asset_id"], F.desc("price_date")))
+    recent = tables.price_rows.select(*PRICE_KEY, "close_price", "price_id", age.alias("age")).where("age <= 2")
     newest = (
-        prices.withColumn("age", age)
-        .where("age <= 2")
+        keep_highest(recent, PRICE_KEY, "price_id")
         .groupBy("asset_id")
         .agg(
             F.max("price_date").alias("price_date"),
@@ -90,7 +95,7 @@ def _newest_prices(prices: DataFrame) -> DataFrame:
         )
     )
     change = (F.col("close_price") - F.col("previous")).cast("double")
-    return newest.withColumn("change_pct", F.try_divide(change, "previous") * 100)
+    return newest.withColumn("change_pct", F.try_divide(change, "previous") * 100).drop("previous")
 
 
 def _newest(table: DataFrame, day: str, *readings: Column | str) -> Column:

@@ -1,16 +1,19 @@
 """Properties of the physical plans that decide whether a job still works on a thousand times the data."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from marketloom.analytics.prices import period_stats
+from marketloom.operators.calendars import DateRange
 from marketloom.operators.skew import totals_to_join_back
-from marketloom.plans import analyses, audits, collection, panels, serving, tables_in
+from marketloom.plans import analyses, audits, collection, panels, serving, tables_in, warehouse_from
 from marketloom.plans.catalog import JOBS
-from marketloom.warehouse.routines import answer_period_requests
-from tests.builders import plan_of
+from marketloom.warehouse.brief import newest_prices
+from marketloom.warehouse.routines import answer_period_requests, margin_history
+from tests.builders import RUN_DATE, assert_same_rows, plan_of
 
 QUERIES = sorted(
     name for name, job in JOBS.items() if job.__module__ in {m.__name__ for m in (analyses, audits, serving)}
@@ -85,6 +88,22 @@ def test_rankings_are_cut_before_the_shuffle(session, odd_dir):
     assert re.search(r"WindowGroupLimit .* 5, Partial", plan_of(analyses.daily_top_movers(session, odd_dir)))
 
 
+def test_the_brief_cuts_the_history_to_two_dates_before_any_shuffle(session, odd_dir):
+    _, *below = re.split(r"\bExchange ", plan_of(newest_prices(tables_in(session, odd_dir))))
+    assert len(below) == 1 and re.search(r"WindowGroupLimit .* 2, Partial", below[0])
+
+
+def test_a_date_range_opens_only_its_years_of_a_stored_warehouse(session, odd_dir, tmp_path):
+    tables = warehouse_from(session, odd_dir, str(tmp_path), "assets", "daily_prices", "house_panel").tables(RUN_DATE)
+    days = DateRange(date(2020, 3, 1), date(2021, 2, 1))
+    assert re.search(r"PartitionFilters: .*stored_year >= 2020", plan_of(margin_history(tables, [days])))
+    # Deliberately corrupted for the test: a read of any other year would fail.
+    for path in tmp_path.glob("daily_prices/**/*.parquet"):
+        if path.parent.name not in ("stored_year=2020", "stored_year=2021"):
+            path.write_text("not to be opened")
+    assert_same_rows(tables.within(days).prices, tables_in(session, odd_dir).prices.where(days.holds("price_date")))
+
+
 @pytest.fixture
 def crowded_session(session):
     """A session in which no table is small enough to broadcast, and a few kilobytes count as a large partition."""
