@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketloom.analytics.returns import panel_levels
+from marketloom.analytics.returns import asset_history, panel_levels
 from marketloom.functions.numeric import exact_pct_change, pct_change, rounded
 from marketloom.functions.parsing import plain_label
 from marketloom.functions.windows import series_window, so_far
@@ -11,8 +11,6 @@ from marketloom.schemas import PERCENT, SPREAD
 from marketloom.warehouse.tables import WarehouseTables, during
 
 BENCHMARKS = {"sp500": "sp500", "oil": "wti_oil"}
-# A close from longer before an event than this is too stale to be its starting level.
-LEAD_IN_DAYS = 10
 
 
 def event_moves(closes: DataFrame, events: DataFrame) -> DataFrame:
@@ -75,25 +73,32 @@ def drawdowns(closes: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
-def recoveries(tables: WarehouseTables, event_type: str, within_days: int) -> DataFrame:
+def recoveries(tables: WarehouseTables, event_type: str) -> DataFrame:
     """Per ended event and asset that it left lower, the first later day on which the asset was back at its level.
 
-    ``recovered_on`` is null if that did not happen ``within_days`` of the event's end.
+    The level is the last close before the event, however old, and all later history is searched. So a null
+    ``recovered_on`` means that the asset has not recovered yet.
     """
-    ended = tables.events(event_type).where("event_end IS NOT NULL")
-    watched = ended.withColumn("began", F.col("event_start")).withColumns(
-        {"event_start": F.date_sub("began", LEAD_IN_DAYS), "covered_until": F.date_add("event_end", within_days)}
+    closes, ended = tables.closes.repartition("asset_id"), tables.events(event_type).where("event_end IS NOT NULL")
+    previous = F.lag(F.struct("price_date", "close_price")).over(asset_history())
+    falls = (
+        during(closes.withColumn("previous", previous), ended, "price_date")
+        .groupBy("event_id", "asset_id", "event_end")
+        .agg(
+            F.min_by("previous.price_date", "price_date").alias("date_before"),
+            F.min_by("previous.close_price", "price_date").alias("close_before"),
+            F.max_by("close_price", "price_date").alias("close_at_end"),
+        )
+        .where("close_at_end < close_before")
     )
-    day, episode = F.col("price_date"), Window.partitionBy("event_id", "asset_id")
-    stretches = {"close_before": day < F.col("began"), "close_at_end": day.between(F.col("began"), F.col("event_end"))}
-    last_closes = {name: F.max_by("close_price", F.when(days, day)).over(episode) for name, days in stretches.items()}
-    recovered_on = F.min(F.when((day > F.col("event_end")) & (F.col("close_price") >= F.col("close_before")), day))
+    later = closes.selectExpr("asset_id AS later_asset", "price_date", "close_price")
+    is_back = F.expr("later_asset = asset_id AND price_date > event_end AND close_price >= close_before")
     return (
-        _covered(tables.closes_during(watched), watched)
-        .withColumns(last_closes)
-        .where("close_at_end < close_before")
-        .groupBy("event_id", "asset_id", *last_closes)
-        .agg(recovered_on.alias("recovered_on"), F.datediff(recovered_on, F.max("event_end")).alias("recovery_days"))
+        falls.join(later, is_back, "left")
+        .groupBy(falls.columns)
+        .agg(F.min("price_date").alias("recovered_on"))
+        .withColumn("recovery_days", F.datediff("recovered_on", "event_end"))
+        .drop("event_end")
     )
 
 

@@ -166,9 +166,9 @@ def event_drawdowns(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE)
     return events.drawdowns(tables.closes_during(tables.events()), tables.events())
 
 
-def event_recoveries(spark: SparkSession, data_dir: str, event_type: str = CRISIS, within_days: int = 365) -> DataFrame:
+def event_recoveries(spark: SparkSession, data_dir: str, event_type: str = CRISIS) -> DataFrame:
     """Measure how long each asset that a crisis left lower took to regain its earlier price."""
-    return events.recoveries(tables_in(spark, data_dir), event_type, within_days)
+    return events.recoveries(tables_in(spark, data_dir), event_type)
 
 
 def event_label_agreement(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:

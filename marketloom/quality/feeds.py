@@ -87,13 +87,24 @@ def revisions(deliveries: DataFrame, stretch_size: int = DELIVERIES_PER_STRETCH)
 def spikes(quotes: DataFrame, factor: float = 10, rows: int = MONTH_ROWS, min_rows: int = 5) -> DataFrame:
     """The closes that are off by more than ``factor`` from the median of their symbol's last ``rows`` closes.
 
-    A close in the wrong unit is a well-formed number, so nothing else stops it on its way to the warehouse.
+    A close in the wrong unit is a well-formed number, so nothing else stops it on its way to the warehouse. While a
+    symbol has fewer than ``min_rows`` closes, each is held against the others of its first ``rows`` instead. Against
+    a median of zero, any other close is a spike, with a null ``ratio``. Only a symbol's sole close is not judged.
     """
     medians = with_rolling_median(quotes, "close_price", ["symbol"], "quote_date", rows, min_rows)
-    compared = medians.selectExpr(
-        *QUOTES.names, "rolling_median AS usual_close", "try_divide(close_price, rolling_median) AS ratio"
+    number = F.row_number().over(series_window(["symbol"], "quote_date"))
+    opening = quotes.withColumn("number", number).where(F.col("number") <= rows)
+    early = (
+        opening.where(F.col("number") < min_rows)
+        .join(opening.selectExpr("symbol", "number AS other", "close_price AS other_close"), "symbol")
+        .where("other != number")
+        .groupBy(QUOTES.names)
+        .agg(F.median("other_close").alias("usual_close"))
     )
-    return compared.where(~F.col("ratio").between(1 / factor, factor))
+    compared = early.union(medians.select(*QUOTES.names, "rolling_median"))
+    leaves_zero = F.expr("usual_close = 0 AND close_price != 0")
+    ratio = F.try_divide("close_price", "usual_close")
+    return compared.withColumn("ratio", ratio).where(~ratio.between(1 / factor, factor) | leaves_zero)
 
 
 def release_delays(macro_feed: DataFrame) -> DataFrame:

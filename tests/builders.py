@@ -11,16 +11,18 @@ from io import StringIO
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DecimalType, StructType
 
 from marketloom import schemas
 from marketloom.sources.folder import INPUT_SCHEMAS
 from marketloom.warehouse.storage import TABLES
-from marketloom.warehouse.tables import WarehouseTables
+from marketloom.warehouse.tables import WarehouseTables, with_coverage
 
 SCHEMAS = INPUT_SCHEMAS | TABLES
 RUN_DATE = date(2024, 12, 31)
+CLOSES = "asset_id bigint, price_date date, close_price decimal(15,4)"
 
 Rows = Iterable[Sequence | Mapping]
 
@@ -69,6 +71,29 @@ def tables_of(spark: SparkSession, as_of: date = RUN_DATE, **rows: Rows) -> Ware
     return WarehouseTables(lambda name: table(spark, name, rows.get(name, ())), as_of)
 
 
+def closes_of(spark: SparkSession, *histories: Sequence) -> DataFrame:
+    """Assets 1, 2, ... with their closes on days 1, 2, ...; None leaves a day out."""
+    cells = [(asset, day(n), close) for asset, *history in numbered(histories) for n, close in enumerate(history, 1)]
+    return table(spark, CLOSES, [cell for cell in cells if cell[2] is not None])
+
+
+def quotes_of(spark: SparkSession, **histories: Sequence) -> DataFrame:
+    """Symbols with their quotes on days 1, 2, ...; None leaves a day out."""
+    cells = [(symbol, day(n), close) for symbol, history in histories.items() for n, close in enumerate(history, 1)]
+    return table(spark, schemas.QUOTES, [cell for cell in cells if cell[2] is not None])
+
+
+def events_of(spark: SparkSession, *spans: tuple[int, int]) -> DataFrame:
+    """Events 1, 2, ... from their first and last days."""
+    rows = numbered((day(first), day(last)) for first, last in spans)
+    return with_coverage(table(spark, "market_events", rows), RUN_DATE)
+
+
+def to_places(rows: DataFrame, places: int = 6) -> DataFrame:
+    """The rows with their doubles rounded."""
+    return rows.withColumns({name: F.round(name, places) for name, kind in rows.dtypes if kind == "double"})
+
+
 def assert_rows(result: DataFrame, expected: Iterable[Sequence]) -> None:
     """The result has exactly these rows, in any order. Its decimals are read as floats."""
     actual = [tuple(float(cell) if isinstance(cell, Decimal) else cell for cell in row) for row in result.collect()]
