@@ -52,12 +52,14 @@ def gold_hedges(tables: WarehouseTables, min_pairs: int = 20) -> DataFrame:
     )
 
 
-def regime_portfolios(tables: WarehouseTables, min_returns: int = 60) -> DataFrame:
+def regime_portfolios(tables: WarehouseTables, prior_returns: int = 60) -> DataFrame:
     """Per macro regime, the long-only, fully invested portfolio of least variance over all assets.
 
     A regime is a mix of a low or high policy rate and a negative or other real rate. Risk follows a
     single-index model: an asset's return is its beta times the equal-weighted market's, plus noise of its
-    own. An asset with fewer than ``min_returns`` in a regime, or whose price never moved, gets no weight.
+    own. Every asset with a return takes part. Its beta and own variance are shrunk towards the regime's means,
+    which count as ``prior_returns`` returns, so a short history cannot pass for a safe one. A price that never
+    moved says nothing of risk, and gets just those means.
     """
     rates = tables.macro_by_price_date.dropna(subset=["fed_rate", "real_rate_calc"])
     policy = f"if(fed_rate < {LOW_FED_RATE}, 'low_fed', 'high_fed')"
@@ -69,7 +71,6 @@ def regime_portfolios(tables: WarehouseTables, min_returns: int = 60) -> DataFra
         .withColumn("market_variance", F.expr("var_pop(market) OVER (PARTITION BY regime)"))
     )
     own_share = F.greatest(1 - F.regr_r2("change", "market"), F.lit(MIN_OWN_VARIANCE_SHARE))
-    eligible = (F.count("*") >= min_returns) & varies("change", FLOAT_NOISE)
     exposures = (
         join_by_date(returns, market, "price_date")
         .groupBy("regime", "asset_id")
@@ -78,12 +79,13 @@ def regime_portfolios(tables: WarehouseTables, min_returns: int = 60) -> DataFra
             F.avg("change").alias("mean_return"),
             F.stddev_pop("change").alias("volatility"),
             F.zeroifnull(F.regr_slope("change", "market")).alias("beta"),
-            F.when(eligible, F.var_pop("change") * own_share).alias("own_variance"),
+            (F.var_pop("change") * own_share).alias("own_variance"),
+            F.when(varies("change", FLOAT_NOISE), F.count("*")).otherwise(0).alias("evidence"),
             F.max("market_variance").alias("market_variance"),
         )
     )
     # The symbols are joined after the cut, so that both readings of the returns share one shuffle.
-    weights = least_variance_weights(cut_lineage(exposures).join(tables.symbols, "asset_id"))
+    weights = least_variance_weights(_shrunk(cut_lineage(exposures), prior_returns).join(tables.symbols, "asset_id"))
     return weights.select("regime", "asset_id", "symbol", "return_count", "mean_return", "volatility", "beta", "weight")
 
 
@@ -112,6 +114,19 @@ def least_variance_weights(exposures: DataFrame) -> DataFrame:
         cutoffs, held = {row.regime: row.pull / (1 + row.stiffness) for row in regimes}, now_held
 
 
+def _shrunk(exposures: DataFrame, prior_returns: int) -> DataFrame:
+    """Blend each estimate with its regime's mean, by its ``evidence``. Where no price moved at all, the means are 1."""
+    estimates, evidence = ("beta", "own_variance"), F.col("evidence")
+    means = [F.expr(f"nvl(try_divide(sum(evidence * {name}), sum(evidence)), 1) AS {name}") for name in estimates]
+    regimes = exposures.groupBy("regime").agg(*means).collect()
+
+    def blended(name: str) -> Column:
+        prior = _by_regime({row.regime: row[name] for row in regimes})
+        return prior + (F.col(name) - prior) * F.zeroifnull(F.try_divide(evidence, evidence + prior_returns))
+
+    return exposures.withColumns({name: blended(name) for name in estimates})
+
+
 def _holding(cutoffs: Mapping[str, float]) -> Column:
     return F.greatest(1 - F.col("beta") * _by_regime(cutoffs), F.lit(0.0)) / F.col("own_variance")
 

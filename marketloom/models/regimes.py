@@ -13,7 +13,7 @@ from marketloom.session import cut_lineage
 from marketloom.sources.files import SharedFiles
 
 FEATURES = ("fed_rate", "real_rate_calc", "inflation_yoy", "yield_curve_10y2y")
-MODEL_FILE = "regime_model.json"
+MODEL_FILE = "regime_model-{:06d}.json"
 SEEDS = range(10)
 
 
@@ -38,13 +38,15 @@ class RegimeModel:
         return F.expr(f"int(array_position(array({distances}), array_min(array({distances})))) - 1")
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Write the model into a folder that does not hold one yet."""
-        SharedFiles(spark, folder).publish(MODEL_FILE, json.dumps(asdict(self), indent=1))
+        """Write the model into a folder, beside any earlier ones."""
+        files = SharedFiles(spark, folder)
+        files.publish(MODEL_FILE.format(files.last_number(MODEL_FILE) + 1), json.dumps(asdict(self), indent=1))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "RegimeModel":
-        """Read a saved model."""
-        return cls(**json.loads(SharedFiles(spark, folder).read(MODEL_FILE)))
+        """Read the model that was saved last."""
+        files = SharedFiles(spark, folder)
+        return cls(**json.loads(files.read(MODEL_FILE.format(files.last_number(MODEL_FILE)))))
 
 
 def learn_regimes(macro: DataFrame, keys: tuple[str, ...], folder: str, regimes: int = 4) -> DataFrame:

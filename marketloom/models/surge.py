@@ -13,11 +13,13 @@ from marketloom.functions.numeric import signal
 from marketloom.functions.windows import series_window, so_far, trailing
 from marketloom.operators.calendars import join_by_date
 from marketloom.series import MONTH_ROWS, QUARTER_ROWS
+from marketloom.sources.files import SharedFiles
 from marketloom.sources.folder import save_table
 from marketloom.warehouse.tables import WarehouseTables
 
 log = logging.getLogger(__name__)
 
+MODEL_FOLDER = "model-{:06d}"
 PRICE_INPUTS = ("recent_volatility", "lasting_volatility", "month_momentum", "quarter_momentum")
 # Each macro input, with the ordinary level in percent that stands in where it is unknown.
 MACRO_INPUTS = {"fed_rate": 2, "real_rate_calc": 1, "yield_curve_10y2y": 1, "inflation_yoy": 2, "unemployment": 5}
@@ -97,9 +99,11 @@ def area_under_roc(scores: DataFrame) -> float | None:
 def backtest(tables: WarehouseTables, cutoff: date, folder: str) -> DataFrame:
     """Train on outcomes known before ``cutoff``, then score the examples from it on and log the quality.
 
-    The examples, the model and the scores are all kept in ``folder``.
+    The examples, the model and the scores are all kept in ``folder``. A rerun replaces the examples and the scores,
+    and saves its model under the next number.
     """
-    examples, model_path = save_table(surge_examples(tables), folder, "examples"), f"{folder}/model"
+    examples = save_table(surge_examples(tables), folder, "examples")
+    model_path = f"{folder}/{MODEL_FOLDER.format(SharedFiles(tables.spark, folder).last_number(MODEL_FOLDER) + 1)}"
     train(examples.where(F.col("outcome_date") < cutoff), model_path)
     scores = save_table(score(examples.where(F.col("price_date") >= cutoff), model_path), folder, "scores")
     log.info("Held-out area under the ROC curve from %s on: %s", cutoff, area_under_roc(scores))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from marketloom.models import portfolios, regimes, surge
 from marketloom.plans import modelling, tables_in
 from marketloom.warehouse.tables import WarehouseTables
-from tests.builders import assert_same_rows, day, in_order, table
+from tests.builders import assert_same_rows, day, in_order, numbered, table, tables_of
 from tests.comparison import assert_matches_sql
 
 HELD_OUT_OUTCOMES = """
@@ -87,8 +87,26 @@ def test_no_shift_of_weight_lowers_a_portfolio_s_variance(spark):
         assert marginal_risk[weights > 0] == pytest.approx(marginal_risk.min())
 
 
-def test_each_regime_is_fully_invested_in_assets_that_move(spark, odd_dir):
-    weights = modelling.regime_portfolio_weights(spark, odd_dir).toArrow().to_pandas()
-    held = weights[weights.weight > 0]
-    assert held.groupby("regime").weight.sum().tolist() == pytest.approx([1] * held.regime.nunique())
-    assert held.regime.nunique() > 1 and held.return_count.min() >= 60 and "FLAT" not in set(held.symbol)
+def test_each_regime_is_fully_invested(spark, odd_dir):
+    totals = modelling.regime_portfolio_weights(spark, odd_dir).groupBy("regime").sum("weight").collect()
+    assert len(totals) > 1 and [total for _, total in totals] == pytest.approx([1] * len(totals))
+
+
+def test_short_and_flat_histories_get_weight_without_passing_for_safe(spark):
+    draw = np.random.default_rng(6)
+    histories = [(100 * np.exp(draw.normal(0, 0.01, days).cumsum())).round(4) for days in [200] * 6 + [31, 2]]
+    cells = [(asset, day(n), close) for asset, row in enumerate([*histories, [5] * 200]) for n, close in enumerate(row)]
+    macro = [{"indicator_date": day(n), "fed_rate": 1, "real_rate_calc": 1} for n in range(200)]
+    assets = [(asset, f"A{asset}") for asset in range(9)]
+    found = portfolios.regime_portfolios(
+        tables_of(spark, assets=assets, daily_prices=numbered(cells), macro_indicators=macro)
+    )
+    assert in_order(found, "return_count", "asset_id")[6:] == [30, 1, 199]
+    assert all(0.03 < weight < 0.2 for weight in in_order(found, "weight", "asset_id"))
+
+
+@pytest.mark.parametrize("job", [modelling.macro_regime_clusters, modelling.surge_classifier])
+def test_a_model_job_can_be_run_again_into_its_folder(spark, empty_dir, odd_dir, tmp_path, job):
+    assert job(spark, empty_dir, out_dir=str(tmp_path)).isEmpty()
+    assert not job(spark, odd_dir, out_dir=str(tmp_path)).isEmpty()
+    assert len(list(tmp_path.glob("[!.]*odel-00000[12]*"))) == 2
