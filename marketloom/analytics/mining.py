@@ -10,9 +10,9 @@ from marketloom.etl.features import bull_signal, clean_panel, mining_margin, wit
 from marketloom.functions.numeric import exact_pct_change
 from marketloom.functions.statistics import exact_mean, pearson
 from marketloom.functions.windows import series_window, so_far, year_mean
-from marketloom.operators.calendars import join_by_date
+from marketloom.operators.calendars import ALL_DAYS, DateRange, join_by_date
 from marketloom.schemas import DATE, LEVEL, MONEY, PRICE, SIGNAL, TEXT, columns, conform
-from marketloom.series import BASE_YEAR, COMMODITY_SERIES
+from marketloom.series import BASE_YEAR, COMMODITY_SERIES, GOLD
 from marketloom.warehouse.tables import CRISIS, WarehouseTables, during
 
 BAND_WIDTH = Decimal("0.25")
@@ -35,6 +35,8 @@ def metal_margins(tables: WarehouseTables, base_year: int = BASE_YEAR) -> DataFr
 
     The rows come out partitioned by symbol, so analyses per metal need no further shuffle.
     """
+    if tables.stored_margins:
+        return stored_gold_margins(tables)
     closes = tables.named(tables.metal_closes)
     base = year_mean("close_price", "price_date", base_year).over(Window.partitionBy("symbol"))
     based = closes.select("symbol", F.col("price_date").alias("record_date"), "close_price", base.alias("base"))
@@ -49,6 +51,13 @@ def metal_margins(tables: WarehouseTables, base_year: int = BASE_YEAR) -> DataFr
     return conform(margins, METAL_MARGINS)
 
 
+def stored_gold_margins(tables: WarehouseTables) -> DataFrame:
+    """The rows of ``energy_mining`` on the days that have a gold price, if gold is among the assets reported on."""
+    gold = tables.named(tables.anchored_on(GOLD).prices).withColumnRenamed("price_date", "record_date")
+    stored = tables["energy_mining"].withColumnRenamed("gold_mining_margin", "mining_margin")
+    return conform(join_by_date(gold, stored, "record_date"), METAL_MARGINS)
+
+
 def signal_spells(margins: DataFrame) -> DataFrame:
     """Each metal's history cut into unbroken runs of the bull signal, with each run's price change."""
     days = series_window(["symbol"], "record_date")
@@ -71,12 +80,15 @@ def signal_spells(margins: DataFrame) -> DataFrame:
     return spells.withColumn("ongoing", is_last).drop("spell")
 
 
-def margin_bands(margins: DataFrame, width: Decimal = BAND_WIDTH, break_even: Decimal = BREAK_EVEN) -> DataFrame:
+def margin_bands(
+    margins: DataFrame, width: Decimal = BAND_WIDTH, break_even: Decimal = BREAK_EVEN, days: DateRange = ALL_DAYS
+) -> DataFrame:
     """Per metal and band of its margin: the days, the mean price and the mean return that followed."""
     band_start = (F.floor(F.col("mining_margin") / F.lit(width)) * F.lit(width)).cast("decimal(10,2)")
     return (
         with_forward_return(margins, series_window(["symbol"], "record_date"))
         .dropna(subset="mining_margin")
+        .where(days.holds("record_date"))
         .withColumn("band_start", band_start)
         .groupBy("symbol", "band_start", (F.col("band_start") < break_even).alias("below_break_even"))
         .agg(
@@ -87,12 +99,13 @@ def margin_bands(margins: DataFrame, width: Decimal = BAND_WIDTH, break_even: De
     )
 
 
-def margin_drivers(tables: WarehouseTables, event_type: str = CRISIS) -> DataFrame:
+def margin_drivers(tables: WarehouseTables, event_type: str | None = CRISIS, days: DateRange = ALL_DAYS) -> DataFrame:
     """Oil, costs and each metal's margin inside and outside crises. Overlapping crises count a day once."""
-    days = tables["house_panel"].selectExpr("panel_date AS record_date", "true AS in_crisis")
-    crisis_days = during(days, tables.events(event_type), "record_date", "left_semi")
+    table, day = ("energy_mining", "record_date") if tables.stored_margins else ("house_panel", "panel_date")
+    dates = tables[table].selectExpr(f"{day} AS record_date", "true AS in_crisis")
+    crisis_days = during(dates, tables.events(event_type), "record_date", "left_semi")
     return (
-        join_by_date(metal_margins(tables), crisis_days, "record_date", "left")
+        join_by_date(metal_margins(tables).where(days.holds("record_date")), crisis_days, "record_date", "left")
         .groupBy("symbol", F.isnotnull("in_crisis").alias("in_crisis"))
         .agg(
             F.count("*").alias("trading_days"),

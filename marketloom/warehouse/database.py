@@ -1,10 +1,11 @@
 """Move the warehouse's six tables to and from a relational database."""
 
 from marketloom.sources.jdbc import Database
-from marketloom.warehouse.storage import DATE_COLUMNS, FACT_TABLES, ID_COLUMNS, TABLES, Warehouse
+from marketloom.warehouse.storage import DATE_COLUMNS, ID_COLUMNS, TABLES, Warehouse
 
-# The column by which a table's new rows are told from its old ones. Assets come first, since facts refer to them.
-GROWS_BY = {table: (DATE_COLUMNS if table in FACT_TABLES else ID_COLUMNS)[table] for table in TABLES}
+# The column by which a table's new rows are told from its old ones: its id where it has one, since a backfill or a
+# revision adds prices with old dates. Assets come first, since facts refer to them.
+GROWS_BY = {table: (DATE_COLUMNS | ID_COLUMNS)[table] for table in TABLES}
 
 
 def export_tables(warehouse: Warehouse, database: Database) -> dict[str, int]:
@@ -16,7 +17,7 @@ def export_tables(warehouse: Warehouse, database: Database) -> dict[str, int]:
 def import_tables(database: Database, warehouse: Warehouse) -> None:
     """Fill the warehouse's empty tables from the database's tables of the same names. Extra columns are dropped.
 
-    A database keeps no raw panel, so the margins of metals appear only after the next daily run has stored one.
+    A database keeps no raw panel, so until the next daily run has stored one, the only margins are gold's.
     """
     database.check_connection(warehouse.spark)
     warehouse.create({table: database.read(warehouse.spark, table, column) for table, column in GROWS_BY.items()})

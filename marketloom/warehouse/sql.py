@@ -2,11 +2,13 @@
 
 import re
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from marketloom.series import GOLD
+from marketloom.sources.published import STORED_YEAR
 from marketloom.warehouse import routines
 from marketloom.warehouse.storage import TABLES
 from marketloom.warehouse.tables import WarehouseTables
@@ -46,13 +48,13 @@ class SqlAccess:
     """The six tables, five views and three routines under their SQL names.
 
     Views and routines cover every asset, told apart by ``symbol``. With ``gold_only`` they cover gold alone and
-    name their columns for it, as in ``SELECT gold_price FROM v_gold_dxy_fed``.
+    name their columns for it, as in ``SELECT gold_price FROM v_gold_dxy_fed``, and its margins are the stored ones.
     """
 
     def __init__(self, tables: WarehouseTables, gold_only: bool = False):
-        self._tables, self._gold_only = tables.anchored_on(GOLD) if gold_only else tables, gold_only
-        self._named = {name: tables[name] for name in TABLES}
-        self._named |= {name: self._presented(name, view(self._tables)) for name, view in VIEWS.items()}
+        self.tables = replace(tables.anchored_on(GOLD), stored_margins=True) if gold_only else tables
+        self._gold_only, self._named = gold_only, {name: tables[name].drop(STORED_YEAR) for name in TABLES}
+        self._named |= {name: self._presented(name, view(self.tables)) for name, view in VIEWS.items()}
 
     def expose(self) -> None:
         """Create or replace the tables and views as named views of the session."""
@@ -77,13 +79,13 @@ class SqlAccess:
         name, listed = call["name"].lower(), call["arguments"]
         arguments = self._checked(f"SELECT struct({listed})", parameters).first()[0]
         try:
-            return self._presented(name, routines.call(self._tables, name, *arguments))
+            return self._presented(name, routines.call(self.tables, name, *arguments))
         except routines.RoutineError as error:
             raise QueryRejected(str(error)) from None
 
     def _checked(self, text: str, parameters: Mapping[str, object] | None) -> DataFrame:
         """Spark runs a command such as DROP at once. DESCRIBE QUERY admits only a query, and does not run it."""
-        spark, bound = self._tables.spark, dict(parameters or {})
+        spark, bound = self.tables.spark, dict(parameters or {})
         try:
             spark.sql(f"DESCRIBE QUERY {text}", args=bound)
         except AnalysisException as error:
