@@ -8,6 +8,7 @@ from datetime import UTC, date, datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketloom.etl.daily_run import Feeds, run_daily
 from marketloom.etl.features import BY_DESK
@@ -19,7 +20,7 @@ from marketloom.etl.watchlist import core_watchlist
 from marketloom.plans.catalog import JOBS, settable_parameters, typed_arguments
 from marketloom.plans.collection import collect_panel
 from marketloom.session import build_session
-from marketloom.sources.csv_files import read_panel_files
+from marketloom.sources.csv_files import PanelFiles
 from marketloom.sources.folder import read_input, save_table
 from marketloom.sources.jdbc import Database
 from marketloom.streaming import feed_health, price_load, quotes
@@ -75,7 +76,8 @@ def _collect(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _transform(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Turn raw panel files into the four staging tables."""
-    return transform_to_csv(read_panel_files(spark, args.landing), args.out, BY_DESK if args.by_desk else ())
+    panels = _landed_panels(spark, args.landing, args.by_desk)
+    return transform_to_csv(panels, args.out, BY_DESK if args.by_desk else ())
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -86,7 +88,7 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Extend each desk's stored features by the new days in its panel files."""
-    return extend_features(read_panel_files(spark, args.landing), args.out)
+    return extend_features(_checked_rows(PanelFiles(spark, args.landing)), args.out)
 
 
 def _validate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -171,6 +173,21 @@ def _stream_prices(spark: SparkSession, args: argparse.Namespace) -> None:
     price_load.load_landed_prices(lines, Warehouse(spark, args.warehouse), args.interval).awaitTermination()
 
 
+def _landed_panels(spark: SparkSession, landing: str, by_desk: bool) -> DataFrame:
+    """The panels with just the columns that their files have, so that a missing one is not taken for an empty one."""
+    files = PanelFiles(spark, landing)
+    if not by_desk and (desks := files.desk_count()) > 1:
+        raise ValueError(f"{landing} holds the panels of {desks} desks. Pass --by-desk to keep them apart.")
+    return _checked_rows(files).drop(*files.absent_columns())
+
+
+def _checked_rows(files: PanelFiles) -> DataFrame:
+    example = F.min(F.struct("text", "file_path"))
+    for column, cells, (text, path) in files.bad_cells().groupBy("column_name").agg(F.count("*"), example).collect():
+        log.warning("%d unreadable cells of %s count as empty, such as %r in %s", cells, column, text, path)
+    return files.rows()
+
+
 def _database(args: argparse.Namespace) -> Database:
     """Connection details come from a file, so that no password shows in the list of processes."""
     return Database(**json.loads(Path(args.database).read_text(encoding="utf-8")))
@@ -248,7 +265,7 @@ def _parser() -> argparse.ArgumentParser:
 
     quote_stream = add("stream-quotes", _stream_quotes, "--data", "--landing", "--out")
     quote_stream.add_argument("table", choices=QUOTE_STREAMS)
-    quote_stream.add_argument("--period", choices=PERIODS, default="month")
+    quote_stream.add_argument("--period", choices=PERIODS, default="month", help="how feed_health divides its state")
     quote_stream.add_argument("--until", type=date.fromisoformat, default=date.max, help="ignore bars from this day on")
     for stream in (quote_stream, add("stream-prices", _stream_prices, "--landing", "--warehouse")):
         stream.add_argument("--interval", help='keep running, with a batch every so often, such as "1 minute"')

@@ -7,7 +7,7 @@ from marketloom.etl import transform
 from marketloom.etl.features import BY_DESK
 from marketloom.series import BASE_YEAR
 from marketloom.session import work_folder
-from marketloom.sources.folder import read_input, save_table
+from marketloom.sources.folder import read_input, read_present_columns, save_table
 
 
 def build_daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +33,7 @@ def build_energy_mining(spark: SparkSession, data_dir: str, base_year: int = BAS
 def transform_panels(spark: SparkSession, data_dir: str, out_dir: str = "") -> DataFrame:
     """Derive every desk's eight features, and save the four staging tables as CSV."""
     folder = out_dir or work_folder(spark, "transform")
-    return transform.transform_to_csv(read_input(spark, data_dir, "desk_panels"), folder, BY_DESK)
+    return transform.transform_to_csv(read_present_columns(spark, data_dir, "desk_panels"), folder, BY_DESK)
 
 
 def market_signals(

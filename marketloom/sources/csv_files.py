@@ -4,7 +4,7 @@ Spark binds a declared CSV schema by position, and takes one file's header to sp
 alone, either habit moves values into the wrong column without a word.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,6 +26,7 @@ CSV_OPTIONS = {
     "maxRecordsPerFile": 250_000,
 }
 DESK_IN_PATH = r".*desk_id=(-?[0-9]+)"
+CELL_AND_COMMA = r'( *+(?:"[^"]*+")*+[^,]*+),'
 
 
 def save_csv(rows: DataFrame, folder: str, table: str) -> DataFrame:
@@ -45,30 +46,68 @@ def read_csv_by_name(spark: SparkSession, path: str, schema: StructType) -> Data
     return schemas.conform(spark.read.options(**CSV_OPTIONS).csv(path), schema)
 
 
-def read_panel_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read a folder of raw panels, matching each file's columns by that file's own header.
+class PanelFiles:
+    """A folder of raw panels, with each file's columns matched by that file's own header.
 
     A file holds one desk, named as ``desk_id=<n>`` in its path, or else desk 0. Its columns may come in any
-    order and letter case; one that is omitted is null, as is an empty cell. The date is headed ``Date`` or
-    ``panel_date``.
+    order and letter case. The date is headed ``Date`` or ``panel_date``. A quoted cell may hold commas, but no
+    line break.
 
     One pass notes where each file has each column, and a second picks the cells out by those positions. So any
     number of files and layouts takes two scans, and a large file is split over tasks like any other text.
     """
-    # Cells hold only dates and numbers, so quotes carry no meaning.
-    cells = F.split(F.replace("value", F.lit('"')), ",").alias("cells")
-    lines = spark.read.text(path, recursiveFileLookup=True).select("value", cells, "_metadata.*")
-    heading = "coalesce(date_heading, string(raise_error('There is no date column in ' || file_path)))"
-    return (
-        lines.where("value != ''")
-        .join(broadcast_if_few(_layouts(lines)), "file_path", "left")
-        .where(f"get(cells, at_date) IS DISTINCT FROM {heading}")
-        .select(
-            "desk_id",
-            parse_iso_date(F.expr("trim(get(cells, at_date))")).alias("panel_date"),
-            *[F.expr(f"try_cast(nullif(get(cells, at_{name}), '') AS double) AS {name}") for name in PANEL_COLUMNS],
+
+    def __init__(self, spark: SparkSession, path: str):
+        cells = _cells(F.col("value")).alias("cells")
+        self._lines = spark.read.text(path, recursiveFileLookup=True).select("value", cells, "_metadata.*")
+        self._layouts = broadcast_if_few(_layouts(self._lines))
+
+    def rows(self) -> DataFrame:
+        """The typed rows, with all core columns. An omitted column is null, as is an empty or a bad cell."""
+        values = {name: _value_of(name) for name in ("panel_date", *PANEL_COLUMNS)}
+        return self._texts().withColumns(values).drop("file_path")
+
+    def bad_cells(self) -> DataFrame:
+        """The ``file_path``, ``column_name`` and ``text`` of each cell that is filled but is no date or number."""
+        names = ["panel_date", *PANEL_COLUMNS]
+        unread = self._texts().withColumns({name: F.when(F.isnull(_value_of(name)), F.col(name)) for name in names})
+        return unread.unpivot("file_path", names, "column_name", "text").dropna()
+
+    def absent_columns(self) -> list[str]:
+        """The core columns that no file has."""
+        places = self._layouts.agg(*[F.max(f"at_{name}") for name in PANEL_COLUMNS]).first()
+        return [name for name, place in zip(PANEL_COLUMNS, places, strict=True) if place is None or place < 0]
+
+    def desk_count(self) -> int:
+        """How many desks have a file."""
+        return self._layouts.select("desk_id").distinct().count()
+
+    def _texts(self) -> DataFrame:
+        heading = "coalesce(date_heading, string(raise_error('There is no date column in ' || file_path)))"
+        places = {"panel_date": "at_date", **{name: f"at_{name}" for name in PANEL_COLUMNS}}
+        texts = [f"nullif(trim(get(cells, {place})), '') AS {name}" for name, place in places.items()]
+        return (
+            self._lines.where("value != ''")
+            .join(self._layouts, "file_path", "left")
+            .where(f"get(cells, at_date) IS DISTINCT FROM {heading}")
+            .selectExpr("file_path", "desk_id", *texts)
         )
-    )
+
+
+def read_panel_files(spark: SparkSession, path: str) -> DataFrame:
+    """The typed rows of a folder of ``PanelFiles``."""
+    return PanelFiles(spark, path).rows()
+
+
+def _cells(line: Column) -> Column:
+    """A line split at the commas outside quotes. Most lines have no quote, and take the much faster plain split."""
+    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(CELL_AND_COMMA), 1)
+    unquoted = F.transform(quoted, lambda cell: F.replace(cell, F.lit('"')))
+    return F.when(line.contains('"'), unquoted).otherwise(F.split(line, ","))
+
+
+def _value_of(name: str) -> Column:
+    return parse_iso_date(name) if name == "panel_date" else F.col(name).try_cast("double")
 
 
 def _layouts(lines: DataFrame) -> DataFrame:

@@ -24,6 +24,12 @@ def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(INPUT_SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
 
 
+def read_present_columns(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Like ``read_input``, but a declared column that none of the files has is left out instead of read as null."""
+    stored = spark.read.parquet(f"{data_dir}/{table}.parquet", mergeSchema=True).columns
+    return read_input(spark, data_dir, table).drop(*{*INPUT_SCHEMAS[table].names} - {*map(str.lower, stored)})
+
+
 def save_table(rows: DataFrame, folder: str, table: str) -> DataFrame:
     """Replace the Parquet table ``<folder>/<table>`` with ``rows``, and return it as stored."""
     path = own_output(rows.sparkSession, f"{folder}/{table}")

@@ -6,11 +6,14 @@ from dataclasses import asdict
 import pytest
 
 from marketloom import cli
+from marketloom.etl.load import backfill, merge_revisions
 from marketloom.plans import warehouse_from
+from marketloom.schemas import STAGED_CLOSES
 from marketloom.sources.jdbc import in_process_database
 from marketloom.sources.published import Release
-from marketloom.warehouse.storage import TABLES, fact_cells
-from tests.builders import assert_same_rows
+from marketloom.warehouse.database import export_tables
+from marketloom.warehouse.storage import TABLES, Warehouse, fact_cells
+from tests.builders import assert_same_rows, day, table
 
 
 @pytest.fixture
@@ -58,6 +61,43 @@ def test_a_warehouse_survives_a_round_trip_through_a_database(spark, run, sample
     for name in TABLES:
         assert_same_rows(Release(spark, f"{tmp_path}/copy").read(name), original.current().read(name))
 
+    copy, margins = ["--warehouse", tmp_path / "copy", "--gold-only"], "record_date, gold_mining_margin"
+    query = f"SELECT {margins} FROM v_energy_mining_crisis INTERSECT SELECT {margins} FROM energy_mining"
+    assert "only showing top" in run("sql", *copy, query)
+    assert "only showing top" in run("sql", *copy, "CALL sp_mining_margin_history('2000-01-01', '2024-12-31')")
+
+
+def test_an_export_sends_new_prices_of_old_dates(spark, tmp_path):
+    warehouse, database = Warehouse(spark, str(tmp_path)), in_process_database(spark, "late_rows")
+    stored = {"assets": [(1, "A")], "daily_prices": [(1, 1, day(9), 5)]}
+    warehouse.create({name: table(spark, name, rows) for name, rows in stored.items()})
+    assert export_tables(warehouse, database)["daily_prices"] == 1
+    backfill(warehouse, table(spark, STAGED_CLOSES, [(day(2), "A", 4)]))
+    merge_revisions(warehouse, table(spark, STAGED_CLOSES, [(day(9), "A", 6)]))
+    assert export_tables(warehouse, database)["daily_prices"] == 2
+
+
+def test_a_transform_names_absent_columns_before_it_writes_anything(spark, run, odd_dir, tmp_path, caplog):
+    panels = spark.read.parquet(f"{odd_dir}/desk_panels.parquet").drop("fed_rate", "gold_price", "ppi")
+    panels.write.parquet(f"{tmp_path}/data/desk_panels.parquet")
+    panels.write.partitionBy("desk_id").csv(f"{tmp_path}/landing", header=True)
+    run("job", "transform_panels", "--data", tmp_path / "data", "--out", tmp_path / "out", status=1)
+    run("transform", "--by-desk", "--landing", tmp_path / "landing", "--out", tmp_path / "out", status=1)
+    assert caplog.text.count("lacks required columns: gold_price, fed_rate.") == 2
+    assert not (tmp_path / "out").exists()
+
+
+def test_several_desks_are_transformed_only_apart_and_bad_cells_are_logged(run, tmp_path, caplog):
+    for desk in (1, 2):
+        folder = tmp_path / "landing" / f"desk_id={desk}"
+        folder.mkdir(parents=True)
+        (folder / "panel.csv").write_text("Date,fed_rate,wti_oil,copper_price,gold_price\n2000-01-03,1,2,3,n/a")
+    command = ["transform", "--landing", tmp_path / "landing", "--out", tmp_path / "out"]
+    run(*command, status=1)
+    assert "2 desks. Pass --by-desk" in caplog.text
+    run(*command, "--by-desk")
+    assert "2 unreadable cells of gold_price" in caplog.text
+
 
 def test_landed_feed_files_are_streamed(spark, run, odd_dir, tmp_path):
     spark.read.parquet(f"{odd_dir}/quote_feed.parquet").write.parquet(f"{tmp_path}/landing")

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from marketloom.schemas import INT, TEXT, columns
 from marketloom.session import shared_root, work_folder
-from marketloom.sources.csv_files import read_csv, read_panel_files, save_csv
+from marketloom.sources.csv_files import PanelFiles, read_csv, read_panel_files, save_csv
+from marketloom.sources.files import SharedFiles
 from marketloom.sources.folder import save_table
 from marketloom.sources.jdbc import Database, in_process_database
-from marketloom.sources.published import Draft, Release, publishing
+from marketloom.sources.published import FOLD_AT, Draft, Layout, Release, publishing
 from tests.builders import assert_rows, day, failing_once, numbered, table
 
 PRICES = "asset_id bigint, price_date date, close_price decimal(15,4)"
@@ -62,6 +63,24 @@ def test_only_the_periods_that_occur_are_rewritten(spark, tmp_path):
     assert_rows(draft.read("prices", ["2024-02-01", "2024-03-01"]), [(2, day(41), 2)])
 
 
+def test_the_last_write_of_a_key_wins_and_small_writes_are_folded_among_themselves(spark, tmp_path):
+    draft, history = Draft(spark, str(tmp_path)), [(1, day(-number), 1) for number in range(800)]
+    draft.create("prices", table(spark, PRICES).schema, layout=Layout("price_date", key=("asset_id", "price_date")))
+    draft.append("prices", table(spark, PRICES, history))
+    first = draft.folders("prices")[0]
+    for number in range(2 * FOLD_AT):
+        draft.append("prices", table(spark, PRICES, [(1, day(0), -number)]))
+        draft.fold("prices")
+        assert draft.folders("prices")[0] == first and len(draft.folders("prices")) <= FOLD_AT
+    assert_rows(draft.read("prices"), [(1, day(0), 1 - 2 * FOLD_AT), *history[1:]])
+
+
+def test_the_last_of_some_numbered_files_is_found(spark, tmp_path):
+    for number in range(20):
+        assert SharedFiles(spark, str(tmp_path)).last_number("{}.txt") == number
+        (tmp_path / f"{number + 1}.txt").touch()
+
+
 def test_text_survives_a_csv_round_trip(spark, tmp_path):
     texts = numbered(
         zip([" padded ", 'say "hi"', '"', "a,b", "two\nlines", "cr\r", "a\r\nb", "back\\", "#1", "é🥇", "\t", None])
@@ -91,6 +110,15 @@ def test_each_panel_file_is_read_by_its_own_header(spark, tmp_path):
     )
 
 
+def test_a_quoted_comma_moves_no_value_and_bad_cells_are_reported(spark, tmp_path):
+    lines = ["Date,notes,gold_price,silver_price", '2024-01-02,"a ""b"", c","1,520.5",17.9', "soon,,n/a,"]
+    (tmp_path / "panel.csv").write_text("\n".join(lines))
+    files = PanelFiles(spark, str(tmp_path))
+    assert_rows(files.rows().select("panel_date", "gold_price", "silver_price"), [(day(2), None, 17.9), [None] * 3])
+    expected = [("gold_price", "1,520.5"), ("gold_price", "n/a"), ("panel_date", "soon")]
+    assert_rows(files.bad_cells().drop("file_path"), expected)
+
+
 def test_a_large_panel_file_is_split_over_tasks(spark, tmp_path):
     session, days = spark.newSession(), [day(number) for number in range(2000)]
     session.conf.set("spark.sql.files.maxPartitionBytes", "4k")
