@@ -7,7 +7,7 @@ from marketloom.analytics.returns import asset_history, panel_levels, returns_be
 from marketloom.functions.numeric import pct_change, ticks
 from marketloom.functions.statistics import pearson
 from marketloom.functions.windows import change_over, series_window
-from marketloom.operators.calendars import join_by_date
+from marketloom.operators.calendars import ALL_DAYS, DateRange, join_by_date
 from marketloom.operators.rolling import with_rolling_moments
 from marketloom.operators.similarity import correlated_groups, correlated_pairs
 from marketloom.operators.skew import totals_to_join_back
@@ -32,7 +32,9 @@ def rolling_gold_correlation(tables: WarehouseTables, pairs: int = QUARTER_ROWS)
     )
 
 
-def benchmark_correlations(closes: DataFrame, raw_panel: DataFrame, period: str = "year") -> DataFrame:
+def benchmark_correlations(
+    closes: DataFrame, raw_panel: DataFrame, period: str = "year", days: DateRange = ALL_DAYS
+) -> DataFrame:
     """Per period, the correlation of each asset's daily returns with gold's, silver's, oil's and the dollar's.
 
     A ``period`` is a year, or else a ``quarter`` or ``month`` that is numbered within its ``price_year``.
@@ -56,6 +58,7 @@ def benchmark_correlations(closes: DataFrame, raw_panel: DataFrame, period: str
         .withColumns(changes)
         .selectExpr("*", f"stack({len(BENCHMARK_COLUMNS)}, {pairs}) AS (peer, asset_return, peer_return)")
         .dropna(subset="peer_return")
+        .where(days.holds("price_date"))
         .groupBy("asset_id", "peer", *parts)
         .agg(F.count("*").alias("pair_count"), pearson("asset_return", "peer_return").alias("correlation"))
     )
@@ -67,13 +70,12 @@ def alike_pairs(daily_prices: DataFrame, threshold: float = ALIKE, miss_rate: fl
     return pairs.toDF("asset_a", "asset_b", "correlation")
 
 
-def alike_groups(daily_prices: DataFrame, threshold: float = ALIKE, miss_rate: float = 1e-15) -> DataFrame:
+def alike_groups(daily_prices: DataFrame, threshold: float = ALIKE) -> DataFrame:
     """Group the assets that chains of such pairs link, to show which holdings are the same exposure.
 
-    One missed pair can split a group. At the default ``miss_rate`` the search is exhaustive up to more than
-    a hundred thousand assets. Beyond that, a billion true pairs are all found in all but one run in a million.
+    One missed pair could split a group, so this search misses none.
     """
-    members = cut_lineage(correlated_groups(return_profiles(daily_prices), threshold, miss_rate))
+    members = cut_lineage(correlated_groups(return_profiles(daily_prices), threshold))
     sizes = totals_to_join_back(members, "group_id", F.count("*").alias("group_size"))
     return members.join(sizes, "group_id").selectExpr("id AS asset_id", "group_id", "group_size", "link_count")
 

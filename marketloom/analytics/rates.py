@@ -8,7 +8,7 @@ from marketloom.analytics.returns import asset_history, with_forward_return
 from marketloom.functions.numeric import pct_change, signal
 from marketloom.functions.statistics import MIN_PAIRS, exact_mean, pearson, varies
 from marketloom.functions.windows import series_window
-from marketloom.operators.calendars import join_by_date
+from marketloom.operators.calendars import ALL_DAYS, DateRange, join_by_date
 from marketloom.operators.reshape import wide_to_long
 from marketloom.schemas import MONEY, PERCENT, SPREAD
 from marketloom.series import DOLLAR_INDEX, MACRO_FACTORS
@@ -36,15 +36,18 @@ def prices_at_negative_real_rate(tables: WarehouseTables) -> DataFrame:
     )
 
 
-def growth_in_falling_months(tables: WarehouseTables) -> DataFrame:
-    """Each asset's mean monthly return over the months that ended on a lower policy rate than the one before."""
+def growth_in_falling_months(tables: WarehouseTables, days: DateRange = ALL_DAYS) -> DataFrame:
+    """Each asset's mean monthly return over the months that ended on a lower policy rate than the one before.
+
+    Only months that start within ``days`` count, but the month before may lie outside.
+    """
     months = series_window([], "month_start")
     follows_on = F.lag("month_start").over(months) == F.add_months("month_start", -1)
     falling_months = (
         tables.macro_by_price_date.groupBy(F.trunc("price_date", "month").alias("month_start"))
         .agg(F.max_by("fed_rate", "price_date").alias("rate"))
         .withColumn("falling", follows_on & (F.col("rate") < F.lag("rate").over(months)))
-        .where("falling")
+        .where(F.col("falling") & days.holds("month_start"))
     )
     return (
         join_by_date(monthly_closes(tables.closes).dropna(subset="prior_close"), falling_months, "month_start")
@@ -75,11 +78,11 @@ def returns_by_regime(
     return regimes.withColumn("regime_rank", F.rank().over(best_first))
 
 
-def rank_factors(tables: WarehouseTables) -> DataFrame:
+def rank_factors(tables: WarehouseTables, days: DateRange = ALL_DAYS) -> DataFrame:
     """Rank, per asset, the macro factors by how strongly they go with a surge over the following month."""
     flags = with_forward_return(tables.closes, asset_history()).withColumn("surged", signal(F.col("versus_surge") > 0))
     macro = tables.macro_by_price_date.withColumns({name: F.col(name).cast("double") for name in MACRO_FACTORS})
-    factors = wide_to_long(macro, ["price_date"], MACRO_FACTORS, "factor", "level")
+    factors = wide_to_long(macro.where(days.holds("price_date")), ["price_date"], MACRO_FACTORS, "factor", "level")
     correlations = (
         join_by_date(flags, factors, "price_date")
         .groupBy("asset_id", "factor")

@@ -1,64 +1,47 @@
 """Answer a question in plain language: write a query for it, check the query, and run it.
 
 Who writes the query is pluggable. The built-in writer needs no model: it picks one of the standard analyses
-by the question's key words and fills in its parameters. ``model_writer`` hands the job to a language model
-of the caller's choice. Either way, a query runs only after it has passed the check.
+by the question's key words, and refuses a question that says more than that analysis can honour. ``model_writer``
+hands the job to a language model of the caller's choice. Either way, a query runs only after it has passed the check.
 """
 
 import logging
 import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
-from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
-from marketloom.series import PRICED_SERIES
-from marketloom.warehouse.question_templates import TEMPLATES
+from marketloom.warehouse.question_reading import Unanswerable, read_question
 from marketloom.warehouse.sql import QueryRejected, SqlAccess
 
 log = logging.getLogger(__name__)
 
-METAL_SYMBOLS = {name.removesuffix("_price"): code for code, name in PRICED_SERIES.items() if name.endswith("_price")}
-DEFAULT_PLACES = 5
-EARLIEST = date(1000, 1, 1)
-
-
-class Unanswerable(ValueError):
-    """No valid query could be written for the question."""
-
 
 @dataclass(frozen=True)
 class Query:
-    """Query text, and the values of its named parameters."""
+    """Query text, and the analyses that it reads besides the warehouse's tables and views, by name."""
 
     text: str
-    parameters: Mapping[str, object] = field(default_factory=dict)
+    analyses: Mapping[str, DataFrame] = field(default_factory=dict)
 
 
 # Takes the question and the reasons that earlier attempts were rejected.
 QueryWriter = Callable[[str, Sequence[str]], Query]
 
 
-def template_writer(question: str, rejections: Sequence[str] = ()) -> Query:
-    """The first standard analysis whose key words occur in the question.
+def topic_writer(access: SqlAccess) -> QueryWriter:
+    """A writer that queries the standard analysis of the question's topic, for the assets and dates that it names."""
 
-    It is run for the first metal named, or else for every asset, over the dates or years that are named.
-    """
-    words = question.lower()
-    template = next((t for t in TEMPLATES if all(re.search(cue, words) for cue in t.cues)), None)
-    if template is None:
-        raise Unanswerable("The question matches no known analysis. Try: " + " ".join(t.example for t in TEMPLATES))
-    metal = re.search(rf"\b({'|'.join(METAL_SYMBOLS)})\b", words)
-    places = re.search(r"\b(?:top|which) (\d+)\b", words)
-    first_day, last_day = _asked_period(words)
-    parameters = {
-        "symbol": METAL_SYMBOLS[metal[1]] if metal and not re.search(r"\b(each|every|all) asset", words) else None,
-        "places": int(places[1]) if places else DEFAULT_PLACES,
-        "first_day": first_day,
-        "last_day": last_day,
-    }
-    return Query(template.text, parameters)
+    def write(question: str, _rejections: Sequence[str]) -> Query:
+        reading = read_question(question, access.tables)
+        topic = reading.topic
+        log.info("Read as %s of %s, with %s", topic.name, ", ".join(reading.symbols) or "all assets", reading.details)
+        tables = access.tables.anchored_on(*reading.symbols) if reading.symbols else access.tables
+        analysis = topic.analysis(tables, reading.details)
+        return Query(f"SELECT * FROM {topic.name} ORDER BY {topic.order}", {topic.name: analysis})
+
+    return write
 
 
 def model_writer(access: SqlAccess, complete: Callable[[str], str]) -> QueryWriter:
@@ -73,38 +56,18 @@ def model_writer(access: SqlAccess, complete: Callable[[str], str]) -> QueryWrit
     return write
 
 
-def answer(access: SqlAccess, question: str, writer: QueryWriter = template_writer, attempts: int = 5) -> DataFrame:
-    """The result of the first query written for ``question`` that passes the check."""
-    rejections = []
+def answer(access: SqlAccess, question: str, writer: QueryWriter | None = None, attempts: int = 5) -> DataFrame:
+    """The result of the first query written for ``question`` that passes the check. Else raises ``Unanswerable``."""
+    writer, rejections = writer or topic_writer(access), []
     for _ in range(attempts):
         query = writer(question, rejections)
+        for name, rows in query.analyses.items():
+            rows.createOrReplaceTempView(name)
         try:
-            result = access.run(query.text, query.parameters)
+            result = access.run(query.text)
         except QueryRejected as reason:
             rejections.append(str(reason))
         else:
-            log.info("Answering with parameters %s and query: %s", query.parameters, query.text)
+            log.info("Answering with the query: %s", query.text)
             return result
     raise Unanswerable(f"No valid query after {attempts} attempts. The last was rejected: {rejections[-1]}")
-
-
-def _asked_period(words: str) -> tuple[date, date]:
-    """The span of the dates and years in a question. A lone one may instead open or close the period."""
-    named = re.findall(r"\b((?:19|20)\d\d)(-\d\d-\d\d)?\b", words)
-    if not named:
-        return EARLIEST, date.max
-    try:
-        first_day = min(date.fromisoformat(year + (rest or "-01-01")) for year, rest in named)
-        last_day = max(date.fromisoformat(year + (rest or "-12-31")) for year, rest in named)
-    except ValueError as error:
-        raise Unanswerable(f"The question names an impossible date: {error}.") from None
-    open_ended = {
-        "since|from|starting": (first_day, date.max),
-        "after": (last_day + timedelta(days=1), date.max),
-        "until|through|up to": (EARLIEST, last_day),
-        "before": (EARLIEST, first_day - timedelta(days=1)),
-    }
-    for lead_in, period in open_ended.items():
-        if len(named) == 1 and re.search(rf"\b({lead_in})( in)? {named[0][0]}", words):
-            return period
-    return first_day, last_day

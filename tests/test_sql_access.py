@@ -1,14 +1,12 @@
-"""SQL over the warehouse, and questions in plain language."""
+"""SQL over the warehouse."""
 
 from datetime import date
 
 import pytest
 
-from marketloom.plans import analyses, tables_in
-from marketloom.warehouse import questions
-from marketloom.warehouse.question_templates import TEMPLATES
+from marketloom.plans import tables_in
 from marketloom.warehouse.sql import QueryRejected, SqlAccess
-from tests.builders import assert_rows, assert_same_rows
+from tests.builders import assert_rows
 
 
 @pytest.fixture(scope="module")
@@ -76,55 +74,3 @@ def test_results_for_gold_alone_name_their_columns_for_it(gold, text, columns):
 def test_a_gold_view_holds_the_gold_rows_in_date_order(access, gold):
     expected = access.run("SELECT * EXCEPT (symbol) FROM v_asset_correlation WHERE symbol = 'GC=F' ORDER BY price_date")
     assert gold.run("SELECT * FROM v_asset_correlation").collect() == expected.collect()
-
-
-@pytest.mark.parametrize("template", TEMPLATES, ids=lambda template: template.example)
-def test_every_example_question_reaches_its_own_query(access, template):
-    assert questions.template_writer(template.example).text == template.text
-    symbols = {row.symbol for row in questions.answer(access, template.example).collect()}
-    assert symbols in ({"GC=F"}, {"SI=F"})
-
-
-@pytest.mark.parametrize(
-    ("question", "parameters"),
-    [
-        ("Top 2 crises by silver's gain since 2010", {"symbol": "SI=F", "places": 2, "last_day": date.max}),
-        ("Gold's return before 2020", {"last_day": date(2019, 12, 31)}),
-        ("Yearly average of gold starting in 2010", {"first_day": date(2010, 1, 1), "last_day": date.max}),
-        ("Which signals came before a surge in 2020?", {"first_day": date(2020, 1, 1)}),
-        ("Return of every asset, gold too, in 2020", {"symbol": None, "last_day": date(2020, 12, 31)}),
-        (
-            "Platinum's change between 2021-03-04 and 2020",
-            {"first_day": date(2020, 1, 1), "last_day": date(2021, 3, 4)},
-        ),
-    ],
-)
-def test_symbols_counts_and_dates_are_read_from_the_question(question, parameters):
-    assert questions.template_writer(question).parameters.items() >= parameters.items()
-
-
-def test_answers_agree_with_the_standard_analyses(spark, odd_dir, access):
-    top_five = tables_in(spark, odd_dir).named(analyses.top_events_by_gain(spark, odd_dir))
-    assert_same_rows(questions.answer(access, "In which crises did each asset rise most?"), top_five)
-    answered = questions.answer(access, "Mean prices while the real rate was negative")
-    assert_same_rows(answered, analyses.price_at_negative_real_rate(spark, odd_dir))
-
-
-@pytest.mark.parametrize(
-    "question", ["Will it rain?", "What did gold return since 2020-13-45?", "In which crises did gold rise least?"]
-)
-def test_a_question_that_is_not_understood_gets_no_answer(access, question):
-    with pytest.raises(questions.Unanswerable):
-        questions.answer(access, question)
-
-
-def test_a_model_is_told_why_its_query_was_rejected(access):
-    # The model's replies are made up for the test.
-    prompts, replies = [], iter(["SELECT ticker FROM assets", "```sql\nSELECT max(symbol) FROM assets\n```"])
-    writer = questions.model_writer(access, lambda prompt: prompts.append(prompt) or next(replies))
-    assert_rows(questions.answer(access, "Which symbol sorts last?", writer), [("lower",)])
-    assert "v_gold_dxy_fed(symbol STRING" in prompts[0]
-    assert "rejected" in prompts[1] and "ticker" in prompts[1]
-
-    with pytest.raises(questions.Unanswerable, match="after 2 attempts"):
-        questions.answer(access, "Tidy up.", questions.model_writer(access, lambda _: "DROP VIEW assets"), attempts=2)
