@@ -85,7 +85,8 @@ def find_leaks(
     marked = documents.withColumn("leaks", F.array().cast(LEAKS))
     for number, shard in enumerate(_shards(items, shard_characters)):
         search = partial(_search, _Benchmark(shard.collect(), rule or LeakRule()))
-        marked = annotate(cut_lineage(marked) if number else marked, text_col, search, f"{holder} {LEAKS}", SEARCH_BYTES)
+        marked = cut_lineage(marked) if number else marked
+        marked = annotate(marked, text_col, search, f"{holder} {LEAKS}", SEARCH_BYTES)
         marked = marked.withColumn("leaks", F.sort_array(F.concat("leaks", holder))).drop(holder)
     return marked.withColumn("contaminated", F.size("leaks") > 0)
 

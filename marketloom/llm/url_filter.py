@@ -37,9 +37,9 @@ class UrlRule:
 class TreeSettings:
     """How the tree is grown and read.
 
-    A segment with fewer than ``min_urls`` URLs is variable. One whose share of bad labels lies within ``max_z`` standard
-    errors of its siblings' merges with them. A parent's purity counts as ``smoothing`` labels for its children, and
-    ``prior`` stands in for the parent of a host. Segments below ``levels`` form one last segment, ``**``.
+    A segment with fewer than ``min_urls`` URLs is variable. One whose share of bad labels lies within ``max_z``
+    standard errors of its siblings' merges with them. A parent's purity counts as ``smoothing`` labels for its
+    children, and ``prior`` stands in for the parent of a host. Segments below ``levels`` form one last one, ``**``.
     """
 
     min_urls: int = 3
