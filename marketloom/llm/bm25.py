@@ -7,7 +7,7 @@ An entry's score is its BM25 score for the query's different terms, divided by w
 one threshold from 0 to 1 suits short and long entries alike.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 
@@ -17,13 +17,13 @@ K1, B = 1.2, 0.75
 BLOCK = 8
 # Block maxima are stored in a byte each, rounded up.
 LEVELS = 255
-MAX_BOUND_CELLS, MAX_PROBES = 1 << 22, 4096
+MAX_BOUND_CELLS, MAX_PROBES = 1 << 18, 4096
 
 
 class Bm25Index:
     """The postings of some entries, each a non-empty array of word hashes. A term is an index into ``vocabulary``."""
 
-    def __init__(self, entries: list[np.ndarray]) -> None:
+    def __init__(self, entries: Sequence[np.ndarray]) -> None:
         lengths = np.array([len(entry) for entry in entries])
         self.vocabulary, terms = np.unique(np.concatenate(entries), return_inverse=True)
         postings, frequency = np.unique(terms << 32 | owners_of(lengths), return_counts=True)
@@ -55,7 +55,7 @@ class Bm25Index:
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The pairs of a query and a block whose maxima add up to the threshold. All others are skipped unread."""
         by_length = np.argsort(n_terms, kind="stable")
-        step = max(MAX_BOUND_CELLS // self._block_maxima.shape[1] // 16, 1)
+        step = max(MAX_BOUND_CELLS // self._block_maxima.shape[1], 1)
         for first in range(0, len(by_length), step):
             some = by_length[first : first + step]
             bounds = np.zeros((len(some), self._block_maxima.shape[1]), dtype=np.uint32)

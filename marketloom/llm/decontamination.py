@@ -4,12 +4,12 @@ The items are cut into short entries and indexed with BM25. Every passage of eve
 each item that is retrieved is then verified: enough of its question or answer must be in the document word for word.
 Case, punctuation and line breaks are ignored throughout.
 
-The index goes to the executors and the corpus is never shuffled. A benchmark too large for one index is split into
-shards of checked size, and the corpus is searched once per shard.
+The items go to the executors, and the corpus stays in place. A benchmark too large for that is split into shards
+of checked size, and the corpus is read once per shard.
 """
 
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial, reduce
 
 import numpy as np
 from pyspark.sql import DataFrame, Row
@@ -30,12 +30,15 @@ from marketloom.llm.batches import Columns, annotate
 from marketloom.llm.bm25 import Bm25Index, even_parts, passage_bounds
 from marketloom.llm.characters import DIGIT, FlatText, classes_of, lower_case
 from marketloom.llm.expressions import spare_name, text_of
+from marketloom.llm.findings import text_key, with_findings
 from marketloom.session import cut_lineage
 
 LEAKS = "array<struct<item_id:long,score:double,question_overlap:double,answer_overlap:double>>"
 # Passages overlap by the longest entry, so that every copy of an entry lies wholly in one of them.
 ENTRY_WORDS, PASSAGE_WORDS = 24, 64
-SHARD_CHARACTERS = 500_000
+SHARD_CHARACTERS = 4_000_000
+# An index has a block maximum for each of its terms and blocks, so a shard is indexed in parts.
+INDEX_ENTRIES = 2048
 SEARCH_BYTES = 1 << 19
 
 
@@ -81,14 +84,19 @@ def find_leaks(
     counts once, items that tie are all listed, and one without words is in no text. A null or empty text is clean,
     as is every text if there are no items.
     """
-    holder = spare_name(documents, "_found")
-    marked = documents.withColumn("leaks", F.array().cast(LEAKS))
-    for number, shard in enumerate(_shards(items, shard_characters)):
+
+    def searched(rows: DataFrame, shard: DataFrame) -> DataFrame:
         search = partial(_search, _Benchmark(shard.collect(), rule or LeakRule()))
-        marked = cut_lineage(marked) if number else marked
-        marked = annotate(marked, text_col, search, f"{holder} {LEAKS}", SEARCH_BYTES)
-        marked = marked.withColumn("leaks", F.sort_array(F.concat("leaks", holder))).drop(holder)
-    return marked.withColumn("contaminated", F.size("leaks") > 0)
+        return annotate(rows, text_col, search, f"leaks {LEAKS}", SEARCH_BYTES)
+
+    first, *others = _shards(items, shard_characters)
+    marked, text = searched(documents, first), text_of(text_col)
+    if others:
+        hits = (cut_lineage(searched(documents, shard).select(text_key(text), F.inline("leaks"))) for shard in others)
+        more = spare_name(marked, "_more")
+        marked = with_findings(marked, text, reduce(DataFrame.union, hits), more)
+        marked = marked.withColumn("leaks", F.concat("leaks", more)).drop(more)
+    return marked.withColumns({"leaks": F.sort_array("leaks"), "contaminated": F.size("leaks") > 0})
 
 
 def _shards(items: DataFrame, most_characters: int) -> list[DataFrame]:
@@ -101,7 +109,7 @@ def _shards(items: DataFrame, most_characters: int) -> list[DataFrame]:
         sizes = items.groupBy(shard).agg(F.count("*"), size).collect()
         largest = max((characters for _, n_items, characters in sizes if n_items > 1), default=0)
         if largest <= most_characters:
-            return [items.where(shard == number) for number, _, _ in sorted(sizes)]
+            return [items.where(shard == number) for number, _, _ in sorted(sizes)] or [items]
         n_shards = int(n_shards * 1.1 * largest / most_characters) + 1
 
 
@@ -123,18 +131,23 @@ class _Benchmark:
     """One shard of items. Item ``i`` has its question as part ``2 * i`` and its answer as the next part."""
 
     def __init__(self, items: list[Row], rule: LeakRule) -> None:
+        items = sorted(items, key=lambda item: (item.question, item.answer))
         self.rule, self.ids = rule, [item.item_id for item in items]
         self.parts = _Words([part for item in items for part in (item.question, item.answer)])
+
+    @cached_property
+    def indexes(self) -> list[tuple[Bm25Index, np.ndarray]]:
+        """The indexes, each with the item of each of its entries. They are built where they are used."""
         entries = []
-        for item in range(len(items)):
+        for item in range(len(self.ids)):
             start, cut, end = self.parts.offsets[2 * item : 2 * item + 3]
-            stand_alone = min(cut - start, end - cut) >= rule.min_words
+            stand_alone = min(cut - start, end - cut) >= self.rule.min_words
             for words in np.split(self.parts.hashes[start:end], [cut - start] if stand_alone else []):
-                entries += [(item, entry) for entry in even_parts(words, ENTRY_WORDS)]
+                entries += [(entry, item) for entry in even_parts(words, ENTRY_WORDS)]
         # Entries of like length have like impacts, which keeps the maxima of a block close to its scores.
-        entries.sort(key=lambda pair: len(pair[1]))
-        self.item_of_entry = np.array([item for item, _ in entries])
-        self.index = Bm25Index([entry for _, entry in entries]) if entries else None
+        entries.sort(key=lambda pair: len(pair[0]))
+        parts = (zip(*entries[n : n + INDEX_ENTRIES], strict=True) for n in range(0, len(entries), INDEX_ENTRIES))
+        return [(Bm25Index(some), np.array(items)) for some, items in parts]
 
 
 def _search(benchmark: _Benchmark, texts: list[str]) -> Columns:
@@ -150,15 +163,15 @@ def _search(benchmark: _Benchmark, texts: list[str]) -> Columns:
 def _retrieve(benchmark: _Benchmark, words: _Words) -> dict[int, dict[int, float]]:
     """By text, the best score of each item that one of its passages retrieves."""
     best: dict[int, dict[int, float]] = {}
-    if benchmark.index is None:
-        return best
     texts, starts, lengths = passage_bounds(words.counts, PASSAGE_WORDS, ENTRY_WORDS)
-    terms = positions_in(words.hashes, benchmark.index.vocabulary)[ranges(starts, lengths)]
-    queries = distinct_pairs(owners_of(lengths)[terms >= 0], terms[terms >= 0])
-    for passages, entries, scores in benchmark.index.retrieve(*queries, benchmark.rule.min_score):
-        for text, item, score in zip(texts[passages], benchmark.item_of_entry[entries], scores, strict=True):
-            of_text = best.setdefault(text, {})
-            of_text[item] = max(score, of_text.get(item, 0))
+    positions, owners = ranges(starts, lengths), owners_of(lengths)
+    for index, items in benchmark.indexes:
+        terms = positions_in(words.hashes, index.vocabulary)[positions]
+        queries = distinct_pairs(owners[terms >= 0], terms[terms >= 0])
+        for passages, entries, scores in index.retrieve(*queries, benchmark.rule.min_score):
+            for text, item, score in zip(texts[passages], items[entries], scores, strict=True):
+                of_text = best.setdefault(text, {})
+                of_text[item] = max(score, of_text.get(item, 0))
     return best
 
 

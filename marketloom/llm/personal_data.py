@@ -14,9 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.llm import spans
-from marketloom.llm.expressions import let, look_up, text_of
+from marketloom.llm.expressions import let, text_of
+from marketloom.llm.findings import text_key, with_findings
 from marketloom.llm.identifiers import kind_by_form, spans_by_form
-from marketloom.operators.skew import MAX_BROADCAST_ROWS, totals_to_join_back
+from marketloom.operators.skew import totals_to_join_back
 from marketloom.session import cut_lineage
 
 # A number written in groups, or a token of five characters or more with a digit, an underscore or an at sign.
@@ -58,14 +59,8 @@ def find_personal_data(
     mentions = cut_lineage(_mentions(documents.select(text.alias("text"))))
     known = discover_identifiers(mentions, seeds, settings or Bootstrap())
     marked = mentions.where("form IS NULL").join(known, "value").select("text_key", "kind", "start", "end")
-    marked = cut_lineage(marked.distinct())
-    by_text = marked.groupBy("text_key").agg(F.collect_list(F.struct("kind", "start", "end")).alias("spans"))
-    if marked.count() <= MAX_BROADCAST_ROWS:
-        by_text = F.broadcast(by_text)
-
-    rows = look_up(documents, _text_key(text), by_text).withColumn("base_spans", spans_by_form(text))
-    added = F.array_except(F.coalesce("spans", F.array()), "base_spans")
-    return rows.withColumn("spans", spans.in_text_order(F.concat("base_spans", added)))
+    rows = with_findings(documents, text, marked, "spans").withColumn("base_spans", spans_by_form(text))
+    return rows.withColumn("spans", spans.in_text_order(F.concat("base_spans", F.array_except("spans", "base_spans"))))
 
 
 def discover_identifiers(mentions: DataFrame, seeds: DataFrame | None, settings: Bootstrap) -> DataFrame:
@@ -85,15 +80,10 @@ def discover_identifiers(mentions: DataFrame, seeds: DataFrame | None, settings:
     return known
 
 
-def _text_key(text: Column) -> Column:
-    """Spans belong to a text rather than to an id, which may be null or repeated."""
-    return F.unhex(F.sha2(text, 256))
-
-
 def _mentions(texts: DataFrame) -> DataFrame:
     """One row for each candidate in each text: where it stands, its ``form`` if it has one, and its ``patterns``."""
     text = F.col("text")
-    keyed = texts.where(text.rlike(TELLING)).select(_text_key(text).alias("text_key"), "text")
+    keyed = texts.where(text.rlike(TELLING)).select(text_key(text), "text")
     found = keyed.select("text_key", F.inline(spans.matches(text, CANDIDATE)))
     form, patterns = kind_by_form(F.col("value")), _patterns(F.col("before"), F.col("after"))
     return found.select("text_key", "value", "start", "end", form.alias("form"), patterns.alias("patterns"))
