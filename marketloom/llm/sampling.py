@@ -1,19 +1,20 @@
 """Samples of labelled texts that are small enough to fit a classifier on, whatever the size of the corpus."""
 
 from collections import defaultdict
-from collections.abc import Hashable
+from collections.abc import Hashable, Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 STRATA_PER_HALVING = 16
-MAX_LABELS = 1000
+MAX_LABELS = 256
 
 
 @dataclass(frozen=True)
 class SampleSize:
-    """The most texts and characters that a sample holds. Each label has an equal share of both."""
+    """The most texts and characters that a sample holds. The ``MAX_LABELS`` commonest labels share both equally."""
 
     texts: int
     characters: int
@@ -43,25 +44,22 @@ def draw_sample(examples: DataFrame, size: SampleSize) -> dict[Hashable, list[st
     different = drawn.select("label", "stratum", draw, F.length("text").alias("length")).distinct()
     strata = different.groupBy("label", "stratum").agg(F.count("*").alias("texts"), F.sum("length").alias("length"))
     listed = F.sort_array(F.collect_list(F.struct("stratum", "texts", "length")))
-    by_label = strata.groupBy("label").agg(listed).orderBy("label").limit(MAX_LABELS + 1).collect()
-    if len(by_label) > MAX_LABELS:
-        raise ValueError(f"The examples have more than {MAX_LABELS} different labels.")
-    if not by_label:
-        return {}
+    sizes = strata.groupBy("label").agg(F.sum("texts").alias("texts"), listed.alias("strata"))
+    by_label = sizes.orderBy(F.desc("texts"), "label").limit(MAX_LABELS).collect()
 
-    share = SampleSize(size.texts // len(by_label), size.characters // len(by_label))
-    chosen = [f"{stratum} {label}" for label, strata in by_label for stratum in _strata_within(strata, share)]
+    is_chosen = F.concat_ws(" ", "stratum", "label").isin(list(_strata_within(by_label, size)))
     sample = defaultdict(list)
-    fetched = drawn.where(F.concat_ws(" ", "stratum", "label").isin(chosen)).select("label", draw, "text").distinct()
-    for label, _, text in sorted(fetched.collect()):
+    for label, _, text in sorted(drawn.where(is_chosen).select("label", draw, "text").distinct().collect()):
         sample[label].append(text)
     return dict(sample)
 
 
-def _strata_within(strata: list[tuple[int, int, int]], size: SampleSize) -> list[int]:
-    chosen, texts_left, characters_left = [], size.texts, size.characters
-    for stratum, texts, characters in strata:
-        if texts <= texts_left and characters <= characters_left:
-            chosen.append(stratum)
-            texts_left, characters_left = texts_left - texts, characters_left - characters
-    return chosen
+def _strata_within(by_label: list[Row], size: SampleSize) -> Iterator[str]:
+    """The strata that fit, each with its label. The rarest goes first, and leaves to others what it cannot use."""
+    left = np.array([size.texts, size.characters])
+    for place, row in reversed(list(enumerate(by_label))):
+        reserved = left * place // (place + 1)
+        for stratum, *needed in row.strata:
+            if (left - needed >= reserved).all():
+                left -= needed
+                yield f"{stratum} {row.label}"
