@@ -71,7 +71,7 @@ class LineQualityModel:
 def line_features(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The features and the length of each line that is not blank, and the number of such lines in each text.
 
-    A line's features are its own shape followed by the shapes of its two neighbours, with zeros for a missing one.
+    A line's features are its own shape followed by those of its two neighbours. It stands in for a missing one.
     """
     flat = FlatText.of_code_points(texts)
     classes = classes_of(flat.units)
@@ -83,18 +83,21 @@ def line_features(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndar
     n_lines, lengths = flat.count_per_text(line_starts), line_ends - line_starts
     hashes, owners = span_hashes(flat.units, starts, ends), owners_of(n_lines)
 
+    word_shares = _word_shares(hashes, ends - starts, classes[ends - 1], n_words)
+    shares, size = np.sqrt(np.hstack([_class_shares(classes, line_starts, lengths), word_shares])), np.log(lengths) / 5
     shape = np.column_stack(
         [
             np.ones(len(lengths)),
-            np.log(lengths) / 5,
+            size,
             classes[line_starts] == UPPER,
             classes[line_ends - 1] == STOP,
             _seen_before(np.add.reduceat(hashes, bounds[:-1]) + owners.astype(np.uint64)),
-            np.sqrt(_class_shares(classes, line_starts, lengths)),
-            np.sqrt(_word_shares(hashes, ends - starts, classes[ends - 1], n_words)),
+            shares,
+            # The same shares say more in a long line than in a short one.
+            shares * size[:, None] ** 2,
         ]
     )
-    before, after = np.zeros_like(shape), np.zeros_like(shape)
+    before, after = shape.copy(), shape.copy()
     joined = np.flatnonzero(owners[1:] == owners[:-1])
     before[joined + 1], after[joined] = shape[joined], shape[joined + 1]
     return np.hstack([shape, before, after]), lengths, n_lines
