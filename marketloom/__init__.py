@@ -1,3 +1,3 @@
 """Market and macro analytics on Spark: feeds in, a typed warehouse in the middle, answers out."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
