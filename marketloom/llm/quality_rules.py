@@ -130,8 +130,9 @@ def _character_shares(texts: DataFrame) -> DataFrame:
     text = F.col("text")
     word_chars = F.length(F.regexp_replace(F.replace(text, F.lit(" ")), r"[\x09-\x0D]", ""))
     histogram = let(text_counts.without_plain_characters(text), partial(_character_histogram, text, word_chars))
-    counted = texts.where(text != "").select("lang", F.length(text).alias("length"), histogram.alias("counts"))
-    by_class = counted.select("lang", "length", F.posexplode("counts").alias("class", "n"))
+    # Given a named column to explode, Spark would compute it twice more to filter out empty arrays.
+    counts = F.posexplode(histogram).alias("class", "n")
+    by_class = texts.where(text != "").select("lang", F.length(text).alias("length"), "text").select("*", counts)
     share = F.round(F.col("n") / F.col("length"), 4).alias("share")
     by_share = by_class.groupBy("lang", "class", share).agg(F.sum("length").alias("size"))
     median = F.percentile("share", 0.5, F.col("size")).alias("share")

@@ -1,13 +1,15 @@
 """Counts over the words, characters and lines of one text, as Spark expressions that need no shuffle."""
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from marketloom.llm.expressions import let
 
-WORD = r"[^\x20\x09-\x0D]+"
+# In Java, white space is the space and the characters from tab to carriage return.
+WORD = r"\S+"
 SYMBOLS = "#*$%&|<>"
 WINDOW_WORDS = 3
 POSITION_MASK = 2**31 - 1
@@ -22,7 +24,7 @@ def words_of(text: Column) -> Column:
 
 def without_plain_characters(text: Column) -> Column:
     """The text without a to z and white space. Of prose little is left, so other characters are counted fast."""
-    return F.regexp_replace(text, r"[a-z\x20\x09-\x0D]+", "")
+    return F.regexp_replace(text, r"[a-z\s]+", "")
 
 
 def count_characters(text: Column, character_class: str) -> Column:
@@ -61,11 +63,17 @@ def repeated_words(words: Column) -> Column:
     ones are then compared by their words, so the count is exact.
     """
 
+    def numbered(hashes: Column) -> Column:
+        def number(first: Column, start: Column) -> Column:
+            later = [F.shiftright(hashes[start + shift], 11 * shift) for shift in range(1, WINDOW_WORDS)]
+            return F.shiftleft(reduce(lambda a, b: a.bitwiseXOR(b), later, first), 31).bitwiseOR(start)
+
+        return F.transform(F.slice(hashes, 1, F.greatest(F.size(hashes) - WINDOW_WORDS + 1, F.lit(0))), number)
+
     def window(start: Column) -> list[Column]:
         return [words[start + shift] for shift in range(WINDOW_WORDS)]
 
-    starts = F.slice(words, 1, F.greatest(F.size(words) - WINDOW_WORDS + 1, F.lit(0)))
-    numbers = F.transform(starts, lambda _, i: F.shiftleft(F.xxhash64(*window(i)), 31) + i)
+    numbers = let(F.transform(words, lambda word: F.xxhash64(word)), numbered)
     suspects = _with_equal_neighbour(numbers, lambda number: F.shiftright(number, 31))
     positions = F.transform(suspects, lambda number: number.bitwiseAND(POSITION_MASK).cast("int"))
     spelled = F.transform(positions, lambda i: F.struct(F.concat_ws(" ", *window(i)).alias("words"), i.alias("start")))
