@@ -44,7 +44,7 @@ class Limits:
     min_characters: int = 100
     min_histogram_words: int = 30
     max_character_distance: float = 0.15
-    max_word_distance: float = 0.25
+    max_word_distance: float = 0.2
     noise_factor: float = 1.5
 
 
@@ -171,15 +171,16 @@ def _distances(counts: Column, reference: Column, limits: Limits) -> Column:
         F.when(n_words >= max(limits.min_histogram_words, 1), of_words),
     )
 
-    def excess(distance: Column, largest: float, shares: Column, n: Column) -> Column:
-        # A sample of n from a histogram with k bins diverges from it by about (k - 1) / (8 n ln 2) bits.
-        by_chance = F.try_divide(F.size(shares) - 1, 8 * math.log(2) * n)
+    def excess(distance: Column, largest: float, shares: Column) -> Column:
+        # A sample of n from a histogram with k bins diverges from it by about (k - 1) / (8 n ln 2) bits. Characters
+        # are drawn a word at a time, so n is the number of words for both histograms.
+        by_chance = F.try_divide(F.size(shares) - 1, 8 * math.log(2) * n_words)
         return distance * distance - largest**2 - limits.noise_factor * by_chance
 
     def with_excess(both: Column) -> Column:
         worse = F.greatest(
-            excess(both[0], limits.max_character_distance, reference["characters"], n_characters),
-            excess(both[1], limits.max_word_distance, reference["word_shares"], n_words),
+            excess(both[0], limits.max_character_distance, reference["characters"]),
+            excess(both[1], limits.max_word_distance, reference["word_shares"]),
         )
         return F.struct(worse.alias("excess"), both[0].alias("characters"), both[1].alias("words"))
 
