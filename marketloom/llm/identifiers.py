@@ -76,11 +76,12 @@ FORMS = (
         is_valid=lambda value: F.length(_digits(value)).between(9, 15),
     ),
 )
+KINDS = tuple(form.kind for form in FORMS)
 
 
 def spans_by_form(text: Column) -> Column:
     """The identifiers of all forms in ``text``, by their start and then in the order of ``FORMS``."""
-    return spans.in_text_order(F.concat(*(form.spans_in(text) for form in FORMS)))
+    return spans.in_text_order(F.concat(*(form.spans_in(text) for form in FORMS)), KINDS)
 
 
 def kind_by_form(value: Column) -> Column:

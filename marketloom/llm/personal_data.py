@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from marketloom.llm import spans
 from marketloom.llm.expressions import let, text_of
 from marketloom.llm.findings import text_key, with_findings
-from marketloom.llm.identifiers import kind_by_form, spans_by_form
+from marketloom.llm.identifiers import KINDS, kind_by_form, spans_by_form
 from marketloom.operators.skew import totals_to_join_back
 from marketloom.session import cut_lineage
 
@@ -60,7 +60,7 @@ def find_personal_data(
     known = discover_identifiers(mentions, seeds, settings or Bootstrap())
     marked = mentions.where("form IS NULL").join(known, "value").select("text_key", "kind", "start", "end")
     rows = with_findings(documents, text, marked, "spans").withColumn("base_spans", spans_by_form(text))
-    return rows.withColumn("spans", spans.in_text_order(F.concat("base_spans", F.array_except("spans", "base_spans"))))
+    return rows.withColumn("spans", spans.in_text_order(F.concat("base_spans", "spans"), KINDS))
 
 
 def discover_identifiers(mentions: DataFrame, seeds: DataFrame | None, settings: Bootstrap) -> DataFrame:

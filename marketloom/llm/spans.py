@@ -42,10 +42,15 @@ def span(kind: Column, start: Column, end: Column) -> Column:
     return F.struct(kind.alias("kind"), start.alias("start"), end.alias("end"))
 
 
-def in_text_order(spans: Column) -> Column:
-    """The spans by their start. Those that start together keep their order."""
-    keyed = F.transform(spans, lambda one, i: F.struct(one["start"].alias("start"), i.alias("i"), one.alias("span")))
-    return F.sort_array(keyed)["span"]
+def in_text_order(spans: Column, kinds: Sequence[str]) -> Column:
+    """The different spans by their start, and then in the order of ``kinds``. Any other kinds come last."""
+
+    def keyed(one: Column) -> Column:
+        precedence = -F.array_position(F.lit(list(reversed(kinds))), one["kind"])
+        return F.struct(one["start"].alias("start"), precedence.alias("precedence"), one.alias("span"))
+
+    ordered = F.sort_array(F.transform(spans, keyed))["span"]
+    return let(ordered, lambda every: F.filter(every, lambda one, i: ~one.eqNullSafe(F.get(every, i - 1))))
 
 
 def of_kinds(spans: Column, kinds: Sequence[str]) -> Column:
