@@ -5,12 +5,14 @@ The folder holds ``documents`` (doc_id, text, lang), ``labels`` (doc_id, quality
 ``held_out``, so that its accuracy can be read off its result.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.llm import line_quality, spans, toxicity
 from marketloom.llm.decontamination import as_completions, find_leaks
-from marketloom.llm.identifiers import FORMS
+from marketloom.llm.identifiers import KINDS
 from marketloom.llm.jaccard_join import JaccardJoin
 from marketloom.llm.language_id import LanguageIdentifier
 from marketloom.llm.personal_data import find_personal_data
@@ -102,7 +104,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds personal data, with counts and a digest of what its form alone gives away."""
     found = find_personal_data(read_table(spark, data_dir, "documents"))
-    return _span_report(found, F.col("base_spans"), [form.kind for form in FORMS])
+    return _span_report(found, F.col("base_spans"), KINDS)
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,10 +124,27 @@ def _predictions(scored: DataFrame, held_out: Column, threshold: float) -> DataF
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
 
 
-def _span_report(found: DataFrame, base: Column, kinds: list[str]) -> DataFrame:
+def _span_report(found: DataFrame, base: Column, kinds: Sequence[str]) -> DataFrame:
     return found.select(
         "doc_id",
         *(F.size(spans.of_kinds(base, [kind])).cast("long").alias(f"n_{kind}") for kind in kinds),
         F.sha2(spans.as_text(base), 256).alias("base_sha256"),
         spans.as_text(F.col("spans")).alias("spans"),
     )
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        toxicity_scores,
+        url_verdicts,
+        quality_verdicts,
+        quality_scores,
+        language_predictions,
+        token_digests,
+        near_duplicate_groups,
+        benchmark_leaks,
+        personal_data_spans,
+        secret_spans,
+    )
+}

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from marketloom.llm import __main__ as command_line
 from marketloom.llm import queries
 from tests.builders import assert_same_rows, plan_of
 from tests.llm.corpora import assert_agrees_with_sql
@@ -113,3 +114,9 @@ def test_a_scan_reads_two_columns_calls_python_once_and_shuffles_nothing(spark,
     plan = plan_of(job(spark, sample_dir))
     assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
     assert "ReadSchema: struct<doc_id:bigint,text:string>" in plan
+
+
+def test_the_command_line_stores_a_job_s_result(spark, sample_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(command_line, "build_session", lambda master: spark)
+    command_line.main(["secret_spans", "--data", sample_dir, "--out", f"{tmp_path}/secrets"])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/secrets"), queries.secret_spans(spark, sample_dir))
