@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketloom.llm.arrays import equal_runs, offsets_of, positions_in, scramble
+from marketloom.llm.arrays import equal_runs, offsets_of, positions_in, ranges, scramble
 from marketloom.llm.batches import Columns, list_array, map_texts
 from marketloom.llm.shingles import Likeness
 
@@ -91,11 +91,18 @@ def prefix_cells(
 
 
 def _shared_rare_shingles(texts: DataFrame, likeness: Likeness, common: CommonShingles, n_shingles: int) -> DataFrame:
-    """Count every shingle that is not common, in as many buckets as keep each one small."""
+    """Count every shingle that is not common, in as many buckets as keep each one small.
+
+    The buckets' lists of holders are added up before they are spread over their documents, since near copies have
+    the same list for most of their shingles.
+    """
     n_buckets = n_shingles // SHINGLES_PER_BUCKET + texts.sparkSession.sparkContext.defaultParallelism
     packing = partial(_pack, likeness, common, n_buckets)
     packs = map_texts(texts, packing, "bucket long, keys array<int>, ids array<long>", COUNTING_SLICE_BYTES)
-    return packs.groupBy("bucket").applyInArrow(_cells_of_bucket, "id long, cell long, holders long, weight long")
+    lists = packs.groupBy("bucket").applyInArrow(_holder_lists, "ids array<long>, weight long")
+    cells = lists.groupBy(F.sort_array("ids").alias("ids")).agg(F.sum("weight").alias("weight"))
+    named = cells.select("ids", F.xxhash64("ids").alias("cell"), F.size("ids").alias("holders"), "weight")
+    return named.select(F.explode("ids").alias("id"), "cell", "holders", "weight")
 
 
 def _repeats(likeness: Likeness, _ids: np.ndarray, texts: list[str]) -> Columns:
@@ -116,16 +123,14 @@ def _pack(likeness: Likeness, common: CommonShingles, n_buckets: int, ids: np.nd
     return buckets[order[starts]], list_array(keys, lengths), list_array(ids[order], lengths)
 
 
-def _cells_of_bucket(packs: pa.Table) -> pa.Table:
-    """For the shingles with several holders: each holder, the cell, its ``holders`` and its number of shingles."""
+def _holder_lists(packs: pa.Table) -> pa.Table:
+    """Each list of several ``ids`` that hold a shingle of the bucket, with its ``weight``: how many such shingles."""
     keys, ids = (pc.list_flatten(packs[name]).to_numpy() for name in ("keys", "ids"))
     keyed = np.sort(keys.astype(np.int64) << 32 | np.arange(len(keys)))
     _, holders = equal_runs(keyed >> 32)
     ids, holders = ids[keyed[np.repeat(holders > 1, holders)] & 0xFFFFFFFF], holders[holders > 1]
-    cells = np.add.reduceat(scramble(~ids.view(np.uint64)), offsets_of(holders)[:-1]).view(np.int64)
-    _, firsts, counts = np.unique(cells, return_index=True, return_counts=True)
-    weights = np.zeros_like(holders)
-    weights[firsts] = counts
-    per_shingle = {"cell": cells, "holders": holders, "weight": weights}
-    rows = pa.table({"id": ids, **{name: np.repeat(values, holders) for name, values in per_shingle.items()}})
-    return rows.filter(pc.greater(rows["weight"], 0))
+    starts = offsets_of(holders)[:-1]
+    digests = np.add.reduceat(scramble(~ids.view(np.uint64)), starts) + holders.view(np.uint64)
+    _, firsts, weights = np.unique(digests, return_index=True, return_counts=True)
+    lists = list_array(ids[ranges(starts[firsts], holders[firsts])], holders[firsts])
+    return pa.table({"ids": lists, "weight": weights})
