@@ -160,14 +160,15 @@ def _vectors_and_sets(likeness: Likeness, ids: np.ndarray, texts: list[str]) ->
     return ids, [len(one) for one in sets], [count_vector(one) for one in sets], [one.tobytes() for one in sets]
 
 
-def _deal(n_blocks: Column) -> Column:
-    return F.pmod(F.xxhash64("cell", "id"), n_blocks)
+def _deal(n_blocks: Column, *salt: str) -> Column:
+    return F.pmod(F.xxhash64("cell", "id", *salt), n_blocks)
 
 
 def _within_blocks(members: DataFrame) -> DataFrame:
-    """Tiles that set each block against itself."""
-    tile = F.xxhash64("cell", _deal(F.col("blocks")))
-    return members.withColumns({"tile": tile, "probes": F.lit(True), "indexed": F.lit(True)})
+    """Tiles that set each block against itself. A crowded cell is dealt twice, so that its blocks overlap."""
+    dealt = members.withColumn("deal", F.explode(F.sequence(F.lit(1), F.least("blocks", F.lit(2)))))
+    tile = F.xxhash64("cell", "deal", _deal(F.col("blocks"), "deal"))
+    return dealt.withColumns({"tile": tile, "probes": F.lit(True), "indexed": F.lit(True)})
 
 
 def _with_core(members: DataFrame) -> DataFrame:
