@@ -65,7 +65,8 @@ class _Words:
     """A question in lower case, and which of its characters have been used."""
 
     def __init__(self, question: str):
-        self.text = " ".join(question.lower().split())
+        spaced = re.sub(r"(?<=[a-z])(?=[A-Z])", " ", question).replace("/", " / ")
+        self.text = " ".join(spaced.lower().split())
         self._unused = list(self.text)
 
     def take(self, pattern: str, most: int | None = None) -> list[re.Match]:
@@ -77,7 +78,7 @@ class _Words:
 
     def left_over(self) -> list[str]:
         """The words, numbers and signs that are neither used nor fillers."""
-        tokens = (token.strip(".") for token in re.split(r"""[\s,;:?!()+"'’]+""", "".join(self._unused)))
+        tokens = (token.strip(".") for token in re.split(r"""[\s,;:?!()+"`'’]+""", "".join(self._unused)))
         return [token for token in tokens if token and token not in FILLERS]
 
 
@@ -91,7 +92,7 @@ def _days(words: _Words) -> DateRange:
         "after": lambda span: DateRange(first=span.last + timedelta(days=1)),
         "until|through|up to": lambda span: DateRange(last=span.last),
         "before": lambda span: DateRange(last=span.first - timedelta(days=1)),
-        "in|during|for|on|of": lambda span: span,
+        "in|during|for|of": lambda span: span,
     }
     for lead_in, period in lead_ins.items():
         for match in words.take(rf"\b(?:{lead_in}) {DAY}", 1):

@@ -12,7 +12,7 @@ from marketloom.series import DOLLAR_INDEX, EQUITY_INDEX, GOLD, OIL, SILVER, VOL
 from marketloom.warehouse import brief, routines, views
 from marketloom.warehouse.tables import WarehouseTables
 
-EVENTS = r"\b(cris[ie]s|events?)\b"
+EVENTS = r"\b(cris[ie]s|(market.?)?events?(`? of type)?)\b"
 MEAN = r"\b(average|mean)\b"
 MINING = r"\b(margins?|mining|extraction)\b"
 REAL_RATE = "real (fed |interest )?rates?"
@@ -121,7 +121,7 @@ TOPICS = (
         "margin_bands",
         "At which margin does gold mining stop being profitable?",
         (MINING, r"\b(unprofitable|(stops? being )?profitable|break.even)\b"),
-        wording="becomes?|cost index|ratio|affect",
+        wording="becomes?|cost index|ratio|affect|/",
         analysis=lambda tables, asked: mining.margin_bands(mining.metal_margins(tables), days=asked.days),
         order="symbol, band_start",
     ),
@@ -129,7 +129,7 @@ TOPICS = (
         "signals_before_surges",
         "Which signals came before a surge in gold?",
         (r"\bsignals?\b", r"\b(c[ao]me before|preceded?)\b(?=.*surge)", r"\bsurges?\b"),
-        wording=f"{SURGE}|combinations?|etf|low",
+        wording=f"{SURGE}|combinations?|etf( inflow)?|low",
         analysis=_signals_before_surges,
         order="symbol, hit_rate DESC, etf_signal, low_vix",
         peers=(VOLATILITY_INDEX,),

@@ -51,6 +51,8 @@ def test_each_example_gets_gold_s_rows_of_the_standard_job(spark, odd_dir, acces
         ("How did platinum behave vs the S&P 500 in geopolitical events?", "returns_against_benchmarks", ["PL=F"]),
         ("Which factors best predict growth > 5% per month?", "factors_before_surges", []),
         ("How do oil, gold and the dollar correlate across periods?", "yearly_correlations", ["GC=F", "DX-Y.NYB"]),
+        ("Gold against oil during `market_events` of type 'crisis'", "returns_against_benchmarks", ["GC=F"]),
+        ("At what SilverPrice/CostIndex ratio is mining unprofitable?", "margin_bands", ["SI=F"]),
         ("What is the latest gold price?", "latest_price", ["GC=F"]),
         ("Latest close of si=f and FLAT", "latest_price", ["SI=F", "FLAT"]),
         ("Average silver price by year", "yearly_averages", ["SI=F"]),
