@@ -86,7 +86,8 @@ class JaccardJoin:
     @cached_property
     def _profiles(self) -> DataFrame:
         kernel = partial(cells.profile, self._likeness, self._common)
-        profiles = cut_lineage(annotate(self._rows, "text", kernel, cells.PROFILE).drop("text"))
+        profiled = annotate(self._rows, "text", kernel, cells.PROFILE, cells.COUNTING_SLICE_BYTES)
+        profiles = cut_lineage(profiled.drop("text"))
         lowest = totals_to_join_back(profiles, "digest", F.min("id").alias("lowest"))
         representative = F.when((F.col("size") > 0) & F.col("id").isNotNull(), F.col("lowest")).otherwise(F.col("id"))
         folded = profiles.join(lowest, "digest").withColumn("representative", representative)
