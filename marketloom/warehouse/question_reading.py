@@ -51,6 +51,8 @@ def read_question(question: str, tables: WarehouseTables) -> Reading:
     topic = next((topic for topic in TOPICS if all(re.search(cue, words.text) for cue in topic.cues)), None)
     if topic is None:
         raise Unanswerable("The question matches no known analysis. Try: " + " ".join(t.example for t in TOPICS))
+    if topic.needs_panel and tables["house_panel"].isEmpty():
+        raise Unanswerable("This analysis needs the raw panel, which the next daily run will store.")
     for pattern in (*topic.cues, rf"(?<!\w)({topic.wording})(?!\w)"):
         words.take(pattern)
     details = Details(

@@ -47,6 +47,7 @@ class Topic:
     peers: tuple[str, ...] = ()
     peers_as_subject: bool = False
     is_ranked: bool = False
+    needs_panel: bool = False
 
 
 def _events(tables: WarehouseTables, asked: Details) -> DataFrame:
@@ -116,6 +117,7 @@ TOPICS = (
         order="symbol, event_id",
         peers=(EQUITY_INDEX, OIL),
         peers_as_subject=True,
+        needs_panel=True,
     ),
     Topic(
         "margin_bands",
@@ -133,6 +135,7 @@ TOPICS = (
         analysis=_signals_before_surges,
         order="symbol, hit_rate DESC, etf_signal, low_vix",
         peers=(VOLATILITY_INDEX,),
+        needs_panel=True,
     ),
     Topic(
         "factors_before_surges",
@@ -160,6 +163,7 @@ TOPICS = (
         order="symbol, peer, price_year",
         peers=(GOLD, SILVER, OIL, DOLLAR_INDEX),
         peers_as_subject=True,
+        needs_panel=True,
     ),
     Topic(
         "prices_at_negative_real_rate",

@@ -105,6 +105,11 @@ def test_a_question_that_is_not_fully_understood_gets_no_answer(access, question
         questions.answer(access, question)
 
 
+def test_a_warehouse_without_a_raw_panel_says_so(spark):
+    with pytest.raises(Unanswerable, match="needs the raw panel"):
+        questions.answer(SqlAccess(tables_of(spark)), "Which signals came before a surge?")
+
+
 def test_windows_reach_beyond_the_period_that_is_asked_about(spark):
     days = [day(number) for number in range(-30, 60)]
     tables = tables_of(
