@@ -2,8 +2,12 @@
 
 One tree over a whole corpus would be searched almost in full for every document. So the corpus is first split by the
 prefix rule of Chaudhuri et al. (2006), which loses no pair: with all shingles ordered from rare to common, two alike
-sets share a shingle that has enough others after it to make up their overlap. Shingles that the same documents hold
-form one cell. A document with enough shingles of its own joins no cell, whatever boilerplate it carries.
+sets share a shingle that has enough others after it to make up their overlap. A document with enough shingles of its
+own thus joins no cell, whatever boilerplate it carries.
+
+Any shingles that are neighbours in the order may share a cell. Here, those do whose numbers of holders have the same
+power of two, and whose lowest and highest holders are the same. They nearly always come from one passage, so near
+copies meet in a few cells rather than in one for each shingle.
 """
 
 import hashlib
@@ -13,14 +17,16 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketloom.llm.arrays import equal_runs, offsets_of, positions_in, ranges, scramble
 from marketloom.llm.batches import Columns, list_array, map_texts
 from marketloom.llm.shingles import Likeness
 
-PROFILE = "size long, digest binary, common array<struct<holders:long,weight:long>>, tail long"
+PROFILE = "size long, digest binary, common array<struct<cell:long,weight:long>>, tail long"
+REPEATS = "shingle long, holders long, lowest long, highest long"
+COMMON_LEVEL = 64
 COUNTING_SLICE_BYTES = 1 << 21
 SHINGLES_PER_BUCKET = 400_000
 MAX_COMMON_SHINGLES = 100_000
@@ -29,41 +35,45 @@ EARLIER_CELLS = 8
 
 @dataclass(frozen=True)
 class CommonShingles:
-    """The hot keys of a corpus, with a lower bound on how many documents hold each.
+    """The hot keys of a corpus, and their cells, which are numbered from 1 as they get commoner.
 
     They come last in the order and are never shuffled. Which shingles are listed changes the work, not the result.
     """
 
     shingles: np.ndarray
-    holders: np.ndarray
+    cells: np.ndarray
 
     @classmethod
     def find(cls, texts: DataFrame, likeness: Likeness, min_holders: int) -> "CommonShingles":
         """Add up the shingles that repeat within slices of ``texts``, and keep a bounded number of the commonest."""
-        repeats = map_texts(texts, partial(_repeats, likeness), "shingle long, holders long", COUNTING_SLICE_BYTES)
-        totals = repeats.groupBy("shingle").agg(F.sum("holders").alias("holders"))
+        repeats = map_texts(texts, partial(_repeats, likeness), REPEATS, COUNTING_SLICE_BYTES)
+        cell = _cell_of(F.sum("holders"), F.min("lowest"), F.max("highest"))
+        totals = repeats.groupBy("shingle").agg(F.sum("holders").alias("holders"), *cell)
         top = totals.where(F.col("holders") >= min_holders).orderBy(F.desc("holders")).limit(MAX_COMMON_SHINGLES)
-        shingles, holders = np.array(top.collect(), dtype=np.int64).reshape(-1, 2).T
-        return cls(shingles.astype(np.uint64), holders)
+        listed = np.array(top.select("shingle", "level", "cell").collect(), dtype=np.int64).reshape(-1, 3)
+        cells, cell_of, n_shingles = np.unique(listed[:, 1:], axis=0, return_inverse=True, return_counts=True)
+        # Within a level the cell with the most shingles goes first, since it fills a prefix soonest.
+        numbers = np.lexsort((-n_shingles, cells[:, 0])).argsort() + 1
+        return cls(listed[:, 0].astype(np.uint64), numbers[cell_of])
 
-    def holders_of(self, shingles: np.ndarray) -> np.ndarray:
-        """The count of each shingle that is listed, and 0 for the others."""
-        return np.append(self.holders, 0)[positions_in(shingles, self.shingles)]
+    def cells_of(self, shingles: np.ndarray) -> np.ndarray:
+        """The cell of each shingle that is listed, and 0 for the others."""
+        return np.append(self.cells, 0)[positions_in(shingles, self.shingles)]
 
 
 def profile(likeness: Likeness, common: CommonShingles, texts: list[str]) -> Columns:
     """Per text, the ``size`` and ``digest`` of its set, and where its common shingles stand.
 
-    Common shingles of equal count form a cell. Those cells that the prefix reaches are listed in ``common`` with
-    their number of shingles, and the shingles of the later ones are counted in ``tail``.
+    Those of their cells that the prefix reaches are listed in ``common`` with their number of shingles, and the
+    shingles of the later ones are counted in ``tail``.
     """
     sets = likeness.shingle_sets(texts)
     sizes = np.array([len(shingles) for shingles in sets])
     listed, tails = [], []
-    for holders in np.split(common.holders_of(np.concatenate(sets)), offsets_of(sizes)[1:-1]):
-        ordered = np.sort(holders[holders > 0])
+    for cells in np.split(common.cells_of(np.concatenate(sets)), offsets_of(sizes)[1:-1]):
+        ordered = np.sort(cells[cells > 0])
         starts, weights = equal_runs(ordered)
-        in_prefix = likeness.is_met(len(ordered) - starts, len(holders))
+        in_prefix = likeness.is_met(len(ordered) - starts, len(cells))
         listed.append(list(zip(ordered[starts[in_prefix]], weights[in_prefix], strict=True)))
         tails.append(weights[~in_prefix].sum())
     return sizes, [hashlib.sha256(shingles).digest()[:16] for shingles in sets], listed, tails
@@ -77,9 +87,9 @@ def prefix_cells(
     Returns ``cell``, ``id``, ``size``, the ``reach`` (how many shingles it has from this cell on) and a few of the
     ``earlier`` cells that it joins.
     """
-    rare = _shared_rare_shingles(texts, likeness, common, n_shingles).withColumn("is_common", F.lit(False))
-    listed = profiles.select("id", F.inline("common")).withColumns({"cell": F.col("holders"), "is_common": F.lit(True)})
-    order = ["is_common", "holders", "cell"]
+    rare = _shared_rare_shingles(texts, likeness, common, n_shingles)
+    listed = profiles.select("id", F.inline("common"), F.lit(COMMON_LEVEL).alias("level"))
+    order = ["level", "cell"]
     held = rare.unionByName(listed).repartition("id").groupBy("id", *order).agg(F.sum("weight").alias("weight"))
     documents = profiles.groupBy("id").agg(F.min("size").alias("size"), F.max("tail").alias("tail"))
     last_first = Window.partitionBy("id").orderBy(*map(F.desc, order))
@@ -100,24 +110,37 @@ def _shared_rare_shingles(texts: DataFrame, likeness: Likeness, common: CommonSh
     packing = partial(_pack, likeness, common, n_buckets)
     packs = map_texts(texts, packing, "bucket long, keys array<int>, ids array<long>", COUNTING_SLICE_BYTES)
     lists = packs.groupBy("bucket").applyInArrow(_holder_lists, "ids array<long>, weight long")
-    cells = lists.groupBy(F.sort_array("ids").alias("ids")).agg(F.sum("weight").alias("weight"))
-    named = cells.select("ids", F.xxhash64("ids").alias("cell"), F.size("ids").alias("holders"), "weight")
-    return named.select(F.explode("ids").alias("id"), "cell", "holders", "weight")
+    totals = lists.groupBy(F.sort_array("ids").alias("ids")).agg(F.sum("weight").alias("weight"))
+    placed = totals.select("*", *_cell_of(F.size("ids"), F.array_min("ids"), F.array_max("ids")))
+    return placed.select(F.explode("ids").alias("id"), "level", "cell", "weight")
+
 
+def _cell_of(holders: Column, lowest: Column, highest: Column) -> tuple[Column, Column]:
+    level = F.floor(F.log2(holders))
+    return level.alias("level"), F.xxhash64(level, lowest, highest).alias("cell")
 
-def _repeats(likeness: Likeness, _ids: np.ndarray, texts: list[str]) -> Columns:
-    shingles = np.sort(np.concatenate(likeness.shingle_sets(texts)))
-    starts, counts = equal_runs(shingles)
-    return shingles[starts[counts > 2]].view(np.int64), counts[counts > 2]
+
+def _held_shingles(likeness: Likeness, ids: np.ndarray, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    sets = likeness.shingle_sets(texts)
+    return np.concatenate(sets), np.repeat(ids, [len(shingles) for shingles in sets])
+
+
+def _repeats(likeness: Likeness, ids: np.ndarray, texts: list[str]) -> Columns:
+    """The shingles that three or more of the texts hold, with the number, the lowest and the highest of these."""
+    shingles, ids = _held_shingles(likeness, ids, texts)
+    ordered = np.sort(shingles)
+    is_repeated = positions_in(shingles, ordered[2:][ordered[2:] == ordered[:-2]]) >= 0
+    held = pa.table({"shingle": shingles[is_repeated].view(np.int64), "id": ids[is_repeated]})
+    totals = held.group_by("shingle", use_threads=False).aggregate([("id", "count"), ("id", "min"), ("id", "max")])
+    return [totals[name].to_numpy() for name in ("shingle", "id_count", "id_min", "id_max")]
 
 
 def _pack(likeness: Likeness, common: CommonShingles, n_buckets: int, ids: np.ndarray, texts: list[str]) -> Columns:
     """One row per bucket. Half of a hash names the shingle within it; a clash only adds a candidate."""
-    sets = likeness.shingle_sets(texts)
-    shingles, ids = np.concatenate(sets), np.repeat(ids, [len(shingles) for shingles in sets])
+    shingles, ids = _held_shingles(likeness, ids, texts)
     buckets = ((shingles >> np.uint64(32)) % np.uint64(n_buckets)).astype(np.min_scalar_type(n_buckets))
     order = np.argsort(buckets, kind="stable")
-    order = order[(common.holders_of(shingles) == 0)[order]]
+    order = order[(common.cells_of(shingles) == 0)[order]]
     starts, lengths = equal_runs(buckets[order])
     keys = shingles.astype(np.int32)[order]
     return buckets[order[starts]], list_array(keys, lengths), list_array(ids[order], lengths)

@@ -83,6 +83,21 @@ def test_a_shared_footer_puts_no_document_into_a_cell(spark):
     assert JaccardJoin(documents(spark, texts))._members.isEmpty()
 
 
+@pytest.mark.parametrize("edited_places", [1, 300])
+def test_a_crowd_of_near_copies_costs_a_few_small_tiles_for_each_member(spark, monkeypatch, edited_places):
+    base, search, tile_sizes = words(300, 0), JaccardJoin._search, []
+
+    def counting_search(join, tiled, *others):
+        tile_sizes.extend(size for _, size in tiled.groupBy("tile").count().collect())
+        return search(join, tiled, *others)
+
+    monkeypatch.setattr(JaccardJoin, "_search", counting_search)
+    texts = [" ".join([*base[: n % edited_places], f"edit{n}", *base[n % edited_places + 1 :]]) for n in range(2000)]
+    found = JaccardJoin(documents(spark, texts), block_documents=100).components()
+    assert_rows(found.groupBy("component_id").count(), [(0, 2000)])
+    assert sum(tile_sizes) <= 3 * len(texts) and max(tile_sizes) < 150
+
+
 def test_the_tree_returns_just_the_points_within_the_bound():
     draw, likeness = np.random.default_rng(0), Likeness()
     families = [draw.integers(0, 2**63, size, dtype=np.uint64) for size in (30, 200, 220, 90_000)]
