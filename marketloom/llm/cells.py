@@ -28,7 +28,7 @@ PROFILE = "size long, digest binary, common array<struct<cell:long,weight:long>>
 REPEATS = "shingle long, holders long, lowest long, highest long"
 COMMON_LEVEL = 64
 COUNTING_SLICE_BYTES = 1 << 21
-SHINGLES_PER_BUCKET = 400_000
+SHINGLES_PER_BUCKET, BUCKETS_PER_TASK = 400_000, 6
 MAX_COMMON_SHINGLES = 100_000
 EARLIER_CELLS = 8
 
@@ -106,10 +106,12 @@ def _shared_rare_shingles(texts: DataFrame, likeness: Likeness, common: CommonSh
     The buckets' lists of holders are added up before they are spread over their documents, since near copies have
     the same list for most of their shingles.
     """
-    n_buckets = n_shingles // SHINGLES_PER_BUCKET + texts.sparkSession.sparkContext.defaultParallelism
+    n_cores = texts.sparkSession.sparkContext.defaultParallelism
+    n_buckets = n_shingles // SHINGLES_PER_BUCKET + n_cores
     packing = partial(_pack, likeness, common, n_buckets)
-    packs = map_texts(texts, packing, "bucket long, keys array<int>, ids array<long>", COUNTING_SLICE_BYTES)
-    lists = packs.groupBy("bucket").applyInArrow(_holder_lists, "ids array<long>, weight long")
+    packs = map_texts(texts, packing, "bucket int, keys array<int>, ids array<long>", COUNTING_SLICE_BYTES)
+    dealt_in_turn = packs.repartitionById(max(n_buckets // BUCKETS_PER_TASK, n_cores), "bucket")
+    lists = dealt_in_turn.groupBy("bucket").applyInArrow(_holder_lists, "ids array<long>, weight long")
     totals = lists.groupBy(F.sort_array("ids").alias("ids")).agg(F.sum("weight").alias("weight"))
     placed = totals.select("*", *_cell_of(F.size("ids"), F.array_min("ids"), F.array_max("ids")))
     return placed.select(F.explode("ids").alias("id"), "level", "cell", "weight")
