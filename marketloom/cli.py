@@ -14,6 +14,7 @@ from marketloom.etl.daily_run import Feeds, run_daily
 from marketloom.etl.features import BY_DESK
 from marketloom.etl.load import load_staged_files, load_staging_tables
 from marketloom.etl.refresh import extend_features
+from marketloom.etl.restate import restate
 from marketloom.etl.staged import read_staged_lines, validate_lines
 from marketloom.etl.transform import read_staging_tables, transform_to_csv
 from marketloom.etl.watchlist import core_watchlist
@@ -69,6 +70,12 @@ def _etl(spark: SparkSession, args: argparse.Namespace) -> None:
     run_daily(feeds, Warehouse(spark, args.warehouse), args.as_of, args.resume)
 
 
+def _restate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Make the warehouse agree with the whole feeds, late and revised values included, and list what changed."""
+    feeds = Feeds.from_folder(spark, args.data, args.core_only)
+    return restate(feeds, Warehouse(spark, args.warehouse), args.as_of)
+
+
 def _collect(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Align the core series of both feeds into a raw panel file."""
     return collect_panel(spark, args.data, args.as_of, args.out)
@@ -233,7 +240,8 @@ def _parser() -> argparse.ArgumentParser:
 
     etl = add("etl", _etl, "--data", "--warehouse")
     etl.add_argument("--resume", action="store_true", help="reuse the tables that a stopped run had staged")
-    etl.add_argument("--core-only", action="store_true", help="load the core instruments, without a watchlist")
+    for run in (etl, add("restate", _restate, "--data", "--warehouse")):
+        run.add_argument("--core-only", action="store_true", help="load the core instruments, without a watchlist")
     add("collect", _collect, "--data", "--out")
     transform = add("transform", _transform, "--landing", "--out")
     transform.add_argument("--by-desk", action="store_true", help="the files are many desks' panels, not one panel")

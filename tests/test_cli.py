@@ -33,6 +33,8 @@ def test_a_warehouse_is_loaded_and_then_asked(run, odd_dir, tmp_path):
     run("etl", "--data", odd_dir, *warehouse, "--core-only")
     run("events", "--data", odd_dir, *warehouse)
     run("compact", *warehouse)
+    changes = run("restate", "--data", odd_dir, *warehouse, "--core-only")
+    assert "old_amount" in changes and "daily_prices" not in changes
     listing = run("inventory", *warehouse)
     assert "2024-12-30" in listing and "2030-01-01" in listing
     assert "Gold Futures" in run("sql", *warehouse, "SELECT name FROM assets WHERE symbol = :s", "--set", "s", "GC=F")
