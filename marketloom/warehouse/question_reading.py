@@ -29,6 +29,8 @@ FILLERS = frozenset(
     "a an and are at did do does during for give has have historically how in is its list me much of on please price "
     "prices s show tell that the too was were what which".split()
 )
+# Two words written as one, as in "GoldPrice/CostIndex".
+COMPOUND = r"\b(gold|silver|platinum|palladium|oil|dollar|cost|fed|real)(prices?|index|rates?)\b"
 DAY = r"((?:19|20)\d\d(?:-\d\d){0,2})(?![\w-])"
 
 
@@ -45,13 +47,17 @@ class Reading:
     details: Details
 
 
-def read_question(question: str, tables: WarehouseTables) -> Reading:
-    """The first topic whose cues occur in the question, with all that the question says about it."""
+def read_question(question: str, tables: WarehouseTables, needs_data: bool = True) -> Reading:
+    """The first topic whose cues occur in the question, with all that the question says about it.
+
+    Case and spacing do not matter. With ``needs_data``, a question is also refused if the warehouse lacks the raw
+    panel or the prices that its answer would come from.
+    """
     words = _Words(question)
     topic = next((topic for topic in TOPICS if all(re.search(cue, words.text) for cue in topic.cues)), None)
     if topic is None:
         raise Unanswerable("The question matches no known analysis. Try: " + " ".join(t.example for t in TOPICS))
-    if topic.needs_panel and tables["house_panel"].isEmpty():
+    if needs_data and topic.needs_panel and tables["house_panel"].isEmpty():
         raise Unanswerable("This analysis needs the raw panel, which the next daily run will store.")
     for pattern in (*topic.cues, rf"(?<!\w)({topic.wording})(?!\w)"):
         words.take(pattern)
@@ -60,15 +66,15 @@ def read_question(question: str, tables: WarehouseTables) -> Reading:
         _places(words) if topic.is_ranked else DEFAULT_PLACES,
         _event_type(words) if EVENTS in topic.cues else None,
     )
-    return Reading(topic, _symbols(words, topic, tables), details)
+    return Reading(topic, _symbols(words, topic, tables, needs_data), details)
 
 
 class _Words:
     """A question in lower case, and which of its characters have been used."""
 
     def __init__(self, question: str):
-        spaced = re.sub(r"(?<=[a-z])(?=[A-Z])", " ", question).replace("/", " / ")
-        self.text = " ".join(spaced.lower().split())
+        spaced = re.sub(COMPOUND, r"\1 \2", question.lower()).replace("/", " / ")
+        self.text = " ".join(spaced.split())
         self._unused = list(self.text)
 
     def take(self, pattern: str, most: int | None = None) -> list[re.Match]:
@@ -126,7 +132,7 @@ def _event_type(words: _Words) -> str | None:
     return kinds[0] if kinds else None
 
 
-def _symbols(words: _Words, topic: Topic, tables: WarehouseTables) -> tuple[str, ...]:
+def _symbols(words: _Words, topic: Topic, tables: WarehouseTables, needs_data: bool) -> tuple[str, ...]:
     """The assets asked about. Whatever is still left of the question by now must be symbols."""
     asks_for_all = words.take(r"\b(each|every|all) assets?\b")
     named = [symbol for symbol, name in COMMON_NAMES.items() if words.take(rf"\b({name})\b")]
@@ -139,7 +145,7 @@ def _symbols(words: _Words, topic: Topic, tables: WarehouseTables) -> tuple[str,
     subjects = [symbol for symbol in named if symbol not in topic.peers]
     if not subjects and topic.peers_as_subject and not asks_for_all:
         subjects = [symbol for symbol in named if symbol.lower() in priced] or named
-    if unpriced := [symbol for symbol in subjects if symbol.lower() not in priced]:
+    if needs_data and (unpriced := [symbol for symbol in subjects if symbol.lower() not in priced]):
         raise Unanswerable(f"The warehouse has no daily prices of {', '.join(unpriced)}.")
     return () if asks_for_all else tuple(subjects)
 

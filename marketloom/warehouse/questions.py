@@ -30,11 +30,14 @@ class Query:
 QueryWriter = Callable[[str, Sequence[str]], Query]
 
 
-def topic_writer(access: SqlAccess) -> QueryWriter:
-    """A writer that queries the standard analysis of the question's topic, for the assets and dates that it names."""
+def topic_writer(access: SqlAccess, needs_data: bool = True) -> QueryWriter:
+    """A writer that queries the standard analysis of the question's topic, for the assets and dates that it names.
+
+    With ``needs_data`` it refuses a question for which nothing is stored, rather than give an empty answer.
+    """
 
     def write(question: str, _rejections: Sequence[str]) -> Query:
-        reading = read_question(question, access.tables)
+        reading = read_question(question, access.tables, needs_data)
         topic = reading.topic
         log.info("Read as %s of %s, with %s", topic.name, ", ".join(reading.symbols) or "all assets", reading.details)
         tables = access.tables.anchored_on(*reading.symbols) if reading.symbols else access.tables

@@ -86,7 +86,8 @@ def _period_return(tables: WarehouseTables, asked: Details) -> DataFrame:
 
 def _latest_price(tables: WarehouseTables, asked: Details) -> DataFrame:
     newest = brief.newest_prices(tables.within(DateRange(last=asked.days.last)))
-    return tables.named(newest.where(asked.days.holds("price_date")).withColumn("change_pct", F.round("change_pct", 4)))
+    listed = tables.symbols.join(newest, "asset_id", "left").drop("asset_id")
+    return listed.where(asked.days.holds("price_date")).withColumn("change_pct", F.round("change_pct", 4))
 
 
 TOPICS = (

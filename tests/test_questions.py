@@ -9,6 +9,7 @@ from marketloom.plans import analyses, serving, tables_in
 from marketloom.warehouse import questions
 from marketloom.warehouse.question_reading import Unanswerable, read_question
 from marketloom.warehouse.sql import SqlAccess
+from marketloom.warehouse.standing_questions import STANDING_QUESTIONS, standing_answers
 from marketloom.warehouse.topics import TOPICS
 from tests.builders import assert_rows, assert_same_rows, day, numbered, tables_of, to_places
 
@@ -105,6 +106,15 @@ def test_a_question_that_is_not_fully_understood_gets_no_answer(access, question
         questions.answer(access, question)
 
 
+@pytest.mark.parametrize("question", [question.text for question in STANDING_QUESTIONS])
+def test_case_and_outer_spaces_do_not_matter(access, question):
+    assert read_question(f"  {question.swapcase()} ", access.tables) == read_question(question, access.tables)
+
+
+def test_standing_questions_about_gold_without_prices_give_just_its_unknown_price(spark):
+    assert_rows(standing_answers(SqlAccess(tables_of(spark, assets=[(1, "GC=F")]))), [(5, "GC=F", None)])
+
+
 def test_a_warehouse_without_a_raw_panel_says_so(spark):
     with pytest.raises(Unanswerable, match="needs the raw panel"):
         questions.answer(SqlAccess(tables_of(spark)), "Which signals came before a surge?")
