@@ -5,7 +5,7 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketloom.analytics import correlation, events, funds, macro_series, mining, prices, rates, signals
+from marketloom.analytics import correlation, currencies, events, funds, macro_series, mining, prices, rates, signals
 from marketloom.etl.collect import current_observations
 from marketloom.plans import RUN_DATE, deliveries_in, quotes_in, tables_in
 from marketloom.series import BASE_YEAR, QUARTER_ROWS, SURGE_PCT, TREND_ROWS
@@ -47,6 +47,12 @@ def yearly_average_prices(spark: SparkSession, data_dir: str, from_year: int = 2
     return prices.yearly_averages(tables_in(spark, data_dir), from_year)
 
 
+def metal_prices_in_currencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price every precious metal daily in euros, yuan and roubles, at each currency's latest rate."""
+    tables = tables_in(spark, data_dir)
+    return currencies.local_prices(tables.metal_closes, currencies.rates_in_force(tables))
+
+
 def trend_signals(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
     """Flag, for every quoted symbol and day, whether the close is above its strict 20-day mean."""
     return signals.trend_signals(quotes_in(spark, data_dir, as_of))

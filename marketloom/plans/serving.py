@@ -1,14 +1,19 @@
 """The warehouse's views, routines, SQL access and morning brief."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from marketloom.plans import RUN_DATE, tables_in
+from marketloom.operators.calendars import join_by_date
+from marketloom.plans import RUN_DATE, tables_in, warehouse_from
 from marketloom.session import work_folder
 from marketloom.warehouse import brief, questions, routines, views
-from marketloom.warehouse.sql import SqlAccess
+from marketloom.warehouse.sql import GOLD_COLUMNS, SqlAccess
+from marketloom.warehouse.standing_questions import standing_answers
+from marketloom.warehouse.storage import TABLES
 
 LOW_RATE_PRICES_BY_CATEGORY = """
     SELECT
@@ -74,6 +79,24 @@ def mining_margin_history(
     return routines.margin_history(tables_in(spark, data_dir), [(start, end)]).drop("period_start", "period_end")
 
 
+def serve_stored_mining(
+    spark: SparkSession,
+    data_dir: str,
+    start: date = date(2020, 1, 1),
+    end: date = date(2023, 12, 31),
+    as_of: date = RUN_DATE,
+    out_dir: str = "",
+) -> DataFrame:
+    """Store just the six tables, and serve gold's mining view and margin history from the margins as stored."""
+    stored = warehouse_from(spark, data_dir, out_dir, *TABLES).tables(as_of)
+    access = SqlAccess(replace(stored, stored_margins=True))
+    view = access.run("SELECT 'view' AS served_by, * FROM v_energy_mining_crisis")
+    history = access.run("CALL sp_mining_margin_history(:first, :last)", {"first": start, "last": end})
+    history = join_by_date(history, access.run("SELECT record_date, brent_oil FROM energy_mining"), "record_date")
+    stacked = view.unionByName(history.withColumn("served_by", F.lit("procedure")), allowMissingColumns=True)
+    return stacked.drop("symbol").withColumnsRenamed(GOLD_COLUMNS)
+
+
 def call_routine(
     spark: SparkSession,
     data_dir: str,
@@ -105,6 +128,11 @@ def answer_text_question(
     return questions.answer(SqlAccess(tables_in(spark, data_dir, as_of)), question)
 
 
+def answer_problem_statements(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
+    """Answer four standing research questions about gold, and that for its latest price, from their wording."""
+    return standing_answers(SqlAccess(tables_in(spark, data_dir, as_of)))
+
+
 def morning_brief(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE, out_dir: str = "") -> DataFrame:
     """Store every asset's newest close and change, the newest macro and mining readings, and active events."""
     return brief.save_brief(tables_in(spark, data_dir, as_of), out_dir or work_folder(spark, "brief"))
