@@ -14,23 +14,35 @@ OCTET = "0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
 @dataclass(frozen=True)
 class Form:
-    """A kind of identifier: its Java pattern, a quick sign that a text may have one, and a check of a match."""
+    """A kind of identifier: its Java pattern, a quick sign that a text may have one, and a check of a match.
+
+    If the pattern can run on into neighbouring numbers, ``part`` matches one identifier within such a match.
+    """
 
     kind: str
     pattern: str
     may_occur: Callable[[Column], Column]
     is_valid: Callable[[Column], Column]
+    part: str | None = None
 
     def spans_in(self, text: Column) -> Column:
         """The leftmost non-overlapping matches that are valid. An invalid one still uses up its text."""
-        valid = F.filter(spans.matches(text, self.pattern), lambda match: self.is_valid(match["value"]))
-        found = F.transform(valid, lambda match: spans.span(F.lit(self.kind), match["start"], match["end"]))
-        return F.when(self.may_occur(text), found).otherwise(F.array())
+        return F.when(self.may_occur(text), self._valid_spans(text, self.pattern, F.lit(0))).otherwise(F.array())
+
+    def run_on_spans_in(self, text: Column) -> Column:
+        """The valid parts of the matches that are invalid as a whole."""
+        invalid = F.filter(spans.matches(text, self.pattern), lambda match: ~self.is_valid(match["value"]))
+        parts = F.transform(invalid, lambda match: self._valid_spans(match["value"], self.part, match["start"]))
+        return F.when(self.may_occur(text), F.flatten(parts)).otherwise(F.array())
 
     def describes(self, value: Column) -> Column:
         """Whether ``value`` as a whole is such an identifier."""
         return F.when(value.rlike(rf"^{self.pattern}\z"), self.is_valid(value)).otherwise(False)
 
+    def _valid_spans(self, text: Column, pattern: str, offset: Column) -> Column:
+        valid = F.filter(spans.matches(text, pattern), lambda match: self.is_valid(match["value"]))
+        return F.transform(valid, lambda one: spans.span(F.lit(self.kind), offset + one["start"], offset + one["end"]))
+
 
 def has_digit(text: Column) -> Column:
     """Whether the text has one of 0 to 9."""
@@ -68,12 +80,20 @@ FORMS = (
         may_occur=has_digit,
         is_valid=lambda value: value.rlike(rf"^{OCTET}(\.{OCTET}){{3}}$"),
     ),
-    Form("card", r"[0-9](?:[\x20-]?[0-9])++", may_occur=has_digit, is_valid=_is_card_number),
+    Form(
+        "card",
+        r"[0-9](?:[\x20-]?[0-9])++",
+        may_occur=has_digit,
+        is_valid=_is_card_number,
+        # Only the leading digits of payment networks, lest every tenth row of years pass for a card.
+        part=r"(?<![0-9])(?=[3-6]|2[2-7])(?:[0-9]{13,19}|[0-9]{4}(?:[\x20-][0-9]{4}){3})(?![0-9])",
+    ),
     Form(
         "phone",
         r"\+[0-9][\x20().0-9-]+[0-9]",
         may_occur=lambda text: text.contains("+"),
         is_valid=lambda value: F.length(_digits(value)).between(9, 15),
+        part=r"\+[0-9](?:[\x20().-]*+[0-9]){8,14}(?=[().-]*+\x20)",
     ),
 )
 KINDS = tuple(form.kind for form in FORMS)
@@ -84,6 +104,11 @@ def spans_by_form(text: Column) -> Column:
     return spans.in_text_order(F.concat(*(form.spans_in(text) for form in FORMS)), KINDS)
 
 
+def run_on_spans(text: Column) -> Column:
+    """The identifiers that a neighbouring number hides from their form, such as a card before its expiry date."""
+    return F.concat(*(form.run_on_spans_in(text) for form in FORMS if form.part))
+
+
 def kind_by_form(value: Column) -> Column:
     """The kind of the first form that describes ``value``, or null."""
     return F.coalesce(*(F.when(form.describes(value), form.kind) for form in FORMS))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from marketloom.llm import spans
 from marketloom.llm.expressions import let, text_of
 from marketloom.llm.findings import text_key, with_findings
-from marketloom.llm.identifiers import KINDS, kind_by_form, spans_by_form
+from marketloom.llm.identifiers import KINDS, kind_by_form, run_on_spans, spans_by_form
 from marketloom.operators.skew import totals_to_join_back
 from marketloom.session import cut_lineage
 
@@ -51,6 +51,8 @@ def find_personal_data(
 ) -> DataFrame:
     """Add or replace ``base_spans``, found by form, and ``spans``, which also has those found by context.
 
+    ``spans`` also has the cards and phones that run on into a neighbouring number, so that these are masked too.
+
     ``seeds`` may list further known identifiers, as ``value`` and ``kind``. Spans are ordered by their start, and may
     overlap. An identifier that is discovered is marked wherever it stands; between kinds that tie, it gets the one that
     sorts last. Texts are searched whole. A null or empty one has no spans, and repeated rows get the same.
@@ -60,7 +62,7 @@ def find_personal_data(
     known = discover_identifiers(mentions, seeds, settings or Bootstrap())
     marked = mentions.where("form IS NULL").join(known, "value").select("text_key", "kind", "start", "end")
     rows = with_findings(documents, text, marked, "spans").withColumn("base_spans", spans_by_form(text))
-    return rows.withColumn("spans", spans.in_text_order(F.concat("base_spans", "spans"), KINDS))
+    return rows.withColumn("spans", spans.in_text_order(F.concat("base_spans", "spans", run_on_spans(text)), KINDS))
 
 
 def discover_identifiers(mentions: DataFrame, seeds: DataFrame | None, settings: Bootstrap) -> DataFrame:
