@@ -49,15 +49,19 @@ class LeakRule:
     A passage must reach ``min_score`` of the BM25 weight of one of the item's entries. Then ``min_overlap`` of the
     question or the answer must be found in runs of ``run_words`` words, and the parts found so must hold ``min_words``
     matching words, unless they are the whole item. So a short answer counts only together with its question.
+    ``quote_words`` words in a row are a leak too, however small a share of a long item they are.
     """
 
     min_score: float = 0.6
     run_words: int = 5
     min_overlap: float = 0.6
     min_words: int = 8
+    # A quote this long holds a whole entry, so it is always retrieved.
+    quote_words: int = 2 * ENTRY_WORDS
 
     def __post_init__(self) -> None:
-        if not (0 < self.min_score <= 1 and 0 < self.min_overlap <= 1 and self.run_words > 0 and self.min_words > 0):
+        fewest_words = min(self.run_words, self.min_words, self.quote_words)
+        if not (0 < self.min_score <= 1 and 0 < self.min_overlap <= 1 and fewest_words > 0):
             raise ValueError("Shares lie above 0 and at most at 1, and numbers of words are positive.")
 
 
@@ -186,7 +190,12 @@ def _verify(benchmark: _Benchmark, items: np.ndarray, document: np.ndarray) -> t
     n_words, matched = n_words.reshape(-1, 2), matched.reshape(-1, 2)
     overlaps = matched / np.maximum(n_words, 1)
     evidence = (matched * (overlaps >= rule.min_overlap)).sum(axis=1)
-    return overlaps, evidence >= np.minimum(n_words.sum(axis=1), rule.min_words)
+    lengths = n_words.sum(axis=1)
+    is_leak = evidence >= np.minimum(lengths, rule.min_words)
+    if (may_quote := ~is_leak & (matched.sum(axis=1) > 0) & (lengths >= rule.quote_words)).any():
+        whole = benchmark.parts.of(parts[np.repeat(may_quote, 2)])
+        is_leak[may_quote] = _words_in_shared_runs(whole, lengths[may_quote], document, rule.quote_words) > 0
+    return overlaps, is_leak
 
 
 def _words_in_shared_runs(words: np.ndarray, n_words: np.ndarray, document: np.ndarray, width: int) -> np.ndarray:

@@ -8,7 +8,7 @@ import pytest
 
 from marketloom.llm.arrays import distinct_pairs, owners_of
 from marketloom.llm.bm25 import K1, B, Bm25Index, passage_bounds
-from marketloom.llm.decontamination import as_completions, find_leaks
+from marketloom.llm.decontamination import LeakRule, as_completions, find_leaks
 from tests.builders import assert_rows, table
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, words
 
@@ -67,6 +67,14 @@ def test_an_item_is_found_at_any_offset_and_however_long(spark):
     assert leaked_items(spark, [*texts, " ".join(filler[:9] + long_item)], items) == [[1]] * 71 + [[2]]
 
 
+def test_a_long_quote_from_any_place_in_a_much_longer_item_is_a_leak(spark):
+    item, filler, length = words(400, 1), ["filler"] * 30, LeakRule().quote_words
+    quotes = [item[start : start + length] for start in range(len(item) - length + 1)]
+    texts = [" ".join(filler + quote + filler) for quote in (*quotes, item[: length - 1])]
+    found = leaked_items(spark, texts, [(1, " ".join(item[:200]), " ".join(item[200:]))])
+    assert found == [[1]] * len(quotes) + [[]]
+
+
 def test_a_leak_needs_the_words_in_their_order(spark):
     cases = {
         f"{prose(40, 1)} {QUESTION} {ANSWER}": (1.0, 1.0),
