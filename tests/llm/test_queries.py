@@ -14,7 +14,7 @@ from marketloom.llm import __main__ as command_line
 from marketloom.llm import queries
 from tests.builders import assert_same_rows, plan_of
 from tests.llm.corpora import assert_agrees_with_sql
-from tests.llm.test_personal_data import found_plainly
+from tests.llm.test_personal_data import found_plainly, run_on_plainly
 from tests.llm.test_secret_scan import scanned_plainly
 
 
@@ -86,16 +86,23 @@ def test_token_digests_are_those_of_the_library(spark, sample_dir):
 
 
 @pytest.mark.parametrize(
-    ("job", "plainly"), [(queries.personal_data_spans, found_plainly), (queries.secret_spans, scanned_plainly)]
+    ("job", "plainly", "added"),
+    [
+        (queries.personal_data_spans, found_plainly, run_on_plainly),
+        (queries.secret_spans, scanned_plainly, lambda text: []),
+    ],
 )
-def test_span_reports_are_those_of_plain_python(spark, sample_dir, job, plainly):
+def test_span_reports_are_those_of_plain_python(spark, sample_dir, job, plainly, added):
+    def listed(spans):
+        return ",".join(":".join(map(str, span)) for span in sorted(spans, key=lambda span: span[1]))
+
     texts, report = column_of(sample_dir, "documents", "text"), job(spark, sample_dir)
     kinds = [name.removeprefix("n_") for name in report.columns[1:-2]]
     expected = set()
     for doc_id, text in texts.items():
         spans = plainly(text)
-        listed = ",".join(":".join(map(str, span)) for span in spans)
-        expected.add((doc_id, *([span[0] for span in spans].count(kind) for kind in kinds), digest(listed), listed))
+        counts = ([span[0] for span in spans].count(kind) for kind in kinds)
+        expected.add((doc_id, *counts, digest(listed(spans)), listed(spans + added(text))))
     assert set(report.collect()) == expected
 
 
