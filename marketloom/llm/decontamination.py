@@ -1,8 +1,8 @@
 """Finds the training documents that contain items of a benchmark.
 
 The items are cut into short entries and indexed with BM25. Every passage of every document queries the index, and
-each item that is retrieved is then verified: enough of its question or answer must be in the document word for word.
-Case, punctuation and line breaks are ignored throughout.
+each item that is retrieved is then verified: enough of its question or answer must be in the document word for word,
+or else one long run of words from anywhere in it. Case, punctuation and line breaks are ignored throughout.
 
 The items go to the executors, and the corpus stays in place. A benchmark too large for that is split into shards
 of checked size, and the corpus is read once per shard.
@@ -49,15 +49,15 @@ class LeakRule:
     A passage must reach ``min_score`` of the BM25 weight of one of the item's entries. Then ``min_overlap`` of the
     question or the answer must be found in runs of ``run_words`` words, and the parts found so must hold ``min_words``
     matching words, unless they are the whole item. So a short answer counts only together with its question.
-    ``quote_words`` words in a row are a leak too, however small a share of a long item they are.
+    ``quote_words`` words in a row are always a leak, however small a share of the item they are, and also where they
+    run from its question on into its answer.
     """
 
     min_score: float = 0.6
     run_words: int = 5
     min_overlap: float = 0.6
     min_words: int = 8
-    # A quote this long holds a whole entry, so it is always retrieved.
-    quote_words: int = 2 * ENTRY_WORDS
+    quote_words: int = 13
 
     def __post_init__(self) -> None:
         fewest_words = min(self.run_words, self.min_words, self.quote_words)
@@ -140,18 +140,31 @@ class _Benchmark:
         self.parts = _Words([part for item in items for part in (item.question, item.answer)])
 
     @cached_property
-    def indexes(self) -> list[tuple[Bm25Index, np.ndarray]]:
-        """The indexes, each with the item of each of its entries. They are built where they are used."""
-        entries = []
+    def indexes(self) -> list[tuple[Bm25Index, np.ndarray, float]]:
+        """The indexes, each with its entries' items and the score that retrieves one. They are built where used."""
+        entries, quoted = [], []
         for item in range(len(self.ids)):
             start, cut, end = self.parts.offsets[2 * item : 2 * item + 3]
-            stand_alone = min(cut - start, end - cut) >= self.rule.min_words
-            for words in np.split(self.parts.hashes[start:end], [cut - start] if stand_alone else []):
+            whole, stand_alone = self.parts.hashes[start:end], min(cut - start, end - cut) >= self.rule.min_words
+            for words in np.split(whole, [cut - start] if stand_alone else []):
                 entries += [(entry, item) for entry in even_parts(words, ENTRY_WORDS)]
-        # Entries of like length have like impacts, which keeps the maxima of a block close to its scores.
-        entries.sort(key=lambda pair: len(pair[0]))
-        parts = (zip(*entries[n : n + INDEX_ENTRIES], strict=True) for n in range(0, len(entries), INDEX_ENTRIES))
-        return [(Bm25Index(some), np.array(items)) for some, items in parts]
+            quoted += [(entry, item) for entry in _quote_entries(whole, self.rule.quote_words)]
+        # A quote holds one of its entries whole, so nothing short of the full score need be retrieved for it.
+        return [*_indexed(entries, self.rule.min_score), *_indexed(quoted, 1.0)]
+
+
+def _quote_entries(words: np.ndarray, quote_words: int) -> list[np.ndarray]:
+    """Overlapping entries, so close together that any ``quote_words`` of ``words`` in a row hold a whole one."""
+    length = min(quote_words - quote_words // 4, ENTRY_WORDS)
+    stride = quote_words - length + 1
+    return [words[start : start + length] for start in range(stride - 1, len(words) - length + 1, stride)]
+
+
+def _indexed(entries: list[tuple[np.ndarray, int]], min_score: float) -> list[tuple[Bm25Index, np.ndarray, float]]:
+    # Entries of like length have like impacts, which keeps the maxima of a block close to its scores.
+    entries = sorted(entries, key=lambda pair: len(pair[0]))
+    parts = (zip(*entries[n : n + INDEX_ENTRIES], strict=True) for n in range(0, len(entries), INDEX_ENTRIES))
+    return [(Bm25Index(some), np.array(items), min_score) for some, items in parts]
 
 
 def _search(benchmark: _Benchmark, texts: list[str]) -> Columns:
@@ -169,10 +182,10 @@ def _retrieve(benchmark: _Benchmark, words: _Words) -> dict[int, dict[int, float
     best: dict[int, dict[int, float]] = {}
     texts, starts, lengths = passage_bounds(words.counts, PASSAGE_WORDS, ENTRY_WORDS)
     positions, owners = ranges(starts, lengths), owners_of(lengths)
-    for index, items in benchmark.indexes:
+    for index, items, min_score in benchmark.indexes:
         terms = positions_in(words.hashes, index.vocabulary)[positions]
         queries = distinct_pairs(owners[terms >= 0], terms[terms >= 0])
-        for passages, entries, scores in index.retrieve(*queries, benchmark.rule.min_score):
+        for passages, entries, scores in index.retrieve(*queries, min_score):
             for text, item, score in zip(texts[passages], items[entries], scores, strict=True):
                 of_text = best.setdefault(text, {})
                 of_text[item] = max(score, of_text.get(item, 0))
@@ -192,7 +205,7 @@ def _verify(benchmark: _Benchmark, items: np.ndarray, document: np.ndarray) -> t
     evidence = (matched * (overlaps >= rule.min_overlap)).sum(axis=1)
     lengths = n_words.sum(axis=1)
     is_leak = evidence >= np.minimum(lengths, rule.min_words)
-    if (may_quote := ~is_leak & (matched.sum(axis=1) > 0) & (lengths >= rule.quote_words)).any():
+    if (may_quote := ~is_leak & (lengths >= rule.quote_words)).any():
         whole = benchmark.parts.of(parts[np.repeat(may_quote, 2)])
         is_leak[may_quote] = _words_in_shared_runs(whole, lengths[may_quote], document, rule.quote_words) > 0
     return overlaps, is_leak

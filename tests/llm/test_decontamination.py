@@ -75,6 +75,23 @@ def test_a_long_quote_from_any_place_in_a_much_longer_item_is_a_leak(spark):
     assert found == [[1]] * len(quotes) + [[]]
 
 
+def test_thirteen_words_in_a_row_are_a_leak_at_every_offset_of_an_item(spark):
+    item, filler = words(59, 4), ["filler"] * 70
+    quotes = [(start, length) for length in (12, 13, 20, 25, 34) for start in range(len(item) - length + 1)]
+    texts = [" ".join(filler[start:] + item[start : start + length] + filler) for start, length in quotes]
+    items = as_completions(table(spark, "item_id int, text string", [(1, " ".join(item))]))
+    rows = by_id(find_leaks(documents(spark, texts), items))
+    assert [row.contaminated for row in rows] == [length >= 13 for _, length in quotes]
+
+
+@pytest.mark.parametrize("length", [1, 6, 13, 48])
+def test_a_quote_is_found_however_strict_the_rest_of_the_rule_is(spark, length):
+    item, rule = [f"word{n}" for n in range(120)], LeakRule(min_score=1, run_words=60, quote_words=length)
+    texts = [" ".join(item[start : start + length]) for start in range(len(item) - length + 1)]
+    items = [(1, " ".join(item[:60]), " ".join(item[60:]))]
+    assert leaked_items(spark, [*texts, " ".join(item[1:length])], items, rule=rule) == [[1]] * len(texts) + [[]]
+
+
 def test_a_leak_needs_the_words_in_their_order(spark):
     cases = {
         f"{prose(40, 1)} {QUESTION} {ANSWER}": (1.0, 1.0),
