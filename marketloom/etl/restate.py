@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from marketloom.etl.collect import current_quotes, save_raw_panel
 from marketloom.etl.daily_run import Feeds
+from marketloom.etl.increments import fold
 from marketloom.etl.load import rebuild_marks, register_listed, with_price_ids
 from marketloom.etl.transform import closes_from_quotes, panel_facts
 from marketloom.operators.latest import keep_highest, only_keys
@@ -77,7 +78,7 @@ def restate(
         stamps = {"release_no": F.lit(release_no), "run_date": F.lit(run_date)}
         draft.create("change_log", CHANGE_LOG)
         log.info("The restatement changes %d values", draft.append("change_log", cells.withColumns(stamps)))
-        draft.fold("change_log")
+        fold(draft, "change_log")
     return draft.read("change_log").where(F.col("release_no") == release_no).drop(*stamps)
 
 
@@ -118,7 +119,7 @@ def _apply(draft: Draft, table: str, differences: DataFrame) -> None:
         draft.replace(table, _current_rows(draft, table).join(outdated, key, "left_anti").unionByName(fresh))
     else:
         draft.append(table, fresh)
-        draft.fold(table)
+        fold(draft, table)
 
     if ends_resolved:
         declare_prices_resolved(draft)

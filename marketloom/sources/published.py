@@ -18,14 +18,11 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from marketloom.operators.latest import keep_highest
 from marketloom.schemas import INT, columns, conform
 from marketloom.sources.files import SharedFiles
 
 PERIOD, STORED_YEAR, WRITE = "period", "stored_year", "write"
 RELEASE_FILE = "{:012d}.json"
-# Folders are folded once this many have piled up of which the oldest holds at most this share of their rows.
-FOLD_AT, FOLD_SHARE = 8, 0.25
 Note = int | str | None
 
 
@@ -34,14 +31,11 @@ class Layout:
     """How a table's rows lie in its files.
 
     They go into one subfolder for each year of the date ``by_year``, and are ``sorted_by`` some columns, so that a
-    filter on those skips most of each file. With a ``key``, a write holds one row per key, and readers get the
-    row with the highest ``version`` or else the one written last. Changing a row then costs writing just that row.
+    filter on those skips most of each file.
     """
 
     by_year: str | None = None
     sorted_by: Sequence[str] = ()
-    key: Sequence[str] = ()
-    version: str = WRITE
 
 
 class Release:
@@ -69,7 +63,11 @@ class Release:
 
     def row_count(self, table: str) -> int:
         """The rows in a table's files, as counted while they were appended."""
-        return sum(self._entry(table)["folders"].values())
+        return sum(self.folder_sizes(table))
+
+    def folder_sizes(self, table: str) -> list[int]:
+        """The rows in each of a table's folders, oldest first."""
+        return list(self._entry(table)["folders"].values())
 
     def mark(self, table: str, column: str) -> date | int | None:
         """The highest value appended to a marked column. A load needs no scan of the history to know it."""
@@ -89,27 +87,30 @@ class Release:
         """A table and, if it is laid out by year, its ``stored_year``. A filter on that skips whole folders."""
         return self._scan(table, self.folders(table))
 
+    def read_writes(self, table: str, start: int = 0) -> DataFrame:
+        """The rows in a table's folders from number ``start`` on, each with its ``write`` and any ``stored_year``."""
+        return self._scan(table, self.folders(table)[start:], numbered=True)
+
     def added_since(self, earlier: "Release", table: str) -> DataFrame:
         """The rows written to a table since an earlier release, which includes any that were folded since."""
         known = set(earlier.folders(table)) if table in earlier.table_names else set()
         return self._scan(table, [path for path in self.folders(table) if path not in known]).drop(STORED_YEAR)
 
-    def _scan(self, table: str, folders: list[str]) -> DataFrame:
+    def _scan(self, table: str, folders: list[str], numbered: bool = False) -> DataFrame:
         schema, layout = self.schema(table), self._layout(table)
         if not folders:
             return conform(self.spark.range(1).drop("id"), schema).limit(0)
-        if not layout.by_year and not layout.key:
+        if not layout.by_year and not numbered:
             return self.spark.read.schema(schema).parquet(*folders)
         year = [STORED_YEAR] if layout.by_year else []
         from_paths = columns(**dict.fromkeys([WRITE, *year], INT))
         reader = self.spark.read.schema(StructType([*schema, *from_paths])).option("basePath", f"{self.root}/{table}")
         rows = reader.parquet(*folders).select(*schema.names, *from_paths.names)
-        if layout.key and len(folders) > 1:
-            rows = keep_highest(rows, [*layout.key, *year], layout.version)
-        return rows.select(*schema.names, *year)
+        return rows if numbered else rows.drop(WRITE)
 
     def _layout(self, table: str) -> Layout:
-        return Layout(**self._entry(table)["layout"])
+        layout = self._entry(table)["layout"]
+        return Layout(layout["by_year"], layout["sorted_by"])
 
     def _entry(self, table: str) -> dict:
         if table not in self._contents["tables"]:
@@ -153,19 +154,11 @@ class Draft(Release):
                     entry["marks"][name] = value
         return seen["rows"]
 
-    def fold(self, table: str) -> None:
-        """Rewrite a table's newest folders as one, if enough of like size have piled up.
-
-        Called after each append, this keeps both the number of folders and the times that a row is rewritten to
-        the logarithm of the table's size. Small appends never cause a large history to be rewritten.
-        """
+    def replace_from(self, table: str, start: int, rows: DataFrame) -> int:
+        """Put ``rows`` in the place of a table's folders from number ``start`` on. Its marks are not lowered."""
         entry = self._entry(table)
-        sizes = list(entry["folders"].values())
-        starts = (n for n in range(len(sizes) - FOLD_AT + 1) if sizes[n] <= FOLD_SHARE * sum(sizes[n:]))
-        if (start := next(starts, None)) is not None:
-            newest = self._scan(table, self.folders(table)[start:])
-            entry["folders"] = dict(list(entry["folders"].items())[:start])
-            self.append(table, newest)
+        entry["folders"] = dict(list(entry["folders"].items())[:start])
+        return self.append(table, rows)
 
     def replace(self, table: str, rows: DataFrame) -> int:
         """Make ``rows`` the whole table, creating it if need be. They may be computed from the table itself."""

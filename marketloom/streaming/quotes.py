@@ -19,29 +19,41 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketloom.analytics.funds import beside_tracked, fund_legs
 from marketloom.etl.collect import QUOTE_KEY, latest_closes, usable_deliveries
+from marketloom.etl.increments import RowKey, latest_rows
 from marketloom.etl.watchlist import listed_funds
 from marketloom.functions.numeric import pct_change
 from marketloom.functions.windows import series_window, trend_signal
 from marketloom.schemas import QUOTES
 from marketloom.series import TREND_ROWS
 from marketloom.session import cut_lineage
-from marketloom.sources.published import Draft, Layout
+from marketloom.sources.published import STORED_YEAR, Draft, Layout, Release
 from marketloom.streaming.runner import Sink, state_partitions
 from marketloom.streaming.state import store, stored_rows
 from marketloom.warehouse.tables import during, with_coverage
 
-PER_DAY = Layout(by_year="quote_date", sorted_by=QUOTE_KEY, key=QUOTE_KEY)
-HIGHEST_DELIVERY_PER_DAY = replace(PER_DAY, version="quote_id")
-PER_SYMBOL = Layout(sorted_by=("symbol",), key=("symbol",))
-PER_EVENT_AND_SYMBOL = Layout(key=("event_id", "symbol"))
+PER_DAY = Layout(by_year="quote_date", sorted_by=QUOTE_KEY)
+PER_SYMBOL = Layout(sorted_by=("symbol",))
+KEYS = {
+    "closes": RowKey(QUOTE_KEY, "quote_id"),
+    "fund_legs": RowKey(QUOTE_KEY, "quote_id"),
+    "fund_ratios": RowKey(QUOTE_KEY),
+    "recent_closes": RowKey(("symbol",)),
+    "latest_figures": RowKey(("symbol",)),
+    "event_returns": RowKey(("event_id", "symbol")),
+}
+
+
+def live_table(release: Release, table: str) -> DataFrame:
+    """A streamed table as it stands, without the rows that corrections have replaced."""
+    return latest_rows(release, table, KEYS[table]).drop(STORED_YEAR) if table in KEYS else release.read(table)
 
 
 def upsert_closes(feed: DataFrame, sink: Sink, until: date = date.max) -> StreamingQuery:
     """Keep the table ``closes``: the current close per symbol and day. A batch reads no stored row."""
 
     def apply_batch(draft: Draft, deliveries: DataFrame) -> None:
-        draft.create("closes", QUOTES, layout=HIGHEST_DELIVERY_PER_DAY)
-        store(draft, "closes", latest_closes(deliveries))
+        draft.create("closes", QUOTES, layout=PER_DAY)
+        _upsert(draft, "closes", latest_closes(deliveries))
 
     return sink.start("closes", _usable_closes(feed, until), apply_batch)
 
@@ -56,16 +68,18 @@ def track_fund_ratios(feed: DataFrame, watchlist: DataFrame, sink: Sink, until:
     sides = funds.selectExpr("explode(array(symbol, tracks_symbol)) AS symbol", "symbol AS fund", "tracks_symbol")
 
     def apply_batch(draft: Draft, deliveries: DataFrame) -> None:
-        draft.create("fund_legs", QUOTES, layout=HIGHEST_DELIVERY_PER_DAY)
+        draft.create("fund_legs", QUOTES, layout=PER_DAY)
         arrived = cut_lineage(fund_legs(latest_closes(deliveries), funds))
-        store(draft, "fund_legs", arrived)
+        _upsert(draft, "fund_legs", arrived)
         moved = cut_lineage(arrived.join(sides, "symbol").select("fund", "tracks_symbol", "quote_date"))
         needed = moved.selectExpr("explode(array(fund, tracks_symbol)) AS symbol", "quote_date")
-        pairs = beside_tracked(stored_rows(draft, "fund_legs", needed), funds, "inner").selectExpr(
+        legs = stored_rows(draft, "fund_legs", KEYS["fund_legs"], needed)
+        pairs = beside_tracked(legs, funds, "inner").selectExpr(
             "symbol", "quote_date", "tracks_symbol", "close_price AS fund_close", "tracked_close", "ratio"
         )
         draft.create("fund_ratios", pairs.schema, layout=PER_DAY)
-        store(draft, "fund_ratios", pairs.join(moved.withColumnRenamed("fund", "symbol"), list(QUOTE_KEY), "left_semi"))
+        moved_pairs = pairs.join(moved.withColumnRenamed("fund", "symbol"), list(QUOTE_KEY), "left_semi")
+        _upsert(draft, "fund_ratios", moved_pairs)
 
     return sink.start("fund_ratios", _usable_closes(feed, until), apply_batch)
 
@@ -86,12 +100,13 @@ def track_latest_figures(feed: DataFrame, sink: Sink, until: date = date.max) ->
 
         arrived = newest(deliveries)
         draft.create("recent_closes", arrived.schema, layout=PER_SYMBOL)
-        known = arrived.unionByName(stored_rows(draft, "recent_closes", arrived.select("symbol")))
+        stored = stored_rows(draft, "recent_closes", KEYS["recent_closes"], arrived.select("symbol"))
+        known = arrived.unionByName(stored)
         recent = newest(known.select("symbol", F.inline("closes")))
         figures = _figures(recent.select("symbol", F.inline("closes")))
         draft.create("latest_figures", figures.schema, layout=PER_SYMBOL)
-        store(draft, "recent_closes", recent)
-        store(draft, "latest_figures", figures)
+        _upsert(draft, "recent_closes", recent)
+        _upsert(draft, "latest_figures", figures)
 
     return sink.start("latest_figures", _usable_closes(feed, until), apply_batch)
 
@@ -120,13 +135,17 @@ def track_event_returns(
     )
 
     def apply_batch(draft: Draft, batch: DataFrame) -> None:
-        draft.create("event_returns", batch.schema, layout=PER_EVENT_AND_SYMBOL)
-        store(draft, "event_returns", batch)
+        draft.create("event_returns", batch.schema)
+        _upsert(draft, "event_returns", batch)
 
     with state_partitions(feed.sparkSession, stores):
         return sink.start("event_returns", returns, apply_batch, mode="update")
 
 
+def _upsert(draft: Draft, table: str, rows: DataFrame) -> None:
+    store(draft, table, rows, KEYS[table])
+
+
 def _usable_closes(feed: DataFrame, until: date) -> DataFrame:
     return usable_deliveries(feed, until).select(QUOTES.names)
 

@@ -3,18 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketloom.etl.increments import RowKey, fold, latest_rows
 from marketloom.sources.published import STORED_YEAR, Draft, Release
 
 MAX_LISTED_VALUES = 200
 
 
-def stored_rows(release: Release, table: str, keys: DataFrame) -> DataFrame:
-    """The rows of a table that agree with a row of ``keys`` in all its columns.
+def stored_rows(release: Release, table: str, key: RowKey, keys: DataFrame) -> DataFrame:
+    """The current rows of a table that agree with a row of ``keys`` in all its columns.
 
     A join alone would read the whole table. So the values of each column, if they are few, are also put into a
     filter that reaches the files, which are sorted by these columns.
     """
-    rows = release.read_with_year(table)
+    rows = latest_rows(release, table, key)
     for name, kind in keys.dtypes:
         values = [value for (value,) in keys.select(name).distinct().limit(MAX_LISTED_VALUES + 1).collect()]
         if len(values) <= MAX_LISTED_VALUES:
@@ -24,7 +25,7 @@ def stored_rows(release: Release, table: str, keys: DataFrame) -> DataFrame:
     return rows.join(keys, keys.columns, "left_semi").select(release.schema(table).names)
 
 
-def store(draft: Draft, table: str, rows: DataFrame) -> None:
+def store(draft: Draft, table: str, rows: DataFrame, key: RowKey | None = None) -> None:
     """Add a batch's rows to a table, and keep the number of its folders down."""
     draft.append(table, rows)
-    draft.fold(table)
+    fold(draft, table, key)

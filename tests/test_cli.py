@@ -11,6 +11,7 @@ from marketloom.plans import warehouse_from
 from marketloom.schemas import STAGED_CLOSES
 from marketloom.sources.jdbc import in_process_database
 from marketloom.sources.published import Release
+from marketloom.streaming.quotes import live_table
 from marketloom.warehouse.database import export_tables
 from marketloom.warehouse.storage import TABLES, Warehouse, fact_cells
 from tests.builders import assert_same_rows, day, table
@@ -113,7 +114,7 @@ def test_landed_feed_files_are_streamed(spark, run, odd_dir, tmp_path):
         "--out",
         tmp_path / "live",
     )
-    assert Release(spark, f"{tmp_path}/live").read("latest_figures").where("symbol = 'GC=F'").count() == 1
+    assert live_table(Release(spark, f"{tmp_path}/live"), "latest_figures").where("symbol = 'GC=F'").count() == 1
 
 
 def test_a_job_can_save_its_whole_result(spark, run, odd_dir, tmp_path):

@@ -6,13 +6,14 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from marketloom.etl.increments import FOLD_AT, RowKey, fold, latest_rows
 from marketloom.schemas import INT, TEXT, columns
 from marketloom.session import shared_root, work_folder
 from marketloom.sources.csv_files import PanelFiles, read_csv, read_panel_files, save_csv
 from marketloom.sources.files import SharedFiles
 from marketloom.sources.folder import save_table
 from marketloom.sources.jdbc import Database, in_process_database
-from marketloom.sources.published import FOLD_AT, Draft, Layout, Release, publishing
+from marketloom.sources.published import Draft, Layout, Release, publishing
 from tests.builders import assert_rows, day, failing_once, numbered, table
 
 PRICES = "asset_id bigint, price_date date, close_price decimal(15,4)"
@@ -65,14 +66,25 @@ def test_only_the_periods_that_occur_are_rewritten(spark, tmp_path):
 
 def test_the_last_write_of_a_key_wins_and_small_writes_are_folded_among_themselves(spark, tmp_path):
     draft, history = Draft(spark, str(tmp_path)), [(1, day(-number), 1) for number in range(800)]
-    draft.create("prices", table(spark, PRICES).schema, layout=Layout("price_date", key=("asset_id", "price_date")))
+    draft.create("prices", table(spark, PRICES).schema, layout=Layout("price_date"))
+    key = RowKey(("asset_id", "price_date"))
     draft.append("prices", table(spark, PRICES, history))
     first = draft.folders("prices")[0]
     for number in range(2 * FOLD_AT):
         draft.append("prices", table(spark, PRICES, [(1, day(0), -number)]))
-        draft.fold("prices")
+        fold(draft, "prices", key)
         assert draft.folders("prices")[0] == first and len(draft.folders("prices")) <= FOLD_AT
-    assert_rows(draft.read("prices"), [(1, day(0), 1 - 2 * FOLD_AT), *history[1:]])
+    assert_rows(latest_rows(draft, "prices", key).drop("stored_year"), [(1, day(0), 1 - 2 * FOLD_AT), *history[1:]])
+
+
+def test_a_release_gives_every_appended_row_and_the_job_picks_the_current_ones(spark, tmp_path):
+    with publishing(spark, str(tmp_path)) as draft:
+        draft.replace("prices", table(spark, PRICES, [(1, day(2), 5)]))
+        draft.append("prices", table(spark, PRICES, [(1, day(1), 7)]))
+    release = Release(spark, str(tmp_path))
+    assert_rows(release.read_writes("prices"), [(1, day(2), 5, 1), (1, day(1), 7, 2)])
+    assert_rows(latest_rows(release, "prices", RowKey(["asset_id"])), [(1, day(1), 7)])
+    assert_rows(latest_rows(release, "prices", RowKey(["asset_id"], "price_date")), [(1, day(2), 5)])
 
 
 def test_the_last_of_some_numbered_files_is_found(spark, tmp_path):
