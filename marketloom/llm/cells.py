@@ -8,6 +8,12 @@ own thus joins no cell, whatever boilerplate it carries.
 Any shingles that are neighbours in the order may share a cell. Here, those do whose numbers of holders have the same
 power of two, and whose lowest and highest holders are the same. They nearly always come from one passage, so near
 copies meet in a few cells rather than in one for each shingle.
+
+Counting costs a row for each shared shingle, so the rule is first applied to each set's lead: its first shingles by
+hash, with the common ones last. A lead leaves out at most seven eighths of the overlap that its set needs. All sets are
+cut in the same order, so the leads of two alike sets share at least an eighth of their overlap, and no pair is lost.
+Leads rule out fewer documents than whole sets do. Those that they put into a crowd, or into many cells, are therefore
+dealt again among themselves, by all their shingles.
 """
 
 import hashlib
@@ -20,17 +26,22 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketloom.llm.arrays import equal_runs, offsets_of, positions_in, ranges, scramble
+from marketloom.llm.arrays import equal_runs, offsets_of, owners_of, positions_in, ranges
 from marketloom.llm.batches import Columns, list_array, map_texts
 from marketloom.llm.shingles import Likeness
+from marketloom.operators.skew import broadcast_if_few
+from marketloom.session import cut_lineage
 
-PROFILE = "size long, digest binary, common array<struct<cell:long,weight:long>>, tail long"
+PROFILE = "size long, digest binary, common array<struct<cell:long,weight:long>>, tail long, common_in_lead long"
 REPEATS = "shingle long, holders long, lowest long, highest long"
 COMMON_LEVEL = 64
 COUNTING_SLICE_BYTES = 1 << 21
 SHINGLES_PER_BUCKET, BUCKETS_PER_TASK = 400_000, 6
 MAX_COMMON_SHINGLES = 100_000
 EARLIER_CELLS = 8
+LEAD_PARTS = 8
+# A cell of this level has shingles with 16 holders or more.
+CROWD_LEVEL = 4
 
 
 @dataclass(frozen=True)
@@ -65,18 +76,20 @@ def profile(likeness: Likeness, common: CommonShingles, texts: list[str]) -> Col
     """Per text, the ``size`` and ``digest`` of its set, and where its common shingles stand.
 
     Those of their cells that the prefix reaches are listed in ``common`` with their number of shingles, and the
-    shingles of the later ones are counted in ``tail``.
+    shingles of the later ones are counted in ``tail``. ``common_in_lead`` counts those that the lead takes in.
     """
     sets = likeness.shingle_sets(texts)
     sizes = np.array([len(shingles) for shingles in sets])
-    listed, tails = [], []
+    listed, tails, n_rare = [], [], []
     for cells in np.split(common.cells_of(np.concatenate(sets)), offsets_of(sizes)[1:-1]):
         ordered = np.sort(cells[cells > 0])
         starts, weights = equal_runs(ordered)
         in_prefix = likeness.is_met(len(ordered) - starts, len(cells))
         listed.append(list(zip(ordered[starts[in_prefix]], weights[in_prefix], strict=True)))
         tails.append(weights[~in_prefix].sum())
-    return sizes, [hashlib.sha256(shingles).digest()[:16] for shingles in sets], listed, tails
+        n_rare.append(len(cells) - len(ordered))
+    common_in_lead = np.maximum(_lead_size(likeness, sizes, LEAD_PARTS) - n_rare, 0)
+    return sizes, [hashlib.sha256(shingles).digest()[:16] for shingles in sets], listed, tails, common_in_lead
 
 
 def prefix_cells(
@@ -84,37 +97,83 @@ def prefix_cells(
 ) -> DataFrame:
     """The cells that each document of ``profiles`` joins, given the ``n_shingles`` that all ``texts`` have.
 
-    Returns ``cell``, ``id``, ``size``, the ``reach`` (how many shingles it has from this cell on) and a few of the
-    ``earlier`` cells that it joins.
+    Returns ``cell``, ``id``, ``size``, the ``reach`` (a bound on its overlap with an alike document that it first meets
+    here) and a few of the ``earlier`` cells that it joins.
+    """
+    by_leads = cut_lineage(_lead_cells(texts, profiles, likeness, common, n_shingles))
+    # Two crowded documents meet when they are dealt again, so a cell is needed only if it has another member.
+    is_needed = F.bool_or(~F.col("is_crowded")).over(Window.partitionBy("cell"))
+    small = by_leads.where(F.col("level") < CROWD_LEVEL).withColumn("is_needed", is_needed)
+    joined = small.where("is_needed").drop("is_needed", "is_crowded")
+    crowded = broadcast_if_few(by_leads.where("is_crowded").select("id").distinct())
+    texts, profiles = texts.join(crowded, "id", "left_semi"), profiles.join(crowded, "id", "left_semi")
+    if n_shingles := profiles.agg(F.sum("size")).first()[0]:
+        joined = joined.unionByName(_whole_set_cells(texts, profiles, likeness, common, n_shingles))
+    return joined.drop("level", "from_crowds")
+
+
+def _lead_cells(
+    texts: DataFrame, profiles: DataFrame, likeness: Likeness, common: CommonShingles, n_shingles: int
+) -> DataFrame:
+    """The cells that the leads join, with all common shingles as one cell.
+
+    A document ``is_crowded`` if it joins many cells, or has half of the reach that it needs from crowds.
     """
-    rare = _shared_rare_shingles(texts, likeness, common, n_shingles)
+    rare = _shared_rare_shingles(texts, likeness, common, n_shingles, LEAD_PARTS)
+    listed = profiles.select("id", F.lit(COMMON_LEVEL), F.lit(0), "common_in_lead").toDF(*rare.columns)
+    held = rare.unionByName(listed.where("weight > 0"))
+    joined = _prefixes(held, profiles.withColumn("tail", F.lit(0)), likeness, LEAD_PARTS)
+    joins_many = F.count("*").over(Window.partitionBy("id")) > EARLIER_CELLS
+    return joined.withColumn("is_crowded", joins_many | likeness.is_met(2 * F.col("from_crowds"), F.col("size")))
+
+
+def _whole_set_cells(
+    texts: DataFrame, profiles: DataFrame, likeness: Likeness, common: CommonShingles, n_shingles: int
+) -> DataFrame:
+    rare = _shared_rare_shingles(texts, likeness, common, n_shingles, parts=1)
     listed = profiles.select("id", F.inline("common"), F.lit(COMMON_LEVEL).alias("level"))
+    return _prefixes(rare.unionByName(listed), profiles, likeness, parts=1)
+
+
+def _prefixes(held: DataFrame, profiles: DataFrame, likeness: Likeness, parts: int) -> DataFrame:
+    """The ``held`` cells from which on a document has enough shingles for one of the ``parts`` of an overlap."""
     order = ["level", "cell"]
-    held = rare.unionByName(listed).repartition("id").groupBy("id", *order).agg(F.sum("weight").alias("weight"))
+    held = held.repartition("id").groupBy("id", *order).agg(F.sum("weight").alias("weight"))
     documents = profiles.groupBy("id").agg(F.min("size").alias("size"), F.max("tail").alias("tail"))
     last_first = Window.partitionBy("id").orderBy(*map(F.desc, order))
-    reach = F.col("tail") + F.sum("weight").over(last_first.rowsBetween(Window.unboundedPreceding, 0))
-    prefixes = held.join(documents, "id").withColumn("reach", reach)
+    from_here_on = last_first.rowsBetween(Window.unboundedPreceding, 0)
+    reach = F.col("tail") + F.sum("weight").over(from_here_on)
+    from_crowds = F.sum(F.when(F.col("level") >= CROWD_LEVEL, F.col("weight")).otherwise(0)).over(from_here_on)
+    prefixes = held.join(documents, "id").withColumns({"reach": reach * parts, "from_crowds": from_crowds * parts})
     earlier = F.collect_list("cell").over(last_first.rowsBetween(1, EARLIER_CELLS))
     in_prefix = likeness.is_met(F.col("reach"), F.col("size"))
-    return prefixes.where(in_prefix).select("cell", "id", "size", "reach", earlier.alias("earlier"))
+    return prefixes.where(in_prefix).select(*order, "id", "size", "reach", "from_crowds", earlier.alias("earlier"))
 
 
-def _shared_rare_shingles(texts: DataFrame, likeness: Likeness, common: CommonShingles, n_shingles: int) -> DataFrame:
-    """Count every shingle that is not common, in as many buckets as keep each one small.
+def _shared_rare_shingles(
+    texts: DataFrame, likeness: Likeness, common: CommonShingles, n_shingles: int, parts: int
+) -> DataFrame:
+    """Count every shingle of the leads that is not common, in as many buckets as keep each one small.
 
-    The buckets' lists of holders are added up before they are spread over their documents, since near copies have
-    the same list for most of their shingles.
+    The lists of holders are added up before they are spread over their documents, since near copies have the same
+    list for most of their shingles. That is done across buckets, as a large corpus seldom has a list twice in one.
     """
     n_cores = texts.sparkSession.sparkContext.defaultParallelism
-    n_buckets = n_shingles // SHINGLES_PER_BUCKET + n_cores
-    packing = partial(_pack, likeness, common, n_buckets)
+    n_buckets = _lead_size(likeness, n_shingles, parts) // SHINGLES_PER_BUCKET + n_cores
+    packing = partial(_pack, likeness, common, parts, n_buckets)
     packs = map_texts(texts, packing, "bucket int, keys array<int>, ids array<long>", COUNTING_SLICE_BYTES)
     dealt_in_turn = packs.repartitionById(max(n_buckets // BUCKETS_PER_TASK, n_cores), "bucket")
-    lists = dealt_in_turn.groupBy("bucket").applyInArrow(_holder_lists, "ids array<long>, weight long")
-    totals = lists.groupBy(F.sort_array("ids").alias("ids")).agg(F.sum("weight").alias("weight"))
+    lists = dealt_in_turn.groupBy("bucket").applyInArrow(_holder_lists, "ids array<long>")
+    totals = lists.groupBy(F.sort_array("ids").alias("ids")).agg(F.count("*").alias("weight"))
     placed = totals.select("*", *_cell_of(F.size("ids"), F.array_min("ids"), F.array_max("ids")))
-    return placed.select(F.explode("ids").alias("id"), "level", "cell", "weight")
+    # Cells of leads and cells of whole sets stand in different orders, so they must not share a name.
+    cell = F.xxhash64("cell", F.lit(parts)).alias("cell")
+    return placed.select(F.explode("ids").alias("id"), "level", cell, "weight")
+
+
+def _lead_size(likeness: Likeness, size: np.ndarray | int, parts: int) -> np.ndarray | int:
+    """How many of a set's first shingles hold the first of the ``parts`` of any overlap. For one part, all of them."""
+    return size - likeness.least_overlap(size) * (parts - 1) // parts
 
 
 def _cell_of(holders: Column, lowest: Column, highest: Column) -> tuple[Column, Column]:
@@ -137,25 +196,27 @@ def _repeats(likeness: Likeness, ids: np.ndarray, texts: list[str]) -> Columns:
     return [totals[name].to_numpy() for name in ("shingle", "id_count", "id_min", "id_max")]
 
 
-def _pack(likeness: Likeness, common: CommonShingles, n_buckets: int, ids: np.ndarray, texts: list[str]) -> Columns:
+def _pack(
+    likeness: Likeness, common: CommonShingles, parts: int, n_buckets: int, ids: np.ndarray, texts: list[str]
+) -> Columns:
     """One row per bucket. Half of a hash names the shingle within it; a clash only adds a candidate."""
-    shingles, ids = _held_shingles(likeness, ids, texts)
+    sets = likeness.shingle_sets(texts)
+    shingles, sizes = np.concatenate(sets), np.array([len(one) for one in sets])
+    is_rare = common.cells_of(shingles) == 0
+    n_rare = np.bincount(owners_of(sizes)[is_rare], minlength=len(sets))
+    n_leading = np.minimum(n_rare, _lead_size(likeness, sizes, parts))
+    shingles, ids = shingles[is_rare][ranges(offsets_of(n_rare)[:-1], n_leading)], np.repeat(ids, n_leading)
     buckets = ((shingles >> np.uint64(32)) % np.uint64(n_buckets)).astype(np.min_scalar_type(n_buckets))
     order = np.argsort(buckets, kind="stable")
-    order = order[(common.cells_of(shingles) == 0)[order]]
     starts, lengths = equal_runs(buckets[order])
     keys = shingles.astype(np.int32)[order]
     return buckets[order[starts]], list_array(keys, lengths), list_array(ids[order], lengths)
 
 
 def _holder_lists(packs: pa.Table) -> pa.Table:
-    """Each list of several ``ids`` that hold a shingle of the bucket, with its ``weight``: how many such shingles."""
+    """The ``ids`` that hold each shingle of the bucket, if they are several."""
     keys, ids = (pc.list_flatten(packs[name]).to_numpy() for name in ("keys", "ids"))
     keyed = np.sort(keys.astype(np.int64) << 32 | np.arange(len(keys)))
     _, holders = equal_runs(keyed >> 32)
     ids, holders = ids[keyed[np.repeat(holders > 1, holders)] & 0xFFFFFFFF], holders[holders > 1]
-    starts = offsets_of(holders)[:-1]
-    digests = np.add.reduceat(scramble(~ids.view(np.uint64)), starts) + holders.view(np.uint64)
-    _, firsts, weights = np.unique(digests, return_index=True, return_counts=True)
-    lists = list_array(ids[ranges(starts[firsts], holders[firsts])], holders[firsts])
-    return pa.table({"ids": lists, "weight": weights})
+    return pa.table({"ids": list_array(ids, holders)})

@@ -35,6 +35,10 @@ class Likeness:
         """Whether ``overlap / union`` reaches the threshold, in exact integer arithmetic."""
         return overlap * self._ratio.denominator >= union * self._ratio.numerator
 
+    def least_overlap(self, size: np.ndarray | int) -> np.ndarray | int:
+        """The fewest shingles that a set of this size shares with any that is alike."""
+        return -(-size * self._ratio.numerator // self._ratio.denominator)
+
     def shingle_sets(self, texts: Sequence[str]) -> list[np.ndarray]:
         """Each text's different shingles, as ascending 64-bit hashes.
 

@@ -30,7 +30,7 @@ def survivors(likeness: Likeness, members: list) -> Iterator[tuple]:
         some = queries[start : start + QUERIES_AT_ONCE]
         query, point = tree.search(points[some], likeness)
         a, b = some[query], stored[point]
-        # If this is the first cell that two sets share, all that they have in common comes from here on.
+        # If this is the first cell that two alike sets share, their overlap is within the reach of both.
         overlap = np.minimum(reaches[a], reaches[b])
         is_open = (components[a] != components[b]) & likeness.is_met(overlap, sizes[a] + sizes[b] - overlap)
         is_open &= (a < b) | ~(plays_both[a] & plays_both[b])

@@ -6,7 +6,9 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import GroupedData
 
+from marketloom.llm import cells
 from marketloom.llm.jaccard_join import JaccardJoin
 from marketloom.llm.rtree import CountTree, as_points, count_vector
 from marketloom.llm.shingles import Likeness
@@ -98,6 +100,47 @@ def test_a_crowd_of_near_copies_costs_a_few_small_tiles_for_each_member(spark, m
     assert sum(tile_sizes) <= 3 * len(texts) and max(tile_sizes) < 150
 
 
+def count_holder_lists(monkeypatch):
+    """Make buckets small, so that a small corpus has many, and note how many lists of holders each count makes."""
+    apply, counts = GroupedData.applyInArrow, []
+
+    def counting_apply(groups, *others):
+        lists = apply(groups, *others)
+        counts.append(lists.count())
+        return lists
+
+    monkeypatch.setattr(cells, "SHINGLES_PER_BUCKET", 400)
+    monkeypatch.setattr(GroupedData, "applyInArrow", counting_apply)
+    return counts
+
+
+def near_pairs(n_pairs):
+    return [" ".join([*words(400, seed), ending]) for seed in range(n_pairs) for ending in ("one", "other")]
+
+
+def test_lists_of_holders_grow_with_the_corpus_and_not_with_its_buckets(spark, monkeypatch):
+    counts, made = count_holder_lists(monkeypatch), {}
+    for n_pairs in (20, 100):
+        found = JaccardJoin(documents(spark, near_pairs(n_pairs))).components()
+        assert_rows(found.drop("n_shingles"), [(number, number - number % 2) for number in range(2 * n_pairs)])
+        made[n_pairs] = sum(counts)
+        counts.clear()
+    assert 0 < made[100] <= 5.1 * made[20] and made[100] < 100 * 400 / 3
+
+
+@pytest.mark.parametrize("block_documents", [1000, 10])
+def test_sets_that_differ_in_their_lowest_hashes_link_in_and_beside_a_crowd(spark, block_documents):
+    likeness, texts = Likeness(width=1), []
+    for size in (5, 10, 45, 200):
+        ordered = sorted((f"w{size}x{n}" for n in range(size)), key=lambda word: likeness.shingle_sets([word])[0][0])
+        texts += [" ".join(ordered[start:]) for start in (0, size // 5)]
+    # This crowd has most of the last text's first shingles, but too few of its partner's to take that one in.
+    texts += [" ".join([*ordered[45:100], f"own{number}"]) for number in range(30)]
+    sets = [shingles_of(text, 1) for text in texts]
+    join = JaccardJoin(documents(spark, texts).coalesce(1), likeness, block_documents=block_documents)
+    assert_rows(join.pairs(), links_among(sets, 80))
+
+
 def test_the_tree_returns_just_the_points_within_the_bound():
     draw, likeness = np.random.default_rng(0), Likeness()
     families = [draw.integers(0, 2**63, size, dtype=np.uint64) for size in (30, 200, 220, 90_000)]
