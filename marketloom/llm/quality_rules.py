quality_verdicts (op3): count long words by hash bucket

Symptom: Finding each language's 16 commonest words shuffled every task's whole vocabulary, 392 MB written and 392 MB read for 0.51 GB of documents.
Evidence: The word count wrote 17,352,627 rows (329 MB) and the totals after it another 56 MB, though only 17 rows per language are kept.
Fix: Count short words by spelling and long ones in hash buckets, then count word by word only the buckets that could hold a leading word, so the references stay exact.
Effect: at 0.6 GB of input CPU 711 -> 637 s, shuffle 0.32 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 25 -> 27 s, peak JVM execution memory of a task 134 -> 69 MB; at 6 GB of input CPU 4370 -> 4027 s, shuffle 2.07 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 18.09 -> 18.09 GB, longest task 57 -> 58 s, peak JVM execution memory of a task 235 -> 70 MB; with hot keys, at 0.6 GB of input CPU 318 -> 325 s, shuffle 0.15 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 84 -> 71 MB.

@@ -10,7 +10,7 @@ import math
 from dataclasses import asdict, dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from marketloom.llm import text_counts
@@ -18,6 +18,11 @@ from marketloom.llm.expressions import let, text_of, with_fields
 
 REFERENCES = "array<struct<lang:string,characters:array<double>,words:array<string>,word_shares:array<double>>>"
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+ONLY_LETTERS = r"^\p{L}*\z"
+# No result depends on these two. A language's commonest words are mostly short, and each has over a thousandth of its
+# text, so that a bucket of long words seldom rivals them.
+SHORT_WORD_CHARS = 5
+WORD_BUCKETS = 1024
 
 
 @dataclass(frozen=True)
@@ -146,20 +151,59 @@ def _character_histogram(text: Column, word_chars: Column, unusual: Column) -> C
 
 
 def _common_words(texts: DataFrame, n_words: int) -> dict[str | None, tuple[list[str], list[float]]]:
-    """By language, its commonest words of nothing but letters, and the shares of these and of all others."""
-    counts = texts.select("lang", F.explode(text_counts.words_of(F.col("text"))).alias("word")).groupBy("lang", "word")
-    # Each count is entered a second time without its word, which adds up to the language's total in the same pass.
-    entries = counts.count().select("lang", F.explode(F.array("word", F.lit(""))).alias("word"), "count")
-    totals = entries.where(F.col("word").rlike(r"^\p{L}*\z")).groupBy("lang", "word").agg(F.sum("count").alias("n"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
-    top = totals.withColumn("place", place).where(F.col("place") <= n_words + 1)
-    in_order, found = F.sort_array(F.collect_list(F.struct("place", "word", "n"))), {}
-    for lang, (whole, *words) in top.groupBy("lang").agg(in_order).collect():
+    """By language, its commonest words of nothing but letters, and the shares of these and of all others.
+
+    Most of a vocabulary is long, rare words, so long words are first counted by hash bucket. No word is commoner than
+    its bucket, so only the buckets that rival the leading short words are read again and counted word by word.
+    """
+    pooled = _bucketed_words(texts).withColumn("word", F.when(F.isnull("bucket"), F.col("word")))
+    languages, found = _leaders(pooled, n_words).collect(), {}
+    rivals = [{"lang": row.lang, "buckets": row.rivals} for row in languages if row.rivals]
+    long_words = _leaders_in_buckets(texts, rivals, n_words) if rivals else {}
+    for lang, (whole, *short_words), _ in languages:
+        words = sorted(short_words + long_words.get(lang, []), key=lambda row: (-row.n, row.word))[:n_words]
         counted = [row.n for row in words]
         found[lang] = [row.word for row in words], [n / whole.n for n in (*counted, whole.n - sum(counted))]
     return found
 
 
+def _bucketed_words(texts: DataFrame) -> DataFrame:
+    """A row for each ``word`` of each text, with its ``bucket`` if it is long."""
+    bucket = F.when(F.length("word") > SHORT_WORD_CHARS, F.pmod(F.hash("word"), F.lit(WORD_BUCKETS)))
+    return texts.withColumn("word", F.explode(text_counts.words_of(F.col("text")))).withColumn("bucket", bucket)
+
+
+def _leaders(words: DataFrame, n_words: int) -> DataFrame:
+    """By language, the ``counts`` of all its rows and then of its commonest words, and the buckets that are ``rivals``.
+
+    Each row has either a ``word`` or a ``bucket``. A rival is at least as common as the word in the last place.
+    """
+    counts = words.groupBy("lang", "bucket", "word").count()
+    # Each count is entered a second time without its word, which adds up to the language's total in the same pass.
+    entries = counts.selectExpr("lang", "stack(2, bucket, word, NULL, '') AS (bucket, word)", "count")
+    is_bucket = F.isnotnull("bucket")
+    eligible = entries.where(is_bucket | F.col("word").rlike(ONLY_LETTERS))
+    totals = eligible.groupBy("lang", "bucket", "word").agg(F.sum("count").alias("n"))
+    place = F.row_number().over(Window.partitionBy("lang", "bucket").orderBy(F.desc("n"), "word"))
+    top = totals.withColumn("place", place).where(F.col("place") <= n_words + 1)
+    listed = top.groupBy("lang").agg(
+        F.sort_array(F.collect_list(F.when(~is_bucket, F.struct("place", "word", "n")))).alias("counts"),
+        F.collect_list(F.when(is_bucket, F.struct("bucket", "n"))).alias("buckets"),
+    )
+    least = F.zeroifnull(F.get("counts", n_words)["n"])
+    return listed.select("lang", "counts", F.filter("buckets", lambda one: one["n"] >= least)["bucket"].alias("rivals"))
+
+
+def _leaders_in_buckets(texts: DataFrame, rivals: list[dict], n_words: int) -> dict[str | None, list[Row]]:
+    """By language, the counts of the commonest words in the buckets that ``rivals`` lists for it."""
+    listed = F.from_json(F.lit(json.dumps(rivals)), "array<struct<lang:string,buckets:array<int>>>")
+    own = F.get(F.filter(listed, lambda one: one["lang"].eqNullSafe(F.col("lang"))), 0)["buckets"]
+    words = _bucketed_words(texts.withColumn("rivals", own).where(F.isnotnull("rivals")))
+    words = words.where(F.array_contains("rivals", F.col("bucket")) & F.col("word").rlike(ONLY_LETTERS))
+    leaders = _leaders(words.withColumn("bucket", F.lit(None).cast("int")), n_words)
+    return {row.lang: row.counts[1:] for row in leaders.collect()}
+
+
 def _distances(counts: Column, reference: Column, limits: Limits) -> Column:
     """Both distances from one reference, led by the larger ``excess`` of a squared distance over what is allowed."""
     n_characters, n_words = counts["n_characters"], counts["n_words"]

@@ -117,6 +117,22 @@ def plan_of(rows: DataFrame) -> str:
     return re.sub(r"#\d+L?", "", printed.getvalue())
 
 
+def shuffled_rows(collected: DataFrame) -> int:
+    """How many rows were written to shuffles when these rows were collected."""
+
+    def within(node) -> int:
+        name = node.nodeName()
+        if name == "AdaptiveSparkPlan":
+            return within(node.executedPlan())
+        if name.endswith("QueryStage"):
+            return within(node.plan())
+        written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        own = written.get().value() if written.isDefined() else 0
+        return own + sum(within(children.apply(index)) for index in range(children.size()))
+
+    return within(collected._jdf.queryExecution().executedPlan())
+
+
 def failing_once(rows: DataFrame) -> DataFrame:
     """The same rows, from tasks whose first attempt fails after it has passed them all on."""
 
