@@ -1,6 +1,6 @@
 """What the provider failed to deliver, what it changed afterwards, and where the store disagrees with it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.etl.collect import QUOTE_KEY
@@ -16,6 +16,8 @@ from marketloom.warehouse.tables import PRICE_KEY, with_asset_ids
 # A stored close has four decimals, so rounding alone moves it by up to this much.
 ROUNDING_TOLERANCE = 0.00005
 DELIVERIES_PER_STRETCH = 2**20
+# No result depends on this. A symbol that is not among them has under a ten-thousandth of the feed.
+MAX_BUSY_SYMBOLS = 10_000
 # A sketch of 2**14 registers has a standard error of 0.8%.
 SKETCH_BITS = 14
 
@@ -47,40 +49,33 @@ def coverage(deliveries: DataFrame, watchlist: DataFrame) -> DataFrame:
 def revisions(deliveries: DataFrame, stretch_size: int = DELIVERIES_PER_STRETCH) -> DataFrame:
     """Per symbol, how often and how far the provider changed a close after first delivering it.
 
-    A day can be polled without limit, so its deliveries are put in order within stretches of delivery
-    numbers. Only each stretch's first and last close are then needed to count the changes between them.
+    A day can be polled without limit, so a busy symbol's deliveries are put in order within stretches of delivery
+    numbers. Only each stretch's first and last close are then needed to count the changes between them. The days of
+    all other symbols stay whole, and are added up by symbol before they would be shuffled a second time.
     """
-    in_order = F.sort_array(F.collect_set(F.struct("quote_id", "close_price")))["close_price"]
+    busy_symbols = _busy_symbols(deliveries, stretch_size)
+    busy = F.col("symbol").isin(busy_symbols)
     stretches = (
-        deliveries.groupBy(*QUOTE_KEY, F.expr(f"quote_id DIV {stretch_size} AS stretch"))
-        .agg(in_order.alias("closes"))
+        deliveries.groupBy(*QUOTE_KEY, F.when(busy, F.expr(f"quote_id DIV {stretch_size}")).alias("stretch"))
+        .agg(F.sort_array(F.collect_set(F.struct("quote_id", "close_price"))).alias("in_order"))
         .selectExpr(
             *QUOTE_KEY,
             "stretch",
-            "size(closes) AS deliveries",
-            "size(filter(closes, (close, i) -> close != get(closes, i - 1))) AS changes",
-            "closes[0] AS first_close",
-            "element_at(closes, -1) AS last_close",
+            "size(in_order) AS deliveries",
+            "size(filter(in_order, (one, i) -> one.close_price != get(in_order, i - 1).close_price)) AS changes",
+            "get(filter(in_order, one -> one.quote_id IS NOT NULL), 0).close_price AS first_close",
+            "element_at(in_order, -1).close_price AS last_close",
         )
     )
-    at_seam = F.col("first_close") != F.lag("last_close").over(series_window(QUOTE_KEY, "stretch"))
-    days = (
-        stretches.withColumn("changed_at_seam", at_seam)
-        .groupBy(*QUOTE_KEY)
-        .agg(
-            F.sum("deliveries").alias("deliveries"),
-            (F.sum("changes") + F.count_if("changed_at_seam")).alias("changes"),
-            F.abs(F.max_by("last_close", "stretch") - F.min_by("first_close", "stretch")).alias("revision"),
-        )
+    # A part is either all the days of a quiet symbol, or one stretch of one day of a busy symbol.
+    parts = stretches.groupBy("symbol", F.when(busy, F.col("quote_date")).alias("cut_date"), "stretch").agg(
+        *(F.sum(name).alias(name) for name in ("deliveries", "changes")),
+        *(F.max(name).alias(name) for name in ("first_close", "last_close")),
+        *(total.alias(name) for name, total in _day_totals("quote_date").items()),
     )
-    revised = F.col("revision") > 0
-    return days.groupBy("symbol").agg(
-        F.sum("deliveries").alias("deliveries"),
-        F.count("*").alias("quote_days"),
-        F.sum("changes").alias("changes"),
-        F.count_if(revised).alias("revised_days"),
-        F.max("revision").alias("max_revision"),
-        F.max(F.when(revised, F.col("quote_date"))).alias("last_revised_date"),
+    symbols = _join_stretches(parts, busy) if busy_symbols else parts
+    return symbols.select(
+        "symbol", "deliveries", "quote_days", "changes", "revised_days", "max_revision", "last_revised_date"
     )
 
 
@@ -190,3 +185,41 @@ def census(deliveries: DataFrame) -> DataFrame:
             F.hll_sketch_estimate(F.hll_union_agg("symbol_days", True)).alias("symbol_days"),
         )
     )
+
+
+def _busy_symbols(deliveries: DataFrame, stretch_size: int) -> list[str]:
+    """The busiest of the symbols that have more deliveries than one stretch holds."""
+    busy = deliveries.groupBy("symbol").count().where(F.col("count") > stretch_size)
+    return [row.symbol for row in busy.orderBy(F.desc("count"), "symbol").limit(MAX_BUSY_SYMBOLS).collect()]
+
+
+def _join_stretches(parts: DataFrame, busy: Column) -> DataFrame:
+    """One row per symbol. A ``busy`` one's stretches are joined into days, and any other's only row passes through."""
+    day, day_totals = ("symbol", "cut_date"), _day_totals("cut_date")
+    at_seam = F.col("first_close") != F.lag("last_close").over(series_window(day, "stretch"))
+    days = (
+        parts.withColumn("changed_at_seam", at_seam)
+        .groupBy(*day)
+        .agg(
+            F.sum("deliveries").alias("deliveries"),
+            (F.sum("changes") + F.count_if("changed_at_seam")).alias("changes"),
+            F.min_by("first_close", "stretch").alias("first_close"),
+            F.max_by("last_close", "stretch").alias("last_close"),
+            *(F.max(name).alias(name) for name in day_totals),
+        )
+    )
+    return days.groupBy("symbol").agg(
+        *(F.sum(name).alias(name) for name in ("deliveries", "changes")),
+        *(F.when(busy, total).otherwise(F.max(name)).alias(name) for name, total in day_totals.items()),
+    )
+
+
+def _day_totals(day: str) -> dict[str, Column]:
+    """Aggregates over rows that each hold one day's ``first_close`` and ``last_close``."""
+    revision = F.abs(F.col("last_close") - F.col("first_close"))
+    return {
+        "quote_days": F.count("*"),
+        "revised_days": F.count_if(revision > 0),
+        "max_revision": F.max(revision),
+        "last_revised_date": F.max(F.when(revision > 0, F.col(day))),
+    }

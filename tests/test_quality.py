@@ -10,8 +10,9 @@ from marketloom.analytics.prices import QUANTILES
 from marketloom.etl.collect import usable_deliveries
 from marketloom.plans import analyses, audits, tables_in
 from marketloom.quality import constraints, feeds
+from marketloom.schemas import QUOTES
 from marketloom.sources.folder import read_input
-from tests.builders import RUN_DATE, assert_same_rows, day, table
+from tests.builders import RUN_DATE, assert_rows, assert_same_rows, day, plan_of, shuffled_rows, table
 
 
 def test_every_rule_counts_its_own_offenders(spark):
@@ -37,6 +38,43 @@ def test_revisions_do_not_depend_on_where_stretches_are_cut(spark, odd_dir):
         assert_same_rows(feeds.revisions(deliveries, size), feeds.revisions(deliveries))
 
 
+@pytest.mark.parametrize("size", [1, 4, 1000])
+def test_revisions_count_copies_ties_and_nulls_alike_for_busy_and_quiet_symbols(spark, size):
+    polled = [("A", day(1), close, number) for number, close in ((1, 5.0), (2, 7.0), (2, 7.0), (9, 5.0))]
+    polled += [("A", day(2), 1.0, 3), ("A", day(2), 4.0, 20), ("A", day(3), 8.0, 21)]
+    same_number = [("B", day(1), 3.0, 5), ("B", day(1), 2.0, 5)]
+    unnumbered = [("C", day(1), 9.0, None), ("C", day(1), 1.0, 6), ("D", day(1), 9.0, None)]
+    null_keys = [(None, None, 1.0, 7), (None, None, 3.0, 8), ("E", None, 1.0, 10), ("E", None, None, 30)]
+    deliveries = table(spark, QUOTES, polled + same_number + unnumbered + null_keys)
+    expected = [
+        ("A", 6, 3, 3, 1, 3.0, day(2)),
+        ("B", 2, 1, 1, 1, 1.0, day(1)),
+        ("C", 2, 1, 1, 0, 0.0, None),
+        ("D", 1, 1, 0, 0, None, None),
+        ("E", 2, 1, 0, 0, None, None),
+        (None, 2, 1, 1, 1, 2.0, None),
+    ]
+    assert_rows(feeds.revisions(deliveries, size), expected)
+    assert_rows(feeds.revisions(deliveries.limit(0), size), [])
+
+
+def test_only_a_busy_symbol_s_days_are_cut_and_shuffled_again(spark):
+    def shuffled(symbol, number_of_day):
+        columns = (symbol, f"date_from_unix_date(int({number_of_day}))", "double(id)", "id")
+        found = feeds.revisions(spark.range(0, 10_000, 1, 2).selectExpr(*columns).toDF(*QUOTES.names), 1000)
+        found.collect()
+        return shuffled_rows(found)
+
+    assert 10_000 <= shuffled("string(id % 10)", "id DIV 10") < 10_200
+    # A day that holds every delivery passes through three shuffles as ten stretches.
+    assert shuffled("'A'", "0") == 3 * 10
+
+
+def test_a_day_s_closes_are_not_sorted_or_copied_anew_for_each_delivery(spark, odd_dir):
+    (comparing,) = [line for line in plan_of(audits.quote_revisions(spark, odd_dir)).splitlines() if "lambda" in line]
+    assert "sort_array" not in comparing and "in_order.close_price" not in comparing
+
+
 @pytest.mark.parametrize("folder", ["odd_dir", "large_dir"])
 def test_the_census_is_close_to_the_exact_counts(spark, folder, request):
     data_dir = request.getfixturevalue(folder)
