period_price_stats: summarise each piece of a period once

Symptom: Period statistics wrote 122 MB of shuffle and read 162 MB for 16 MB of input.
Evidence: The resolved closes (40 MB) were read twice and shuffled again both as single rows (42 MB) and as partial block summaries (28 MB).
Fix: Cut the periods into one piece per block, join the distinct pieces to the closes once, and join the small summaries back to the periods.
Effect: at 1 GB of input CPU 374 -> 372 s, shuffle 1.53 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.17 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 541 -> 340 MB; at 6 GB of input CPU 1561 -> 1154 s, shuffle 11.09 -> 6.03 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 1.00 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 772 -> 671 MB; with hot keys, at 1 GB of input CPU 403 -> 333 s, shuffle 1.33 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.19 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 508 -> 311 MB.

@@ -31,28 +31,25 @@ def summarise_ranges(
     """Per range that covers a row of its series: ``days``, ``total``, ``low``, ``high`` and ``high_day``.
 
     ``high_day`` is the earliest day with the highest value. ``series`` has one row per key and day, and no
-    null value. Blocks that lie wholly inside a range are read from one summary row each, so a range of
-    decades meets single rows only in the two blocks at its ends.
+    null value. Ranges are cut into one piece per block, and each distinct piece is summarised once, however many
+    ranges share it. A block can be cut in only so many ways, so a much-asked series makes no hot key among its rows.
     """
-    listed = _under_blocks(ranges, start, end, SUMMARY_BLOCK_DAYS)
-    at_an_end = F.col("_block").isin(_block(start, SUMMARY_BLOCK_DAYS), _block(end, SUMMARY_BLOCK_DAYS))
-    # Spark would add this filter to only one of the two joins below, and then compute the series for each.
-    single_rows = series.where(F.isnotnull(day)).select(
-        key,
-        _block(day, SUMMARY_BLOCK_DAYS).alias("_block"),
-        F.lit(1).cast("bigint").alias("days"),
-        F.col(value).alias("total"),
-        F.col(value).alias("low"),
-        F.col(value).alias("high"),
-        F.col(day).alias("high_day"),
+    # Open sides make a whole block the same piece for every range that runs through it.
+    first = F.when(F.col("_block") == _block(start, SUMMARY_BLOCK_DAYS), F.col(start)).otherwise(FIRST_DAY)
+    last = F.when(F.col("_block") == _block(end, SUMMARY_BLOCK_DAYS), F.col(end)).otherwise(LAST_DAY)
+    listed = _under_blocks(ranges, start, end, SUMMARY_BLOCK_DAYS).withColumns({"_first": first, "_last": last})
+    piece = [key, "_block", "_first", "_last"]
+    rows = series.select(F.col(key).alias("_key"), F.col(day).alias("_day"), F.col(value).alias("_value"))
+    inside = (
+        (F.col("_key") == F.col(key))
+        & (_block("_day", SUMMARY_BLOCK_DAYS) == F.col("_block"))
+        & F.col("_day").between(F.col("_first"), F.col("_last"))
     )
-    ends = (
-        listed.where(at_an_end)
-        .join(single_rows, [key, "_block"])
-        .where(F.col("high_day").between(F.col(start), F.col(end)))
+    covered = listed.select(piece).distinct().join(rows, inside)
+    single_days = covered.selectExpr(
+        "*", "1L AS days", "_value AS total", "_value AS low", "_value AS high", "_day AS high_day"
     )
-    middles = listed.where(~at_an_end).join(_combine(single_rows, key, "_block"), [key, "_block"])
-    return _combine(ends.unionByName(middles), range_id)
+    return _combine(listed.join(_combine(single_days, *piece), piece), range_id)
 
 
 def _combine(summaries: DataFrame, *keys: str) -> DataFrame:

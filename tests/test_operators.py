@@ -96,6 +96,21 @@ def test_range_summaries_equal_a_scan_of_each_range(spark, series, ranges):
     assert_rows(summarise_ranges(asked, rows, "id", "key", "start", "end", "day", "x"), expected)
 
 
+def test_range_summaries_skip_nulls_add_up_repeats_and_reach_any_date(spark):
+    early, late = date(1900, 1, 1), date(2200, 1, 1)
+    cells = [(1, early, 2), (1, day(1), 5), (1, day(50), 5), (1, day(99), 1), (1, late, 3), (1, None, 9)]
+    rows = table(spark, "key int, day date, x int", [*cells, (None, day(1), 9)])
+    ranges = [(1, 1, day(1), day(99)), (2, 1, day(1), day(99)), (2, 1, day(1), day(99)), (None, 1, day(2), day(98))]
+    ranges += [(3, 1, early, late), (4, 1, date(1901, 1, 1), date(2199, 1, 1))]
+    ranges += [(5, None, early, late), (6, 1, None, late), (7, 1, early, None), (8, 1, day(2), day(1))]
+    asked = table(spark, "id int, key int, start date, end date", ranges)
+    expected = [(1, 3, 11, 1, 5, day(1)), (2, 6, 22, 1, 5, day(1)), (None, 1, 5, 5, 5, day(50))]
+    expected += [(3, 5, 16, 1, 5, day(1)), (4, 3, 11, 1, 5, day(1))]
+    columns = ("id", "key", "start", "end", "day", "x")
+    assert_rows(summarise_ranges(asked, rows, *columns), expected)
+    assert_rows(summarise_ranges(asked, rows.limit(0), *columns), [])
+
+
 @pytest.mark.usefixtures("tiny_batches")
 @pytest.mark.parametrize("by_position", [False, True])
 @given(st.dictionaries(st.tuples(KEYS, st.integers(0, 40)), VALUES, min_size=50))

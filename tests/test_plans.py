@@ -132,6 +132,13 @@ def test_a_symbol_with_a_third_of_all_requests_is_split_over_tasks(crowded_sessi
         assert "skew=true" in executed_plan(answer(tables_in(crowded_session, odd_dir), requests))
 
 
+def test_closes_are_resolved_and_dealt_into_blocks_once_for_all_periods(crowded_session, odd_dir):
+    plan = plan_of(analyses.period_price_stats(crowded_session, odd_dir))
+    assert plan.count("partial_max_by(close_price") == 1
+    *_, by_block, by_day = re.findall(r"Exchange hashpartitioning\((.*)", plan.partition("partial_max_by")[0])
+    assert by_day.startswith("asset_id, price_date") and by_block.startswith("_key, FLOOR(")
+
+
 def test_a_group_with_a_third_of_all_rows_is_split_when_its_total_is_joined_back(crowded_session):
     rows = crowded_session.range(0, 150_000, 1, 8).selectExpr("xxhash64(id) AS member", "if(id % 3 = 0, 0, id) AS key")
     assert "skew=true" in executed_plan(rows.join(totals_to_join_back(rows, "key", F.count("*")), "key"))
